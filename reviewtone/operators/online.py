@@ -12,40 +12,43 @@ from reviewtone.functions.vectors import entries_of
 from reviewtone.model import SentimentModel
 from reviewtone.operators.scoring import score_counts
 
-STEP_SIZES = (0.0, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0)
+STEP_SIZES = (0.0, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0, 2.0)
 HELD_OUT_SHARE = 0.2
+# The log loss never curves more than this along one margin.
+MAX_CURVATURE = 0.25
 # Curvature credited to the current weights, so that a word seen once or twice barely moves them.
-DAMPING = 5.0
+DAMPING = 1.0
 # No single example can cost more than the logarithm of this, however long and misleading it is.
 MIN_PROBABILITY = 1e-6
 
 
-def refine_model(model: SentimentModel, examples: DataFrame, key: str) -> tuple[SentimentModel, float]:
-    """Take one damped Newton step on examples with ``label``, ``counts`` and the model's ``margins``.
+def refine_model(model: SentimentModel, examples: DataFrame, key: str, max_steps: int = 2) -> SentimentModel:
+    """Take up to ``max_steps`` scaled gradient steps on examples with ``label`` and ``counts``.
 
-    Most examples propose the direction. The rest, drawn by ``key``, choose how far to follow it, and
-    choose 0 if it does not help them. Returns the new model and the step size. Cache ``examples``:
-    they are read twice.
+    Most examples propose a direction. The rest, drawn by ``key``, choose how far to follow it, and
+    end the update if it does not help them. Cache ``examples``: each step reads them twice.
     """
     held_out = uniform_draw(key, "step size") < HELD_OUT_SHARE
-    direction = _newton_direction(model, examples.where(~held_out))
-    step = _best_step(direction, examples.where(held_out))
-    intercepts, weights = model.intercepts + step * direction.intercepts, model.weights + step * direction.weights
-    return replace(model, intercepts=intercepts, weights=weights), step
+    for _ in range(max_steps):
+        scored = score_counts(model, examples)
+        direction = _descent_direction(model, scored.where(~held_out))
+        step = _best_step(direction, scored.where(held_out))
+        if not step:
+            break
+        intercepts = model.intercepts + step * direction.intercepts
+        model = replace(model, intercepts=intercepts, weights=model.weights + step * direction.weights)
+    return model
 
 
-def _newton_direction(model: SentimentModel, examples: DataFrame) -> SentimentModel:
-    """Each weight's slope over its curvature, from one aggregation with a row per bucket."""
-    value, moves = F.col("value"), []
-    for code, label in enumerate(LABELS):
-        probability = F.col("probabilities")[code]
-        slope = F.sum(value * ((F.col("label") == label).cast("double") - probability))
-        moves.append(slope / (F.sum(value * value * probability * (1 - probability)) + DAMPING))
+def _descent_direction(model: SentimentModel, scored: DataFrame) -> SentimentModel:
+    """Each weight's slope over a bound on its curvature, from one aggregation with a row per bucket."""
+    curvature = f"{MAX_CURVATURE} * sum(value * value) + {DAMPING}"
+    slopes = (f"sum(value * (double(label = {code}) - probabilities[{code}]))" for code in range(len(LABELS)))
     per_bucket = (
-        examples.withColumn("probabilities", softmax("margins"))
+        scored.withColumn("probabilities", softmax("margins"))
         .select("label", "probabilities", F.inline(entries_of("counts", marker_bucket=model.num_features)))
         .groupBy("bucket")
-        .agg(*moves)
+        .agg(*(F.expr(f"{slope} / ({curvature})") for slope in slopes))
         .toArrow()
     )
     bucket, *per_class = (values.to_numpy() for values in per_bucket.columns)
@@ -55,12 +58,12 @@ def _newton_direction(model: SentimentModel, examples: DataFrame) -> SentimentMo
     return replace(model, intercepts=change[:, -1], weights=weights)
 
 
-def _best_step(direction: SentimentModel, examples: DataFrame) -> float:
+def _best_step(direction: SentimentModel, scored: DataFrame) -> float:
     """The step size with the lowest log loss, the smallest on ties. All are tried in one pass."""
     moved = F.zip_with("margins", "shift", lambda margin, shift: margin + F.col("step") * shift)
     own_probability = softmax("moved")[F.col("label").cast("int")]
     best = (
-        score_counts(direction, examples, out="shift")
+        score_counts(direction, scored, out="shift")
         .withColumn("step", F.explode(F.lit(list(STEP_SIZES))))
         .withColumn("moved", moved)
         .groupBy("step")

@@ -117,7 +117,8 @@ def frequent_terms(df: DataFrame, min_share: float = 0.0015) -> DataFrame:
     partial = terms.groupBy(F.pmod(F.spark_partition_id(), F.lit(512))).agg(
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("terms")
     )
-    merged = partial.agg(
+    # Without a grouping key, tasks that have no rows would emit blank sketches, which Spark cannot merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
         F.sum("terms").alias("total_terms"),
     )

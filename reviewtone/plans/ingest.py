@@ -19,7 +19,7 @@ from reviewtone.operators.quality import find_problems, offset_gaps, profile_fie
 from reviewtone.schemas import REVIEW_COLUMNS
 from reviewtone.sources.json_lines import read_lines, read_splits, write_lines, write_splits
 from reviewtone.sources.tables import read_for_text_work, read_table
-from reviewtone.sources.topics import FolderTopic, publish_lines, publish_messages
+from reviewtone.sources.topics import FolderTopic, publish_lines
 from reviewtone.storage import output_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def encode_review_messages(spark: SparkSession, data_dir: str, out: str | None =
     out = output_folder(spark, "encode_review_messages", out)
     encoded = encode_messages(read_for_text_work(spark, data_dir, "reviews"))
     outbox = write_table(encoded.select("review_id", "payload"), f"{out}/outbox")
-    sent = publish_messages(outbox.select("payload"), FolderTopic(spark, f"{out}/topic"))
+    sent = FolderTopic(spark, f"{out}/topic").publish(outbox.select("payload"))
     log.info("Published %d messages to %s/topic.", sent, out)
     return parse_messages(outbox).select("review_id", "payload", *REVIEW_COLUMNS)
 

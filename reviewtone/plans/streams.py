@@ -20,7 +20,7 @@ from reviewtone.schemas import MODEL, RECORD_NAMES, REJECT, REVIEW_COLUMNS, TABL
 from reviewtone.sources.models import CHOSEN_MODEL, ModelRegistry
 from reviewtone.sources.stores import BatchTable, MessageTable
 from reviewtone.sources.tables import read_for_text_work, read_table, table_path
-from reviewtone.sources.topics import FolderTopic, publish_messages
+from reviewtone.sources.topics import FolderTopic
 from reviewtone.storage import output_folder
 from reviewtone.streaming import live
 from reviewtone.streaming.archive import archive_folder, archive_stream
@@ -138,7 +138,7 @@ def score_live_topic_from_latest(
     rejects = BatchTable(spark, f"{out}/rejects", REJECT)
     with stopping(score_topic(model, topic, store, rejects.write, f"{out}/checkpoint").start()) as query:
         wait_until_idle(query)
-        wait_for_rows(query, publish_messages(read_for_text_work(spark, data_dir, "review_messages"), topic))
+        wait_for_rows(query, topic.publish(read_for_text_work(spark, data_dir, "review_messages")))
     return store.read().select(*_STORED)
 
 

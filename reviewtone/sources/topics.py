@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtone import storage
+from reviewtone.frames import cached
 from reviewtone.functions.strict_json import on_one_line
 from reviewtone.operators.messages import encode_messages, valid_json
 from reviewtone.schemas import ENVELOPE_COLUMNS, MESSAGE, ReviewField
@@ -18,8 +19,8 @@ Start = Literal["earliest", "latest"]
 class Topic(Protocol):
     """A log of unkeyed binary messages."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the ``payload`` of every row as one message."""
+    def publish(self, messages: DataFrame) -> int:
+        """Append the ``payload`` of every row as one message, and return the number sent."""
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """Stream the messages. ``start`` matters only while ``checkpoint`` holds no progress yet."""
@@ -39,10 +40,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     format: str = "kafka"
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame) -> int:
         """Send from all executors at once. Delivery is at least once: a retried task sends again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        messages.selectExpr("payload AS value").write.format(self.format).options(**options).mode("append").save()
+        with cached(messages.selectExpr("payload AS value")) as values:
+            values.write.format(self.format).options(**options).mode("append").save()
+            return values.count()
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """Stream the topic, skipping offsets that the broker has already dropped."""
@@ -72,12 +75,13 @@ class FolderTopic:
     path: str
     max_files_per_batch: int | None = None
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame) -> int:
         """Append a segment. Messages that already have an id, position and time keep them."""
         if not set(ENVELOPE_COLUMNS) <= set(messages.columns):
             messages = self._with_envelope(messages)
         segment = f"{self.path}/segment={self._next_segment()}"
         messages.select(*ENVELOPE_COLUMNS, "payload").write.parquet(segment)
+        return self.spark.read.schema(MESSAGE).parquet(segment).count()
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """Stream the segments. The first one to read is noted in ``checkpoint``, for restarts."""
@@ -110,6 +114,14 @@ class FolderTopic:
         )
 
 
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic behind ``kafka://<servers>/<name>`` or a folder path. ``options`` are for Kafka."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name or KafkaTopic.name, options or {})
+
+
 def read_review_stream(topic: Topic, checkpoint: str, start: Start = "latest") -> DataFrame:
     """Subscribe to a topic for the job that keeps its progress in ``checkpoint``."""
     if start not in ("earliest", "latest"):
@@ -117,22 +129,15 @@ def read_review_stream(topic: Topic, checkpoint: str, start: Start = "latest") -
     return topic.subscribe(start, checkpoint)
 
 
-def publish_messages(messages: DataFrame, topic: Topic) -> int:
-    """Publish the ``payload`` of every row, and return the number sent, counted in the same pass."""
-    sent = Observation()
-    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
-    return sent.get["messages"]
-
-
 def publish_reviews(reviews: DataFrame, topic: Topic, extra: Sequence[ReviewField] = ()) -> int:
     """Publish each review as one JSON message, and return the number sent."""
-    return publish_messages(encode_messages(reviews, extra).select("payload"), topic)
+    return topic.publish(encode_messages(reviews, extra).select("payload"))
 
 
 def publish_lines(lines: DataFrame, topic: Topic) -> tuple[int, DataFrame]:
     """Publish each ``line_text`` that is strict JSON. Returns the number sent and the other lines."""
     valid, rejected = valid_json(lines, "line_text")
-    return publish_messages(valid.select(on_one_line("line_text").cast("binary").alias("payload")), topic), rejected
+    return topic.publish(valid.select(on_one_line("line_text").cast("binary").alias("payload"))), rejected
 
 
 def _segments(spark: SparkSession, folder: str) -> list[int]:

@@ -1,7 +1,5 @@
 """A scorer that keeps learning from the star ratings in its own stream."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from reviewtone.frames import cached
@@ -15,8 +13,6 @@ from reviewtone.sources.models import model_row, models_from
 from reviewtone.sources.stores import BatchTable
 from reviewtone.streaming.runner import Sink, StreamJob
 
-log = logging.getLogger(__name__)
-
 VERDICT = "message_id bigint, sent_at timestamp, label double, prediction double, initial_prediction double"
 
 
@@ -40,11 +36,10 @@ def learn_from_stream(
 
     def score_then_learn(batch: DataFrame, batch_id: int) -> None:
         model = next(iter(models_from(versions.latest(before=batch_id))), initial)
-        with cached(score_counts(model, batch)) as scored:
-            prediction = best_class("margins").alias("prediction")
-            verdicts(scored.select("message_id", "sent_at", "label", prediction, "initial_prediction"), batch_id)
-            model, step = refine_model(model, scored.where("label IS NOT NULL"), key="message_id")
-        versions.write(model_row(batch.sparkSession, model), batch_id)
-        log.info("Batch %d moved the model by a step of %g.", batch_id, step)
+        with cached(batch):
+            scored = score_counts(model, batch).withColumn("prediction", best_class("margins"))
+            verdicts(scored.drop("counts", "margins"), batch_id)
+            refined = refine_model(model, batch.where("label IS NOT NULL"), key="message_id")
+        versions.write(model_row(batch.sparkSession, refined), batch_id)
 
     return StreamJob(first_deliveries(examples), score_then_learn, checkpoint, large_state=True)

@@ -80,6 +80,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     deliveries = messages + draw.choices(messages, k=30) + [messages[-1]] * 40
     draw.shuffle(deliveries)
     records = [_record(draw, review) for review in reviews[20:]]
+    swapped_day = {"prediction_timestamp": datetime(1970, 1, 3, tzinfo=UTC)}
+    for rating, code in [(5.0, 1.0), (3.0, 2.0), (4.0, 2.0), (None, 1.0), (1.0, 0.0), (5.0, None)]:
+        records.append(records[0] | swapped_day | {"rating": rating, "predicted_sentiment": code})
     return {
         "reviews": reviews,
         "review_lines": [

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reviewtone.model import SentimentModel
 from reviewtone.session import build_session
+from reviewtone.sources.models import ModelRegistry
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -56,3 +58,9 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables, then the awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def model(spark: SparkSession, sample: str) -> SentimentModel:
+    """The sample's chosen model."""
+    return ModelRegistry.in_folder(spark, sample).find("tuned")
