@@ -2,15 +2,14 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reviewtone.model import PRESETS
-from reviewtone.operators import reports
 from reviewtone.operators.examples import TRAIN, in_split, prepare_examples
+from reviewtone.operators.reports import FEEDS, dashboard_feeds
 from reviewtone.operators.training import train_from_seed, train_pipeline
 from reviewtone.plans.catalog import JOBS
 from reviewtone.plans.ingest import split_exports
@@ -21,17 +20,10 @@ from reviewtone.sources.json_lines import read_lines, read_reviews, read_splits
 from reviewtone.sources.models import load_model, save_model
 from reviewtone.sources.stores import BatchTable, open_store, read_predictions
 from reviewtone.sources.topics import Topic, open_topic, publish_lines, read_review_stream
-from reviewtone.storage import write_table
 from reviewtone.streaming.archive import archive_folder, archive_stream
 from reviewtone.streaming.runner import DEFAULT_INTERVAL, StreamJob, stopping
 from reviewtone.streaming.scoring import score_topic
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "overall": reports.overall_sentiment,
-    "daily": reports.sentiment_timeline,
-    "share": reports.sentiment_share,
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, by default those of the process."""
@@ -55,7 +47,7 @@ def run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}.")
     result = job(build_session(), options.data, **given)
     if options.save:
-        write_table(result, options.save)
+        result.write.parquet(options.save)
     else:
         result.show(truncate=40)
 
@@ -82,7 +74,8 @@ def publish(options: argparse.Namespace) -> None:
     """Publish every valid line of JSON Lines files to a topic."""
     spark = build_session()
     sent, rejected = publish_lines(read_lines(spark, options.files), _topic(spark, options))
-    print(f"Published {sent} messages and rejected {write_table(rejected, options.rejects).count()} lines.")
+    rejected.write.mode("append").parquet(options.rejects)
+    print(f"Published {sent} messages. Lines that are not JSON were added to {options.rejects}.")
 
 
 def archive(options: argparse.Namespace) -> None:
@@ -103,9 +96,9 @@ def score(options: argparse.Namespace) -> None:
 
 
 def report(options: argparse.Namespace) -> None:
-    """Print a dashboard's report on a prediction store as a JSON array, one entry per class or day."""
-    result = REPORTS[options.kind](read_predictions(build_session(), options.store))
-    print(json.dumps([row.asDict() for row in result.collect()]))
+    """Print a dashboard's feed for a prediction store: a JSON array with one entry per class or day."""
+    feeds = dashboard_feeds(read_predictions(build_session(), options.store))
+    print(dict(feeds.collect())[options.feed])
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
@@ -158,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("data", help="folder of Parquet tables")
     runner.add_argument("--out", help="output folder, by default a new one under spark.checkpoint.dir")
     runner.add_argument("--model-name", help="saved model to use instead of 'tuned'")
-    runner.add_argument("--save", help="write the result here as Parquet instead of showing it")
+    runner.add_argument("--save", help="a new folder to write the result to, instead of showing it")
 
     add(split, "exports", "out")
     add(train, "splits", "model").add_argument("--preset", choices=PRESETS, default="baseline")
@@ -175,5 +168,5 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--model", help="a saved model or MLlib pipeline")
     source.add_argument("--seed", help="a few JSON Lines reviews to fit a stopgap model on")
 
-    add(report, "store").add_argument("kind", choices=REPORTS)
+    add(report, "store").add_argument("feed", choices=FEEDS)
     return parser

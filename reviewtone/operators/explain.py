@@ -1,15 +1,16 @@
 """Tracing a hashed model, and its single predictions, back to words."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import evaluate_once, local_frame
 from reviewtone.functions.labels import LABELS
 from reviewtone.model import SentimentModel
-from reviewtone.operators.features import hashed_tf, with_bucket
+from reviewtone.operators.features import with_bucket
 from reviewtone.operators.ranking import top_per_group
-from reviewtone.operators.scoring import score_counts, score_terms
+from reviewtone.operators.scoring import score_terms
 from reviewtone.operators.vocabulary import term_occurrences
 
 
@@ -36,26 +37,34 @@ def strongest_buckets(model: SentimentModel, corpus: DataFrame, n: int = 20) ->
 def decisive_terms(model: SentimentModel, reviews: DataFrame, key: str, n: int = 3) -> DataFrame:
     """Give each review the ``n`` of its ``terms`` that add most to the margin of its predicted class.
 
-    Repeats of a term are counted inside the row, so only ``n`` rows per review reach the shuffle.
+    Everything up to the cut happens in the map tasks, so only ``n`` rows per review are shuffled.
     """
-    terms = F.col("_sorted")
-    scored = evaluate_once(score_terms(model, reviews), "_sorted", F.sort_array(F.array_remove("terms", "")))
-    last_of_run = F.transform(terms, lambda term, index: F.when(~term.eqNullSafe(F.get(terms, index + 1)), index))
-    runs = evaluate_once(scored, "_ends", F.array_compact(last_of_run))
+    code, bucket = np.argwhere(model.effects > 0).T.astype(np.int32)
+    favourable = pa.table({"code": code, "bucket": bucket, "effect": model.effects[code, bucket]})
+    # At most one row per class and bucket of a model whose width has been checked.
+    effects = F.broadcast(reviews.sparkSession.createDataFrame(favourable))
 
-    def run(end, index):
-        previous_end = F.coalesce(F.get("_ends", index - 1), F.lit(-1))
-        return F.struct(terms[end].alias("term"), (end - previous_end).alias("repeats"))
-
-    distinct = runs.select(key, "prediction", F.inline(F.transform("_ends", run)))
-    # Without intercepts, the margins of a one-term text are that term's effect on each class.
-    effect_model = SentimentModel(model.name, np.zeros(len(LABELS)), model.idf, model.weights)
-    alone = hashed_tf(distinct.withColumn("terms", F.array("term")), model.num_features)
-    contribution = F.col("repeats") * F.col("effects")[F.col("prediction").cast("int")]
+    scored = score_terms(model, reviews).selectExpr(key, "int(prediction) AS code", "terms")
     contributions = (
-        score_counts(effect_model, alone, out="effects")
-        .select(key, "prediction", "term", contribution.alias("contribution"))
-        .where("contribution > 0")
+        with_bucket(_count_repeats(scored), model.num_features)
+        .join(effects, ["code", "bucket"])
+        .selectExpr(key, "double(code) AS prediction", "term", "repeats * effect AS contribution")
     )
     ranked = top_per_group(contributions, key, [F.desc("contribution"), "term"], n)
     return ranked.select(key, "rank", "prediction", "term", "contribution")
+
+
+def _count_repeats(df: DataFrame) -> DataFrame:
+    """One row per distinct non-empty ``term`` of a row, with its ``repeats``: a run in the sorted list."""
+    terms = F.col("terms")
+
+    def end_of_run(term: Column, index: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(terms, index + 1)), index)
+
+    def run(end: Column, number: Column) -> Column:
+        previous_end = F.coalesce(F.get("_ends", number - 1), F.lit(-1))
+        return F.struct(terms[end].alias("term"), (end - previous_end).alias("repeats"))
+
+    ordered = evaluate_once(df, "terms", F.sort_array(F.array_remove("terms", "")))
+    runs = evaluate_once(ordered, "_ends", F.array_compact(F.transform(terms, end_of_run)))
+    return runs.select("*", F.inline(F.transform("_ends", run))).drop("terms", "_ends")

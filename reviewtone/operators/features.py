@@ -97,7 +97,8 @@ def count_terms(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> Data
 def with_bucket(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, out: str = "bucket") -> DataFrame:
     """Add the hash bucket of the single term in column ``term``."""
     hashed = hashed_tf(df.withColumn("_single", F.array("term")), num_features, "_single", "_hashed")
-    return hashed.select(*df.columns, buckets_of("_hashed")[0].alias(out))
+    # Exploding, unlike indexing, keeps a later filter on the bucket from hashing the term again.
+    return hashed.select(*df.columns, F.explode(buckets_of("_hashed")).alias(out))
 
 
 def fit_idf(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, min_doc_freq: int = 0) -> Idf:
@@ -113,7 +114,8 @@ def fit_idf(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, min_doc_fre
 
 def tfidf(df: DataFrame, idf: Idf) -> DataFrame:
     """Add ``features``: ``counts`` times the fitted weights, not normalised. Zero weights stay listed."""
-    return ElementwiseProduct(scalingVec=DenseVector(idf.weights), inputCol="counts", outputCol="features").transform(df)
+    scaler = ElementwiseProduct(scalingVec=DenseVector(idf.weights), inputCol="counts", outputCol="features")
+    return scaler.transform(df)
 
 
 def _rewrite_by_join(df: DataFrame, replacements: DataFrame, key: str, out: str) -> DataFrame:

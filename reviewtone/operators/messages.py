@@ -73,9 +73,15 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).withColumnRenamed("status", "reason").select(*REJECT_COLUMNS)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Keep one row per ``message_id``. On a stream, the ids seen so far are kept as state."""
-    return messages.dropDuplicates(["message_id"])
+def first_deliveries(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Keep one row per ``message_id``.
+
+    A stream remembers every id. With ``max_lateness``, such as ``"30 days"``, it forgets the ids sent
+    that long before the newest, and drops messages that arrive later than that.
+    """
+    if max_lateness is None:
+        return messages.dropDuplicates(["message_id"])
+    return messages.withWatermark("sent_at", max_lateness).dropDuplicates(["message_id", "sent_at"])
 
 
 def encode_messages(reviews: DataFrame, extra: Sequence[ReviewField] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.frames import evaluate_once, union_all
@@ -73,8 +73,7 @@ def offset_gaps(messages: DataFrame, block_bits: Sequence[int] = (20, 40)) -> Da
     blocks of ``2 ** block_bits[0]`` offsets, then each block shrinks to the span it covers and the
     search repeats on ever larger blocks. No window sees more than one block of the level below.
     """
-    spans = messages.selectExpr("topic_partition", "topic_offset AS low").distinct().withColumn("high", F.col("low"))
-    gaps = []
+    spans, gaps = _offset_runs(messages), []
     for block in (*(F.shiftright("low", bits) for bits in block_bits), F.lit(0)):
         blocks = spans.withColumn("block", block)
         previous_high = F.lag("high").over(Window.partitionBy("topic_partition", "block").orderBy("low"))
@@ -85,3 +84,16 @@ def offset_gaps(messages: DataFrame, block_bits: Sequence[int] = (20, 40)) -> Da
         .where("first_missing < low")
         .selectExpr("topic_partition", "first_missing", "low - 1 AS last_missing", "low - first_missing AS missing")
     )
+
+
+def _offset_runs(messages: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets, from ``low`` to ``high``. Offsets are shuffled as bits, 64 to a row."""
+    words = messages.groupBy("topic_partition", F.expr("topic_offset & ~63 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(topic_offset & 63))) AS bits")
+    )
+
+    def offsets_in(mask: str) -> Column:
+        return F.expr(f"filter(sequence(base, base + 63), (offset, bit) -> getbit({mask}, bit) = 1)")
+
+    lows, highs = offsets_in("bits & ~shiftleft(bits, 1)"), offsets_in("bits & ~shiftrightunsigned(bits, 1)")
+    return words.select("topic_partition", F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))

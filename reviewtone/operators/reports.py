@@ -25,6 +25,9 @@ from reviewtone.operators.ranking import top_per_group
 CODE = "predicted_sentiment"
 TIME = "prediction_timestamp"
 
+# The names under which the dashboards fetch their data: the live pie, the offline pie and the timeline.
+LIVE_FEED, OVERALL_FEED, DAILY_FEED = FEEDS = ("sentiment-data", "overall-sentiment", "sentiment-by-date")
+
 
 def sentiment_counts(predictions: DataFrame) -> DataFrame:
     """Count the records of each class code. Null and unknown codes are groups of their own."""
@@ -71,6 +74,22 @@ def sentiment_timeline(predictions: DataFrame, time_col: str = TIME) -> DataFram
     return daily_sentiment(predictions, time_col).orderBy("date")
 
 
+def dashboard_feeds(predictions: DataFrame) -> DataFrame:
+    """The JSON ``body`` of each dashboard ``feed``, an array with one entry per class code or per day.
+
+    All feeds derive from one aggregation, so they agree with each other and the records are read once.
+    """
+    counts = daily_class_counts(predictions)
+    per_class = counts.groupBy(F.col(CODE).alias("_id")).agg(F.sum("count").alias("count"))
+    per_day = daily_class_lists(counts).drop("sentiments")
+
+    def as_feeds(entries: DataFrame, *names: str) -> DataFrame:
+        body = F.to_json(F.sort_array(F.collect_list(F.struct(*entries.columns))), {"ignoreNullFields": "false"})
+        return entries.agg(body.alias("body")).select(F.explode(F.lit(list(names))).alias("feed"), "body")
+
+    return as_feeds(per_class, LIVE_FEED, OVERALL_FEED).unionByName(as_feeds(per_day, DAILY_FEED))
+
+
 def daily_ledger(log: DataFrame) -> DataFrame:
     """``daily_sentiment`` plus what an incremental report needs: ``other`` codes and the last id counted."""
     counts = log.groupBy(utc_day(TIME).alias("date")).agg(
@@ -189,7 +208,8 @@ def reach(predictions: DataFrame, precision: int = 14) -> DataFrame:
     )
     periods = F.explode(F.array(F.col("day").cast("string"), month_key("day"), F.lit("all")))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    return days.withColumn("period", periods).groupBy("period").agg(F.sum("predictions").alias("predictions"), *estimates)
+    by_period = days.withColumn("period", periods).groupBy("period")
+    return by_period.agg(F.sum("predictions").alias("predictions"), *estimates)
 
 
 def _spell_date(report: DataFrame) -> DataFrame:

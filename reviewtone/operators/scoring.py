@@ -1,16 +1,18 @@
 """Applying models to reviews. Scoring never shuffles, runs in the JVM and also works on streams."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import evaluate_once
-from reviewtone.functions.labels import best_class, softmax
+from reviewtone.functions.labels import LABELS, best_class, softmax
 from reviewtone.functions.numbers import ColumnOrName, column
 from reviewtone.functions.vectors import values_of
 from reviewtone.model import SentimentModel
@@ -20,11 +22,24 @@ from reviewtone.schemas import RECORD_NAMES
 
 def score_counts(model: SentimentModel, df: DataFrame, col: str = "counts", out: str = "margins") -> DataFrame:
     """Add the list of class margins for the hashed term counts in ``col``."""
-    classifier = as_mllib_classifier(model).setFeaturesCol(col).setRawPredictionCol("_raw")
+    return score_stacked([model], df, col, out)
+
+
+def score_stacked(models: Sequence[SentimentModel], df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add the margins of several models as one list, from which ``own_margins`` takes each model's.
+
+    It is a single product of a matrix with the counts in ``col``, which have the widest model's width.
+    """
+    classifier = as_mllib_classifier(models).setFeaturesCol(col).setRawPredictionCol("_raw")
     scored = classifier.setProbabilityCol("").setPredictionCol("").transform(df)
     return evaluate_once(scored, out, values_of("_raw")).drop("_raw")
 
 
+def own_margins(stacked: str, position: int) -> Column:
+    """The margins of the model at ``position`` in a list that ``score_stacked`` made."""
+    return F.slice(stacked, position * len(LABELS) + 1, len(LABELS))
+
+
 def score_terms(model: SentimentModel, df: DataFrame) -> DataFrame:
     """Add ``margins`` and ``prediction`` for the non-null lists in ``terms``."""
     scored = score_counts(model, hashed_tf(df, model.num_features, out="_counts"), "_counts")
@@ -43,31 +58,16 @@ def score_reviews(model: SentimentModel, reviews: DataFrame) -> DataFrame:
 
 
 def score_side_by_side(models: Sequence[SentimentModel], reviews: DataFrame) -> DataFrame:
-    """Add ``predictions``, a map from each model's name to its class for the non-null ``review_text``.
-
-    A text is tokenized once and hashed once per distinct width, however many models there are.
-    """
-    scored = _with_terms(reviews)
-    for width in sorted({model.num_features for model in models}):
-        scored = hashed_tf(scored, width, out=f"_counts_{width}")
-    scored, margins = _with_all_margins(models, scored)
-    names, classes = F.lit([model.name for model in models]), F.array(*map(best_class, margins))
-    predictions = F.map_from_arrays(names, classes).cast("map<string,double>")
-    return scored.select(*reviews.columns, predictions.alias("predictions"))
+    """Add ``predictions``, a map from each model's name to its class for the non-null ``review_text``."""
+    scored, margins = _score_with_all(models, reviews)
+    predictions = F.map_from_arrays(F.lit(list(margins)), F.array(*map(best_class, margins.values())))
+    return scored.select(*reviews.columns, predictions.cast("map<string,double>").alias("predictions"))
 
 
 def score_by_choice(models: Sequence[SentimentModel], reviews: DataFrame, choice: str) -> DataFrame:
-    """Add ``margins`` and ``prediction`` from the model whose name is in column ``choice``.
-
-    Both are null if no model has that name. A text is hashed only to the width of its own model.
-    """
-    scored = _with_terms(reviews)
-    for width in sorted({model.num_features for model in models}):
-        is_needed = F.col(choice).isin([model.name for model in models if model.num_features == width])
-        needed_terms = scored.withColumn("_needed", F.when(is_needed, F.col("terms")).otherwise(F.array()))
-        scored = hashed_tf(needed_terms, width, "_needed", f"_counts_{width}")
-    scored, margins = _with_all_margins(models, scored)
-    options = (F.when(F.col(choice) == model.name, own) for model, own in zip(models, margins))
+    """Add ``margins`` and ``prediction`` from the model named in column ``choice``, or nulls if none is."""
+    scored, margins = _score_with_all(models, reviews)
+    options = (F.when(F.col(choice) == name, own) for name, own in margins.items())
     chosen = F.coalesce(*options, F.lit(None).cast("array<double>"))
     return scored.select(*reviews.columns, chosen.alias("margins")).withColumn("prediction", best_class("margins"))
 
@@ -94,20 +94,24 @@ def prediction_records(scored: DataFrame, keep: Sequence[str] = (), at: ColumnOr
     return stamped.selectExpr(*keep, *renamed, "prediction AS predicted_sentiment", "prediction_timestamp")
 
 
-def as_mllib_classifier(model: SentimentModel) -> LogisticRegressionModel:
-    """The model as an MLlib classifier over raw term counts, with the IDF factors folded in.
+def as_mllib_classifier(models: Sequence[SentimentModel]) -> LogisticRegressionModel:
+    """An MLlib classifier over raw term counts whose classes are those of all ``models`` in turn.
+
+    Every width must divide the greatest. A narrow model's bucket is then the wide bucket modulo its
+    width, so repeating its weights lets it read the wide counts.
 
-    PySpark cannot build one from given weights, so this calls the JVM class's constructor. The
-    weights then reach the tasks as one array, rather than as thousands of literals in every plan.
+    PySpark cannot build a classifier from given weights, so this calls the JVM class's constructor.
+    The weights reach the tasks as one array, rather than as thousands of literals in every plan.
     """
-    classes, buckets = model.weights.shape
+    width = max(model.num_features for model in models)
+    effects = np.vstack([np.tile(model.effects, width // model.num_features) for model in models])
     return LogisticRegressionModel(
         LogisticRegressionModel._new_java_obj(
             "org.apache.spark.ml.classification.LogisticRegressionModel",
             f"LogisticRegression_{uuid.uuid4().hex[:12]}",
-            DenseMatrix(classes, buckets, model.effects.ravel(), isTransposed=True),
-            DenseVector(model.intercepts),
-            classes,
+            DenseMatrix(*effects.shape, effects.ravel(), isTransposed=True),
+            DenseVector(np.concatenate([model.intercepts for model in models])),
+            len(effects),
             True,
         )
     )
@@ -118,8 +122,15 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     return extract_terms(reviews).withColumn("terms", F.coalesce("terms", F.array()))
 
 
-def _with_all_margins(models: Sequence[SentimentModel], hashed: DataFrame) -> tuple[DataFrame, list[Column]]:
-    names = [f"_margins_{index}" for index in range(len(models))]
-    for model, name in zip(models, names):
-        hashed = score_counts(model, hashed, f"_counts_{model.num_features}", name)
-    return hashed, [F.col(name) for name in names]
+def _score_with_all(models: Sequence[SentimentModel], reviews: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Score with every model, giving each one's margins by name. Models share hashed counts where they can."""
+    sharing = defaultdict(list)
+    for model in models:
+        widest = max(other.num_features for other in models if other.num_features % model.num_features == 0)
+        sharing[widest].append(model)
+    scored, margins = _with_terms(reviews), {}
+    for width, group in sharing.items():
+        counts, stacked = f"_counts_{width}", f"_margins_{width}"
+        scored = score_stacked(group, hashed_tf(scored, width, out=counts), counts, stacked)
+        margins |= {model.name: own_margins(stacked, position) for position, model in enumerate(group)}
+    return scored, margins

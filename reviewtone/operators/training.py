@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -90,9 +91,10 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, and the objective before the first solver step and after each one."""
+    """A fitted model, its number of examples, and the lowest objective known after 0, 1, 2, ... solver steps."""
 
     model: SentimentModel
+    examples: int
     objectives: list[float]
 
 
@@ -117,15 +119,17 @@ def fit_classifier(data: TrainingSet, settings: Settings, name: str = "model") -
         log.warning("Model %s is fitted without any %s example.", name, " or ".join(missing))
     weights = np.zeros_like(data.sums)
     intercepts = _ruled_out(data)
+    sizes = np.ones(len(classes)) if settings.balanced else data.class_sizes[classes]
+    shares = sizes / sizes.sum()
+    # With all weights 0, the best intercepts give the class shares, and the objective is their entropy.
+    intercepts[classes] = np.log(shares)
+    objectives = [float(shares @ np.log(1 / shares))] if data.size else []
     l1_penalty = settings.reg_param * settings.elastic_net
-    if len(classes) < 2 or (not settings.balanced and l1_penalty >= data.strongest_signal()):
-        shares = data.class_sizes[classes] / data.size
-        intercepts[classes] = np.log(shares)
-        objectives = [float(shares @ np.log(1 / shares))] if data.size else []
-    else:
-        weights[classes], intercepts[classes], objectives = _solve(data, settings)
+    if len(classes) > 1 and (settings.balanced or l1_penalty < data.strongest_signal()):
+        weights[classes], intercepts[classes], after_each_step = _solve(data, settings)
+        objectives = list(accumulate(objectives + after_each_step, min))
     model = SentimentModel(name, intercepts, data.idf.weights, weights, settings.reg_param, settings.elastic_net)
-    return Fit(model, objectives)
+    return Fit(model, data.size, objectives)
 
 
 def fit_naive_bayes(data: TrainingSet, name: str = "naive_bayes") -> SentimentModel:
@@ -137,10 +141,15 @@ def fit_naive_bayes(data: TrainingSet, name: str = "naive_bayes") -> SentimentMo
     return SentimentModel(name, intercepts, np.ones(data.num_features), weights)
 
 
-def train_pipeline(examples: DataFrame, settings: Settings = TUNED, name: str = "model") -> SentimentModel:
-    """Fit every stage from ``review_text`` and ``label`` to a classifier, as one model."""
+def fit_on_texts(examples: DataFrame, settings: Settings = TUNED, name: str = "model") -> Fit:
+    """Fit every stage from ``review_text`` and ``label`` to a classifier."""
     with training_set(examples, settings.num_features) as data:
-        return fit_classifier(data, settings, name).model
+        return fit_classifier(data, settings, name)
+
+
+def train_pipeline(examples: DataFrame, settings: Settings = TUNED, name: str = "model") -> SentimentModel:
+    """The model of ``fit_on_texts``, which holds all fitted stages."""
+    return fit_on_texts(examples, settings, name).model
 
 
 def train_from_seed(seed_reviews: DataFrame, settings: Settings = TUNED) -> SentimentModel:
@@ -154,7 +163,7 @@ def _ruled_out(data: TrainingSet) -> np.ndarray:
 
 
 def _solve(data: TrainingSet, settings: Settings) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """Run MLlib's solver on the classes that occur. Returns their weights, intercepts and the objectives."""
+    """Run MLlib's solver on the classes that occur. Returns their weights and intercepts, and each step's objective."""
     idf = data.idf.weights
     # Standardising cancels any positive factor on a feature, so unless some factor is 0 the solver
     # can read the raw counts, and its weights are divided by the factors afterwards.
@@ -180,5 +189,5 @@ def _solve(data: TrainingSet, settings: Settings) -> tuple[np.ndarray, np.ndarra
         solver.setWeightCol("weight")
 
     fitted = solver.fit(rows.select(*columns).coalesce(data.tasks))
-    objectives = list(fitted.summary.objectiveHistory)
+    objectives = list(fitted.summary.objectiveHistory)[1:]
     return fitted.coefficientMatrix.toArray() / divisor, fitted.interceptVector.toArray(), objectives

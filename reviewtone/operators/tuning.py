@@ -17,8 +17,8 @@ from reviewtone.functions.labels import best_class
 from reviewtone.model import TUNED, SentimentModel, Settings
 from reviewtone.operators.examples import DEFAULT_FOLDS
 from reviewtone.operators.features import count_terms, extract_terms, hashed_tf
-from reviewtone.operators.scoring import score_by_choice, score_counts
-from reviewtone.operators.training import TrainingSet, fit_classifier, train_pipeline
+from reviewtone.operators.scoring import own_margins, score_by_choice, score_stacked
+from reviewtone.operators.training import Fit, TrainingSet, fit_classifier, fit_on_texts
 
 # The default search: every combination of these widths, penalties and L1 shares.
 GRID_WIDTHS = (1_000, 5_000, 10_000)
@@ -69,10 +69,10 @@ def cross_validate(
 
 def select_best(
     examples: DataFrame, accuracies: Mapping[Settings, float | None], name: str = "best"
-) -> tuple[SentimentModel, Settings]:
+) -> tuple[Fit, Settings]:
     """Refit the most accurate setting on all examples. Ties go to the setting that sorts first."""
     best = max(sorted(accuracies), key=lambda settings: accuracies[settings] or 0.0)
-    return train_pipeline(examples, best, name), best
+    return fit_on_texts(examples, best, name), best
 
 
 def predict_out_of_fold(examples: DataFrame, settings: Settings = TUNED, folds: int = DEFAULT_FOLDS) -> DataFrame:
@@ -92,8 +92,6 @@ def predict_out_of_fold(examples: DataFrame, settings: Settings = TUNED, folds:
 
 def _accuracies(models: Mapping[Settings, SentimentModel], rows: DataFrame) -> dict[Settings, float]:
     """Measure several models of one width in a single pass over labelled counts."""
-    names = [f"margins_{index}" for index in range(len(models))]
-    for model, name in zip(models.values(), names):
-        rows = score_counts(model, rows, out=name)
-    shares = rows.agg(*(F.count_if(best_class(name) == F.col("label")) / F.count("*") for name in names))
-    return dict(zip(models, shares.first()))
+    scored = score_stacked(list(models.values()), rows, "counts", "margins")
+    hits = (best_class(own_margins("margins", position)) == F.col("label") for position in range(len(models)))
+    return dict(zip(models, scored.agg(*(F.avg(hit.cast("double")) for hit in hits)).first()))

@@ -59,7 +59,7 @@ def typical_terms(examples: DataFrame, n: int = 25) -> DataFrame:
     per_label = (
         per_term.select("*", F.posexplode(F.array(*CLASS_NAMES)).alias("code", "in_label"))
         .where("in_label > 0")
-        .selectExpr("double(code) AS label", "term", "in_label", "negative + neutral + positive - in_label AS elsewhere")
+        .selectExpr("*", "double(code) AS label", "negative + neutral + positive - in_label AS elsewhere")
         .withColumn("ratio", F.expr("(in_label + 1) / (elsewhere + 1)"))
     )
     ranked = top_per_group(per_label, "label", [F.desc("ratio"), F.desc("in_label"), "term"], n)

@@ -1,8 +1,8 @@
 """Whole jobs over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A job that writes also takes ``out``, its output folder, and returns what it wrote, read back. Without
-``out`` it takes a new folder under ``spark.checkpoint.dir``. Given the same ``out`` again, a batch job
-replaces its output and a stream job resumes. Inputs are never changed.
+``out`` it takes a new folder under ``spark.checkpoint.dir``. Given the same ``out`` again, tables are
+replaced, topics are appended to and streams resume. Inputs are never changed.
 
 The ``*_sql`` module beside each module states its results in DuckDB's SQL, for the tests to compare.
 """

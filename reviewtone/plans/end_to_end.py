@@ -1,6 +1,7 @@
 """Jobs that run the whole system, from raw reviews to reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtone.frames import in_parallel
 from reviewtone.functions.labels import rating_label
@@ -11,13 +12,14 @@ from reviewtone.operators.reports import overall_sentiment, sentiment_timeline
 from reviewtone.operators.scoring import prediction_records, score_reviews
 from reviewtone.operators.training import train_pipeline
 from reviewtone.plans.inputs import reviews_with_text, split_examples, split_files
-from reviewtone.schemas import MESSAGE, REJECT, REVIEW_ID
+from reviewtone.plans.replay import Replay
+from reviewtone.schemas import MESSAGE, REVIEW_ID
 from reviewtone.sources.models import load_model, save_model
-from reviewtone.sources.stores import BatchTable, read_predictions
+from reviewtone.sources.stores import read_predictions
 from reviewtone.sources.topics import FolderTopic, publish_reviews
 from reviewtone.storage import exists, output_folder, write_table
 from reviewtone.streaming.backlog import Backlog
-from reviewtone.streaming.scoring import accepted, score_stream, write_predictions
+from reviewtone.streaming.scoring import score_stream
 
 
 def reviews_to_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +44,15 @@ def replay_test_split_end_to_end(spark: SparkSession, data_dir: str, out: str |
     test, topic = in_split(reviews, TEST), FolderTopic(spark, f"{out}/topic")
     if not exists(spark, topic.path) or topic.read().isEmpty():
         publish_reviews(test, topic, extra=[REVIEW_ID])
-    backlog = Backlog.of(spark, topic.path, MESSAGE, f"{out}/backlog")
-    scored = score_stream(load_model(spark, f"{out}/model"), backlog.stream, extra=[REVIEW_ID])
-    store, rejects = BatchTable(spark, f"{out}/store", accepted(scored).schema), BatchTable(spark, f"{out}/rejects", REJECT)
-    backlog.run(write_predictions(scored, [store.write], rejects.write, f"{out}/checkpoint"))
+    replay = Replay(Backlog.of(spark, topic.path, MESSAGE, f"{out}/backlog"), out)
+    stored = replay.store(score_stream(load_model(spark, f"{out}/model"), replay.stream, extra=[REVIEW_ID]))
 
-    stored = read_predictions(spark, store.path)
-    reports = {"overall": overall_sentiment(stored), "daily": sentiment_timeline(stored)}
+    records = read_predictions(spark, f"{out}/store")
+    reports = {"overall": overall_sentiment(records), "daily": sentiment_timeline(records)}
     in_parallel(spark, lambda name: write_table(reports[name], f"{out}/reports/{name}"), reports)
 
-    in_batch = score_reviews(model, drop_incomplete(test)).withColumn("label", rating_label("overall"))
-    compared = store.read().join(in_batch.selectExpr("review_id", "label", "prediction AS batch_prediction"), "review_id")
+    in_batch = score_reviews(model, drop_incomplete(test)).select(
+        "review_id", rating_label("overall").alias("label"), F.col("prediction").alias("batch_prediction")
+    )
+    compared = stored.join(in_batch, "review_id")
     return compared.select("review_id", "review_text", "label", "predicted_sentiment", "batch_prediction")

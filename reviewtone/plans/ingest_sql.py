@@ -3,7 +3,9 @@
 from reviewtone.plans.inputs_sql import PARSED_LINES, REVIEW_TIME
 from reviewtone.schemas import REVIEW_COLUMNS, REVIEW_FIELDS
 
-LOAD_REVIEW_FILES = f"WITH {PARSED_LINES} SELECT line_id, problem IS NULL AS loaded, {', '.join(REVIEW_COLUMNS)} FROM parsed"
+LOAD_REVIEW_FILES = f"""
+WITH {PARSED_LINES} SELECT line_id, problem IS NULL AS loaded, {", ".join(REVIEW_COLUMNS)} FROM parsed
+"""
 
 INFER_REVIEW_SCHEMA = f"""
 WITH {PARSED_LINES},

@@ -1,19 +1,13 @@
 """The inputs that many jobs start from."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.model import SentimentModel
 from reviewtone.operators.examples import drop_incomplete, prepare_examples, split_dataset
 from reviewtone.operators.messages import first_deliveries, usable_reviews
 from reviewtone.schemas import REVIEW_ID
 from reviewtone.sources.json_lines import read_splits, write_splits
-from reviewtone.sources.models import ModelRegistry
 from reviewtone.sources.tables import read_for_text_work, read_table
 
-log = logging.getLogger(__name__)
-
 
 def reviews_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose text is not null."""
@@ -40,11 +34,3 @@ def split_files(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
 def streamed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable reviews of the topic, each message once."""
     return usable_reviews(first_deliveries(read_table(spark, data_dir, "review_messages")))
-
-
-def saved_model(spark: SparkSession, data_dir: str, name: str) -> SentimentModel | None:
-    """The saved model of that name. Without it a job touches nothing and returns no rows."""
-    model = ModelRegistry.in_folder(spark, data_dir).find(name)
-    if model is None:
-        log.warning("There is no saved model named %r in %s, so nothing is scored.", name, data_dir)
-    return model

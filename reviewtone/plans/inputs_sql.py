@@ -9,7 +9,8 @@ from reviewtone.schemas import REVIEW_FIELDS
 
 def label_of(rating: str) -> str:
     """The class of a star rating."""
-    return f"(CASE WHEN isnan({rating}) THEN NULL WHEN {rating} < 3 THEN 0 WHEN {rating} = 3 THEN 1 WHEN {rating} > 3 THEN 2 END)::DOUBLE"
+    by_stars = f"WHEN {rating} < 3 THEN 0 WHEN {rating} = 3 THEN 1 WHEN {rating} > 3 THEN 2"
+    return f"(CASE WHEN isnan({rating}) THEN NULL {by_stars} END)::DOUBLE"
 
 
 def utc(timestamp: str) -> str:
@@ -25,7 +26,7 @@ def class_counts(code: str) -> str:
 
 SPLIT_BUCKET = "(('0x' || substr(md5('42:' || review_id), 1, 8))::BIGINT % 100)::INTEGER"
 SPLIT = f"CASE WHEN {SPLIT_BUCKET} < 80 THEN 'train' WHEN {SPLIT_BUCKET} < 90 THEN 'validation' ELSE 'test' END"
-REVIEW_TIME = "make_timestamp(CASE WHEN unix_review_time BETWEEN 0 AND 253402300799 THEN unix_review_time * 1000000 END)"
+REVIEW_TIME = "make_timestamp(IF(unix_review_time BETWEEN 0 AND 253402300799, unix_review_time, NULL) * 1000000)"
 SCORING_DAY = f"{utc('prediction_timestamp')}::DATE"
 SCORING_DATE = f"strftime({SCORING_DAY}, '%Y-%m-%d')"
 
@@ -38,7 +39,8 @@ TERMS = f"list_filter({WORDS}, lambda word: NOT list_contains([{_STOP_WORDS}], w
 # The rows to be scored are always called ``documents``, and have an ``id`` and a ``review_text``.
 REVIEW_DOCUMENTS = f"""
 documents AS (
-  SELECT *, review_id AS id, {label_of("overall")} AS label, {SPLIT} AS split FROM reviews WHERE review_text IS NOT NULL)"""
+  SELECT *, review_id AS id, {label_of("overall")} AS label, {SPLIT} AS split
+  FROM reviews WHERE review_text IS NOT NULL)"""
 
 OCCURRENCES = f"occurrences AS (SELECT id, unnest({TERMS}) AS term FROM documents)"
 
@@ -70,7 +72,8 @@ def bucket_of(width: str | int) -> str:
 
 BUCKET_COUNTS = f"""{OCCURRENCES}, {TERM_HASHES},
 bucket_counts AS (
-  SELECT id, {bucket_of(10_000)} AS bucket, count(*) AS term_count FROM occurrences JOIN hashes USING (term) GROUP BY ALL)"""
+  SELECT id, {bucket_of(10_000)} AS bucket, count(*) AS term_count
+  FROM occurrences JOIN hashes USING (term) GROUP BY ALL)"""
 
 EFFECTS = """
 effects AS (
@@ -98,14 +101,17 @@ scores AS (
          greatest(m0, m1, m2) AS top,
          1 / (exp(m0 - top) + exp(m1 - top) + exp(m2 - top)) AS confidence,
          (CASE top WHEN m0 THEN 0 WHEN m1 THEN 1 ELSE 2 END)::DOUBLE AS prediction
-  FROM (SELECT documents.*, model_name, intercepts FROM documents, saved_models) LEFT JOIN evidence USING (id, model_name)),
+  FROM (SELECT documents.*, model_name, intercepts FROM documents, saved_models)
+  LEFT JOIN evidence USING (id, model_name)),
 tuned AS (SELECT * FROM scores WHERE model_name = 'tuned')"""
 
 _NUMBER_KINDS = "['BIGINT', 'UBIGINT', 'DOUBLE']"
 _FIELD_READERS = {
     "string": "json_extract_string(object, '$.{key}')",
-    "double": f"IF(json_type(object, '$.{{key}}') IN {_NUMBER_KINDS}, try_cast(object ->> '$.{{key}}' AS DOUBLE), NULL)",
-    "bigint": "IF(json_type(object, '$.{key}') IN ('BIGINT', 'UBIGINT'), try_cast(object ->> '$.{key}' AS BIGINT), NULL)",
+    "double": f"""IF(json_type(object, '$.{{key}}') IN {_NUMBER_KINDS},
+        try_cast(object ->> '$.{{key}}' AS DOUBLE), NULL)""",
+    "bigint": """IF(json_type(object, '$.{key}') IN ('BIGINT', 'UBIGINT'),
+        try_cast(object ->> '$.{key}' AS BIGINT), NULL)""",
     "array<double>": f"""IF(json_type(object, '$.{{key}}') = 'ARRAY'
         AND list_has_all({_NUMBER_KINDS} || ['NULL'], json_type(object, '$.{{key}}[*]')),
         try_cast(object -> '$.{{key}}' AS DOUBLE[]), NULL)""",

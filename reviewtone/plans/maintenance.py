@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.frames import no_rows
 from reviewtone.functions.labels import sentiment_name
 from reviewtone.functions.times import day_key
 from reviewtone.operators import maintenance
 from reviewtone.operators.messages import OK, parse_messages
 from reviewtone.operators.reports import CODE, TIME, daily_ledger
 from reviewtone.operators.scoring import prediction_records, score_reviews
-from reviewtone.plans.inputs import saved_model, streamed_reviews
+from reviewtone.plans.inputs import streamed_reviews
+from reviewtone.plans.models import CHOSEN_MODEL, model_job, saved_model
 from reviewtone.schemas import RECORD_COLUMNS
-from reviewtone.sources.models import CHOSEN_MODEL
-from reviewtone.sources.stores import BatchTable, write_by_day
+from reviewtone.sources.stores import KeyedTable, write_by_day
 from reviewtone.sources.tables import read_for_text_work, read_table
 from reviewtone.storage import output_folder, write_table
 
@@ -43,13 +42,12 @@ def repair_swapped_class_codes(spark: SparkSession, data_dir: str, out: str | No
     return _old_and_new_codes(marked.select("prediction_id", "day_swapped", CODE), repaired)
 
 
+@model_job("prediction_id bigint, old_code double, new_code double, changed boolean")
 def rescore_prediction_log(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
     """Score the stored reviews again, write the updated log to ``store``, and show which codes changed."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, "prediction_id bigint, old_code double, new_code double, changed boolean")
     out = output_folder(spark, "rescore_prediction_log", out)
     rescored = maintenance.rescore(model, read_for_text_work(spark, data_dir, "prediction_log"))
     before = read_table(spark, data_dir, "prediction_log").select("prediction_id", CODE)
@@ -57,6 +55,7 @@ def rescore_prediction_log(
     return codes.withColumn("changed", ~F.equal_null("old_code", "new_code"))
 
 
+@model_job("message_id bigint, sent_at timestamp, reviewer_id string, product_id string, predicted_sentiment double")
 def score_missed_messages(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
@@ -65,15 +64,13 @@ def score_missed_messages(
     The log has no message ids, so a review is recognised by its writer, product and text.
     """
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, f"message_id bigint, sent_at timestamp, reviewer_id string, product_id string, {CODE} double")
     out = output_folder(spark, "score_missed_messages", out)
     log = read_table(spark, data_dir, "prediction_log")
     arrived = write_table(streamed_reviews(spark, data_dir), f"{out}/arrived")
     unscored = maintenance.unknown_reviews(arrived, log, maintenance.RECORD_IDENTITY)
     missed = write_table(prediction_records(score_reviews(model, unscored), ["message_id", "sent_at"]), f"{out}/missed")
     write_table(log.unionByName(maintenance.as_next_batch(missed, log)), f"{out}/store")
-    return missed.select("message_id", "sent_at", "reviewer_id", "product_id", CODE)
+    return missed
 
 
 def merge_archive_into_reviews(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -110,14 +107,12 @@ def refresh_report(log: DataFrame, path: str) -> DataFrame:
     The table's own greatest ``last_prediction_id`` says how far the log is counted. So counts and
     position are committed together, and a repeated or interrupted run counts nothing twice.
     """
-    table = BatchTable(log.sparkSession, path, daily_ledger(log).schema)
-    counted = table.read().agg(F.max("last_prediction_id").alias("record"), F.max("batch_id").alias("run")).first()
-    if counted.record is None:
-        table.write(daily_ledger(log), batch_id=0)
-    else:
-        new_records = log.where(F.col("prediction_id") > counted.record)
-        table.write(maintenance.changed_days(table.current(["date"]), new_records), counted.run + 1)
-    return table.current(["date"])
+    table = KeyedTable(log.sparkSession, path, daily_ledger(log).schema, keys=["date"])
+    report = table.read()
+    counted = report.agg(F.max("last_prediction_id")).first()[0]
+    new_records = log if counted is None else log.where(F.col("prediction_id") > counted)
+    table.write(maintenance.changed_days(report, new_records), table.changes.next_batch_id())
+    return table.read()
 
 
 def _old_and_new_codes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ candidates AS (
   SELECT *, true AS from_corpus, review_id AS source_id FROM reviews
   UNION ALL BY NAME SELECT *, false AS from_corpus, message_id AS source_id FROM messages)
 SELECT reviewer_id, asin,
-       CASE WHEN from_corpus THEN 'kept' WHEN bool_or(from_corpus) OVER pair THEN 'updated' ELSE 'inserted' END AS action,
+       CASE WHEN from_corpus THEN 'kept'
+            WHEN bool_or(from_corpus) OVER pair THEN 'updated' ELSE 'inserted' END AS action,
        source_id, review_text, overall, unix_review_time
 FROM candidates WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL
 WINDOW pair AS (PARTITION BY reviewer_id, asin)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.operators import evaluation, reports
 from reviewtone.sources.tables import read_table
+from reviewtone.storage import output_folder, write_table
 
 
 def overall_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,13 @@ def daily_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sentiment_timeline(_log(spark, data_dir))
 
 
+def publish_dashboard_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the JSON documents that the dashboards poll to ``feeds``, for any web server to hand out."""
+    out = output_folder(spark, "publish_dashboard_feeds", out)
+    feeds = reports.dashboard_feeds(_log(spark, data_dir))
+    return write_table(feeds, f"{out}/feeds", partition_by="feed", format="text").select(*feeds.columns)
+
+
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each named class's share of all predictions, as a pie chart shows it."""
     return reports.sentiment_share(_log(spark, data_dir))

@@ -13,6 +13,15 @@ DAILY_SENTIMENT_REPORT = f"""
 SELECT {SCORING_DATE} AS date, {_CLASS_COUNTS} FROM prediction_log GROUP BY ALL ORDER BY 1 NULLS FIRST
 """
 
+PUBLISH_DASHBOARD_FEEDS = f"""
+SELECT unnest(['sentiment-data', 'overall-sentiment']) AS feed,
+       replace(to_json(coalesce(list(entry ORDER BY _id NULLS FIRST), [])), 'NaN', '"NaN"') AS body
+FROM ({OVERALL_SENTIMENT_REPORT}) AS entry(_id, count)
+UNION ALL
+SELECT 'sentiment-by-date', to_json(coalesce(list(entry ORDER BY date NULLS FIRST), []))::VARCHAR
+FROM ({DAILY_SENTIMENT_REPORT}) AS entry
+"""
+
 SENTIMENT_SHARE = """
 SELECT CASE predicted_sentiment WHEN 0 THEN 'Negative' WHEN 1 THEN 'Neutral' ELSE 'Positive' END AS sentiment,
        count(*) AS count, count(*) / (SELECT count(*) FROM prediction_log) AS share,
@@ -20,11 +29,14 @@ SELECT CASE predicted_sentiment WHEN 0 THEN 'Negative' WHEN 1 THEN 'Neutral' ELS
 FROM prediction_log GROUP BY 1
 """
 
-DAILY_CLASS_COUNTS = f"SELECT {SCORING_DATE} AS date, predicted_sentiment, count(*) AS count FROM prediction_log GROUP BY ALL"
+DAILY_CLASS_COUNTS = f"""
+SELECT {SCORING_DATE} AS date, predicted_sentiment, count(*) AS count FROM prediction_log GROUP BY ALL
+"""
 
 DAILY_CLASS_LISTS = f"""
 WITH lists AS (
-  SELECT date, list(struct_pack(sentiment := predicted_sentiment, count) ORDER BY predicted_sentiment NULLS FIRST) AS sentiments
+  SELECT date, list(struct_pack(sentiment := predicted_sentiment, count)
+                    ORDER BY predicted_sentiment NULLS FIRST) AS sentiments
   FROM ({DAILY_CLASS_COUNTS}) GROUP BY date)
 SELECT lists.*, negative, neutral, positive
 FROM lists JOIN ({DAILY_SENTIMENT_REPORT}) AS totals ON lists.date IS NOT DISTINCT FROM totals.date
@@ -63,8 +75,10 @@ MOST_HELPFUL_COMPLAINTS = """
 WITH complaints AS (
   SELECT *, IF(isfinite(helpfulness_votes[1]) AND helpfulness_votes[1] > 0, helpfulness_votes[1], 0) AS helpful_votes
   FROM prediction_log WHERE predicted_sentiment = 0 AND product_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY product_id, reviewer_id, review_text ORDER BY helpful_votes DESC, prediction_id) = 1)
-SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY helpful_votes DESC, prediction_id)::INTEGER AS rank,
+  QUALIFY row_number() OVER (PARTITION BY product_id, reviewer_id, review_text
+                             ORDER BY helpful_votes DESC, prediction_id) = 1)
+SELECT product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY helpful_votes DESC, prediction_id)::INTEGER AS rank,
        prediction_id, reviewer_id, helpful_votes, review_text
 FROM complaints QUALIFY rank <= 3
 """

@@ -1,38 +1,52 @@
 """Scoring the review table with saved models, and finding out how far they can be trusted."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.frames import no_rows
 from reviewtone.functions.labels import per_class
 from reviewtone.functions.text import has_negation
 from reviewtone.functions.times import review_timestamp
+from reviewtone.functions.vectors import values_of
 from reviewtone.model import SentimentModel
 from reviewtone.operators import evaluation, explain
 from reviewtone.operators.features import extract_terms, remove_stop_words, tokenize
 from reviewtone.operators.reports import monthly_sentiment
 from reviewtone.operators.scoring import prediction_records, score_reviews, score_terms
-from reviewtone.plans.inputs import all_examples, reviews_with_text, saved_model, split_examples
+from reviewtone.plans.inputs import all_examples, reviews_with_text, split_examples
+from reviewtone.plans.models import CHOSEN_MODEL, model_job, saved_model
 from reviewtone.schemas import RECORD
-from reviewtone.sources.models import CHOSEN_MODEL, ModelRegistry, save_model
+from reviewtone.sources.models import ModelRegistry, save_model, to_mllib_pipeline
 from reviewtone.sources.stores import BatchTable
 from reviewtone.sources.tables import read_table
 from reviewtone.storage import output_folder, write_table
 
+_VERDICT = "p_negative double, p_neutral double, p_positive double, prediction double"
 
+
+@model_job(f"review_id bigint, margin_negative double, margin_neutral double, margin_positive double, {_VERDICT}")
 def score_reviews_batch(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Score every review that has a text: class margins, probabilities and the predicted class."""
-    model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(
-            spark,
-            "review_id bigint, margin_negative double, margin_neutral double, margin_positive double, "
-            "p_negative double, p_neutral double, p_positive double, prediction double",
-        )
-    scored = score_reviews(model, reviews_with_text(spark, data_dir))
-    return scored.select("review_id", *per_class("margins", "margin"), *per_class("probabilities", "p"), "prediction")
+    scored = score_reviews(saved_model(spark, data_dir, model_name), reviews_with_text(spark, data_dir))
+    return scored.select("*", *per_class("margins", "margin"), *per_class("probabilities", "p"))
+
 
+@model_job(f"review_id bigint, {_VERDICT}")
+def export_mllib_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
+) -> DataFrame:
+    """Export a saved model to ``mllib_model`` as stock MLlib stages, and score all reviews with the export.
 
+    Applications without this library can then use the model, and the scores show what they will get.
+    """
+    stages = to_mllib_pipeline(saved_model(spark, data_dir, model_name))
+    out = output_folder(spark, "export_mllib_model", out)
+    stages.write().overwrite().save(f"{out}/mllib_model")
+    scored = PipelineModel.load(f"{out}/mllib_model").transform(reviews_with_text(spark, data_dir))
+    return scored.select("*", *per_class(values_of("probability"), "p"))
+
+
+@model_job(f"review_id bigint, {RECORD}")
 def backfill_prediction_records(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
@@ -40,32 +54,25 @@ def backfill_prediction_records(
 
     The backfill is the store's one batch, which a rerun replaces. Reviews without text go to ``set_aside``.
     """
-    schema = f"review_id bigint, {RECORD}"
-    model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, schema)
+    records = _records_at_review_time(saved_model(spark, data_dir, model_name), reviews_with_text(spark, data_dir))
     out = output_folder(spark, "backfill_prediction_records", out)
-    store = BatchTable(spark, f"{out}/store", schema)
-    store.write(_records_at_review_time(model, reviews_with_text(spark, data_dir)), batch_id=0)
+    store = BatchTable(spark, f"{out}/store", records.schema)
+    store.write(records, batch_id=0)
     write_table(read_table(spark, data_dir, "reviews").where(F.isnull("review_text")), f"{out}/set_aside")
-    return store.read().drop("batch_id")
+    return store.read()
 
 
+@model_job("month string, negative bigint, neutral bigint, positive bigint, mean_rating double")
 def monthly_sentiment_by_review_time(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Report predicted classes and mean stars by the month in which reviews were written."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, "month string, negative bigint, neutral bigint, positive bigint, mean_rating double")
     return monthly_sentiment(_records_at_review_time(model, reviews_with_text(spark, data_dir)))
 
 
+@model_job("predicted_sentiment double, population bigint, sampled bigint, share double, standard_error double")
 def sampled_sentiment_share(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Estimate the corpus's mix of classes, with standard errors, by scoring a random tenth of it."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(
-            spark, "predicted_sentiment double, population bigint, sampled bigint, share double, standard_error double"
-        )
     return evaluation.estimate_class_shares(model, reviews_with_text(spark, data_dir), key="review_id")
 
 
@@ -77,7 +84,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str, out: str | None = N
     ranking = write_table(evaluation.rank_models(tally).drop("test_examples"), f"{out}/ranking")
     winner = ranking.where("rank = 1").first()
     if winner:
-        save_model(spark, registry.find(winner.model_name), f"{out}/chosen_model")
+        save_model(spark, registry.get(winner.model_name), f"{out}/chosen_model")
     return ranking
 
 
@@ -87,41 +94,36 @@ def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_recall(registry.for_all(lambda models: evaluation.tally_models(models, examples)))
 
 
+@model_job(
+    "bin int, examples bigint, mean_confidence double, accuracy double, "
+    "coverage_from_bin double, accuracy_from_bin double"
+)
 def confidence_calibration(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Compare a model's confidence with its accuracy, to pick a threshold for trusting predictions."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(
-            spark,
-            "bin int, examples bigint, mean_confidence double, accuracy double, "
-            "coverage_from_bin double, accuracy_from_bin double",
-        )
     return evaluation.calibration(score_reviews(model, all_examples(spark, data_dir)))
 
 
+@model_job("label double, has_negation boolean, examples bigint, correct bigint, accuracy double")
 def negation_accuracy(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Measure a model on reviews with and without negations, which the English stop list throws away."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, "label double, has_negation boolean, examples bigint, correct bigint, accuracy double")
     examples = remove_stop_words(tokenize(all_examples(spark, data_dir)))
     scored = score_terms(model, examples.select("label", has_negation("words").alias("has_negation"), "terms"))
-    return evaluation.accuracy(scored, by=["label", "has_negation"]).drop("majority_share")
+    return evaluation.accuracy(scored, by=["label", "has_negation"])
 
 
+@model_job("label double, rank int, bucket int, effect double, top_term string, distinct_terms bigint")
 def model_top_terms(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Make a hashed model readable: each class's 20 strongest buckets and the words behind them."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, "label double, rank int, bucket int, effect double, top_term string, distinct_terms bigint")
     return explain.strongest_buckets(model, extract_terms(reviews_with_text(spark, data_dir)))
 
 
+@model_job("review_id bigint, rank int, prediction double, term string, contribution double")
 def explain_predictions(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Give each review the three terms that pushed it most towards its predicted class."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, "review_id bigint, rank int, prediction double, term string, contribution double")
     return explain.decisive_terms(model, extract_terms(reviews_with_text(spark, data_dir)), key="review_id")
 
 

@@ -10,6 +10,8 @@ SELECT review_id, m0 AS margin_negative, m1 AS margin_neutral, m2 AS margin_posi
 FROM tuned
 """
 
+EXPORT_MLLIB_MODEL = f"SELECT review_id, p_negative, p_neutral, p_positive, prediction FROM ({SCORE_REVIEWS_BATCH})"
+
 BACKFILL_PREDICTION_RECORDS = f"""
 WITH {SCORED_REVIEWS}
 SELECT review_id, {RECORD_FIELDS}, prediction AS predicted_sentiment, {REVIEW_TIME} AS prediction_timestamp FROM tuned
@@ -30,7 +32,8 @@ measured AS (
          avg((prediction = label)::INTEGER) FILTER (split = 'test') AS on_test
   FROM (SELECT model_name FROM saved_models) LEFT JOIN scores USING (model_name) GROUP BY ALL)
 SELECT model_name, validation_examples, correct, correct / nullif(validation_examples, 0) AS validation_accuracy,
-       row_number() OVER (ORDER BY correct DESC, model_name)::INTEGER AS rank, IF(rank = 1, on_test, NULL) AS test_accuracy
+       row_number() OVER (ORDER BY correct DESC, model_name)::INTEGER AS rank,
+       IF(rank = 1, on_test, NULL) AS test_accuracy
 FROM measured
 """
 
@@ -41,7 +44,8 @@ SELECT model_name, class AS label, count(*) FILTER (scores.label = class) AS act
        count(*) FILTER (scores.label = class AND prediction = class) AS correct,
        correct / nullif(predicted, 0) AS precision, correct / nullif(actual, 0) AS recall,
        2 * correct / nullif(actual + predicted, 0) AS f1
-FROM (SELECT model_name, class FROM saved_models, classes) LEFT JOIN scores USING (model_name) GROUP BY model_name, class
+FROM (SELECT model_name, class FROM saved_models, classes) LEFT JOIN scores USING (model_name)
+GROUP BY model_name, class
 """
 
 CONFIDENCE_CALIBRATION = f"""
@@ -59,7 +63,8 @@ FROM bins WINDOW higher AS (ORDER BY bin DESC)
 NEGATION_ACCURACY = f"""
 WITH {SCORED_REVIEWS}
 SELECT label,
-       len(list_filter({WORDS}, lambda word: regexp_full_match(word, '(?s)no|nor|not|cannot|.*n''t'))) > 0 AS has_negation,
+       len(list_filter({WORDS}, lambda word: regexp_full_match(word, '(?s)no|nor|not|cannot|.*n''t'))) > 0
+         AS has_negation,
        count(*) AS examples, count(*) FILTER (prediction = label) AS correct, correct / examples AS accuracy
 FROM tuned WHERE label IS NOT NULL GROUP BY 1, 2
 """

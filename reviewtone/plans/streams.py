@@ -1,32 +1,27 @@
 """Stream jobs, run over the stored topic or log until it is drained.
 
 Each keeps its progress in ``<out>/checkpoint``, stops after its first micro-batch and resumes from
-there. Scorers append to ``<out>/store`` and keep unusable messages in ``<out>/rejects``.
+there. Scorers append to ``store`` and keep unusable messages in ``rejects``. Live views publish to ``view``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.frames import no_rows, union_all
-from reviewtone.functions.numbers import ratio
+from reviewtone.frames import union_all
 from reviewtone.operators.messages import parse_messages, peek_review
-from reviewtone.operators.reports import CODE
 from reviewtone.operators.skew import lookup_join
 from reviewtone.operators.training import train_from_seed
-from reviewtone.plans.inputs import saved_model
-from reviewtone.schemas import MODEL, RECORD_NAMES, REJECT, REVIEW_COLUMNS, TABLES, UNSTAMPED_RECORD
-from reviewtone.sources.models import CHOSEN_MODEL, ModelRegistry
+from reviewtone.plans.models import CHOSEN_MODEL, model_job, saved_model
+from reviewtone.plans.replay import Replay
+from reviewtone.schemas import MODEL, RECORD_NAMES, REJECT, REVIEW_COLUMNS, UNSTAMPED_RECORD
+from reviewtone.sources.models import ModelRegistry
 from reviewtone.sources.stores import BatchTable, MessageTable
-from reviewtone.sources.tables import read_for_text_work, read_table, table_path
+from reviewtone.sources.tables import read_for_text_work, read_table
 from reviewtone.sources.topics import FolderTopic
 from reviewtone.storage import output_folder
-from reviewtone.streaming import live
+from reviewtone.streaming import learning, live
 from reviewtone.streaming.archive import archive_folder, archive_stream
-from reviewtone.streaming.backlog import Backlog
-from reviewtone.streaming.learning import VERDICT, learn_from_stream
-from reviewtone.streaming.runner import Sink, StreamJob, stopping, wait_for_rows, wait_until_idle
+from reviewtone.streaming.runner import StreamJob, stopping, wait_for_rows, wait_until_idle
 from reviewtone.streaming.scoring import (
     accepted,
     assign_models,
@@ -35,51 +30,23 @@ from reviewtone.streaming.scoring import (
     score_topic,
     write_predictions,
 )
-from reviewtone.streaming.sinks import LEDGER, log_preview, shaped, with_ledger
-
-_STORED = ("message_id", *RECORD_NAMES.values(), CODE)
-
-
-class _Replay:
-    """One stored table as a stream, and the output folder of the job that consumes it."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, out: str | None, table: str = "review_messages"):
-        self.spark = spark
-        self.out = output_folder(spark, job, out)
-        self.checkpoint = f"{self.out}/checkpoint"
-        self.backlog = Backlog.of(spark, table_path(data_dir, table), TABLES[table], f"{self.out}/backlog")
-        self.stream = self.backlog.stream
-        self.rejects = self.table("rejects", REJECT)
-
-    def table(self, name: str, schema, format: str = "parquet") -> BatchTable:
-        return BatchTable(self.spark, f"{self.out}/{name}", schema, format)
-
-    def store(self, scored: DataFrame, also: Sequence[Sink] = ()) -> DataFrame:
-        """Run a scorer over the backlog, and read its store."""
-        store = self.table("store", accepted(scored).schema)
-        self.backlog.run(write_predictions(scored, [store.write, *also], self.rejects.write, self.checkpoint))
-        return store.read()
-
-    def view(self, view: live.LiveView) -> DataFrame:
-        """Run a live view over the backlog, and read it."""
-        self.backlog.run(view.job)
-        return view.read()
+from reviewtone.streaming.sinks import LEDGER, log_preview, with_ledger
 
 
 def parse_review_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse the topic's binary messages into typed fields, with a status that says why one is unusable."""
-    replay = _Replay(spark, data_dir, "parse_review_messages", out)
+    replay = Replay.of(spark, data_dir, "parse_review_messages", out)
     parsed = parse_messages(replay.stream).select("message_id", "status", *REVIEW_COLUMNS)
     table = replay.table("parsed", parsed.schema)
-    replay.backlog.run(StreamJob(parsed, table.write, replay.checkpoint))
+    replay.run(StreamJob(parsed, table.write, replay.checkpoint))
     return table.read().drop("batch_id")
 
 
 def archive_review_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive the topic from its start as JSON Lines, in ``archive`` and so apart from any training input."""
-    replay = _Replay(spark, data_dir, "archive_review_stream", out)
+    replay = Replay.of(spark, data_dir, "archive_review_stream", out)
     archive = archive_folder(spark, f"{replay.out}/archive")
-    replay.backlog.run(archive_stream(replay.stream, archive.write, replay.rejects.write, replay.checkpoint))
+    replay.run(archive_stream(replay.stream, archive.write, replay.rejects.write, replay.checkpoint))
     rejected = replay.rejects.read().selectExpr("'rejected' AS status", "message_id AS rejected_message_id")
     archived = archive.read().selectExpr("'archived' AS status", "line_text AS archived_line")
     return rejected.unionByName(peek_review(archived, "archived_line"), allowMissingColumns=True)
@@ -87,40 +54,43 @@ def archive_review_stream(spark: SparkSession, data_dir: str, out: str | None =
 
 def stream_micro_batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drain the topic through a handler that notes each payload's size, with a ``ledger`` of batch sizes."""
-    replay = _Replay(spark, data_dir, "stream_micro_batch_ledger", out)
-    received, ledger = replay.table("received", "message_id bigint, payload_bytes bigint"), replay.table("ledger", LEDGER)
-    sizes = ("message_id", "bigint(length(payload)) AS payload_bytes")
-    handler = shaped(lambda batch: batch.selectExpr(*sizes), received.write)
-    replay.backlog.run(StreamJob(replay.stream, with_ledger(handler, ledger), replay.checkpoint))
+    replay = Replay.of(spark, data_dir, "stream_micro_batch_ledger", out)
+    received = replay.table("received", "message_id bigint, payload_bytes bigint")
+    ledger = replay.table("ledger", LEDGER)
+
+    def note_sizes(batch: DataFrame, batch_id: int) -> None:
+        received.write(batch.selectExpr("message_id", "bigint(length(payload)) AS payload_bytes"), batch_id)
+
+    replay.run(StreamJob(replay.stream, with_ledger(note_sizes, ledger), replay.checkpoint))
     entries = lookup_join(received.read(), ledger.read(), "batch_id", "left", spread_by="message_id")
     return entries.select("message_id", "payload_bytes", "batch_id", "batch_records")
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Monitor the topic's health: daily counts of usable and rejected messages by reason."""
-    replay = _Replay(spark, data_dir, "stream_reject_counts", out)
-    health = live.live_topic_health(replay.stream, replay.rejects.write, f"{replay.out}/health", replay.checkpoint)
-    return replay.view(health)
+    replay = Replay.of(spark, data_dir, "stream_reject_counts", out)
+    return replay.view(live.live_topic_health, replay.stream, replay.rejects.write)
 
 
+@model_job(f"message_id bigint, {UNSTAMPED_RECORD}")
 def score_stream_saved_model(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
     """Score the topic with a saved model and store a record for every usable delivery."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, f"message_id bigint, {UNSTAMPED_RECORD}")
-    replay = _Replay(spark, data_dir, "score_stream_saved_model", out)
-    return replay.store(score_stream(model, replay.stream)).select(*_STORED)
+    replay = Replay.of(spark, data_dir, "score_stream_saved_model", out)
+    return replay.store(score_stream(model, replay.stream))
 
 
 def score_stream_seed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Start scoring without a saved model: fit one on ``starter_examples``, then store and preview records."""
     model = train_from_seed(read_table(spark, data_dir, "starter_examples"))
-    replay = _Replay(spark, data_dir, "score_stream_seed_model", out)
-    return replay.store(score_stream(model, replay.stream), also=[log_preview()]).select(*_STORED)
+    replay = Replay.of(spark, data_dir, "score_stream_seed_model", out)
+    stored = replay.store(score_stream(model, replay.stream), also=[log_preview()])
+    return stored.select("message_id", *RECORD_NAMES.values(), "predicted_sentiment")
 
 
+@model_job(f"message_id bigint, {UNSTAMPED_RECORD}")
 def score_live_topic_from_latest(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
@@ -130,170 +100,149 @@ def score_live_topic_from_latest(
     scorer is subscribed before anything is published, and is stopped once it has read everything.
     """
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, f"message_id bigint, {UNSTAMPED_RECORD}")
     out = output_folder(spark, "score_live_topic_from_latest", out)
     topic = FolderTopic(spark, f"{out}/topic")
     store = BatchTable(spark, f"{out}/store", f"message_id bigint, {UNSTAMPED_RECORD}")
     rejects = BatchTable(spark, f"{out}/rejects", REJECT)
-    with stopping(score_topic(model, topic, store, rejects.write, f"{out}/checkpoint").start()) as query:
+    scorer = score_topic(model, topic, store, rejects.write, f"{out}/checkpoint")
+    with stopping(scorer.start()) as query:
         wait_until_idle(query)
         wait_for_rows(query, topic.publish(read_for_text_work(spark, data_dir, "review_messages")))
-    return store.read().select(*_STORED)
+    # Progress counts the rows of recomputed tasks twice, so only a drain proves that nothing is left.
+    scorer.drain()
+    return store.read()
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL) -> DataFrame:
+@model_job("sink string, predicted_sentiment double, records bigint, messages bigint")
+def stream_fan_out(
+    spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
+) -> DataFrame:
     """Deliver one scored stream to the store and to a JSON ``preview``, and count what each of them holds."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(spark, f"sink string, {CODE} double, records bigint, messages bigint")
-    replay = _Replay(spark, data_dir, "stream_fan_out", out)
+    replay = Replay.of(spark, data_dir, "stream_fan_out", out)
     scored = score_stream(model, replay.stream)
     preview = replay.table("preview", accepted(scored).schema, format="json")
-    sinks = {"store": replay.store(scored, also=[preview.write]), "preview": preview.read()}
-    held = union_all(records.withColumn("sink", F.lit(name)) for name, records in sinks.items())
-    return held.groupBy("sink", CODE).agg(F.count("*").alias("records"), F.count_distinct("message_id").alias("messages"))
+    stored = replay.store(scored, also=[preview.write])
+    sinks = {"store": stored, "preview": preview.read()}
+    return (
+        union_all(records.withColumn("sink", F.lit(name)) for name, records in sinks.items())
+        .groupBy("sink", "predicted_sentiment")
+        .agg(F.count("*").alias("records"), F.count_distinct("message_id").alias("messages"))
+    )
 
 
+@model_job(
+    "message_id bigint, topic_partition int, topic_offset bigint, "
+    "reviewer_id string, product_id string, predicted_sentiment double"
+)
 def stream_store_each_message_once(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
     """Store exactly one record per message, despite redeliveries, retries or a lost checkpoint."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(
-            spark,
-            "message_id bigint, topic_partition int, topic_offset bigint, "
-            f"reviewer_id string, product_id string, {CODE} double",
-        )
-    replay = _Replay(spark, data_dir, "stream_store_each_message_once", out)
+    replay = Replay.of(spark, data_dir, "stream_store_each_message_once", out)
     scored = score_stream(model, replay.stream)
     store = MessageTable(spark, f"{replay.out}/store", accepted(scored).schema)
     rejects = MessageTable(spark, replay.rejects.path, replay.rejects.schema)
-    replay.backlog.run(write_predictions(scored, [store.write], rejects.write, replay.checkpoint))
-    return store.read().select("message_id", "topic_partition", "topic_offset", "reviewer_id", "product_id", CODE)
+    replay.run(write_predictions(scored, [store.write], rejects.write, replay.checkpoint))
+    return store.read()
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score each message with the model in service when it was sent, so that a replay gives the same store.
 
-    Models too many to load together are served by one pass per group, each with its own folder.
+    Models too many to load together are served by one pass per group, each in a folder ``group-<n>``.
     """
     registry = ModelRegistry.in_folder(spark, data_dir)
-    replay = _Replay(spark, data_dir, "stream_model_rollover", out)
+    replay = Replay.of(spark, data_dir, "stream_model_rollover", out)
     assigned = assign_models(replay.stream, registry.schedule())
     stores = []
     for group, names in enumerate(registry.groups()):
         # Messages older than every model have a null name, and go with the first group.
-        own_messages = assigned.where(F.coalesce(F.array_contains(F.lit(names), F.col("model_name")), F.lit(group == 0)))
-        scored = score_assigned(registry.load(names), own_messages)
-        store, rejects = replay.table(f"store/{group}", accepted(scored).schema), replay.table(f"rejects/{group}", REJECT)
-        replay.backlog.run(write_predictions(scored, [store.write], rejects.write, f"{replay.checkpoint}/{group}"))
-        stores.append(store.read())
-    return union_all(stores).select("message_id", "sent_at", "model_name", CODE)
+        is_own = F.coalesce(F.array_contains(F.lit(names), F.col("model_name")), F.lit(group == 0))
+        scored = score_assigned(registry.load(names), assigned.where(is_own))
+        stores.append(replay.within(f"group-{group}").store(scored))
+    return union_all(stores).select("message_id", "sent_at", "model_name", "predicted_sentiment")
 
 
+@model_job(
+    "reviewer_id string, product_id string, message_id bigint, sent_at timestamp, "
+    "rating double, predicted_sentiment double"
+)
 def stream_upsert_latest_prediction(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Keep ``opinions``: each writer's current sentiment on each product, as new and edited reviews arrive."""
-    result = no_rows(
-        spark, f"reviewer_id string, product_id string, message_id bigint, sent_at timestamp, rating double, {CODE} double"
-    )
+    """Keep each writer's current sentiment on each product, as new and edited reviews arrive."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return result
-    replay = _Replay(spark, data_dir, "stream_upsert_latest_prediction", out)
-    records = accepted(score_stream(model, replay.stream)).select(*result.columns)
-    return replay.view(live.live_opinions(records, f"{replay.out}/opinions", replay.checkpoint))
+    replay = Replay.of(spark, data_dir, "stream_upsert_latest_prediction", out)
+    return replay.view(live.live_opinions, accepted(score_stream(model, replay.stream)))
 
 
+@model_job(
+    "predicted_sentiment double, rank int, message_id bigint, sent_at timestamp, "
+    "reviewer_id string, product_id string, rating double, review_text string"
+)
 def live_recent_predictions(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Keep a ``feed`` of the 20 newest reviews of each predicted class, with their details."""
-    result = no_rows(
-        spark,
-        f"{CODE} double, rank int, message_id bigint, sent_at timestamp, "
-        "reviewer_id string, product_id string, rating double, review_text string",
-    )
+    """Keep a feed of the 20 newest reviews of each predicted class, with their details."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return result
-    replay = _Replay(spark, data_dir, "live_recent_predictions", out)
-    records = accepted(score_stream(model, replay.stream)).select(*result.drop("rank").columns)
-    return replay.view(live.live_feed(records, f"{replay.out}/feed", replay.checkpoint)).select(*result.columns)
+    replay = Replay.of(spark, data_dir, "live_recent_predictions", out)
+    return replay.view(live.live_feed, accepted(score_stream(model, replay.stream)))
 
 
+@model_job(
+    "product_id string, window_start timestamp, negative bigint, neutral bigint, positive bigint, negative_share double"
+)
 def stream_product_windows(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Track each product's sentiment in sliding 24-hour ``windows``, to spot waves of complaints."""
+    """Track each product's sentiment in sliding 24-hour windows, to spot waves of complaints."""
     model = saved_model(spark, data_dir, model_name)
-    if model is None:
-        return no_rows(
-            spark,
-            "product_id string, window_start timestamp, "
-            "negative bigint, neutral bigint, positive bigint, negative_share double",
-        )
-    replay = _Replay(spark, data_dir, "stream_product_windows", out)
-    records = accepted(score_stream(model, replay.stream))
-    return replay.view(live.live_product_windows(records, f"{replay.out}/windows", replay.checkpoint))
+    replay = Replay.of(spark, data_dir, "stream_product_windows", out)
+    return replay.view(live.live_product_windows, accepted(score_stream(model, replay.stream)))
 
 
+@model_job(
+    "model_name string, day date, messages bigint, rated bigint, correct bigint, accuracy double, same_as_tuned bigint"
+)
 def stream_shadow_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run all saved models side by side, tracking their daily accuracy and agreement with ``tuned``."""
-    result = no_rows(
-        spark,
-        "model_name string, day date, messages bigint, rated bigint, correct bigint, "
-        "accuracy double, same_as_tuned bigint",
-    )
-    chosen = saved_model(spark, data_dir, CHOSEN_MODEL)
-    if chosen is None:
-        return result
+    """Run all saved models side by side, tracking their daily accuracy and agreement with ``tuned``.
+
+    Models too many to load together are served by one pass per group, each in a folder ``group-<n>``.
+    """
     registry = ModelRegistry.in_folder(spark, data_dir)
-    replay = _Replay(spark, data_dir, "stream_shadow_models", out)
-    figures = []
-    for group, names in enumerate(registry.groups()):
-        folders = (f"{replay.out}/figures/{group}", f"{replay.checkpoint}/{group}")
-        figures.append(replay.view(live.live_shadow_scores(registry.load(names), chosen, replay.stream, *folders)))
-    return union_all(figures).withColumnRenamed("same_as_chosen", "same_as_tuned").select(*result.columns)
+    chosen = registry.get(CHOSEN_MODEL)
+    replay = Replay.of(spark, data_dir, "stream_shadow_models", out)
+    figures = union_all(
+        replay.within(f"group-{group}").view(live.live_shadow_scores, registry.load(names), chosen, replay.stream)
+        for group, names in enumerate(registry.groups())
+    )
+    return figures.withColumnRenamed("same_as_chosen", "same_as_tuned")
 
 
+@model_job("batch_id bigint, messages bigint, rated bigint, accuracy double, initial_accuracy double")
 def update_model_from_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Keep a saved model learning from the topic's ratings, with a version in ``models`` per micro-batch.
+    """Keep a saved model learning from the topic's ratings, saving it to ``model`` after each micro-batch.
 
     Reports each batch's accuracy before the model learnt from it, beside that of the unchanged model.
     """
     model = saved_model(spark, data_dir, model_name)
-    out = output_folder(spark, "update_model_from_stream", out)
-    verdicts = BatchTable(spark, f"{out}/verdicts", VERDICT)
-    if model is not None:
-        replay = _Replay(spark, data_dir, "update_model_from_stream", out)
-        versions = replay.table("models", MODEL)
-        replay.backlog.run(learn_from_stream(model, replay.stream, verdicts.write, versions, replay.checkpoint))
-    rated = F.count("label")
-    return (
-        verdicts.read()
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("messages"),
-            rated.alias("rated"),
-            ratio(F.expr("count_if(prediction = label)"), rated).alias("accuracy"),
-            ratio(F.expr("count_if(initial_prediction = label)"), rated).alias("initial_accuracy"),
-        )
-    )
+    replay = Replay.of(spark, data_dir, "update_model_from_stream", out)
+    verdicts, versions = replay.table("verdicts", learning.VERDICT), replay.table("model", MODEL)
+    replay.run(learning.learn_from_stream(model, replay.stream, verdicts.write, versions, replay.checkpoint))
+    return learning.learning_progress(verdicts.read())
 
 
 def live_sentiment_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the class ``counts`` of the live dashboard current as predictions arrive."""
-    replay = _Replay(spark, data_dir, "live_sentiment_counts", out, table="prediction_log")
-    return replay.view(live.live_sentiment_counts(replay.stream, f"{replay.out}/counts", replay.checkpoint))
+    """Keep the class counts of the live dashboard current as predictions arrive."""
+    replay = Replay.of(spark, data_dir, "live_sentiment_counts", out, table="prediction_log")
+    return replay.view(live.live_sentiment_counts, replay.stream)
 
 
 def live_daily_sentiment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the daily ``timeline`` current as predictions arrive, however late."""
-    replay = _Replay(spark, data_dir, "live_daily_sentiment", out, table="prediction_log")
-    return replay.view(live.live_daily_sentiment(replay.stream, f"{replay.out}/timeline", replay.checkpoint))
+    """Keep the daily timeline current as predictions arrive, however late."""
+    replay = Replay.of(spark, data_dir, "live_daily_sentiment", out, table="prediction_log")
+    return replay.view(live.live_daily_sentiment, replay.stream)

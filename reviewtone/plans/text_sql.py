@@ -34,7 +34,9 @@ SELECT review_id, coalesce(lemmas, []) AS lemmas, coalesce(changed, 0)::INTEGER
 FROM tokenized LEFT JOIN rewritten USING (review_id)
 """
 
-HASHED_TERM_COUNTS = f"WITH {REVIEW_DOCUMENTS}, {BUCKET_COUNTS} SELECT id AS review_id, bucket, term_count FROM bucket_counts"
+HASHED_TERM_COUNTS = f"""
+WITH {REVIEW_DOCUMENTS}, {BUCKET_COUNTS} SELECT id AS review_id, bucket, term_count FROM bucket_counts
+"""
 
 FIT_IDF_WEIGHTS = f"""
 WITH {REVIEW_DOCUMENTS}, {BUCKET_COUNTS},
@@ -56,7 +58,9 @@ FROM bucket_counts LEFT JOIN frequencies USING (bucket)
 HASH_COLLISIONS_BY_WIDTH = f"""
 WITH {REVIEW_DOCUMENTS}, {OCCURRENCES}, {TERM_HASHES},
 widths AS (SELECT unnest([1000, 5000, 10000]) AS num_features),
-loads AS (SELECT num_features, {bucket_of("num_features")}, count(hash) AS terms FROM widths LEFT JOIN hashes ON true GROUP BY ALL)
+loads AS (
+  SELECT num_features, {bucket_of("num_features")}, count(hash) AS terms
+  FROM widths LEFT JOIN hashes ON true GROUP BY ALL)
 SELECT num_features, sum(terms)::BIGINT AS vocabulary, count(*) FILTER (terms > 0) AS used_buckets,
        sum(IF(terms > 1, terms, 0))::BIGINT AS colliding_terms, max(terms) AS largest_bucket
 FROM loads GROUP BY ALL
@@ -84,7 +88,8 @@ documents AS (
 {BUCKET_COUNTS},
 weeks AS (SELECT id, count(*) AS messages FROM documents WHERE id IS NOT NULL GROUP BY ALL),
 novelty AS (
-  SELECT id, count(*) AS term_count, avg((term NOT IN (SELECT term FROM occurrences WHERE id IS NULL))::INTEGER) AS unseen_share
+  SELECT id, count(*) AS term_count,
+         avg((term NOT IN (SELECT term FROM occurrences WHERE id IS NULL))::INTEGER) AS unseen_share
   FROM occurrences GROUP BY id),
 shares AS (SELECT id, bucket, term_count / sum(term_count) OVER (PARTITION BY id) AS share FROM bucket_counts),
 differences AS (
@@ -93,5 +98,6 @@ differences AS (
   GROUP BY ALL)
 SELECT id AS week_start, messages, coalesce(term_count, 0) AS term_count, unseen_share,
        IF(term_count > 0 AND EXISTS (FROM shares WHERE id IS NULL), total / 2, NULL) AS distance
-FROM weeks LEFT JOIN novelty USING (id) LEFT JOIN (SELECT id, fsum(difference) AS total FROM differences GROUP BY id) USING (id)
+FROM weeks LEFT JOIN novelty USING (id)
+LEFT JOIN (SELECT id, fsum(difference) AS total FROM differences GROUP BY id) USING (id)
 """

@@ -15,7 +15,14 @@ from reviewtone.operators.evaluation import accuracy, compare_models
 from reviewtone.operators.examples import TEST, TRAIN, VALIDATION, assign_folds, in_split, prepare_examples
 from reviewtone.operators.maintenance import REVIEW_KEY, unknown_reviews
 from reviewtone.operators.scoring import score_reviews, score_terms
-from reviewtone.operators.training import TrainingSet, fit_classifier, fit_naive_bayes, train_pipeline, training_set
+from reviewtone.operators.training import (
+    TrainingSet,
+    fit_classifier,
+    fit_naive_bayes,
+    fit_on_texts,
+    train_pipeline,
+    training_set,
+)
 from reviewtone.operators.tuning import cross_validate, predict_out_of_fold, select_best
 from reviewtone.operators.vocabulary import term_occurrences
 from reviewtone.plans.inputs import all_examples, split_examples, split_files, streamed_reviews
@@ -60,14 +67,15 @@ def tune_on_splits(reviews: DataFrame, model_path: str, fold_key: str = "review_
     spark = reviews.sparkSession
     train = prepare_examples(assign_folds(in_split(reviews, TRAIN), fold_key), keep=["fold"])
     accuracies = cross_validate(train)
-    model, best = select_best(train, accuracies, "tuned")
-    save_model(spark, model, model_path)
-    validated = accuracy(score_reviews(model, prepare_examples(in_split(reviews, VALIDATION)))).first()
-    shared = (train.count(), validated.examples, validated.majority_share)
+    refit, best = select_best(train, accuracies, "tuned")
+    save_model(spark, refit.model, model_path)
+    validated = accuracy(score_reviews(refit.model, prepare_examples(in_split(reviews, VALIDATION)))).first()
+    shared = (refit.examples, validated.examples, validated.majority_share)
 
     def row(settings: Settings) -> tuple:
         verdict = (True, validated.accuracy) if settings == best else (False, None)
-        return (settings.num_features, settings.reg_param, settings.elastic_net, accuracies[settings], *verdict, *shared)
+        point = (settings.num_features, settings.reg_param, settings.elastic_net)
+        return (*point, accuracies[settings], *verdict, *shared)
 
     return local_frame(
         spark,
@@ -104,7 +112,7 @@ def fit_elastic_net_coefficients(spark: SparkSession, data_dir: str, out: str |
 
 
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the objective after each solver step for both presets, to judge whether 20 steps suffice."""
+    """Show the objective after each solver step for both presets, to see whether 20 steps suffice."""
     with training_set(all_examples(spark, data_dir)) as data:
         fits = in_parallel(spark, lambda name: fit_classifier(data, PRESETS[name], name), PRESETS)
     points = [
@@ -152,15 +160,10 @@ def retrain_with_archive(spark: SparkSession, data_dir: str, out: str | None = N
     rated = prepare_examples(streamed_reviews(spark, data_dir), keep=["message_id", *REVIEW_KEY])
     fresh = unknown_reviews(write_table(rated, f"{out}/archive"), read_table(spark, data_dir, "reviews"))
     candidates = {"current": train, "retrained": train.unionByName(fresh.select(*train.columns))}
-
-    def fit(name: str) -> tuple[SentimentModel, int]:
-        with training_set(candidates[name]) as data:
-            return fit_classifier(data, TUNED, name).model, data.size
-
-    models, (current_size, retrained_size) = zip(*in_parallel(spark, fit, candidates))
-    return _save_winner(models, in_split(examples, VALIDATION), out).selectExpr(
+    current, retrained = in_parallel(spark, lambda name: fit_on_texts(candidates[name], TUNED, name), candidates)
+    return _save_winner([current.model, retrained.model], in_split(examples, VALIDATION), out).selectExpr(
         "model_name AS model",
-        f"bigint(IF(model_name = 'current', {current_size}, {retrained_size})) AS train_examples",
+        f"bigint(IF(model_name = 'current', {current.examples}, {retrained.examples})) AS train_examples",
         "validation_examples",
         "correct",
         "rank = 1 AS promoted",

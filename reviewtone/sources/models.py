@@ -18,13 +18,17 @@ from reviewtone.functions.text import ENGLISH_STOP_WORDS
 from reviewtone.model import MAX_BUCKETS, SentimentModel, check_width
 from reviewtone.operators.scoring import as_mllib_classifier
 from reviewtone.schemas import MODEL
+from reviewtone.sources.stores import BatchTable
 from reviewtone.sources.tables import read_table
 
-CHOSEN_MODEL = "tuned"
 MAX_MODELS_AT_ONCE = 16
 _WEIGHT_COLUMNS = tuple(f"weights_{name}" for name in CLASS_NAMES)
 
 
+class ModelNotFoundError(LookupError):
+    """There is no saved model under the given name or path."""
+
+
 class ModelRegistry:
     """A table of saved models. Weights are loaded only on request, a bounded number at a time."""
 
@@ -47,9 +51,12 @@ class ModelRegistry:
         """When each model went into service."""
         return [(entry["saved_at"], entry["model_name"]) for entry in self.entries]
 
-    def find(self, name: str) -> SentimentModel | None:
-        """The model of that name, if there is one."""
-        return next(iter(self.load([name])), None)
+    def get(self, name: str) -> SentimentModel:
+        """The model of that name."""
+        found = self.load([name])
+        if not found:
+            raise ModelNotFoundError(f"There is no saved model named {name!r}.")
+        return found[0]
 
     def load(self, names: Sequence[str]) -> list[SentimentModel]:
         """The named models."""
@@ -102,18 +109,23 @@ def models_from(rows: DataFrame) -> list[SentimentModel]:
 
 
 def save_model(spark: SparkSession, model: SentimentModel, path: str) -> None:
-    """Save everything that was fitted, replacing an earlier model at ``path``."""
-    model_row(spark, model).write.mode("overwrite").parquet(path)
+    """Save everything that was fitted, replacing the model that ``path`` held.
+
+    The model is written as the folder's next version and takes over once it is complete. So a scorer
+    that starts meanwhile, or after a failed save, still finds the earlier one.
+    """
+    versions = BatchTable(spark, path, MODEL)
+    versions.write(model_row(spark, model), versions.next_batch_id())
 
 
 def load_model(spark: SparkSession, path: str) -> SentimentModel:
-    """Load a model that ``save_model`` wrote, or a saved MLlib pipeline with the same stages."""
-    if storage.exists(spark, f"{path}/stages"):
-        return from_mllib_pipeline(PipelineModel.load(path), path.rstrip("/").rsplit("/", 1)[-1])
-    models = models_from(spark.read.schema(MODEL).parquet(path).limit(2))
-    if len(models) != 1:
-        raise ValueError(f"Expected exactly one model at {path}. Open a table of several as a ModelRegistry.")
-    return models[0]
+    """Load the model last saved at ``path``, or a saved MLlib pipeline with the same stages."""
+    saved = models_from(BatchTable(spark, path, MODEL).latest())
+    if saved:
+        return saved[0]
+    if not storage.exists(spark, f"{path}/stages"):
+        raise ModelNotFoundError(f"There is no saved model at {path}.")
+    return from_mllib_pipeline(PipelineModel.load(path), path.rstrip("/").rsplit("/", 1)[-1])
 
 
 def to_mllib_pipeline(model: SentimentModel, text_col: str = "review_text") -> PipelineModel:
@@ -123,7 +135,7 @@ def to_mllib_pipeline(model: SentimentModel, text_col: str = "review_text") -> P
             Tokenizer(inputCol=text_col, outputCol="words"),
             StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(ENGLISH_STOP_WORDS), locale="en_US"),
             HashingTF(inputCol="terms", outputCol="features", numFeatures=model.num_features),
-            as_mllib_classifier(model),
+            as_mllib_classifier([model]),
         ]
     )
 

@@ -1,6 +1,7 @@
 """Places that take one numbered batch at a time, such that writing a batch again adds nothing."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewtone import storage
-from reviewtone.frames import cached, collect_if_small, no_rows
+from reviewtone.frames import collect_if_small, no_rows
 from reviewtone.functions.times import utc_day
 from reviewtone.operators.messages import first_deliveries
 from reviewtone.operators.ranking import latest_per_key
@@ -29,8 +30,7 @@ class Store(Protocol):
 class BatchTable:
     """A table with one ``batch_id=<n>`` folder per batch, of which readers see only finished ones.
 
-    Read as a whole it is an append-only log. ``latest`` treats each batch as a full snapshot, and
-    ``current`` treats each as upserts, so that a write never costs more than its own rows.
+    Read as a whole it is an append-only log, while ``latest`` treats each batch as a full snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType = RECORD, format: str = "parquet"):
@@ -43,17 +43,24 @@ class BatchTable:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch, replacing whatever an earlier attempt at it left."""
         self._claim()
-        writer = batch.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(batch_id), self.format, **self._options())
+        batch.write.save(self._folder(batch_id), self.format, "overwrite", **self._options(), **storage.MARK_SUCCESS)
 
     def batch_ids(self) -> list[int]:
         """The ids of the finished batches, ascending."""
         markers = storage.find(self.spark, self.path, "batch_id=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches, with their ``batch_id``."""
-        return self._read(self.batch_ids())
+    def next_batch_id(self) -> int:
+        """The id that follows the newest finished batch."""
+        return max(self.batch_ids(), default=-1) + 1
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default all finished ones, with their ``batch_id``."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(folders, self.format, schema, basePath=self.path, **self._options())
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest finished batch, or of the newest one older than ``before``."""
@@ -61,11 +68,7 @@ class BatchTable:
             newest = [before - 1]
         else:
             newest = [batch_id for batch_id in self.batch_ids() if before is None or batch_id < before][-1:]
-        return self._read(newest).drop("batch_id")
-
-    def current(self, keys: list[str], order: tuple[str, ...] = ("batch_id",)) -> DataFrame:
-        """One row per key: the greatest by ``order``, by default the one written last."""
-        return latest_per_key(self.read(), keys, order).drop("batch_id")
+        return self.read(newest).drop("batch_id")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -74,13 +77,6 @@ class BatchTable:
         # JSON would otherwise cut timestamps to milliseconds.
         return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} if self.format == "json" else {}
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        if not batch_ids:
-            return no_rows(self.spark, schema)
-        folders = [self._folder(batch_id) for batch_id in batch_ids]
-        return self.spark.read.load(folders, self.format, schema, basePath=self.path, **self._options())
-
     def _claim(self) -> None:
         """Tie the table to the checkpoint of the stream that writes it.
 
@@ -95,6 +91,42 @@ class BatchTable:
         self._owner = stream_id
 
 
+class KeyedTable:
+    """A table with one row per key, in which an upsert costs no more than its own rows.
+
+    Upserts are kept as batches of changes, and reading settles between them: the row that is greatest
+    in the ``order`` columns wins, and then the one written last. ``compact`` does that work ahead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str] = ()
+    ):
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.settled = BatchTable(spark, f"{path}/settled", schema)
+        self.keys = keys
+        self.order = order
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert a batch. Without ``order`` columns it must hold each key at most once."""
+        self.changes.write(latest_per_key(batch, self.keys, self.order) if self.order else batch, batch_id)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._as_of(self.changes.batch_ids())
+
+    def compact(self) -> None:
+        """Settle all changes so far, so that readers can skip them. The writer may keep running meanwhile."""
+        batch_ids = self.changes.batch_ids()
+        if batch_ids and batch_ids[-1] >= self.settled.next_batch_id():
+            self.settled.write(self._as_of(batch_ids), batch_ids[-1])
+
+    def _as_of(self, batch_ids: list[int]) -> DataFrame:
+        settled = self.settled.batch_ids()[-1:]
+        unsettled = [batch_id for batch_id in batch_ids if not settled or batch_id > settled[0]]
+        candidates = self.settled.read(settled).unionByName(self.changes.read(unsettled))
+        return latest_per_key(candidates, self.keys, [*self.order, "batch_id"]).drop("batch_id")
+
+
 class MessageTable:
     """A Parquet table with one record per ``message_id``, which needs no checkpoint to stay that way.
 
@@ -108,24 +140,28 @@ class MessageTable:
         self.schema = StructType([*schema, *StructType.fromDDL("batch_id bigint, sent_day date")])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the records whose message is not in the table yet."""
+        """Append the records whose message is not in the table yet. The batch is read twice, so cache it."""
         dated = batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "sent_day": utc_day("sent_at")})
-        with cached(first_deliveries(dated)) as arrivals:
-            stored = self._read()
-            days = collect_if_small(arrivals.select(F.unix_date("sent_day")).distinct())
-            if days:
-                stored = stored.where(f"unix_date(sent_day) IN ({', '.join(str(day) for (day,) in days)})")
-            unseen = arrivals.join(stored, "message_id", "left_anti")
-            unseen.hint("rebalance", "sent_day").write.mode("append").parquet(self.path, partitionBy="sent_day")
+        unseen = first_deliveries(dated).join(self._scan(self._folders_for(dated)), "message_id", "left_anti")
+        unseen.hint("rebalance", "sent_day").write.mode("append").parquet(self.path, partitionBy="sent_day")
 
     def read(self) -> DataFrame:
         """All records."""
-        return self._read().drop("sent_day")
+        return self._scan(self._folders()).drop("sent_day")
+
+    def _folders(self) -> list[str]:
+        return storage.find(self.spark, self.path, "sent_day=*")
+
+    def _folders_for(self, batch: DataFrame) -> list[str]:
+        """The folders that can hold copies of a batch's messages. No other folder is even listed."""
+        folders = self._folders()
+        days = collect_if_small(batch.selectExpr("string(sent_day)").distinct()) if folders else None
+        return folders if days is None else [folder for folder in folders if (folder.rsplit("=", 1)[1],) in days]
 
-    def _read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,13 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtone.schemas import TABLES
 from reviewtone.storage import size_in_bytes
 
-# Parquet cannot be split below a row group. Under this size per core, a scan may leave cores idle.
-SMALL_BYTES_PER_CORE = 32 * 2**20
+SMALL_BYTES_PER_CORE = 2 * 2**20
+LARGE_BYTES_PER_CORE = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows will be parsed or tokenized, which costs far more than reading them.
 
-    A table too small to give every core a split is first spread over the cores. Filters and column
-    pruning still reach the scan. A large table is not shuffled.
+    A table whose scan would leave most cores idle is first spread over them. Filters and column
+    pruning still reach the scan. A large table is never shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = size_in_bytes(spark, table_path(data_dir, name)) < cores * SMALL_BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
+    bytes_per_core = size_in_bytes(table) / cores
+    if bytes_per_core >= LARGE_BYTES_PER_CORE:
+        return table
+    # Parquet cannot be split below a row group, so size alone does not say how many tasks get rows.
+    if bytes_per_core >= SMALL_BYTES_PER_CORE and table.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return table
+    return table.repartition(cores)

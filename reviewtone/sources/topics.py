@@ -104,7 +104,8 @@ class FolderTopic:
     def _with_envelope(self, messages: DataFrame) -> DataFrame:
         """Number messages beyond all earlier ones. Each writing task acts as a topic partition."""
         last = self.read().agg(F.max("message_id")).first()[0] if self._next_segment() else None
-        numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + (0 if last is None else last + 1))
+        first = 0 if last is None else last + 1
+        numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + first)
         return numbered.withColumns(
             {
                 "topic_partition": F.spark_partition_id(),

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options that leave a _SUCCESS file in a finished folder, even if the cluster has that switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def output_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
     """Return ``out``, or else a new folder for ``job`` inside the cluster's shared folder."""
@@ -27,14 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table ``path``, replacing an earlier one, and read it back.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet") -> DataFrame:
+    """Write ``df`` as the table ``path``, replacing an earlier one, and read it back.
 
     The result no longer depends on how ``df`` was computed, so losing an executor costs a re-read.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.save(path, format, partitionBy=partition_by)
+    return df.sparkSession.read.load(path, format, df.schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,10 +46,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Return the size of a file, or of everything inside a folder."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
+def size_in_bytes(scan: DataFrame) -> int:
+    """Return the size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

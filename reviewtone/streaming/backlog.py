@@ -4,13 +4,12 @@ import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewtone import storage
 from reviewtone.streaming.runner import StreamJob
 
 MIN_BATCHES = 3
-MAX_BATCH_BYTES_PER_CORE = 512 * 2**20
+MAX_BATCH_BYTES_PER_CORE = 256 * 2**20
 MIN_ROWS_PER_FILE = 1_000
 MIN_ROWS_PER_PARTITION = 5_000
 MAX_ROWS_PER_PARTITION = 20_000_000
@@ -31,20 +30,20 @@ class Backlog:
         Any other is first cut into more files in ``staging``, once, so that a later run resumes.
         """
         cores = spark.sparkContext.defaultParallelism
-        if storage.exists(spark, f"{staging}/_SUCCESS"):
-            path = staging
-        files, rows = _measure(spark, path, schema)
-        if files < MIN_BATCHES and path != staging:
+        is_staged = storage.exists(spark, f"{staging}/_SUCCESS")
+        source = staging if is_staged else path
+        table = spark.read.schema(schema).parquet(source)
+        files, rows = _count_files_and_rows(table)
+        if files < MIN_BATCHES and not is_staged:
             pieces = MIN_BATCHES * max(1, min(cores, rows // (MIN_BATCHES * MIN_ROWS_PER_FILE)))
-            writer = spark.read.schema(schema).parquet(path).write.mode("overwrite")
+            writer = table.write.mode("overwrite").options(**storage.MARK_SUCCESS)
             writer.option("maxRecordsPerFile", _piece_size(rows, pieces)).parquet(staging)
-            path, files = staging, _measure(spark, staging, schema)[0]
+            return cls.of(spark, path, schema, staging)
 
-        batches = max(MIN_BATCHES, math.ceil(storage.size_in_bytes(spark, path) / (cores * MAX_BATCH_BYTES_PER_CORE)))
-        reader = spark.readStream.schema(spark.read.schema(schema).parquet(path).schema)
-        stream = reader.option("maxFilesPerTrigger", _piece_size(files, batches)).parquet(path)
+        batches = max(MIN_BATCHES, math.ceil(storage.size_in_bytes(table) / (cores * MAX_BATCH_BYTES_PER_CORE)))
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _piece_size(files, batches))
         partitions = max(1, min(cores, rows // MIN_ROWS_PER_PARTITION), math.ceil(rows / MAX_ROWS_PER_PARTITION))
-        return cls(stream, partitions)
+        return cls(reader.parquet(source), partitions)
 
     def run(self, job: StreamJob) -> None:
         """Work off the backlog: one micro-batch as a trial, then a restart that drains the rest.
@@ -56,10 +55,9 @@ class Backlog:
         sized.drain()
 
 
-def _measure(spark: SparkSession, path: str, schema: str) -> tuple[int, int]:
+def _count_files_and_rows(table: DataFrame) -> tuple[int, int]:
     """Count a table's non-empty files and its rows, without reading any column."""
-    files = spark.read.schema(schema).parquet(path).select("_metadata.row_index")
-    return tuple(files.agg(F.count_if(F.col("row_index") == 0), F.count("*")).first())
+    return tuple(table.selectExpr("count_if(_metadata.row_index = 0)", "count(*)").first())
 
 
 def _piece_size(items: int, pieces: int) -> int:

@@ -1,6 +1,7 @@
 """A scorer that keeps learning from the star ratings in its own stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewtone.frames import cached
 from reviewtone.functions.labels import best_class, rating_label
@@ -43,3 +44,13 @@ def learn_from_stream(
         versions.write(model_row(batch.sparkSession, refined), batch_id)
 
     return StreamJob(first_deliveries(examples), score_then_learn, checkpoint, large_state=True)
+
+
+def learning_progress(verdicts: DataFrame) -> DataFrame:
+    """Per micro-batch, the accuracy of the learning model and of the initial one on its rated messages."""
+    return verdicts.groupBy("batch_id").agg(
+        F.count("*").alias("messages"),
+        F.count("label").alias("rated"),
+        F.expr("avg(double(prediction = label)) AS accuracy"),
+        F.expr("avg(double(initial_prediction = label)) AS initial_accuracy"),
+    )

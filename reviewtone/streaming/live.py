@@ -1,7 +1,7 @@
 """Views that are kept current as rows arrive, instead of being recounted from the whole log.
 
 Each function returns the job that maintains a view, and a way to read the view at any moment.
-None of them uses a watermark, so no row is ever too late and each equals its batch counterpart.
+By default none uses a watermark, so no row is ever too late and each equals its batch counterpart.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +16,11 @@ from reviewtone.functions.times import utc_day
 from reviewtone.model import SentimentModel
 from reviewtone.operators.examples import drop_incomplete
 from reviewtone.operators.messages import first_deliveries, parse_messages, rejected_messages, usable_reviews
-from reviewtone.operators.ranking import latest_per_key, top_per_group
+from reviewtone.operators.ranking import top_per_group
 from reviewtone.operators.reports import CODE, daily_sentiment, sentiment_counts
 from reviewtone.operators.scoring import score_side_by_side
 from reviewtone.schemas import ENVELOPE_COLUMNS
-from reviewtone.sources.stores import BatchTable
+from reviewtone.sources.stores import BatchTable, KeyedTable
 from reviewtone.streaming.runner import Sink, StreamJob
 from reviewtone.streaming.sinks import carry_forward, fan_out, shaped
 
@@ -30,10 +30,11 @@ SMALL_STATE_PARTITIONS = 2
 
 @dataclass(frozen=True)
 class LiveView:
-    """A job, and a function that reads what the job has published so far."""
+    """A job, a function that reads what it has published, and one to call now and then to keep reading cheap."""
 
     job: StreamJob
     read: Callable[[], DataFrame]
+    compact: Callable[[], None] = lambda: None
 
 
 def live_sentiment_counts(predictions: DataFrame, path: str, checkpoint: str) -> LiveView:
@@ -58,31 +59,35 @@ def live_feed(records: DataFrame, path: str, checkpoint: str, n: int = 20) -> Li
 
 
 def live_opinions(records: DataFrame, path: str, checkpoint: str) -> LiveView:
-    """Keep the most recently sent record of each writer and product.
-
-    Each micro-batch upserts its own latest records, and reading settles between batches by sending
-    time. So a late message never wins, and a write does not grow with the table.
-    """
-    keys, order = ["reviewer_id", "product_id"], ("sent_at", "message_id")
-    table = BatchTable(records.sparkSession, path, records.schema)
-    upsert = shaped(lambda batch: latest_per_key(batch, keys, order), table.write)
-    return LiveView(StreamJob(drop_incomplete(records, keys), upsert, checkpoint), lambda: table.current(keys, order))
+    """Upsert the most recently sent record of each writer and product. A late message never wins."""
+    keys = ("reviewer_id", "product_id")
+    opinions = drop_incomplete(records, keys).select(*keys, "message_id", "sent_at", "rating", CODE)
+    table = KeyedTable(records.sparkSession, path, opinions.schema, keys, order=("sent_at", "message_id"))
+    return LiveView(StreamJob(opinions, table.write, checkpoint), table.read, table.compact)
 
 
 def live_product_windows(
-    records: DataFrame, path: str, checkpoint: str, length: str = "24 hours", slide: str = "6 hours"
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    length: str = "24 hours",
+    slide: str = "6 hours",
+    max_lateness: str | None = None,
 ) -> LiveView:
-    """Count each product's classes in sliding windows of sending time, publishing only changed windows."""
-    messages = first_deliveries(drop_incomplete(records, ["product_id"]).select("message_id", "sent_at", "product_id", CODE))
+    """Count each product's classes in sliding windows of sending time, publishing only changed windows.
+
+    State is kept for every message and window, unless ``max_lateness`` lets older ones be forgotten.
+    """
+    needed = drop_incomplete(records, ["product_id"]).select("message_id", "sent_at", "product_id", CODE)
     windows = (
-        messages.groupBy("product_id", F.window("sent_at", length, slide))
+        first_deliveries(needed, max_lateness)
+        .groupBy("product_id", F.window("sent_at", length, slide))
         .agg(*class_counts(CODE))
         .selectExpr("product_id", "window.start AS window_start", "negative", "neutral", "positive")
         .withColumn("negative_share", ratio("negative", F.expr("negative + neutral + positive")))
     )
-    table = BatchTable(records.sparkSession, path, windows.schema)
-    job = StreamJob(windows, table.write, checkpoint, "update", large_state=True)
-    return LiveView(job, lambda: table.current(["product_id", "window_start"]))
+    table = KeyedTable(records.sparkSession, path, windows.schema, keys=("product_id", "window_start"))
+    return LiveView(StreamJob(windows, table.write, checkpoint, "update", large_state=True), table.read, table.compact)
 
 
 def live_topic_health(messages: DataFrame, rejects: Sink, path: str, checkpoint: str) -> LiveView:
@@ -93,9 +98,9 @@ def live_topic_health(messages: DataFrame, rejects: Sink, path: str, checkpoint:
     checked = parse_messages(messages).select(*ENVELOPE_COLUMNS, "payload", "status")
 
     def deliveries(batch: DataFrame) -> DataFrame:
-        size = F.zeroifnull(F.length("payload")).cast("bigint")
-        one = F.lit(1).cast("bigint")
-        return batch.select(utc_day("sent_at").alias("day"), "status", one.alias("deliveries"), size.alias("payload_bytes"))
+        return batch.withColumn("day", utc_day("sent_at")).selectExpr(
+            "day", "status", "1L AS deliveries", "coalesce(length(payload), 0L) AS payload_bytes"
+        )
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "status").agg(*(F.sum(name).alias(name) for name in ("deliveries", "payload_bytes")))
@@ -114,9 +119,8 @@ def live_shadow_scores(
     """
     everyone = {chosen.name: chosen} | {model.name: model for model in models}
     scored = score_side_by_side(list(everyone.values()), usable_reviews(messages))
-    verdicts = first_deliveries(
-        scored.select("message_id", utc_day("sent_at").alias("day"), rating_label("overall").alias("label"), "predictions")
-    )
+    labelled = scored.withColumns({"day": utc_day("sent_at"), "label": rating_label("overall")})
+    verdicts = first_deliveries(labelled.select("message_id", "day", "label", "predictions"))
     figures = (
         verdicts.select("*", F.explode_outer("predictions").alias("model_name", "prediction"))
         .where(F.col("model_name").isin([model.name for model in models]))

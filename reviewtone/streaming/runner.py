@@ -70,7 +70,9 @@ def run_micro_batches(
     return StreamJob(stream, handler, checkpoint).start(interval)
 
 
-def preview_stream(stream: DataFrame, checkpoint: str, format: str = "console", name: str = "preview") -> StreamingQuery:
+def preview_stream(
+    stream: DataFrame, checkpoint: str, format: str = "console", name: str = "preview"
+) -> StreamingQuery:
     """Show rows as they arrive, in a query of its own. ``log_preview`` spares reading the source twice."""
     return stream.writeStream.format(format).queryName(name).option("checkpointLocation", checkpoint).start()
 

@@ -21,8 +21,8 @@ TEXTS = [
     "   ",
     "\t\x0b\x0c",
     "the and of",
-    "ÉTÉ Straße a b 　 👍",
-    "  ",
+    "ÉTÉ Straße a\u00a0b \u3000 👍",
+    " \u2028",
     'quote " back\\slash ${braces} \x00',
     "awful " * 3000,
     None,
@@ -63,7 +63,7 @@ LINES = [
     '{"helpful": [], "overall": "", "reviewText": 12, "reviewerID": false, "summary": {"z": [1, 2], "a": "é"}}',
     '{"helpful": [null], "review\\u0054ext": "escaped key \\ud83d\\udc4d\\n", "a.b": null, "": 1}',
 ]
-PAYLOADS = [None, b"\xff\xfe", b'{"reviewText": "caf\xe9"}', b'{\r\n  "reviewText": "several\\nlines",\n  "asin": "P1"\n}']
+PAYLOADS = [None, b"\xff\xfe", b'{"reviewText": "caf\xe9"}', b'{\r\n  "reviewText": "two\\nlines",\n "asin": "P1"\n}']
 
 
 def awkward_tables() -> dict[str, list[dict]]:

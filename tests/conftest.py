@@ -63,4 +63,4 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture(scope="session")
 def model(spark: SparkSession, sample: str) -> SentimentModel:
     """The sample's chosen model."""
-    return ModelRegistry.in_folder(spark, sample).find("tuned")
+    return ModelRegistry.in_folder(spark, sample).get("tuned")

@@ -23,7 +23,7 @@ def test_exports_are_split_trained_on_published_archived_scored_and_reported(spa
         "publish {0}/splits/split=test {0}/topic {0}/unpublished",
         "archive {0}/topic {0}/archive --state {0}/archiver --drain",
         "score {0}/topic {0}/store --model {0}/model --state {0}/scorer --start earliest --drain",
-        "report {0}/store overall",
+        "report {0}/store overall-sentiment",
     ):
         main([argument.format(tmp_path) for argument in command.split()])
 

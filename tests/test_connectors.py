@@ -9,7 +9,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from reviewtone.sources.stores import BatchTable, MongoCollection, open_store
 from reviewtone.sources.topics import FolderTopic, KafkaTopic, open_topic, publish_reviews
@@ -22,13 +28,16 @@ def written(spark, tmp_path):
     """Register the source ``stand_in``. Returns a function that lists the options and rows written to it."""
     folder = str(tmp_path)
 
+    def as_text(value) -> str:
+        return value.isoformat() if isinstance(value, datetime) else value.decode()
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = options
 
         def write(self, rows):
             for row in rows:
-                record = json.dumps([self.options, row.asDict()], default=lambda value: getattr(value, "decode", value.__str__)())
+                record = json.dumps([self.options, row.asDict()], default=as_text)
                 Path(folder, f"{uuid.uuid4()}.row").write_text(record)
             return WriterCommitMessage()
 
@@ -43,7 +52,8 @@ def written(spark, tmp_path):
         """One message at offset 7 of partition 2, whose review text is the reader's options."""
 
         def __init__(self, options):
-            self.record = (2, 7, datetime(2024, 3, 1, tzinfo=UTC), json.dumps({"reviewText": json.dumps(options)}).encode())
+            payload = json.dumps({"reviewText": json.dumps(options)}).encode()
+            self.record = (2, 7, datetime(2024, 3, 1, tzinfo=UTC), payload)
 
         def initialOffset(self):
             return {"offset": 7}
@@ -108,7 +118,8 @@ def test_publishing_to_kafka_sends_values_without_keys(spark, written):
 
 
 def test_addresses_choose_the_adapter(spark):
-    assert open_topic(spark, "kafka://a.invalid:1,b.invalid:2/news") == KafkaTopic(spark, "a.invalid:1,b.invalid:2", "news")
+    servers = "a.invalid:1,b.invalid:2"
+    assert open_topic(spark, f"kafka://{servers}/news") == KafkaTopic(spark, servers, "news")
     assert open_topic(spark, "kafka://a.invalid:1").name == "reviews"
     assert open_topic(spark, "hdfs:///topic") == FolderTopic(spark, "hdfs:///topic")
     assert open_store(spark, "mongodb://store.invalid") == MongoCollection(spark, "mongodb://store.invalid")

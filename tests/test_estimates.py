@@ -56,7 +56,8 @@ def test_frequent_terms_stand_out_from_more_rare_ones_than_the_sketch_holds(spar
 def test_length_quantiles_are_exact(spark, data_dir):
     expected = []
     for label in range(3):
-        lengths = sorted(len(exact.words_of(row["review_text"])) for row in exact.examples(data_dir) if row["label"] == label)
+        texts = [row["review_text"] for row in exact.examples(data_dir) if row["label"] == label]
+        lengths = sorted(map(len, map(exact.words_of, texts)))
         for quantile in text.LENGTH_QUANTILES:
             expected.append((float(label), quantile, len(lengths), lengths[math.ceil(quantile * len(lengths)) - 1]))
     assert_same_rows(map(tuple, text.approx_review_length_quantiles(spark, data_dir).collect()), expected)
@@ -66,8 +67,9 @@ def test_sampled_shares_lie_near_the_true_ones(spark, data_dir):
     truth = Counter(run_sql(data_dir, SCORE_REVIEWS_BATCH)["prediction"].to_pylist())
     shares = rows(scoring.sampled_sentiment_share(spark, data_dir))
     drawn = sum(row["sampled"] for row in shares)
-    assert [(row["predicted_sentiment"], row["population"]) for row in shares] == [(code, truth.total()) for code in range(3)]
+    assert [row["predicted_sentiment"] for row in shares] == [0, 1, 2]
     for row in shares:
+        assert row["population"] == truth.total()
         assert within_binomial_noise(row["sampled"], truth[row["predicted_sentiment"]], 0.1)
         assert row["share"] == row["sampled"] / drawn
         assert row["standard_error"] == pytest.approx(math.sqrt(row["share"] * (1 - row["share"]) / drawn))

@@ -53,7 +53,7 @@ def test_stop_words_are_those_of_mllib(spark):
 
 
 @few_tables
-@given(st.lists(st.text("aB ΣİßÉ \t\n\r\x0b\x0c\x1c\x85\xa0 ", max_size=6), min_size=60, max_size=120))
+@given(st.lists(st.text("aB ΣİßÉ \t\n\r\x0b\x0c\x1c\x85\xa0\u2028", max_size=6), min_size=60, max_size=120))
 def test_tokens_equal_those_of_mllib_and_python(spark, generated):
     texts = [*generated, *filter(None, TEXTS)]
     assert evaluate(spark, text.tokens, texts, "string") == [exact.words_of(value) for value in texts]
@@ -74,18 +74,19 @@ def test_lower_case_ignores_a_turkish_locale(spark):
 
 
 def test_digest_tells_nulls_and_field_borders_apart(spark):
-    pairs = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("null", "a"), ("", "a"), ('a","b', "c"), ("a", 'b","c')]
+    shifted_borders = [("a", "bc"), ("ab", "c"), ('a","b', "c"), ("a", 'b","c')]
+    pairs = [*shifted_borders, (None, "a"), ("a", None), ("null", "a"), ("", "a")]
     digests = local_frame(spark, pairs * 2, "x string, y string").select(text.content_digest("x", "y"))
     assert digests.distinct().count() == len(pairs)
 
 
-JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"a"', '"', "\\", "0", "1", "-", ".", "e", "null", "NaN", " ", "\n", "/*", "\x0c"]
+JSON_PIECES = [*'{}[],:"\\01-.e \n\x0c', '"a"', "null", "NaN", "/*"]
 
 
 @few_tables
 @given(st.lists(st.lists(st.sampled_from(JSON_PIECES), max_size=5).map("".join), min_size=200, max_size=300))
 def test_strict_json_agrees_with_python(spark, generated):
-    texts = [*generated, *LINES, "﻿{}", "01", '1,"x"]', None]
+    texts = [*generated, *LINES, "\ufeff{}", "01", '1,"x"]', None]
     expected = [exact.strict_json(value) is not exact.INVALID for value in texts]
     assert evaluate(spark, strict_json.is_json, texts, "string") == expected
 

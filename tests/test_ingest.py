@@ -59,7 +59,7 @@ def test_split_refuses_impossible_weights(spark, weights):
 
 
 def test_equal_texts_share_split_and_fold(spark, sample):
-    groups = {row["review_id"]: (row["split"], row["fold"]) for row in rows(datasets.split_and_fold_by_text(spark, sample))}
+    groups = {row.review_id: (row.split, row.fold) for row in datasets.split_and_fold_by_text(spark, sample).collect()}
     texts = {review["review_id"]: review["review_text"] for review in exact.documents(sample)}
     assert groups.keys() == texts.keys()
     placed = {(texts[number], group) for number, group in groups.items()}
@@ -78,13 +78,15 @@ def test_split_files_read_back_exactly(spark, awkward, tmp_path):
 
 def test_reading_without_a_schema_finds_unknown_fields(spark, tmp_path):
     (tmp_path / "export.json").write_text('{"reviewText": "fine", "overall": 4, "verified": true}\n')
-    assert rows(read_reviews(spark, str(tmp_path), schema=None)) == [{"overall": 4, "review_text": "fine", "verified": True}]
+    inferred = read_reviews(spark, str(tmp_path), schema=None)
+    assert rows(inferred) == [{"overall": 4, "review_text": "fine", "verified": True}]
     assert read_reviews(spark, str(tmp_path)).columns == list(REVIEW_COLUMNS)
 
 
 def test_loading_quarantines_corrupt_lines_with_their_source(spark, awkward, tmp_path):
     ingest.load_review_files(spark, awkward, str(tmp_path))
-    corrupt = [line for line in table_rows(awkward, "review_lines") if not isinstance(exact.strict_json(line["line_text"]), dict)]
+    lines = table_rows(awkward, "review_lines")
+    corrupt = [line for line in lines if not isinstance(exact.strict_json(line["line_text"]), dict)]
     assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/lines/loaded=false").select(*corrupt[0])), corrupt)
 
 

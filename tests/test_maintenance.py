@@ -83,10 +83,11 @@ def test_refreshing_upserts_only_changed_days_and_survives_an_interrupted_run(sp
     log = frame(spark, "prediction_log", records)
     maintenance.refresh_report(log.where("prediction_id < 3"), str(tmp_path))
     # A run that died after writing its rows but before committing them.
-    shutil.copytree(tmp_path / "batch_id=0", tmp_path / "batch_id=1", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    changes = tmp_path / "changes"
+    shutil.copytree(changes / "batch_id=0", changes / "batch_id=1", ignore=shutil.ignore_patterns("*_SUCCESS*"))
     for _ in range(2):
         assert_same_rows(rows(maintenance.refresh_report(log, str(tmp_path))), rows(daily_ledger(log)))
-    assert [row.date for row in spark.read.parquet(f"{tmp_path}/batch_id=1").collect()] == ["2024-03-01"]
+    assert [row.date for row in spark.read.parquet(f"{tmp_path}/changes/batch_id=1").collect()] == ["2024-03-01"]
 
 
 def test_a_backfill_can_be_rerun_and_read_by_the_reports(spark, awkward, tmp_path):
@@ -101,7 +102,9 @@ def test_comparing_models_saves_the_winner(spark, awkward, tmp_path):
     assert load_model(spark, f"{tmp_path}/chosen_model").name == winner.model_name
 
 
-@pytest.mark.parametrize("job", [reports.overall_sentiment_report, reports.daily_sentiment_report, reports.recent_predictions])
+@pytest.mark.parametrize(
+    "job", [reports.overall_sentiment_report, reports.daily_sentiment_report, reports.recent_predictions]
+)
 def test_reports_come_sorted_by_their_first_column_with_null_first(spark, sample, job):
     keys = [row[0] for row in job(spark, sample).collect()]
     assert keys == sorted(keys, key=lambda key: (key is not None, key))

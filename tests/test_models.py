@@ -1,7 +1,7 @@
 """Fitting, scoring, saving and loading, on small made-up corpora and against stock MLlib."""
 
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -69,7 +69,8 @@ def test_training_equals_the_stock_pipeline_which_can_be_loaded_and_exported(spa
     imported = load_model(spark, f"{tmp_path}/stock")
     np.testing.assert_allclose(probabilities(imported, examples), expected, atol=1e-12)
     to_mllib_pipeline(imported).save(f"{tmp_path}/exported")
-    np.testing.assert_allclose(probabilities(PipelineModel.load(f"{tmp_path}/exported"), examples), expected, atol=1e-12)
+    exported = PipelineModel.load(f"{tmp_path}/exported")
+    np.testing.assert_allclose(probabilities(exported, examples), expected, atol=1e-12)
 
 
 def test_a_two_class_pipeline_is_taken_over_and_a_foreign_one_refused(spark):
@@ -86,6 +87,8 @@ def test_saving_replaces_the_earlier_model(spark, model, tmp_path):
     ruled_out = replace(model, intercepts=np.array([-np.inf, 0.5, 0.25]))
     save_model(spark, ruled_out, f"{tmp_path}/model")
     np.testing.assert_equal(vars(load_model(spark, f"{tmp_path}/model")), vars(ruled_out))
+    with pytest.raises(LookupError, match="no saved model"):
+        load_model(spark, f"{tmp_path}/elsewhere")
 
 
 @pytest.mark.parametrize("labels", [(0, 2), (1, 2), (1,)])
@@ -131,19 +134,20 @@ def test_cross_validation_equals_mllib(spark):
     examples, pipeline = assign_folds(corpus(spark), "review_id", folds=2), stock_pipeline()
     grid = [Settings(4, 0.1, 0.0), Settings(64, 0.1, 0.5), Settings(64, 1.0, 1.0)]
     _, _, hashing, _, solver = pipeline.getStages()
-    points = [
-        {hashing.numFeatures: point.num_features, solver.regParam: point.reg_param, solver.elasticNetParam: point.elastic_net}
-        for point in grid
-    ]
+    knobs = (hashing.numFeatures, solver.regParam, solver.elasticNetParam)
+    points = [dict(zip(knobs, astuple(point))) for point in grid]
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    stock = CrossValidator(estimator=pipeline, estimatorParamMaps=points, evaluator=evaluator, foldCol="fold", numFolds=2)
+    stock = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=points, evaluator=evaluator, foldCol="fold", numFolds=2, parallelism=3
+    )
     assert list(cross_validate(examples, grid, folds=2).values()) == pytest.approx(stock.fit(examples).avgMetrics)
 
 
 def test_tied_settings_go_to_the_narrowest_and_least_penalised(spark):
     accuracies = {Settings(64, 0.1): 0.9, Settings(32, 1.0): 0.9, Settings(32, 0.5): 0.9, Settings(8, 0.1): 0.8}
-    model, best = select_best(corpus(spark), accuracies)
-    assert best == Settings(model.num_features, model.reg_param) == Settings(32, 0.5)
+    refit, best = select_best(corpus(spark), accuracies)
+    assert refit.examples == 90
+    assert best == Settings(refit.model.num_features, refit.model.reg_param) == Settings(32, 0.5)
 
 
 def test_a_registry_over_its_budget_is_measured_group_by_group(spark, awkward):

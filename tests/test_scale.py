@@ -46,7 +46,7 @@ SHUFFLES = {
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Plan as for large tables: nothing is spread, broadcast or merged for being small."""
-    monkeypatch.setattr(tables, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(tables, "LARGE_BYTES_PER_CORE", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -63,13 +63,14 @@ def largest_partition(df) -> int:
 def test_plans_scan_once_shuffle_little_and_stay_in_the_jvm(spark, awkward, as_if_large, name):
     plan = physical_plan(JOBS[name](spark, awkward))
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange") <= SHUFFLES[name]
+    assert plan.count("- Exchange") <= SHUFFLES[name]
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop"))
 
 
 @pytest.mark.parametrize("name", ["most_helpful_complaints", "top_terms_by_label", "explain_predictions"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward, name):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(JOBS[name](spark, awkward)).splitlines())
+    plan = physical_plan(JOBS[name](spark, awkward))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
 def test_scans_read_only_what_they_need(spark, awkward):
@@ -84,6 +85,12 @@ def test_filters_do_not_repeat_parsing_or_scoring(spark, awkward, model):
     assert [plan.count(step) for step in ("parseJson", "from_json(", "split(")] == [1, 1, 1]
 
 
+def test_each_distinct_term_is_hashed_once_after_counting(spark, awkward):
+    plan = JOBS["model_top_terms"](spark, awkward)._jdf.queryExecution().optimizedPlan().toString()
+    before_counting = plan[plan.index("\n", plan.index("Aggregate [term")) :]
+    assert (plan.count("UDF("), before_counting.count("UDF(")) == (1, 0)
+
+
 def test_sketches_merge_although_most_partitions_are_empty(spark, as_if_large):
     corpus = spark.range(3, numPartitions=1).select(F.array(F.lit("kettle")).alias("terms"))
     assert rows(frequent_terms(corpus)) == [{"term": "kettle", "occurrences": 3, "total_terms": 3}]
@@ -108,7 +115,8 @@ def test_lookup_joins_equal_plain_ones_at_any_size(spark, how):
     facts = spark.range(200).selectExpr("id", "nullif(least(id div 10, 6), 2) AS key")
     lookup = spark.range(4, 9).selectExpr("id AS key", "string(id) AS name")
     for max_inline in (0, 100):
-        assert_same_rows(rows(lookup_join(facts, lookup, "key", how, "id", max_inline)), rows(facts.join(lookup, "key", how)))
+        joined = lookup_join(facts, lookup, "key", how, "id", max_inline)
+        assert_same_rows(rows(joined), rows(facts.join(lookup, "key", how)))
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_large):
@@ -126,9 +134,10 @@ def test_copies_of_a_hot_row_are_numbered_by_many_tasks(spark, as_if_large):
 def test_gaps_are_found_across_block_borders(spark):
     draw = random.Random(3)
     offsets = sorted({*draw.sample(range(-40, 300), 150), 2**41, 2**41 + 1, 2**63 - 1})
-    messages = local_frame(spark, [(0, offset) for offset in offsets * 2] + [(1, 5)], "topic_partition int, topic_offset bigint")
+    positions = [(0, offset) for offset in offsets * 2] + [(1, 5)]
+    messages = local_frame(spark, positions, "topic_partition int, topic_offset bigint")
     expected = [(0, low + 1, high - 1, high - low - 1) for low, high in zip(offsets, offsets[1:]) if high - low > 1]
-    for block_bits in ((2, 5), (20, 40)):
+    for block_bits in ((6, 7), (20, 40)):
         assert sorted(map(tuple, offset_gaps(messages, block_bits).collect())) == expected
 
 

@@ -79,13 +79,15 @@ def test_a_failed_sink_stops_the_scorer_and_a_restart_completes_every_output(sce
     crash_and_resume(write_predictions(scored, sinks, rejects.write, scene.checkpoint, reports.append))
 
     stored = sorted(rows(store.read()), key=lambda row: row["message_id"])
-    assert [(row["message_id"], row["batch_id"], row["predicted_sentiment"]) for row in stored] == [(1, 0, 2), (3, 0, 0), (4, 1, 2)]
+    verdicts = [(row["message_id"], row["batch_id"], row["predicted_sentiment"]) for row in stored]
+    assert verdicts == [(1, 0, 2), (3, 0, 0), (4, 1, 2)]
     assert stored[0]["prediction_timestamp"] == stored[1]["prediction_timestamp"] < stored[2]["prediction_timestamp"]
     assert_same_rows(rows(copy.read()), stored)
     assert store.batch_ids() == [0, 1]
     refused = [(row["message_id"], row["payload"], row["reason"]) for row in rows(rejects.read())]
     assert sorted(refused) == [(2, b"{", "not_json"), (5, b'{"overall": 2}', "no_text"), (6, None, "empty")]
-    assert [(report.batch_id, report.records, report.rejects) for report in reports] == [(0, 2, 1), (1, 1, 1), (2, 0, 1)]
+    counts = [(report.batch_id, report.records, report.rejects) for report in reports]
+    assert counts == [(0, 2, 1), (1, 1, 1), (2, 0, 1)]
     assert [report.sample for report in reports[1:]] == [("U1", 2.0), None]
 
 
@@ -93,7 +95,8 @@ def test_a_handler_error_repeats_its_batch_without_doubling_it(scene):
     scene.send(message(1, PRAISE), message(2, None))
     scene.send(message(3, PRAISE))
     received, ledger = scene.table("received", MESSAGE), scene.table("ledger", LEDGER)
-    crash_and_resume(StreamJob(scene.stream(), with_ledger(failing_once(received.write, at=1), ledger), scene.checkpoint))
+    handler = failing_once(received.write, at=1)
+    crash_and_resume(StreamJob(scene.stream(), with_ledger(handler, ledger), scene.checkpoint))
     assert ids(received.read()) == [1, 2, 3]
     assert {row.batch_id: row.batch_records for row in ledger.read().collect()} == {0: 2, 1: 1}
 
@@ -128,21 +131,37 @@ def test_each_message_is_stored_once_even_after_losing_the_checkpoint(scene, mod
     assert_same_rows(rows(store.read()), before)
 
 
-def test_a_late_message_does_not_replace_a_newer_opinion(scene, model):
+def test_a_late_message_does_not_replace_a_newer_opinion_also_after_compaction(scene, model):
     scene.send(message(1, PRAISE, hours=1))
     scene.send(message(2, COMPLAINT, hours=5))
-    scene.send(message(3, PRAISE, hours=2), message(1, PRAISE, hours=1))
     view = live.live_opinions(accepted(score_stream(model, scene.stream())), f"{scene.folder}/view", scene.checkpoint)
     view.job.drain()
-    assert ids(view.read()) == [2]
+    view.compact()
+    view.compact()
+    scene.send(message(3, PRAISE, hours=2), message(1, PRAISE, hours=1), message(4, PRAISE | {"asin": "P2"}))
+    view.job.drain()
+    assert ids(view.read()) == [2, 4]
+    folders = {tuple(path.split("/")[-3:-1]) for path in view.read().inputFiles()}
+    assert folders == {("settled", "batch_id=1"), ("changes", "batch_id=2")}
+
+
+def test_a_lateness_bound_drops_only_messages_beyond_it(scene, model):
+    records = accepted(score_stream(model, scene.stream()))
+    view = live.live_product_windows(records, f"{scene.folder}/view", scene.checkpoint, max_lateness="2 days")
+    scene.send(message(1, PRAISE, hours=2400))
+    view.job.drain()
+    scene.send(message(1, PRAISE, hours=2400), message(2, PRAISE, hours=2370), message(3, COMPLAINT))
+    view.job.drain()
+    assert Counter((row.negative, row.positive) for row in view.read().collect()) == {(0, 1): 8}
 
 
 def test_only_changed_windows_are_published_however_late(scene, model):
     scene.send(message(1, PRAISE), message(2, PRAISE, hours=2400))
     scene.send(message(3, COMPLAINT, hours=6), message(2, PRAISE, hours=2400))
-    view = live.live_product_windows(accepted(score_stream(model, scene.stream())), f"{scene.folder}/view", scene.checkpoint)
+    records = accepted(score_stream(model, scene.stream()))
+    view = live.live_product_windows(records, f"{scene.folder}/view", scene.checkpoint)
     view.job.drain()
-    assert scene.spark.read.parquet(f"{scene.folder}/view/batch_id=1").count() == 4
+    assert scene.spark.read.parquet(f"{scene.folder}/view/changes/batch_id=1").count() == 4
     assert Counter((row.negative, row.positive) for row in view.read().collect()) == {(0, 1): 5, (1, 1): 3, (1, 0): 1}
 
 
@@ -165,7 +184,8 @@ def test_a_retried_batch_is_not_learnt_twice(spark, model, tmp_path):
             scene.send(*(message(number, {"reviewText": "zonk", "overall": 1}) for number in range(first, first + 60)))
         verdicts, versions = scene.table("verdicts", VERDICT), scene.table("models", MODEL)
         run(learn_from_stream(model, scene.stream(), verdicts.write, versions, scene.checkpoint))
-        assert Counter((row.batch_id, row.prediction) for row in verdicts.read().collect()) == {(0, 2.0): 60, (1, 0.0): 40}
+        classes = Counter((row.batch_id, row.prediction) for row in verdicts.read().collect())
+        assert classes == {(0, 2.0): 60, (1, 0.0): 40}
         return rows(versions.latest().drop("saved_at"))
 
     def with_crash(job: StreamJob) -> None:
@@ -176,8 +196,12 @@ def test_a_retried_batch_is_not_learnt_twice(spark, model, tmp_path):
 
 def test_a_handler_and_a_preview_see_rows_as_they_arrive(scene):
     seen = []
+
+    def note(batch, batch_id: int) -> None:
+        seen.extend(ids(batch))
+
     with (
-        stopping(run_micro_batches(scene.stream(), lambda batch, _: seen.extend(ids(batch)), scene.checkpoint, "0 seconds")) as handled,
+        stopping(run_micro_batches(scene.stream(), note, scene.checkpoint, "0 seconds")) as handled,
         stopping(preview_stream(scene.stream(), f"{scene.folder}/shown", "memory", "arrivals")) as shown,
     ):
         scene.send(message(1, PRAISE))
@@ -192,7 +216,7 @@ def test_the_ledger_has_three_batches_even_for_copies_of_one_message(spark, tmp_
     entries = rows(streams.stream_micro_batch_ledger(spark, data_dir))
     sizes = Counter(row["batch_id"] for row in entries)
     assert len(sizes) >= 3 and sorted(sizes) == list(range(len(sizes)))
-    assert [(row["payload_bytes"], row["batch_records"]) for row in entries] == [(3, sizes[row["batch_id"]]) for row in entries]
+    assert all((row["payload_bytes"], row["batch_records"]) == (3, sizes[row["batch_id"]]) for row in entries)
     assert len(entries) == deliveries
 
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from reviewtone.functions.labels import CLASS_NAMES
 from reviewtone.plans import end_to_end, streams, training
 from reviewtone.plans.streams_sql import PARSE_REVIEW_MESSAGES
 from reviewtone.sources.models import load_model
@@ -121,7 +122,8 @@ def test_tuning_saves_the_best_of_27_settings(spark, sample, tmp_path):
 
 
 def test_selection_tests_and_saves_only_the_validation_winner(spark, sample, tmp_path):
-    candidates = {row["candidate"]: row for row in rows(training.select_model_on_validation(spark, sample, str(tmp_path)))}
+    selection = training.select_model_on_validation(spark, sample, str(tmp_path))
+    candidates = {row["candidate"]: row for row in rows(selection)}
     assert sorted(candidates) == ["baseline", "naive_bayes", "tuned"]
     winner = max(sorted(candidates), key=lambda name: candidates[name]["validation_accuracy"])
     for name, row in candidates.items():
@@ -165,8 +167,9 @@ def test_retraining_adds_only_new_rated_messages(spark, data_dir, tmp_path):
 
     results = {row["model"]: row for row in rows(training.retrain_with_archive(spark, data_dir, str(tmp_path)))}
     for name, examples in expected.items():
-        assert (results[name]["train_examples"], results[name]["validation_examples"]) == (len(examples), len(validation))
-        assert abs(results[name]["correct"] - exact.Regression(examples).correct(validation)) <= 0.01 * len(validation) + 2
+        result = results[name]
+        assert (result["train_examples"], result["validation_examples"]) == (len(examples), len(validation))
+        assert abs(result["correct"] - exact.Regression(examples).correct(validation)) <= 0.01 * len(validation) + 2
     winner = "retrained" if results["retrained"]["correct"] > results["current"]["correct"] else "current"
     assert [name for name, row in results.items() if row["promoted"]] == [winner]
     assert load_model(spark, f"{tmp_path}/model").name == winner
@@ -181,22 +184,23 @@ def test_daily_sentiment_of_reviews_matches_the_exact_model(spark, data_dir):
     classes = exact.ridge(data_dir, "train").probabilities(reviews).argmax(axis=1)
     days = [day(review["unix_review_time"]) for review in reviews]
     report = rows(end_to_end.reviews_to_daily_sentiment(spark, data_dir))
-    assert [(row["date"], row["reviews"]) for row in report] == sorted(Counter(days).items(), key=lambda pair: pair[0] or "")
-    found = Counter(
-        {(row["date"], code): row[name] for row in report for code, name in enumerate(("negative", "neutral", "positive"))}
-    )
+    null_first = sorted(Counter(days).items(), key=lambda pair: pair[0] or "")
+    assert [(row["date"], row["reviews"]) for row in report] == null_first
+    found = Counter({(row["date"], code): row[name] for row in report for code, name in enumerate(CLASS_NAMES)})
     assert (Counter(zip(days, classes)) - found).total() <= 0.02 * len(reviews) + 2
 
 
 def test_replayed_test_split_is_scored_as_in_batch(spark, data_dir, tmp_path):
     stored = by_id(end_to_end.replay_test_split_end_to_end(spark, data_dir, str(tmp_path)))
     test = [row for row in exact.documents(data_dir) if row["split"] == "test"]
-    assert [tuple(row.values())[:3] for row in stored] == [(row["review_id"], row["review_text"], row["label"]) for row in test]
+    for name in ("review_id", "review_text", "label"):
+        assert [row[name] for row in stored] == [row[name] for row in test]
     streamed = column(stored, "predicted_sentiment")
     assert (streamed == column(stored, "batch_prediction")).all()
     assert (streamed != exact.ridge(data_dir, "train").probabilities(test).argmax(axis=1)).sum() <= 0.02 * len(test) + 2
     assert dict(spark.read.parquet(f"{tmp_path}/reports/overall").collect()) == Counter(streamed)
-    assert sum(row.positive for row in spark.read.parquet(f"{tmp_path}/reports/daily").collect()) == (streamed == 2).sum()
+    daily = spark.read.parquet(f"{tmp_path}/reports/daily").collect()
+    assert sum(row.positive for row in daily) == (streamed == 2).sum()
 
 
 def test_seed_scorer_follows_the_exact_model_of_its_few_examples(spark, data_dir):
