@@ -1,21 +1,24 @@
 """Strict checks on JSON text. Spark's own readers forgive trailing text, quotes and repeated keys."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewtone.functions.numbers import ColumnOrName, column
 
+# Random, so that no text can contain it on purpose.
+_SEAL = secrets.token_hex(16)
+
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one strict JSON value of any kind. Never null.
 
     The variant parser is strict, but stops reading after the first value. So the text goes into a
-    list ahead of a seal, which comes out second only if the text was one whole value. The seal is
-    the text's own digest, which the text cannot contain.
+    list ahead of a seal, which comes out second only if the text was one whole value.
     """
-    seal = F.md5(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.coalesce(F.try_variant_get(sealed, "$[1]", "string") == seal, F.lit(False))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)
 
 
 def json_problem(text: ColumnOrName, need_object: bool = False) -> Column:

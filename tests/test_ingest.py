@@ -2,12 +2,15 @@
 
 import json
 import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtone.frames import local_frame
 from reviewtone.operators.examples import SPLITS, split_dataset
+from reviewtone.operators.messages import parse_messages
 from reviewtone.plans import datasets, ingest, streams
 from reviewtone.plans.ingest_sql import LOAD_REVIEW_FILES
 from reviewtone.schemas import REVIEW_COLUMNS, REVIEW_FIELDS, REVIEW_ID
@@ -33,6 +36,31 @@ def assert_delivered(result: list[dict], inputs: list[tuple[int, str | bytes]],
     assert Counter(respelt) == Counter(expected_row(number, exact.strict_json(text)) for number, text in inputs)
 
 
+def test_damaged_messages_get_the_status_that_python_gives_them(spark):
+    def status(payload: bytes) -> str:
+        value = exact.strict_json(payload)
+        if not payload.strip(b" \t\r\n"):
+            return "empty"
+        if payload.decode(errors="ignore").encode() != payload:
+            return "bad_encoding"
+        if not isinstance(value, dict):
+            return "not_json" if value is exact.INVALID else "not_object"
+        return "no_text" if value.get("reviewText") is None else "ok"
+
+    # A made-up message, damaged on purpose by splicing pieces of JSON into it.
+    draw, payloads = random.Random(5), []
+    pieces = [bytes([byte]) for byte in b"{}[]:,\"'\\ 0.e\n\x00\xe9"]
+    pieces += [b"", b"NaN", b"null", b"{}", b',"asin":1', b',"_error":null', b',"x":{"a":1,"a":2}']
+    for _ in range(20_000):
+        payload = b'{"asin":"P1","helpful":[1,2],"reviewText":"ok","overall":4}'
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randint(0, len(payload))
+            payload = payload[:start] + draw.choice(pieces) + payload[start + draw.choice([0, 0, 1, 4, 12]) :]
+        payloads.append(payload)
+    parsed = parse_messages(local_frame(spark, [(payload,) for payload in payloads], "payload binary"))
+    assert [(row["payload"], row["status"]) for row in rows(parsed)] == [(sent, status(sent)) for sent in payloads]
+
+
 def test_split_files_hold_every_review_once_and_a_rerun_repeats_them(spark, data_dir, tmp_path):
     first = rows(ingest.split_review_files(spark, data_dir, str(tmp_path)))
     lines = run_sql(data_dir, LOAD_REVIEW_FILES).to_pylist()
