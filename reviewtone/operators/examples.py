@@ -41,8 +41,8 @@ def split_dataset(
     """Add ``split_bucket`` (0 to 99) and ``split``: train, validation or test, in the given proportions.
 
     With a ``key``, the split depends on the key alone: nothing is shuffled, equal keys stay together
-    and no row moves when data is added. Without one, every row is drawn separately, copies included,
-    at the cost of one shuffle. Either way the result is the same however the data is partitioned.
+    and no row moves when data is added. A null key has no split. Without a key, every row is drawn
+    separately, copies included, at the cost of one shuffle. Partitioning never changes the result.
     """
     if len(weights) != len(SPLITS) or min(weights) < 0 or sum(weights) <= 0:
         raise ValueError(f"Expected three non-negative weights with a positive sum, not {weights}.")

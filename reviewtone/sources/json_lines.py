@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.schemas import REVIEW_FIELDS, REVIEW_JSON, ReviewField
+from reviewtone.storage import replace_output
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -14,7 +15,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line_text`` column as text files, replacing earlier output."""
-    lines.select("line_text").write.mode("overwrite").text(path)
+    replace_output(lines.select("line_text"), path, format="text")
 
 
 def read_reviews(spark: SparkSession, path: str, schema: str | None = REVIEW_JSON) -> DataFrame:
@@ -32,7 +33,7 @@ def write_splits(reviews: DataFrame, path: str) -> None:
     All splits are written in one pass. Columns beyond the review fields are written too.
     """
     documents = reviews.withColumnsRenamed({field.column: field.key for field in REVIEW_FIELDS})
-    documents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").json(path)
+    replace_output(documents, path, partition_by="split", format="json")
 
 
 def read_splits(spark: SparkSession, path: str, extra: Sequence[ReviewField] = ()) -> DataFrame:

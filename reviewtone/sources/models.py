@@ -22,7 +22,7 @@ from reviewtone.sources.stores import BatchTable
 from reviewtone.sources.tables import read_table
 
 MAX_MODELS_AT_ONCE = 16
-_WEIGHT_COLUMNS = tuple(f"weights_{name}" for name in CLASS_NAMES)
+_WEIGHTS = tuple(f"weights_{name}" for name in CLASS_NAMES)
 
 
 class ModelNotFoundError(LookupError):
@@ -98,12 +98,14 @@ def models_from(rows: DataFrame) -> list[SentimentModel]:
         given = np.array([value or 0.0 for value in (values or [])[:length]], dtype=float)
         return np.pad(given, (0, length - len(given)))
 
+    # Entries past the greatest allowed width are never used, and a wider model is refused below.
+    bounded = rows.withColumns({name: F.slice(name, 1, MAX_BUCKETS) for name in ("intercepts", "idf", *_WEIGHTS)})
     models = []
-    for row in rows.toArrow().to_pylist():
+    for row in bounded.toArrow().to_pylist():
         width = row["num_features"]
         check_width(width)
         intercepts, idf = numbers(row["intercepts"], len(CLASS_NAMES)), numbers(row["idf"], width)
-        weights = np.stack([numbers(row[name], width) for name in _WEIGHT_COLUMNS])
+        weights = np.stack([numbers(row[name], width) for name in _WEIGHTS])
         models.append(SentimentModel(row["model_name"], intercepts, idf, weights, row["reg_param"], row["elastic_net"]))
     return models
 

@@ -16,6 +16,8 @@ from reviewtone.operators.messages import first_deliveries
 from reviewtone.operators.ranking import latest_per_key
 from reviewtone.schemas import RECORD
 
+_STORED_RECORD = f"{RECORD}, batch_id bigint"
+
 
 class Store(Protocol):
     """Where prediction records go."""
@@ -38,11 +40,10 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.format = format
-        self._owner: str | None = None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch, replacing whatever an earlier attempt at it left."""
-        self._claim()
+        self._claim(batch_id)
         batch.write.save(self._folder(batch_id), self.format, "overwrite", **self._options(), **storage.MARK_SUCCESS)
 
     def batch_ids(self) -> list[int]:
@@ -77,18 +78,17 @@ class BatchTable:
         # JSON would otherwise cut timestamps to milliseconds.
         return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} if self.format == "json" else {}
 
-    def _claim(self) -> None:
-        """Tie the table to the checkpoint of the stream that writes it.
+    def _claim(self, batch_id: int) -> None:
+        """Let only a writer that the table already knows, by its checkpoint, repeat a batch.
 
-        A stream with a new checkpoint counts its batches from 0 again and would replace old rows.
+        A stream with a new checkpoint counts its batches from 0 again and would replace others' rows.
         """
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id in (None, self._owner):
-            return
-        if any(not mark.endswith(stream_id) for mark in storage.find(self.spark, self.path, "_stream-*")):
-            raise RuntimeError(f"{self.path} was written under another checkpoint. Restore that or use a new path.")
-        storage.make_folder(self.spark, f"{self.path}/_stream-{stream_id}")
-        self._owner = stream_id
+        writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch-jobs"
+        mark = f"{self.path}/_writer-{writer}"
+        if not storage.exists(self.spark, mark):
+            if batch_id < self.next_batch_id():
+                raise FileExistsError(f"{self.path} holds batches of another checkpoint or job. Use a new path.")
+            storage.make_folder(self.spark, mark)
 
 
 class KeyedTable:
@@ -183,22 +183,25 @@ class MongoCollection:
     def read(self) -> DataFrame:
         """All records. The schema is declared, so the connector does not sample for one."""
         reader = self.spark.read.format(self.format).options(**self._options())
-        return reader.schema(f"{RECORD}, batch_id bigint").load()
+        return reader.schema(_STORED_RECORD).load()
 
     def _options(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
 
 
-def open_store(spark: SparkSession, target: str, schema: str | StructType = RECORD) -> Store:
+def open_store(spark: SparkSession, target: str) -> Store:
     """The store behind a ``mongodb://`` URI or a folder path."""
     if target.startswith(("mongodb://", "mongodb+srv://")):
         return MongoCollection(spark, target)
-    return BatchTable(spark, target, schema)
+    return BatchTable(spark, target)
 
 
 def read_predictions(spark: SparkSession, target: str) -> DataFrame:
-    """Scan all prediction records that a scorer wrote to ``target``."""
-    return open_store(spark, target).read()
+    """Scan all prediction records at ``target``: a scorer's store, or a plain Parquet table."""
+    store = open_store(spark, target)
+    if isinstance(store, BatchTable) and not storage.find(spark, target, "_writer-*"):
+        return spark.read.schema(_STORED_RECORD).parquet(target)
+    return store.read()
 
 
 def write_by_day(report: DataFrame, path: str) -> DataFrame:

@@ -35,11 +35,21 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, forma
 
     The result no longer depends on how ``df`` was computed, so losing an executor costs a re-read.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.save(path, format, partitionBy=partition_by)
+    replace_output(df, path, partition_by, format)
     return df.sparkSession.read.load(path, format, df.schema)
 
 
+def replace_output(df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet") -> None:
+    """Write ``df`` to ``path`` in place of a job's earlier output. A path that holds anything else is refused."""
+    spark = df.sparkSession
+    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        files, location = _locate(spark, path)
+        leftovers = ("_temporary", "part-", ".part-", f"{partition_by}=")
+        if not all(entry.getPath().getName().startswith(leftovers) for entry in files.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that no Spark job wrote, so it is not replaced.")
+    df.write.save(path, format, "overwrite", partition_by, partitionOverwriteMode="static", **MARK_SUCCESS)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a file or a folder."""
     files, location = _locate(spark, path)

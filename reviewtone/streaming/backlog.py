@@ -10,7 +10,7 @@ from reviewtone.streaming.runner import StreamJob
 
 MIN_BATCHES = 3
 MAX_BATCH_BYTES_PER_CORE = 256 * 2**20
-MIN_ROWS_PER_FILE = 1_000
+MIN_ROWS_PER_TASK = 1_000
 MIN_ROWS_PER_PARTITION = 5_000
 MAX_ROWS_PER_PARTITION = 20_000_000
 
@@ -34,16 +34,20 @@ class Backlog:
         source = staging if is_staged else path
         table = spark.read.schema(schema).parquet(source)
         files, rows = _count_files_and_rows(table)
+        tasks = max(1, min(cores, rows // (MIN_BATCHES * MIN_ROWS_PER_TASK)))
         if files < MIN_BATCHES and not is_staged:
-            pieces = MIN_BATCHES * max(1, min(cores, rows // (MIN_BATCHES * MIN_ROWS_PER_FILE)))
             writer = table.write.mode("overwrite").options(**storage.MARK_SUCCESS)
-            writer.option("maxRecordsPerFile", _piece_size(rows, pieces)).parquet(staging)
+            writer.option("maxRecordsPerFile", _piece_size(rows, MIN_BATCHES * tasks)).parquet(staging)
             return cls.of(spark, path, schema, staging)
 
         batches = max(MIN_BATCHES, math.ceil(storage.size_in_bytes(table) / (cores * MAX_BATCH_BYTES_PER_CORE)))
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _piece_size(files, batches))
+        files_per_batch = _piece_size(files, batches)
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        # A small batch of a few files would leave most cores idle. Large files are split by the scan.
+        if batches == MIN_BATCHES and files_per_batch < tasks / 2:
+            stream = stream.repartition(tasks)
         partitions = max(1, min(cores, rows // MIN_ROWS_PER_PARTITION), math.ceil(rows / MAX_ROWS_PER_PARTITION))
-        return cls(reader.parquet(source), partitions)
+        return cls(stream, partitions)
 
     def run(self, job: StreamJob) -> None:
         """Work off the backlog: one micro-batch as a trial, then a restart that drains the rest.

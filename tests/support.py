@@ -4,6 +4,8 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewtone.frames import local_frame
+from reviewtone.plans.catalog import JOBS
 from reviewtone.schemas import TABLES
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -55,6 +58,12 @@ def message(number: int, content: dict | bytes | None, hours: float = 0, partiti
     }
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

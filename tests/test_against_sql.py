@@ -1,24 +1,31 @@
 """Every job whose result SQL can state is compared with DuckDB."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reviewtone.plans.catalog import JOBS
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, run_sql, sql_of
 
 
-def sql_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward, empty):
+    """The results of the selected cases. Small jobs mostly wait on Spark, so several run at once."""
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, sql_of(name))
-    actual = JOBS[name](spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(rows(actual), expected.to_pylist())
+def test_job_equals_its_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql_of(name))
+    actual = results[name, tables].result()
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())

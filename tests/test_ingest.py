@@ -104,6 +104,14 @@ def test_split_files_read_back_exactly(spark, awkward, tmp_path):
     assert_same_rows(rows(read_splits(spark, str(tmp_path), [REVIEW_ID])), rows(reviews))
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_splits(split_dataset(spark.range(3), key="id"), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_reading_without_a_schema_finds_unknown_fields(spark, tmp_path):
     (tmp_path / "export.json").write_text('{"reviewText": "fine", "overall": 4, "verified": true}\n')
     inferred = read_reviews(spark, str(tmp_path), schema=None)

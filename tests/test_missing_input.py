@@ -6,8 +6,7 @@ import pytest
 
 from reviewtone.plans.catalog import JOBS
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows, run_sql, write_tables
-from tests.test_against_sql import sql_of
+from tests.support import assert_same_rows, rows, run_sql, sql_of, write_tables
 
 NEED_THE_CHOSEN_MODEL = [name for name, job in JOBS.items() if "model_name" in inspect.signature(job).parameters]
 

@@ -109,6 +109,8 @@ def test_a_step_takes_one_batch_and_a_new_checkpoint_may_not_overwrite_it(scene)
     assert ids(table.read()) == [1]
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         StreamJob(scene.stream(), table.write, f"{scene.folder}/other").drain()
+    with pytest.raises(FileExistsError):
+        table.write(scene.topic.read(), batch_id=0)
 
 
 def test_starting_from_latest_skips_the_backlog_but_not_what_came_during_downtime(scene, model):
@@ -229,6 +231,15 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_batch_of_one_file_is_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(3_000 * cores, numPartitions=3).write.parquet(f"{tmp_path}/table")
+    backlog, tasks = Backlog.of(spark, f"{tmp_path}/table", "id bigint", f"{tmp_path}/staging"), []
+    job = StreamJob(backlog.stream, lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), f"{tmp_path}/state")
+    backlog.run(job)
+    assert len(tasks) == 3 and min(tasks) >= cores / 2
+
+
 def test_running_a_finished_job_again_adds_nothing(spark, awkward, tmp_path):
     first, second = (rows(streams.live_sentiment_counts(spark, awkward, str(tmp_path))) for _ in range(2))
     assert_same_rows(first, second)
