@@ -16,12 +16,13 @@ from reviewtone.plans.ingest import split_exports
 from reviewtone.plans.training import tune_on_splits
 from reviewtone.schemas import REJECT
 from reviewtone.session import build_session
+from reviewtone.sources import importing
 from reviewtone.sources.json_lines import read_lines, read_reviews, read_splits
 from reviewtone.sources.models import load_model, save_model
 from reviewtone.sources.stores import BatchTable, open_store, read_predictions
 from reviewtone.sources.topics import Topic, open_topic, publish_lines, read_review_stream
 from reviewtone.streaming.archive import archive_folder, archive_stream
-from reviewtone.streaming.runner import DEFAULT_INTERVAL, StreamJob, stopping
+from reviewtone.streaming.runner import DEFAULT_INTERVAL, StreamJob
 from reviewtone.streaming.scoring import score_topic
 
 
@@ -52,6 +53,19 @@ def run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def import_data(options: argparse.Namespace) -> None:
+    """Fill a folder of tables, for the run command, from exports, a topic, a store or a model."""
+    spark = build_session()
+    if options.exports:
+        importing.import_exports(spark, options.exports, options.data)
+    if options.topic:
+        importing.import_topic(_topic(spark, options), options.data)
+    if options.store:
+        importing.import_store(spark, options.store, options.data)
+    if options.model:
+        importing.import_model(spark, load_model(spark, options.model), options.data)
+
+
 def split(options: argparse.Namespace) -> None:
     """Split JSON Lines exports 80/10/10 into <out>/splits."""
     split_exports(build_session(), options.exports, options.out).groupBy("split").count().orderBy("split").show()
@@ -112,9 +126,8 @@ def _state(spark: SparkSession, options: argparse.Namespace) -> tuple[str, Batch
 def _serve(job: StreamJob, options: argparse.Namespace) -> None:
     if options.drain:
         job.drain()
-        return
-    with stopping(job.start(options.interval)) as query:
-        query.awaitTermination()
+    else:
+        job.serve(options.interval)
 
 
 def _summary(function: Callable) -> str:
@@ -124,11 +137,12 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewtone", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    positional = {
+    meanings = {
         "archive": "folder for the JSON Lines archive",
+        "data": "folder of Parquet tables",
         "exports": "JSON Lines file, or folder of them",
         "files": "JSON Lines file, or folder of them",
-        "model": "folder to save the model in",
+        "model": "folder of the saved model",
         "out": "output folder",
         "rejects": "folder for the lines that are not JSON",
         "splits": "the splits folder that the split command wrote",
@@ -140,15 +154,16 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name or command.__name__, help=_summary(command), description=_summary(command))
         sub.set_defaults(command=command)
         for argument in arguments:
-            sub.add_argument(argument, help=positional[argument])
-        if "topic" in arguments:
+            sub.add_argument(argument, help=meanings[argument.lstrip("-")])
+        if {"topic", "--topic"} & set(arguments):
             sub.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
         return sub
 
     add(list_jobs, name="list")
+    add(import_data, "data", "--exports", "--topic", "--store", "--model", name="import")
     runner = add(run)
     runner.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
-    runner.add_argument("data", help="folder of Parquet tables")
+    runner.add_argument("data", help=meanings["data"])
     runner.add_argument("--out", help="output folder, by default a new one under spark.checkpoint.dir")
     runner.add_argument("--model-name", help="saved model to use instead of 'tuned'")
     runner.add_argument("--save", help="a new folder to write the result to, instead of showing it")

@@ -1,4 +1,4 @@
-"""Arithmetic that is safe on untrusted values, and constants that are too long for ``lit``."""
+"""Arithmetic that is safe on untrusted values, row ids, and constants that are too long for ``lit``."""
 
 import json
 
@@ -23,6 +23,11 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(part, whole)
 
 
+def ids_after(last: int | None) -> Column:
+    """A different id for every row, all above ``last``. They have gaps, which spares a shuffle."""
+    return F.monotonically_increasing_id() + (0 if last is None else last + 1)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or map as one folded literal, sent to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

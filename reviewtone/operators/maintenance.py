@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.labels import NEUTRAL, POSITIVE, swap_neutral_positive
+from reviewtone.functions.numbers import ids_after
 from reviewtone.functions.text import content_digest
 from reviewtone.functions.times import utc_day
 from reviewtone.model import SentimentModel
@@ -72,7 +73,7 @@ def as_next_batch(records: DataFrame, log: DataFrame) -> DataFrame:
     last = log.agg(F.max("prediction_id").alias("record"), F.max("batch_id").alias("batch")).first()
     numbered = records.withColumns(
         {
-            "prediction_id": F.monotonically_increasing_id() + (1 if last.record is None else last.record + 1),
+            "prediction_id": ids_after(last.record),
             "batch_id": F.lit(0 if last.batch is None else last.batch + 1).cast("bigint"),
         }
     )

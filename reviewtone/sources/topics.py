@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reviewtone import storage
 from reviewtone.frames import cached
+from reviewtone.functions.numbers import ids_after
 from reviewtone.functions.strict_json import on_one_line
 from reviewtone.operators.messages import encode_messages, valid_json
 from reviewtone.schemas import ENVELOPE_COLUMNS, MESSAGE, ReviewField
@@ -25,6 +27,9 @@ class Topic(Protocol):
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """Stream the messages. ``start`` matters only while ``checkpoint`` holds no progress yet."""
 
+    def read(self) -> DataFrame:
+        """All messages that the topic holds now, as a table."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -49,6 +54,14 @@ class KafkaTopic:
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """Stream the topic, skipping offsets that the broker has already dropped."""
+        return self._messages(self.spark.readStream, start)
+
+    def read(self) -> DataFrame:
+        """All messages that the broker still has."""
+        return self._messages(self.spark.read, "earliest")
+
+    def _messages(self, reader: DataFrameReader | DataStreamReader, start: Start) -> DataFrame:
+        """Load the connector's records. Partition and offset together make a message's id."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -57,7 +70,7 @@ class KafkaTopic:
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
-        records = self.spark.readStream.format(self.format).options(**options).load()
+        records = reader.format(self.format).options(**options).load()
         return records.selectExpr(
             "shiftleft(bigint(partition), 48) + offset AS message_id",
             "partition AS topic_partition",
@@ -104,9 +117,7 @@ class FolderTopic:
     def _with_envelope(self, messages: DataFrame) -> DataFrame:
         """Number messages beyond all earlier ones. Each writing task acts as a topic partition."""
         last = self.read().agg(F.max("message_id")).first()[0] if self._next_segment() else None
-        first = 0 if last is None else last + 1
-        numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + first)
-        return numbered.withColumns(
+        return messages.withColumn("message_id", ids_after(last)).withColumns(
             {
                 "topic_partition": F.spark_partition_id(),
                 "topic_offset": F.col("message_id"),

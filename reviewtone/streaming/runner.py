@@ -1,5 +1,6 @@
 """Running a stream in micro-batches: without end, until its backlog is drained, or for one batch."""
 
+import signal
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.05
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 _starting = threading.Lock()
 
 
@@ -42,6 +44,17 @@ class StreamJob:
         """Process new rows at every ``interval`` until the returned query is stopped."""
         return self._start(processingTime=interval)
 
+    def serve(self, interval: str = DEFAULT_INTERVAL) -> None:
+        """Run in the main thread until the process is interrupted or terminated, and then stop cleanly."""
+        told_to_stop = threading.Event()
+        previous = {number: signal.signal(number, lambda *_: told_to_stop.set()) for number in _STOP_SIGNALS}
+        try:
+            with stopping(self.start(interval)) as query:
+                wait_until(query, told_to_stop.is_set)
+        finally:
+            for number, handler in previous.items():
+                signal.signal(number, handler)
+
     def drain(self) -> None:
         """Process everything that is waiting, in as many micro-batches as it takes, and return."""
         with stopping(self._start(availableNow=True)) as query:

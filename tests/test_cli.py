@@ -7,32 +7,65 @@ import pytest
 
 from reviewtone.cli import main
 from reviewtone.plans.catalog import JOBS
-from tests.support import table_rows
+from reviewtone.schemas import RECORD_COLUMNS
+from reviewtone.sources.stores import BatchTable, read_predictions
+from tests.support import frame, table_rows
 
 
 def documents_in(folder: Path, pattern: str) -> list[dict]:
     return [json.loads(line) for path in folder.glob(pattern) for line in path.read_bytes().splitlines()]
 
 
-def test_exports_are_split_trained_on_published_archived_scored_and_reported(spark, data_root, tmp_path, capsys):
+def run(folder: Path, *commands: str) -> None:
+    for command in commands:
+        main([argument.format(folder) for argument in command.split()])
+
+
+@pytest.fixture(scope="module")
+def work(spark, data_root, tmp_path_factory) -> Path:
+    """A folder in which the sample exports have been split, trained on, published, archived and scored."""
+    folder = tmp_path_factory.mktemp("work")
     lines = [row["line_text"] for row in table_rows(str(data_root / "sf0.001"), "review_lines")]
-    (tmp_path / "export.json").write_bytes("\n".join(lines).encode())
-    for command in (
+    (folder / "export.json").write_bytes("\n".join(lines).encode())
+    run(
+        folder,
         "split {0}/export.json {0}",
         "train {0}/splits {0}/model --preset tuned",
         "publish {0}/splits/split=test {0}/topic {0}/unpublished",
         "archive {0}/topic {0}/archive --state {0}/archiver --drain",
         "score {0}/topic {0}/store --model {0}/model --state {0}/scorer --start earliest --drain",
-        "report {0}/store overall-sentiment",
-    ):
-        main([argument.format(tmp_path) for argument in command.split()])
+    )
+    return folder
 
-    test_split = documents_in(tmp_path, "splits/split=test/*.json")
-    assert sorted(map(json.dumps, documents_in(tmp_path, "archive/*/*.txt"))) == sorted(map(json.dumps, test_split))
-    report = json.loads(capsys.readouterr().out.splitlines()[-1])
+
+def test_the_test_split_reaches_the_archive_and_the_report(work, capsys):
+    test_split = documents_in(work, "splits/split=test/*.json")
+    assert sorted(map(json.dumps, documents_in(work, "archive/*/*.txt"))) == sorted(map(json.dumps, test_split))
+    run(work, "report {0}/store overall-sentiment")
+    report = json.loads(capsys.readouterr().out)
     assert sum(entry["count"] for entry in report) == sum("reviewText" in review for review in test_split) > 0
 
 
+def test_imported_tables_feed_the_jobs_and_importing_again_doubles_nothing(spark, work):
+    command = "import {0}/data --exports {0}/export.json --topic {0}/topic --store {0}/store --model {0}/model"
+    run(work, command, command)
+    data_dir = f"{work}/data"
+    with_text = sum("reviewText" in review for review in documents_in(work, "splits/*/*.json"))
+    assert JOBS["score_reviews_batch"](spark, data_dir).select("review_id").distinct().count() == with_text
+    assert JOBS["score_missed_messages"](spark, data_dir).isEmpty()
+    changed = [row.changed for row in JOBS["rescore_prediction_log"](spark, data_dir).collect()]
+    assert changed == [False] * read_predictions(spark, f"{work}/store").count()
+
+
+def test_later_batches_of_a_store_are_imported_under_higher_ids(spark, tmp_path):
+    store, record = BatchTable(spark, f"{tmp_path}/store"), frame(spark, "prediction_log", [{}]).select(*RECORD_COLUMNS)
+    for batch_id in (0, 4):
+        store.write(record, batch_id)
+        run(tmp_path, "import {0}/data --store {0}/store")
+    first, second = sorted(table_rows(f"{tmp_path}/data", "prediction_log"), key=lambda row: row["batch_id"])
+    assert first["prediction_id"] < second["prediction_id"]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     main(["list"])
     assert capsys.readouterr().out.splitlines()[::2] == list(JOBS)

@@ -1,5 +1,6 @@
 """Stream jobs under failures, restarts, redeliveries and late messages. All messages are made up."""
 
+import signal
 from collections import Counter
 
 import pytest
@@ -16,7 +17,7 @@ from reviewtone.streaming.backlog import Backlog
 from reviewtone.streaming.learning import VERDICT, learn_from_stream
 from reviewtone.streaming.runner import StreamJob, preview_stream, run_micro_batches, stopping
 from reviewtone.streaming.scoring import accepted, score_stream, score_topic, write_predictions
-from reviewtone.streaming.sinks import LEDGER, with_ledger
+from reviewtone.streaming.sinks import LEDGER, fan_out, with_ledger
 from tests.support import assert_same_rows, frame, message, rows, run_sql, table_rows, write_tables
 
 PRAISE = {"reviewerID": "U1", "asin": "P1", "reviewText": "great great excellent love", "overall": 5}
@@ -212,6 +213,17 @@ def test_a_handler_and_a_preview_see_rows_as_they_arrive(scene):
     assert seen == ids(scene.spark.table("arrivals")) == [1]
 
 
+def test_a_served_job_stops_on_a_signal_and_resumes_later(scene):
+    scene.send(message(1, PRAISE))
+    table, handler = scene.table("received", MESSAGE), signal.getsignal(signal.SIGINT)
+    write_then_interrupt = fan_out([table.write, lambda *_: signal.raise_signal(signal.SIGINT)])
+    StreamJob(scene.stream(), write_then_interrupt, scene.checkpoint).serve()
+    assert not scene.spark.streams.active
+    assert signal.getsignal(signal.SIGINT) is handler
+    StreamJob(scene.stream(), table.write, scene.checkpoint).drain()
+    assert ids(table.read()) == [1]
+
+
 @pytest.mark.parametrize("deliveries", [3, 4, 50])
 def test_the_ledger_has_three_batches_even_for_copies_of_one_message(spark, tmp_path, deliveries):
     data_dir = write_tables(tmp_path, review_messages=[message(1, b"abc")] * deliveries)
