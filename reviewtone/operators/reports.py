@@ -6,7 +6,7 @@ aggregates in the map tasks first. Those that do not sort also run on streams.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.labels import (
@@ -171,18 +171,15 @@ def sample_prediction(predictions: DataFrame, n: int = 1, order_by: Sequence[Col
     return (predictions.orderBy(*order_by) if order_by else predictions).limit(n)
 
 
-def batch_counts(store: DataFrame) -> DataFrame:
-    """Count the ``records`` that each micro-batch stored."""
-    return store.groupBy("batch_id").agg(F.count("*").alias("records"))
+def batch_counts(store: DataFrame, *also: Column) -> DataFrame:
+    """Count the ``records`` that each micro-batch stored, along with any further aggregates."""
+    return store.groupBy("batch_id").agg(F.count("*").alias("records"), *also)
 
 
 def batch_summary(log: DataFrame) -> DataFrame:
     """Per micro-batch: its record count, its scoring time and its lowest-numbered record as a sample."""
     sample = F.min_by(F.struct("prediction_id", "reviewer_id", CODE), "prediction_id")
-    batches = log.groupBy("batch_id").agg(
-        F.count("*").alias("records"), F.min(TIME).alias("scored_at"), sample.alias("sample")
-    )
-    return batches.selectExpr(
+    return batch_counts(log, F.min(TIME).alias("scored_at"), sample.alias("sample")).selectExpr(
         "batch_id",
         "records",
         "scored_at",

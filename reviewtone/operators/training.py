@@ -66,10 +66,15 @@ class TrainingSet:
         """The codes of the classes that have examples."""
         return np.flatnonzero(self.class_sizes)
 
+    @property
+    def entries(self) -> int:
+        """The number of entries in all the examples' vectors."""
+        return int(self.doc_freq.sum())
+
     @property
     def tasks(self) -> int:
         """How many tasks one solver step can keep busy."""
-        return max(1, math.ceil(self.doc_freq.sum() / MIN_ENTRIES_PER_TASK))
+        return max(1, math.ceil(self.entries / MIN_ENTRIES_PER_TASK))
 
     @property
     def idf(self) -> Idf:

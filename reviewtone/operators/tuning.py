@@ -6,10 +6,11 @@ that share those are measured in one pass.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtone.frames import cached, in_parallel
@@ -26,6 +27,10 @@ GRID_PENALTIES = (0.01, 0.1, 1.0)
 GRID_L1_SHARES = (0.0, 0.5, 1.0)
 DEFAULT_GRID = tuple(Settings(*point) for point in product(GRID_WIDTHS, GRID_PENALTIES, GRID_L1_SHARES))
 
+MAX_FITS_AT_ONCE = 16
+# About 100 MB of sparse vectors.
+CACHED_ENTRIES_PER_CORE = 8_000_000
+
 
 def cross_validate(
     examples: DataFrame,
@@ -35,7 +40,8 @@ def cross_validate(
 ) -> dict[Settings, float | None]:
     """Give each setting's mean accuracy over the held-out folds, or ``None`` without examples.
 
-    IDF is refitted without the held-out fold. By default as many fits run at once as fill the cluster.
+    IDF is refitted without the held-out fold. ``parallelism`` fits run at once, by default as many as
+    the cluster has room for.
     """
     spark = examples.sparkSession
     widths = sorted({settings.num_features for settings in grid})
@@ -45,23 +51,18 @@ def cross_validate(
 
     with cached(hashed.select("label", "fold", *(f"counts_{width}" for width in widths))) as rows:
         filled = rows.where(F.col("fold").between(0, folds - 1)).agg(F.collect_set("fold")).first()[0]
-        cells = list(product(sorted(filled), widths))
+        cuts = in_parallel(spark, lambda cell: _Cut.of(rows, *cell), product(sorted(filled), widths))
 
-        def part(cell: tuple[int, int], held_out: bool) -> DataFrame:
-            fold, width = cell
-            return rows.where((F.col("fold") == fold) == held_out).selectExpr("label", f"counts_{width} AS counts")
+        def fit(trial: tuple[_Cut, Settings]) -> SentimentModel:
+            cut, settings = trial
+            return fit_classifier(cut.train, settings).model
 
-        summaries = in_parallel(spark, lambda cell: TrainingSet.of(part(cell, held_out=False), cell[1]), cells)
-        data = dict(zip(cells, summaries))
-        tasks_per_fit = max((summary.tasks for summary in summaries), default=1)
-        at_once = parallelism or max(2, min(16, spark.sparkContext.defaultParallelism // tasks_per_fit))
+        def measure(cut: _Cut) -> dict[Settings, float]:
+            return cut.accuracies({settings: model for (own, settings), model in models.items() if own is cut})
 
-        trials = [(cell, settings) for cell in cells for settings in grid if settings.num_features == cell[1]]
-        fits = in_parallel(spark, lambda trial: fit_classifier(data[trial[0]], trial[1]), trials, at_once)
-        models = {cell: {} for cell in cells}
-        for (cell, settings), fit in zip(trials, fits):
-            models[cell][settings] = fit.model
-        measured = in_parallel(spark, lambda cell: _accuracies(models[cell], part(cell, held_out=True)), cells)
+        trials = [(cut, settings) for cut in cuts for settings in grid if settings.num_features == cut.width]
+        models = dict(zip(trials, in_parallel(spark, fit, trials, parallelism or _fits_at_once(spark, cuts))))
+        measured = in_parallel(spark, measure, cuts)
 
     by_setting = {settings: [scores[settings] for scores in measured if settings in scores] for settings in grid}
     return {settings: fmean(scores) if scores else None for settings, scores in by_setting.items()}
@@ -90,8 +91,29 @@ def predict_out_of_fold(examples: DataFrame, settings: Settings = TUNED, folds:
     return score_by_choice(models, assigned, "_model").drop("_model")
 
 
-def _accuracies(models: Mapping[Settings, SentimentModel], rows: DataFrame) -> dict[Settings, float]:
-    """Measure several models of one width in a single pass over labelled counts."""
-    scored = score_stacked(list(models.values()), rows, "counts", "margins")
-    hits = (best_class(own_margins("margins", position)) == F.col("label") for position in range(len(models)))
-    return dict(zip(models, scored.agg(*(F.avg(hit.cast("double")) for hit in hits)).first()))
+@dataclass(frozen=True, eq=False)
+class _Cut:
+    """The examples at one width, with one fold held out."""
+
+    width: int
+    train: TrainingSet
+    held_out: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, fold: int, width: int) -> "_Cut":
+        counts = rows.selectExpr("label", "fold", f"counts_{width} AS counts")
+        is_held_out = F.col("fold") == fold
+        return cls(width, TrainingSet.of(counts.where(~is_held_out), width), counts.where(is_held_out))
+
+    def accuracies(self, models: Mapping[Settings, SentimentModel]) -> dict[Settings, float]:
+        """Measure several models in a single pass over the held-out fold."""
+        scored = score_stacked(list(models.values()), self.held_out, "counts", "margins")
+        hits = (best_class(own_margins("margins", position)) == F.col("label") for position in range(len(models)))
+        return dict(zip(models, scored.agg(*(F.avg(hit.cast("double")) for hit in hits)).first()))
+
+
+def _fits_at_once(spark: SparkSession, cuts: Sequence[_Cut]) -> int:
+    """Concurrent fits fill each other's pauses, but the solver caches a copy of the data for each."""
+    cores = spark.sparkContext.defaultParallelism
+    entries = max((cut.train.entries for cut in cuts), default=0)
+    return max(2, min(MAX_FITS_AT_ONCE, cores, cores * CACHED_ENTRIES_PER_CORE // max(entries, 1)))
