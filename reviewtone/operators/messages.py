@@ -79,9 +79,13 @@ def first_deliveries(messages: DataFrame, max_lateness: str | None = None) -> Da
     A stream remembers every id. With ``max_lateness``, such as ``"30 days"``, it forgets the ids sent
     that long before the newest, and drops messages that arrive later than that.
     """
-    if max_lateness is None:
-        return messages.dropDuplicates(["message_id"])
-    return messages.withWatermark("sent_at", max_lateness).dropDuplicates(["message_id", "sent_at"])
+    key = ["message_id"]
+    if max_lateness is not None:
+        messages, key = messages.withWatermark("sent_at", max_lateness), [*key, "sent_at"]
+    if messages.isStreaming:
+        # A stream does not combine copies before it shuffles, so they are first thinned out under a salt.
+        messages = messages.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"]).drop("_salt")
+    return messages.dropDuplicates(key)
 
 
 def encode_messages(reviews: DataFrame, extra: Sequence[ReviewField] = ()) -> DataFrame:

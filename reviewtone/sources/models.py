@@ -63,13 +63,13 @@ class ModelRegistry:
         return models_from(self.table.where(F.col("model_name").isin(list(names))))
 
     def groups(self) -> list[list[str]]:
-        """All names, in at least one group. The models of a group are small enough to score together."""
-        groups, buckets = [[]], 0
+        """All names, in at least one group. A group fits the budget even with every model at its greatest width."""
+        groups, widest = [[]], 0
         for entry in self.entries:
-            buckets += entry["num_features"]
-            if groups[-1] and (buckets > self.max_buckets or len(groups[-1]) == MAX_MODELS_AT_ONCE):
+            size, widest = len(groups[-1]) + 1, max(widest, entry["num_features"])
+            if groups[-1] and (size * widest > self.max_buckets or size > MAX_MODELS_AT_ONCE):
                 groups.append([])
-                buckets = entry["num_features"]
+                widest = entry["num_features"]
             groups[-1].append(entry["model_name"])
         return groups
 

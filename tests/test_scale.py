@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewtone import storage
 from reviewtone.frames import collect_if_small, local_frame
 from reviewtone.operators import features
-from reviewtone.operators.messages import usable_reviews
+from reviewtone.operators.messages import first_deliveries, usable_reviews
 from reviewtone.operators.quality import offset_gaps
 from reviewtone.operators.scoring import score_reviews
 from reviewtone.operators.skew import lookup_join, number_copies, salted_join
@@ -131,6 +131,15 @@ def test_copies_of_a_hot_row_are_numbered_by_many_tasks(spark, as_if_large):
     assert largest_partition(numbered) < 4_000
 
 
+def test_copies_of_a_hot_message_are_thinned_out_before_they_meet_in_one_task(spark, tmp_path):
+    spark.range(4_000, numPartitions=4).selectExpr("7L AS message_id").write.parquet(f"{tmp_path}/topic")
+    stream = first_deliveries(spark.readStream.schema("message_id bigint").parquet(f"{tmp_path}/topic"))
+    query = stream.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    final, salted = (operator.numRowsUpdated for operator in query.lastProgress.stateOperators)
+    assert final == 1 <= salted <= 4
+
+
 def test_gaps_are_found_across_block_borders(spark):
     draw = random.Random(3)
     offsets = sorted({*draw.sample(range(-40, 300), 150), 2**41, 2**41 + 1, 2**63 - 1})
