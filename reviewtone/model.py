@@ -49,6 +49,11 @@ class SentimentModel:
         """The number of hash buckets."""
         return len(self.idf)
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the model has learnt nothing at all, as after a fit without examples."""
+        return not (self.intercepts.any() or self.weights.any())
+
     @property
     def effects(self) -> np.ndarray:
         """What one occurrence of a term adds to each class's margin, per class and bucket."""

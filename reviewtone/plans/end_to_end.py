@@ -17,7 +17,6 @@ from reviewtone.schemas import MESSAGE, REVIEW_ID
 from reviewtone.sources.models import load_model, save_model
 from reviewtone.sources.topics import FolderTopic, publish_reviews
 from reviewtone.storage import exists, output_folder, write_table
-from reviewtone.streaming.backlog import Backlog
 from reviewtone.streaming.scoring import score_stream
 
 
@@ -43,7 +42,7 @@ def replay_test_split_end_to_end(spark: SparkSession, data_dir: str, out: str |
     test, topic = in_split(reviews, TEST), FolderTopic(spark, f"{out}/topic")
     if not exists(spark, topic.path) or topic.read().isEmpty():
         publish_reviews(test, topic, extra=[REVIEW_ID])
-    replay = Replay(Backlog.of(spark, topic.path, MESSAGE, f"{out}/backlog"), out)
+    replay = Replay.of(spark, topic.path, MESSAGE, out)
     stored = replay.store(score_stream(load_model(spark, f"{out}/model"), replay.stream, extra=[REVIEW_ID]))
 
     reports = {"overall": overall_sentiment(stored), "daily": sentiment_timeline(stored)}

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewtone.schemas import REJECT, TABLES
+from reviewtone.schemas import MESSAGE, REJECT
 from reviewtone.sources.stores import BatchTable
 from reviewtone.sources.tables import table_path
 from reviewtone.storage import output_folder
@@ -24,12 +24,20 @@ class Replay:
     out: str
 
     @classmethod
-    def of(
-        cls, spark: SparkSession, data_dir: str, job: str, out: str | None, table: str = "review_messages"
-    ) -> "Replay":
-        """Replay one table of a data folder, by default the topic's messages."""
-        out = output_folder(spark, job, out)
-        return cls(Backlog.of(spark, table_path(data_dir, table), TABLES[table], f"{out}/backlog"), out)
+    def of(cls, spark: SparkSession, path: str, schema: str, out: str) -> "Replay":
+        """Replay the ``schema`` columns of the Parquet table at ``path``."""
+        return cls(Backlog.of(spark, path, schema, f"{out}/backlog"), out)
+
+    @classmethod
+    def of_topic(cls, spark: SparkSession, data_dir: str, job: str, out: str | None) -> "Replay":
+        """Replay the messages of a data folder."""
+        return cls.of(spark, table_path(data_dir, "review_messages"), MESSAGE, output_folder(spark, job, out))
+
+    @classmethod
+    def of_log(cls, spark: SparkSession, data_dir: str, job: str, out: str | None) -> "Replay":
+        """Replay the class and time of each prediction in a data folder."""
+        schema = "predicted_sentiment double, prediction_timestamp timestamp"
+        return cls.of(spark, table_path(data_dir, "prediction_log"), schema, output_folder(spark, job, out))
 
     @property
     def stream(self) -> DataFrame:

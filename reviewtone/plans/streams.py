@@ -35,7 +35,7 @@ from reviewtone.streaming.sinks import LEDGER, log_preview, with_ledger
 
 def parse_review_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse the topic's binary messages into typed fields, with a status that says why one is unusable."""
-    replay = Replay.of(spark, data_dir, "parse_review_messages", out)
+    replay = Replay.of_topic(spark, data_dir, "parse_review_messages", out)
     parsed = parse_messages(replay.stream).select("message_id", "status", *REVIEW_COLUMNS)
     table = replay.table("parsed", parsed.schema)
     replay.run(StreamJob(parsed, table.write, replay.checkpoint))
@@ -44,7 +44,7 @@ def parse_review_messages(spark: SparkSession, data_dir: str, out: str | None =
 
 def archive_review_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive the topic from its start as JSON Lines, in ``archive`` and so apart from any training input."""
-    replay = Replay.of(spark, data_dir, "archive_review_stream", out)
+    replay = Replay.of_topic(spark, data_dir, "archive_review_stream", out)
     archive = archive_folder(spark, f"{replay.out}/archive")
     replay.run(archive_stream(replay.stream, archive.write, replay.rejects.write, replay.checkpoint))
     rejected = replay.rejects.read().selectExpr("'rejected' AS status", "message_id AS rejected_message_id")
@@ -54,7 +54,7 @@ def archive_review_stream(spark: SparkSession, data_dir: str, out: str | None =
 
 def stream_micro_batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drain the topic through a handler that notes each payload's size, with a ``ledger`` of batch sizes."""
-    replay = Replay.of(spark, data_dir, "stream_micro_batch_ledger", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_micro_batch_ledger", out)
     received = replay.table("received", "message_id bigint, payload_bytes bigint")
     ledger = replay.table("ledger", LEDGER)
 
@@ -68,7 +68,7 @@ def stream_micro_batch_ledger(spark: SparkSession, data_dir: str, out: str | Non
 
 def stream_reject_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Monitor the topic's health: daily counts of usable and rejected messages by reason."""
-    replay = Replay.of(spark, data_dir, "stream_reject_counts", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_reject_counts", out)
     return replay.view(live.live_topic_health, replay.stream, replay.rejects.write)
 
 
@@ -78,14 +78,14 @@ def score_stream_saved_model(
 ) -> DataFrame:
     """Score the topic with a saved model and store a record for every usable delivery."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "score_stream_saved_model", out)
+    replay = Replay.of_topic(spark, data_dir, "score_stream_saved_model", out)
     return replay.store(score_stream(model, replay.stream))
 
 
 def score_stream_seed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Start scoring without a saved model: fit one on ``starter_examples``, then store and preview records."""
     model = train_from_seed(read_table(spark, data_dir, "starter_examples"))
-    replay = Replay.of(spark, data_dir, "score_stream_seed_model", out)
+    replay = Replay.of_topic(spark, data_dir, "score_stream_seed_model", out)
     stored = replay.store(score_stream(model, replay.stream), also=[log_preview()])
     return stored.select("message_id", *RECORD_NAMES.values(), "predicted_sentiment")
 
@@ -119,7 +119,7 @@ def stream_fan_out(
 ) -> DataFrame:
     """Deliver one scored stream to the store and to a JSON ``preview``, and count what each of them holds."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "stream_fan_out", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_fan_out", out)
     scored = score_stream(model, replay.stream)
     preview = replay.table("preview", accepted(scored).schema, format="json")
     stored = replay.store(scored, also=[preview.write])
@@ -140,7 +140,7 @@ def stream_store_each_message_once(
 ) -> DataFrame:
     """Store exactly one record per message, despite redeliveries, retries or a lost checkpoint."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "stream_store_each_message_once", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_store_each_message_once", out)
     scored = score_stream(model, replay.stream)
     store = MessageTable(spark, f"{replay.out}/store", accepted(scored).schema)
     rejects = MessageTable(spark, replay.rejects.path, replay.rejects.schema)
@@ -154,7 +154,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None =
     Models too many to load together are served by one pass per group, each in a folder ``group-<n>``.
     """
     registry = ModelRegistry.in_folder(spark, data_dir)
-    replay = Replay.of(spark, data_dir, "stream_model_rollover", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_model_rollover", out)
     assigned = assign_models(replay.stream, registry.schedule())
     stores = []
     for group, names in enumerate(registry.groups()):
@@ -174,7 +174,7 @@ def stream_upsert_latest_prediction(
 ) -> DataFrame:
     """Keep each writer's current sentiment on each product, as new and edited reviews arrive."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "stream_upsert_latest_prediction", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_upsert_latest_prediction", out)
     return replay.view(live.live_opinions, accepted(score_stream(model, replay.stream)))
 
 
@@ -187,7 +187,7 @@ def live_recent_predictions(
 ) -> DataFrame:
     """Keep a feed of the 20 newest reviews of each predicted class, with their details."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "live_recent_predictions", out)
+    replay = Replay.of_topic(spark, data_dir, "live_recent_predictions", out)
     return replay.view(live.live_feed, accepted(score_stream(model, replay.stream)))
 
 
@@ -199,7 +199,7 @@ def stream_product_windows(
 ) -> DataFrame:
     """Track each product's sentiment in sliding 24-hour windows, to spot waves of complaints."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "stream_product_windows", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_product_windows", out)
     return replay.view(live.live_product_windows, accepted(score_stream(model, replay.stream)))
 
 
@@ -213,7 +213,7 @@ def stream_shadow_models(spark: SparkSession, data_dir: str, out: str | None = N
     """
     registry = ModelRegistry.in_folder(spark, data_dir)
     chosen = registry.get(CHOSEN_MODEL)
-    replay = Replay.of(spark, data_dir, "stream_shadow_models", out)
+    replay = Replay.of_topic(spark, data_dir, "stream_shadow_models", out)
     figures = union_all(
         replay.within(f"group-{group}").view(live.live_shadow_scores, registry.load(names), chosen, replay.stream)
         for group, names in enumerate(registry.groups())
@@ -230,7 +230,7 @@ def update_model_from_stream(
     Reports each batch's accuracy before the model learnt from it, beside that of the unchanged model.
     """
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of(spark, data_dir, "update_model_from_stream", out)
+    replay = Replay.of_topic(spark, data_dir, "update_model_from_stream", out)
     verdicts, versions = replay.table("verdicts", learning.VERDICT), replay.table("model", MODEL)
     replay.run(learning.learn_from_stream(model, replay.stream, verdicts.write, versions, replay.checkpoint))
     return learning.learning_progress(verdicts.read())
@@ -238,11 +238,11 @@ def update_model_from_stream(
 
 def live_sentiment_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the class counts of the live dashboard current as predictions arrive."""
-    replay = Replay.of(spark, data_dir, "live_sentiment_counts", out, table="prediction_log")
+    replay = Replay.of_log(spark, data_dir, "live_sentiment_counts", out)
     return replay.view(live.live_sentiment_counts, replay.stream)
 
 
 def live_daily_sentiment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the daily timeline current as predictions arrive, however late."""
-    replay = Replay.of(spark, data_dir, "live_daily_sentiment", out, table="prediction_log")
+    replay = Replay.of_log(spark, data_dir, "live_daily_sentiment", out)
     return replay.view(live.live_daily_sentiment, replay.stream)

@@ -117,7 +117,10 @@ def save_model(spark: SparkSession, model: SentimentModel, path: str) -> None:
     that starts meanwhile, or after a failed save, still finds the earlier one.
     """
     versions = BatchTable(spark, path, MODEL)
-    versions.write(model_row(spark, model), versions.next_batch_id())
+    version = versions.next_batch_id()
+    if version and model.is_blank:
+        raise ValueError(f"Model {model.name} was fitted on no examples, so it does not replace the one at {path}.")
+    versions.write(model_row(spark, model), version)
 
 
 def load_model(spark: SparkSession, path: str) -> SentimentModel:

@@ -18,13 +18,19 @@ VERDICT = "message_id bigint, sent_at timestamp, label double, prediction double
 
 
 def learn_from_stream(
-    initial: SentimentModel, messages: DataFrame, verdicts: Sink, versions: BatchTable, checkpoint: str
+    initial: SentimentModel,
+    messages: DataFrame,
+    verdicts: Sink,
+    versions: BatchTable,
+    checkpoint: str,
+    max_lateness: str | None = None,
 ) -> StreamJob:
     """A job that scores each micro-batch, then learns from its ratings and saves the model in ``versions``.
 
     Every message is scored before it is learnt from, and only once, so ``verdicts`` is an honest
     record of accuracy, beside that of the ``initial`` model. A batch always starts from the version
-    of the batch before it, so repeating one does not learn twice.
+    of the batch before it, so repeating one does not learn twice. Every message id is remembered,
+    unless ``max_lateness`` lets older ones be forgotten.
     """
     hashed = count_terms(usable_reviews(messages), initial.num_features)
     examples = score_counts(initial, hashed).select(
@@ -43,7 +49,7 @@ def learn_from_stream(
             refined = refine_model(model, batch.where("label IS NOT NULL"), key="message_id")
         versions.write(model_row(batch.sparkSession, refined), batch_id)
 
-    return StreamJob(first_deliveries(examples), score_then_learn, checkpoint, large_state=True)
+    return StreamJob(first_deliveries(examples, max_lateness), score_then_learn, checkpoint, large_state=True)
 
 
 def learning_progress(verdicts: DataFrame) -> DataFrame:

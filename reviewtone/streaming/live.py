@@ -111,20 +111,26 @@ def live_topic_health(messages: DataFrame, rejects: Sink, path: str, checkpoint:
 
 
 def live_shadow_scores(
-    models: Sequence[SentimentModel], chosen: SentimentModel, messages: DataFrame, path: str, checkpoint: str
+    models: Sequence[SentimentModel],
+    chosen: SentimentModel,
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    max_lateness: str | None = None,
 ) -> LiveView:
     """Track, per model and sending day, accuracy against the stars and agreement with the ``chosen`` model.
 
-    Messages are scored before redeliveries are dropped, so that no text is shuffled.
+    Messages are scored before redeliveries are dropped, so that no text is shuffled. Every id is
+    remembered, unless ``max_lateness`` lets older ones be forgotten.
     """
     everyone = {chosen.name: chosen} | {model.name: model for model in models}
     scored = score_side_by_side(list(everyone.values()), usable_reviews(messages))
-    labelled = scored.withColumns({"day": utc_day("sent_at"), "label": rating_label("overall")})
-    verdicts = first_deliveries(labelled.select("message_id", "day", "label", "predictions"))
+    verdicts = scored.select("message_id", "sent_at", rating_label("overall").alias("label"), "predictions")
     figures = (
-        verdicts.select("*", F.explode_outer("predictions").alias("model_name", "prediction"))
+        first_deliveries(verdicts, max_lateness)
+        .select("*", F.explode_outer("predictions").alias("model_name", "prediction"))
         .where(F.col("model_name").isin([model.name for model in models]))
-        .groupBy("model_name", "day")
+        .groupBy("model_name", utc_day("sent_at").alias("day"))
         .agg(
             F.count("*").alias("messages"),
             F.count("label").alias("rated"),

@@ -91,6 +91,13 @@ def test_saving_replaces_the_earlier_model(spark, model, tmp_path):
         load_model(spark, f"{tmp_path}/elsewhere")
 
 
+def test_a_model_fitted_on_nothing_does_not_replace_a_saved_one(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    with pytest.raises(ValueError, match="no examples"):
+        save_model(spark, train_pipeline(corpus(spark, size=0)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).name == model.name
+
+
 @pytest.mark.parametrize("labels", [(0, 2), (1, 2), (1,)])
 def test_a_class_without_examples_has_probability_zero(spark, labels):
     examples = corpus(spark).where(F.col("label").isin(*labels))

@@ -2,6 +2,7 @@
 
 import signal
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -158,6 +159,19 @@ def test_a_lateness_bound_drops_only_messages_beyond_it(scene, model):
     assert Counter((row.negative, row.positive) for row in view.read().collect()) == {(0, 1): 8}
 
 
+def test_shadow_scoring_and_learning_respect_a_lateness_bound(scene, model):
+    verdicts, versions = scene.table("verdicts", VERDICT), scene.table("models", MODEL)
+    learner = learn_from_stream(model, scene.stream(), verdicts.write, versions, f"{scene.folder}/learner", "2 days")
+    view = live.live_shadow_scores([model], model, scene.stream(), f"{scene.folder}/view", scene.checkpoint, "2 days")
+    newest = message(1, PRAISE, hours=2400)
+    for arrivals in ([newest], [newest, message(2, PRAISE, hours=2370), message(3, PRAISE)]):
+        scene.send(*arrivals)
+        for job in (learner, view.job):
+            replace(job, partitions=1).drain()
+    assert ids(verdicts.read()) == [1, 2]
+    assert [row.messages for row in view.read().collect()] == [1, 1]
+
+
 def test_only_changed_windows_are_published_however_late(scene, model):
     scene.send(message(1, PRAISE), message(2, PRAISE, hours=2400))
     scene.send(message(3, COMPLAINT, hours=6), message(2, PRAISE, hours=2400))
