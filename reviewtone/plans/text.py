@@ -36,7 +36,7 @@ def remove_custom_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace tokens by their base forms from the ``lemma_forms`` table, and count the changes."""
     lemmatized = features.lemmatize(tokenize_reviews(spark, data_dir), read_table(spark, data_dir, "lemma_forms"))
-    changes = F.filter(F.arrays_zip("words", "lemmas"), lambda pair: pair["words"] != pair["lemmas"])
+    changes = F.filter("lemmas", lambda lemma, position: lemma != F.col("words")[position])
     return lemmatized.select("review_id", "lemmas", F.size(changes).alias("changed"))
 
 
