@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,39 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again at the end of the ``with`` block."""
+    folder = output_folder(spark, job)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Put a small file in place in one step, so that a reader finds the old or the new one, and always whole."""
+    files, location = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if files.getUri().getScheme() == "file":
+        # The usual local file system keeps checksums in a second file, which cannot change in the same step.
+        files = hadoop.FileSystem.getLocal(files.getConf()).getRawFileSystem()
+    draft = hadoop.Path(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    # A plain rename replaces a local file. HDFS declines that, and does it atomically when asked to overwrite.
+    if not files.rename(draft, location):
+        rename = getattr(hadoop, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, location, options)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet") -> DataFrame:
     """Write ``df`` as the table ``path``, replacing an earlier one, and read it back.
 
