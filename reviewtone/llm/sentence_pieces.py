@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of tables, through the transducers of ``transducer``. Nothing is shuffled."""
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +78,12 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._lexicon.unknown_id)
         data, offsets = value_bytes(self._surfaces.take(ids))
         first = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        texts = [
-            _as_text(data[offsets[start] + self._added_spaces(ids[start:stop]) : offsets[stop]].tobytes())
-            for start, stop in zip(first[:-1], first[1:])
-        ]
+        texts = []
+        for start, stop in pairwise(first):
+            begin, ends = offsets[start] + self._added_spaces(ids[start:stop]), offsets[start + 1 : stop + 1]
+            # The bytes on the two sides of a piece that writes nothing do not form one character.
+            edges = [begin, *ends[ends == offsets[start:stop]].clip(begin), offsets[stop]]
+            texts.append("".join(_as_text(data[low:high].tobytes()) for low, high in pairwise(edges)))
         return pa.array(texts, pa.string(), mask=np.asarray(id_lists.is_null()))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
