@@ -7,7 +7,8 @@ to page, such as adverts and comments, nor help a host with one page, so the mar
 Pages are parsed twice, to count and to cut, which is cheaper than storing or shuffling their trees.
 """
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, compress
 
@@ -99,67 +100,72 @@ def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
 def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
     """Return what is left of a page without template and furniture, and how many blocks were template."""
-    everything = _Selection(page)
-    marked = everything.marked_article()
-    kept = _Selection(page)
-    for element in page.elements:
-        if element.digest in template and (template[element.digest] or not _within(element, marked)):
-            kept.drop(element)
-    deleted = kept.flags.count(False)
-
-    for element in page.elements:
-        is_furniture = element.role is Role.FURNITURE or (element.role is Role.HEADER and not _within(element, marked))
-        if is_furniture and not everything.wraps_article(element):
-            kept.drop(element)
-    kept = _Selection(page, kept.flags)
-    if not (roots := kept.marked_article()):
-        is_prose = [2 * linked < len(block) for block, linked in zip(page.blocks, page.linked)]
-        kept = _Selection(page, [flag and prose for flag, prose in zip(kept.flags, is_prose)])
-        roots = [element for element in page.elements if kept.wraps_article(element)][:1]
-    return "\n\n".join(kept.blocks_of(roots)), deleted
+    whole = _Selection(page, [True] * len(page.blocks))
+    in_article = _covered(page, whole.marked_article())
+
+    def is_template(element: Element) -> bool:
+        return element.digest in template and (template[element.digest] or not in_article[element.first])
+
+    def is_furniture(element: Element) -> bool:
+        hinted = element.role is Role.FURNITURE or (element.role is Role.HEADER and not in_article[element.first])
+        return hinted and not whole.wraps_article(element)
+
+    deleted = _covered(page, filter(is_template, page.elements))
+    rest = whole.without(deleted).without(_covered(page, filter(is_furniture, page.elements)))
+    if not (roots := rest.marked_article()):
+        rest = rest.without([2 * linked >= len(block) for block, linked in zip(page.blocks, page.linked)])
+        roots = list(filter(rest.wraps_article, page.elements))[:1]
+    return "\n\n".join(rest.blocks_of(roots)), sum(deleted)
 
 
 class _Selection:
-    """Some blocks of a page. Sizes and headlines are those of the blocks that it was made with."""
+    """Some blocks of a page, with running totals that answer questions about any subtree at once."""
 
-    def __init__(self, page: Page, flags: list[bool] | None = None):
-        self._page = page
-        self.flags = [True] * len(page.blocks) if flags is None else flags
-        self._before = [0, *accumulate(len(block) * flag for block, flag in zip(page.blocks, self.flags))]
-        self._headlines = [element for element in page.elements if element.tag == "h1" and self._size(element)]
+    def __init__(self, page: Page, flags: list[bool]):
+        self._page, self._flags = page, flags
+        self._before = [0, *accumulate(len(block) * flag for block, flag in zip(page.blocks, flags))]
+        self._headlines = sorted(e.first for e in page.elements if e.tag == "h1" and flags[e.first])
 
-    def drop(self, element: Element) -> None:
-        self.flags[element.first : element.stop] = [False] * (element.stop - element.first)
+    def without(self, dropped: list[bool]) -> "_Selection":
+        if not any(dropped):
+            return self
+        return _Selection(self._page, [flag and not drop for flag, drop in zip(self._flags, dropped)])
 
     def wraps_article(self, element: Element) -> bool:
         """Tell whether an element holds a headline with most of the text, whatever it is called."""
         most = 2 * self._size(element) > self._before[-1] and element.stop - element.first > 1
-        return most and any(_within(headline, [element]) for headline in self._headlines)
+        return most and self._has_headline(element)
 
     def marked_article(self) -> list[Element]:
         """Return the articles, or else the main regions, that have a headline or are no mere teasers."""
         for role in (Role.ARTICLE, Role.MAIN):
             marked = [element for element in self._page.elements if element.role is role and self._size(element)]
-            titled = [element for element in marked if any(_within(headline, [element]) for headline in self._headlines)]
+            titled = list(filter(self._has_headline, marked))
             if titled or (marked and (role is Role.MAIN or 4 * sum(map(self._size, marked)) >= self._before[-1])):
                 return titled or marked
         return []
 
-    def blocks_of(self, roots: list[Element]) -> list[str]:
+    def blocks_of(self, roots: list[Element]) -> Iterable[str]:
         """Return the selected blocks inside ``roots``, with the headline before them if they have none, or all."""
-        wanted = [not roots] * len(self.flags)
-        if roots and not any(_within(headline, roots) for headline in self._headlines):
-            roots = roots + [headline for headline in self._headlines if headline.stop <= roots[0].first][-1:]
-        for root in roots:
-            wanted[root.first : root.stop] = [True] * (root.stop - root.first)
-        return list(compress(self._page.blocks, (flag and want for flag, want in zip(self.flags, wanted))))
+        wanted = _covered(self._page, roots) if roots else list(self._flags)
+        if roots and not any(map(self._has_headline, roots)) and (earlier := bisect_left(self._headlines, roots[0].first)):
+            wanted[self._headlines[earlier - 1]] = True
+        return compress(self._page.blocks, (flag and want for flag, want in zip(self._flags, wanted)))
+
+    def _has_headline(self, element: Element) -> bool:
+        return bisect_left(self._headlines, element.first) < bisect_left(self._headlines, element.stop)
 
     def _size(self, element: Element) -> int:
         return self._before[element.stop] - self._before[element.first]
 
 
-def _within(element: Element, roots: list[Element]) -> bool:
-    return any(root.first <= element.first and element.stop <= root.stop for root in roots)
+def _covered(page: Page, elements: Iterable[Element]) -> list[bool]:
+    """Say of each block whether it lies in any of the elements, in linear time however they nest."""
+    changes = [0] * (len(page.blocks) + 1)
+    for element in elements:
+        changes[element.first] += 1
+        changes[element.stop] -= 1
+    return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
