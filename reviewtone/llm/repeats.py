@@ -86,8 +86,9 @@ def _cut_rows(docs: DataFrame, rule: RepeatRule, rank: str | None) -> DataFrame:
         shortened = pc.replace_with_mask(texts, affected, pa.array(remaining, texts.type))
         return pa.StructArray.from_arrays([shortened, pa.array(removed, _SPANS)], ["text", "removed"])
 
-    # Marked as non-deterministic so that a filter on the result does not evaluate it a second time.
-    return rows.join(spans, ["doc_id", "version"], "left").withColumn("cut", cut.asNondeterministic()("text", "spans"))
+    # A hash join spares sorting the texts. A function marked as non-deterministic is not copied into later filters.
+    joined = rows.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    return joined.withColumn("cut", cut.asNondeterministic()("text", "spans"))
 
 
 def _repeated_spans(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFrame:
