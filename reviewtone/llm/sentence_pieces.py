@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.llm.piece_model import Kind, Piece, PieceModel
 from reviewtone.llm.tables import id_and_text
-from reviewtone.llm.tasks import ModelFile, distinct, list_column, map_chunks, offsets_of
+from reviewtone.llm.tasks import ModelFile, list_column, map_chunks, offsets_of
 from reviewtone.llm.transducer import SPACE, Lexicon, Normaliser
 from reviewtone.llm.words import WordIds, cut_strings, value_bytes
 
@@ -32,7 +32,8 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         ids = codec.get().encode(chunk["text"])
         return [chunk["doc_id"], ids, pc.list_value_length(ids), pc.equal(codec.get().decode(ids), chunk["text"])]
 
-    return map_chunks(id_and_text(docs), encode, "doc_id bigint, ids array<int>, n_tokens bigint, lossless boolean")
+    schema = "doc_id bigint, ids array<int>, n_tokens bigint, lossless boolean"
+    return map_chunks(id_and_text(docs), encode, schema, max_bytes=2 * 2**20)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -60,11 +61,18 @@ class PieceCodec:
         self._pieces_span_words = any(re.search(f"[^{SPACE}]{SPACE}", piece.text) for piece in model.pieces)
         self._surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.large_binary())
         self._model = model
+        # Whether a piece can span two neighbouring bytes: if one holds them, or the second continues a character.
+        self._joined = np.tile(np.arange(256) & 0xC0 == 0x80, 256)
+        self._joined[[a << 8 | b for piece in model.pieces for a, b in pairwise(piece.text.encode())]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Encode texts. Every path passes through the start of each word, so the words are solved one by one."""
+        """Encode texts. All paths meet where no piece can span, so the words between are solved one by one."""
         data, text_starts = value_bytes(pa.array([self._normalise(text or "") for text in texts.to_pylist()], pa.string()))
-        edges = distinct(text_starts if self._pieces_span_words else np.concatenate((text_starts, _word_starts(data))))
+        is_edge = np.ones(len(data) + 1, bool)
+        is_edge[1:-1] = ~self._joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_edge[text_starts] = True
+        is_edge[_word_starts(data)] |= not self._pieces_span_words
+        edges = np.flatnonzero(is_edge)
         words = cut_strings(data, edges).dictionary_encode()
         offsets, ids = self._word_ids.of_texts(words.dictionary, words.indices, np.searchsorted(edges, text_starts))
         # Neighbouring characters that the model does not know share one id.
