@@ -64,7 +64,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
         piece_ids = cut_strings(closed.view(np.uint8), 4 * offsets_of(length), pa.large_binary())
         return [chunk["doc_id"].take(doc), start, length, sizes[doc], piece_ids]
 
-    return map_chunks(id_and_text(docs), cut, _PIECES, max_bytes=2 * 2**20)
+    return map_chunks(id_and_text(docs), cut, _PIECES, max_bytes=4 * 2**20)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from reviewtone.llm.tasks import offsets_of
 from reviewtone.llm.words import WHITE_SPACE, WordIds, split_words
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = "".join(f"{space}New York,{space * 2}it's 12 of the{space}" for space in WHITE_SPACE)
 
 
@@ -42,8 +42,9 @@ class TextEncoder:
         codes = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = np.array(encoding.ids, "<i4").tobytes()
-            offsets = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            word_starts = offsets_of([len(word) + 1 for word in some])
+            offsets = 4 * np.searchsorted([begin for begin, _ in encoding.offsets], word_starts)
             codes += [ids[begin:end] for begin, end in pairwise(offsets.tolist())]
         return codes
