@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.storage import output_folder, scratch_folder
 
+BYTES_PER_FILE = 32 * 2**20
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,7 +42,18 @@ def save(df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        _in_few_files(df).write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """Deal finished rows out anew if the session has far more shuffle partitions than their input fills.
+
+    Each partition would otherwise become a tiny file, which costs more to create than to compute.
+    """
+    spark, sources = df.sparkSession, df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_FILE)
+    return df.repartition(files) if 16 * files < int(spark.conf.get("spark.sql.shuffle.partitions")) else df
