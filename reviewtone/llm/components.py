@@ -1,29 +1,73 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components: tasks contract the links that they hold, and star steps join up what spans tasks.
 
+The large-star and small-star steps follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.llm.tasks import distinct, ship_library
 from reviewtone.llm.workspace import Workspace
 
+# A task contracts about this many links at a time, whatever the size of their components.
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(links: DataFrame, work: Workspace, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Return ``node`` and ``component``, the smallest id it reaches, from a frame of two id columns.
 
     That smallest id has no row of its own. Links to null or to oneself are ignored. The number of steps grows
     with the logarithm of the longest chain. A node's neighbours are only ever reduced to their minimum, never
     gathered, and adaptive execution splits the joins around a hub.
     """
-    ends = links.dropna().select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    edges = work.table(ends.where("node != component").distinct())
+    stored = work.table(links.toDF("node", "component").dropna())
+    edges = work.table(_contract(stored.coalesce(stored.count() // links_per_task + 1), links_per_task))
     while not _are_stars(edges):
         edges = work.table(_small_star(work.table(_large_star(edges, work)), work))
     return edges
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by at most one per id, to the smallest id that they connect it with."""
+    ids = distinct(np.concatenate((left, right)))
+    left, right, roots = np.searchsorted(ids, left), np.searchsorted(ids, right), np.arange(len(ids))
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = roots != np.arange(len(ids))
+    return ids[moved], ids[roots[moved]]
+
+
+def _contract(edges: DataFrame, at_once: int) -> DataFrame:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return pa.record_batch(list(spanning_links(*ends)), schema=held[0].schema)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    ship_library(edges.sparkSession)
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _large_star(edges: DataFrame, work: Workspace) -> DataFrame:
     """Move each node's larger neighbours over to its smallest one."""
     onward = _smallest_neighbours(edges, work).withColumnRenamed("node", "component")
-    return edges.join(onward, "component", "left").select("node", F.coalesce("smallest", "component").alias("component"))
+    moved = F.coalesce("smallest", "component").alias("component")
+    return edges.join(onward, "component", "left").select("node", moved)
 
 
 def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
@@ -41,4 +85,4 @@ def _smallest_neighbours(edges: DataFrame, work: Workspace) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Tell whether every node that points to another does so once and has nothing pointing to it."""
     ends = edges.selectExpr("stack(2, node, true, component, false) AS (id, points)")
-    return ends.groupBy("id").agg((F.bool_or("points") & (F.count("*") > 1)).alias("busy")).where("busy").isEmpty()
+    return not ends.groupBy("id").agg((F.bool_or("points") & (F.count("*") > 1)).alias("busy")).where("busy").count()

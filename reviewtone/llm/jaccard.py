@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import no_rows
-from reviewtone.llm.components import connected_components
+from reviewtone.llm.components import connected_components, spanning_links
 from reviewtone.llm.tables import id_and_text
 from reviewtone.llm.tasks import list_column, map_batches, map_chunks, offsets_of
-from reviewtone.llm.token_groups import Group, Similarity, open_groups, shingle_sets, spanning_links
+from reviewtone.llm.token_groups import Group, Similarity, open_groups, shingle_sets
 from reviewtone.llm.workspace import Workspace, lasting_table, workspace
 
 # A group holds about this many tokens, where each member counts for MEMBER_TOKENS more than it has.

@@ -108,16 +108,3 @@ def open_groups(query: Group, target: Group, similarity: Similarity) -> tuple[np
     unions = query.sizes[:, None] + target.sizes - overlaps
     rows, columns = np.nonzero(100 * overlaps >= similarity.percent * unions)
     return query.ids[rows], target.ids[columns], overlaps[rows, columns] / unions[rows, columns]
-
-
-def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by at most one per id, to the smallest id that they connect it with."""
-    ids = distinct(np.concatenate((left, right)))
-    left, right, roots = np.searchsorted(ids, left), np.searchsorted(ids, right), np.arange(len(ids))
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    moved = roots != np.arange(len(ids))
-    return ids[roots[moved]], ids[moved]
