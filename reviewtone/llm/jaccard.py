@@ -97,7 +97,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Keep the rows, with all their columns, whose ``doc_id`` is the smallest of its component or null."""
     later = jaccard_components(docs, similarity).where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(later, "doc_id", "left_anti").select("row.*")
+    return rows.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
 
 
 def _describe(docs: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -113,7 +113,8 @@ def _describe(docs: DataFrame, similarity: Similarity, work: Workspace) -> DataF
         anchors = [None if tokens is None else (tokens * _ANCHOR_ORDERS).min(axis=1) for tokens in kept]
         return [chunk["doc_id"], sizes, digests, anchors, kept]
 
-    counted = docs.join(work.table(_own_tokens(docs, similarity)), "doc_id", "left")
+    # A hash join spares sorting the texts, and never broadcasts a table that grows with the corpus.
+    counted = docs.join(work.table(_own_tokens(docs, similarity)).hint("shuffle_hash"), "doc_id", "left")
     schema = "doc_id bigint, n_shingles bigint, digest binary, anchors array<bigint>, tokens array<bigint>"
     return work.table(map_chunks(counted, describe, schema))
 
