@@ -10,6 +10,7 @@ as units too. Winnowing (Schleimer et al., 2003) chooses them by their content,
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -41,7 +42,7 @@ class RepeatRule:
 
     unit: Literal["line", "paragraph"] = "line"
     min_words: int = 32
-    passage_stride: int | None = 16
+    passage_stride: int | None = 8
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), rank: str | None = None) -> DataFrame:
@@ -103,7 +104,8 @@ def _repeated_spans(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFra
         units = work.table(map_chunks(rows.dropna(subset="doc_id"), hash_units, schema))
         groups = units.groupBy("digest", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
         repeated = work.table(groups.where("occurrences > 1").drop("occurrences"))
-        later = units.join(repeated, ["digest", "check"]).where((place != F.col("earliest")) | F.col("again"))
+        is_later = (place != F.col("earliest")) | F.col("again")
+        later = units.join(repeated.hint("shuffle_hash"), ["digest", "check"]).where(is_later)
         spans = F.flatten(F.sort_array(F.collect_set(F.array("start", F.col("start") + F.col("length")))))
         return lasting_table(later.groupBy("doc_id", "version").agg(spans.alias("spans")), "repeated-spans")
 
@@ -115,14 +117,14 @@ def _units(texts: pa.Array, rule: RepeatRule) -> tuple[np.ndarray, ...]:
     line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
     edges = distinct(np.concatenate((words.first, np.flatnonzero(np.diff(line) >= _LINE_FEEDS_BETWEEN[rule.unit]) + 1)))
     passages = _passage_starts(words, hashes, rule) if rule.passage_stride else edges[:0]
-    spans = distinct(np.concatenate((edges[:-1] << 32 | edges[1:], passages << 32 | passages + rule.min_words)))
-    first, stop = spans >> 32, spans & 0xFFFFFFFF
+    first, stop = np.concatenate((edges[:-1], passages)), np.concatenate((edges[1:], passages + rule.min_words))
 
     view = memoryview(hashes)
-    packed = b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist())])
-    digests, checks = np.frombuffer(packed, np.int64)[::2], np.frombuffer(packed, np.int32)[2::4]
+    of_lines = b"".join([xxhash.xxh3_128_digest(view[low:high]) for low, high in pairwise(edges.tolist())])
+    packed = of_lines + _run_digests(hashes, passages, rule.min_words).tobytes()
+    digests, checks = np.frombuffer(packed, "<i8")[::2], np.frombuffer(packed, "<i4")[3::4]
     owners = words.owner[first]
-    again = np.ones(len(spans), bool)
+    again = np.ones(len(first), bool)
     again[np.unique(digests + owners, return_index=True)[1]] = False
 
     continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
@@ -133,6 +135,15 @@ def _units(texts: pa.Array, rule: RepeatRule) -> tuple[np.ndarray, ...]:
     return owners, digests, checks, start - origin, end - start, again
 
 
+def _run_digests(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hash runs of equal width to 128 bits, as two sums of their word hashes under unrelated odd factors."""
+    digests = np.zeros((2, len(starts)), np.uint64)
+    for place in range(width):
+        factors = np.frombuffer(xxhash.xxh3_128_digest(b"", seed=place), np.uint64) | 1
+        digests += factors[:, None] * hashes[place:].take(starts)
+    return digests.T
+
+
 def _passage_starts(words: Words, hashes: np.ndarray, rule: RepeatRule) -> np.ndarray:
     """Of every ``passage_stride`` consecutive runs within a text, choose the one whose first words hash lowest."""
     reach = rule.min_words + rule.passage_stride - 2
