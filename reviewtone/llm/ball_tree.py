@@ -88,7 +88,8 @@ class BallTree(NamedTuple):
                 return 0
             left, right = 2 * node + 1, 2 * node + 2
             if left < len(self.spans):
-                to_left, to_right = (reals[active] @ centres[n] + lengths[active] * self.radii[n] for n in (left, right))
+                children = [left, right]
+                to_left, to_right = centres[children] @ reals[active].T + self.radii[children, None] * lengths[active]
                 first = to_left >= to_right
                 scored = visit(left, active[first], to_left[first]) + visit(right, active, to_right)
                 return scored + visit(left, active[~first], to_left[~first])

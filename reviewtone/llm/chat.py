@@ -7,10 +7,11 @@ the conversations that nothing continues. Only digests are shuffled until those
 Conversations are handled in parts of ``part_turns`` turn numbers, so no task needs all turns of an endless one.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewtone.llm.workspace import lasting_table, workspace
@@ -61,7 +62,7 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     """Return ``conv_id`` and ``copies`` of the conversations that ``format_chats`` keeps."""
     digests = _clean(turns, part_turns).select("conv_id", "part", "turn", "digest").distinct()
     with workspace(turns.sparkSession, "chat-prefixes") as work:
-        placed = _before_each_turn(work.table(digests).withColumn("place", F.lit(1)), ["place"], F.sum, lambda a, b: a + b)
+        placed = _before_each_turn(work.table(digests).withColumn("place", F.lit(1)), ["place"], F.sum, operator.add)
         terms = work.table(placed.withColumns({half: F.xxhash64(F.lit(half), "place", "digest") for half in _HALVES}))
         # The hash before each turn names a proper prefix, and the hash after the last one the whole conversation.
         prefixes = _before_each_turn(terms, list(_HALVES), F.bit_xor, lambda a, b: a.bitwiseXOR(b))
@@ -88,15 +89,16 @@ def _before_each_turn(
 ) -> DataFrame:
     """Replace ``columns`` by their ``total`` over the conversation's earlier turns: first per part, then within it."""
 
-    def before(column: str, window: Window) -> Column:
+    def before(column: str, window: WindowSpec) -> Column:
         return F.coalesce(total(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     by_part = Window.partitionBy("conv_id").orderBy("part")
     by_turn = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
+    carry = F.struct(*(before(column, by_part).alias(column) for column in columns))
     carried = (
         turns.groupBy("conv_id", "part")
         .agg(*(total(column).alias(column) for column in columns))
-        .select("conv_id", "part", F.struct(*(before(column, by_part).alias(column) for column in columns)).alias("carry"))
+        .select("conv_id", "part", carry.alias("carry"))
     )
     running = {column: combine(F.col("carry")[column], before(column, by_turn)) for column in columns}
     return turns.join(carried, ["conv_id", "part"]).withColumns(running).drop("carry")

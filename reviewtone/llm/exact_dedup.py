@@ -87,7 +87,8 @@ def build_index(docs: DataFrame, folder: str, page_bytes: int | None = None, key
     buckets = save(_split_buckets(save(loads, f"{folder}/loads"), page_bytes), f"{folder}/buckets")
     depth, pages = buckets.agg(F.max("depth"), F.sum("pages")).first()
 
-    routed = rows.withColumn("slot", _leading_bits(depth or 0)).join(F.broadcast(_directory(buckets, depth or 0)), "slot")
+    directory = F.broadcast(_directory(buckets, depth or 0))
+    routed = rows.withColumn("slot", _leading_bits(depth or 0)).join(directory, "slot")
     page = (F.col("first_page") + F.pmod(F.xxhash64("doc_id"), "pages")).cast("int")
     owned = routed.select(page.alias("page"), (F.col("pages") > 1).alias("overflows"), "key", "text", "doc_id")
     entries = (

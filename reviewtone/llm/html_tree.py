@@ -39,7 +39,8 @@ FURNITURE_WORDS = frozenset(
 # How far up an implied end is looked for, which keeps endless nesting from taking quadratic time.
 _LOOK_BACK = 32
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -123,7 +124,8 @@ class Page:
         elif role is Role.FURNITURE:
             role = Role.UNSHOWN
         if tag not in VOID_TAGS and not (attributes.endswith("/") and (self._unshown or tag == "svg")):
-            path = xxhash.xxh3_64_intdigest(tag.encode(), self._stack[-1].path) if tag in BLOCK_TAGS else self._stack[-1].path
+            above = self._stack[-1].path
+            path = xxhash.xxh3_64_intdigest(tag.encode(), above) if tag in BLOCK_TAGS else above
             self._stack.append(Element(tag, role, path, len(self.blocks)))
             self._open[tag] += 1
             self._unshown += role is Role.UNSHOWN
@@ -131,7 +133,9 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        if self._open[tag] and (tag in BLOCK_TAGS or self._unshown or tag == "a" or self._stack[-1].tag not in BLOCK_TAGS):
+        # The end of mere formatting, such as bold, does not close a block that was opened inside it.
+        closes = tag in BLOCK_TAGS or self._unshown or tag == "a" or self._stack[-1].tag not in BLOCK_TAGS
+        if closes and self._open[tag]:
             while self._pop() != tag:
                 pass
 

@@ -72,7 +72,9 @@ def jaccard_components(
         return lasting_table(result, "jaccard-components")
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), group_tokens: int = GROUP_TOKENS) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), group_tokens: int = GROUP_TOKENS
+) -> JaccardJoin:
     """List every link between different sets, under the rules of ``jaccard_components``.
 
     The list grows with the square of a family of near copies, so prefer the components where they are enough.
@@ -85,7 +87,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), group_t
         def listed(pairs: pa.RecordBatch) -> Iterator[tuple]:
             return ((np.minimum(a, b), np.maximum(a, b), index) for a, b, index in _opened(pairs, similarity))
 
-        links = map_batches(_candidates(groups, similarity, work), listed, "left_id long, right_id long, jaccard double")
+        schema = "left_id bigint, right_id bigint, jaccard double"
+        links = map_batches(_candidates(groups, similarity, work), listed, schema)
         members = described.join(sets.select("digest", "set_id"), "digest", "left").select(
             "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")
         )
@@ -161,7 +164,9 @@ def _links_to_leaders(sets: DataFrame, anchors: DataFrame, similarity: Similarit
     return both.where(linked).select("set_id", "leader")
 
 
-def _partition(sets: DataFrame, anchors: DataFrame, families: DataFrame, group_tokens: int, work: Workspace) -> DataFrame:
+def _partition(
+    sets: DataFrame, anchors: DataFrame, families: DataFrame, group_tokens: int, work: Workspace
+) -> DataFrame:
     """Cut each family into groups, and likewise the other sets that share their most popular anchor.
 
     Groups with one ``label`` need not be compared: it names a family, or else the group itself.
@@ -221,7 +226,8 @@ def _candidates(groups: DataFrame, similarity: Similarity, work: Workspace) -> D
 def _probes(groups: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """Weigh the columns of the token-group matrix, and let every group choose its probes by those weights."""
     matrix = groups.select("group_id", "label", F.explode("content.union").alias("token"))
-    columns = matrix.groupBy("token").agg(F.count("*").alias("weight"), (F.min("label") < F.max("label")).alias("shared"))
+    spans_labels = F.min("label") < F.max("label")
+    columns = matrix.groupBy("token").agg(F.count("*").alias("weight"), spans_labels.alias("shared"))
     weights = work.table(columns.where("shared").select("token", "weight"))
     rarest_first = F.sort_array(F.collect_list(F.struct("weight", "token")))["token"]
     shared = matrix.join(weights, "token").groupBy("group_id").agg(rarest_first.alias("shared"))

@@ -216,5 +216,6 @@ def _has_letter() -> Column:
 @cache
 def _alphabet(bits: int) -> np.ndarray:
     """Map the code points below ``2 ** bits`` to their lower-case letter or mark, or else to a space."""
-    symbols = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in map(chr, range(min(2**bits, 0x110000))))
+    characters = map(chr, range(min(2**bits, 0x110000)))
+    symbols = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
     return np.fromiter(map(ord, symbols), np.uint32)

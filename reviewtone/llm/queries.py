@@ -32,7 +32,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, find the 20 others with the largest inner product, in steps of 1/64."""
-    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_k_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

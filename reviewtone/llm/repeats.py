@@ -170,5 +170,7 @@ def _cuts(text: str, repeated: Iterable[list[int]], min_words: int) -> Iterator[
                 before -= 1
             if before == 0 or after == len(text):
                 yield before, after
+            elif text.count("\n", before, start) < text.count("\n", end, after):
+                yield before, end
             else:
-                yield (before, end) if text.count("\n", before, start) < text.count("\n", end, after) else (start, after)
+                yield start, after

@@ -67,7 +67,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts. All paths meet where no piece can span, so the words between are solved one by one."""
-        data, text_starts = value_bytes(pa.array([self._normalise(text or "") for text in texts.to_pylist()], pa.string()))
+        normalised = [self._normalise(text or "") for text in texts.to_pylist()]
+        data, text_starts = value_bytes(pa.array(normalised, pa.string()))
         is_edge = np.ones(len(data) + 1, bool)
         is_edge[1:-1] = ~self._joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_edge[text_starts] = True

@@ -148,7 +148,8 @@ class _Selection:
     def blocks_of(self, roots: list[Element]) -> Iterable[str]:
         """Return the selected blocks inside ``roots``, with the headline before them if they have none, or all."""
         wanted = _covered(self._page, roots) if roots else list(self._flags)
-        if roots and not any(map(self._has_headline, roots)) and (earlier := bisect_left(self._headlines, roots[0].first)):
+        earlier = bisect_left(self._headlines, roots[0].first) if roots else 0
+        if earlier and not any(map(self._has_headline, roots)):
             wanted[self._headlines[earlier - 1]] = True
         return compress(self._page.blocks, (flag and want for flag, want in zip(self._flags, wanted)))
 

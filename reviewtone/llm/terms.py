@@ -38,7 +38,8 @@ class TermList:
         for length in (None, *STEM_LENGTHS):
             numbers = [n for n, term in enumerate(self.terms) if length == (len(term) - 1 if "*" in term else None)]
             if numbers:
-                self._by_length[length] = pa.array([self.terms[n].rstrip("*") for n in numbers]), np.array([*numbers, -1])
+                beginnings = pa.array([self.terms[n].rstrip("*") for n in numbers])
+                self._by_length[length] = beginnings, np.array([*numbers, -1])
 
     def hits(self, words: Words) -> np.ndarray:
         """Count the words of each text that match any term."""

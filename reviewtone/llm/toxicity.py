@@ -61,10 +61,7 @@ def fit_toxicity_model(
     """
     rows = id_and_text(docs)
     with workspace(docs.sparkSession, "toxicity-samples") as work:
-        marks = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") != 0).cast("double").alias("label"))
-        marks = marks.dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
-        marked = rows.join(F.broadcast(work.table(marks.orderBy(draw("hand label")).limit(sample_rows))), "doc_id", "left")
-
+        marked = rows.join(F.broadcast(work.table(_hand_labels(labels, sample_rows))), "doc_id", "left")
         mined = _mine_lexicons(_different(marked.dropna(subset="label"), work), max_terms)
         voters = Voters({**lexicons, **mined}, patterns)
         label_model = _fit_label_model(marked, voters)
@@ -77,7 +74,8 @@ def fit_toxicity_model(
         taught = _different(map_chunks(sample, posterior_labels, "text string, label double"), work)
         listed = {term for terms in lexicons.values() for term in terms}
         terms = TermList(list(dict.fromkeys([*typical_terms(taught, max_terms), *sorted(listed)])))
-        weights, intercept = _fit_logistic(*_design(taught, terms), np.array([term in listed for term in terms.terms], bool))
+        is_listed = np.array([term in listed for term in terms.terms], bool)
+        weights, intercept = _fit_logistic(*_design(taught, terms), is_listed)
     used = np.flatnonzero(weights)
     return ToxicityModel(tuple(terms.terms[n] for n in used), weights[used], intercept, voters.names, label_model)
 
@@ -112,6 +110,13 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return score(F.col("text").cast("string"))
 
 
+def _hand_labels(labels: DataFrame, most: int) -> DataFrame:
+    """Draw at most ``most`` labelled ids, each with the share of its labels that say toxic."""
+    is_toxic = (F.col("toxic").cast("int") != 0).cast("double")
+    marks = labels.select(F.col("doc_id").cast("bigint"), is_toxic.alias("label")).dropna()
+    return marks.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(draw("hand label")).limit(most)
+
+
 def _different(examples: DataFrame, work: Workspace) -> DataFrame:
     """Store each text of a bounded sample once, with its mean label, in a file per core."""
     texts = examples.groupBy("text").agg(F.avg("label").alias("label"))

@@ -118,8 +118,8 @@ class Lexicon:
                         total += self._bigram_weight(previous, piece) if follows is None else follows
                     if total < distance[end]:
                         distance[end], origin[end], output[end] = total, start, piece
-            if text[start] not in self._scores and so_far + self._fallback_weight < distance[start + 1]:
-                distance[start + 1], origin[start + 1], output[start + 1] = so_far + self._fallback_weight, start, _FALLBACK
+            if text[start] not in self._scores and (total := so_far + self._fallback_weight) < distance[start + 1]:
+                distance[start + 1], origin[start + 1], output[start + 1] = total, start, _FALLBACK
 
         backwards: list[int] = []
         while size:

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from reviewtone.llm import queries, queries_sql
+from reviewtone.llm.__main__ import JOBS, main
 from tests.support import assert_same_rows, rows, table_rows
 
 
@@ -42,3 +43,9 @@ def test_articles_are_extracted_whole(spark, sample):
 
     found = {row.page_id: row.text for row in queries.page_articles(spark, sample).collect()}
     assert found == {row["page_id"]: article(row["html"]) for row in table_rows(sample, "pages")}
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["formatted_chats", sample, f"{tmp_path}/chats"])
+    chats = spark.read.parquet(f"{tmp_path}/chats").collect()
+    assert len(JOBS) == 10 and chats and all(chat.text.startswith("<|im_start|>") for chat in chats)
