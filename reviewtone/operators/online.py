@@ -12,8 +12,10 @@ from reviewtone.functions.vectors import entries_of
 from reviewtone.model import SentimentModel
 from reviewtone.operators.scoring import score_counts
 
-STEP_SIZES = (0.0, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0, 2.0)
+STEP_SIZES = (1 / 256, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0, 2.0)
 HELD_OUT_SHARE = 0.2
+# Fewer examples than this on either side say too little about the step size.
+MIN_EXAMPLES_PER_SIDE = 5
 # The log loss never curves more than this along one margin.
 MAX_CURVATURE = 0.25
 # Curvature credited to the current weights, so that a word seen once or twice barely moves them.
@@ -22,38 +24,53 @@ DAMPING = 1.0
 MIN_PROBABILITY = 1e-6
 
 
-def refine_model(model: SentimentModel, examples: DataFrame, key: str, max_steps: int = 2) -> SentimentModel:
-    """Take up to ``max_steps`` scaled gradient steps on examples with ``label`` and ``counts``.
+def refine_model(
+    model: SentimentModel, examples: DataFrame, key: str, max_steps: int = 2, held_out_share: float = HELD_OUT_SHARE
+) -> SentimentModel:
+    """Take up to ``max_steps`` scaled gradient steps, each on all examples, which have ``label`` and ``counts``.
 
-    Most examples propose a direction. The rest, drawn by ``key``, choose how far to follow it, and
-    end the update if it does not help them. Cache ``examples``: each step reads them twice.
+    The size of a step is rehearsed: most examples propose a direction, and ``held_out_share`` of them, drawn by
+    ``key``, say how far to follow it. A batch too small for that takes a damped step, which shares one full
+    correction between the terms of a text. Cache ``examples``: each step reads them twice.
     """
-    held_out = uniform_draw(key, "step size") < HELD_OUT_SHARE
+    held_out = uniform_draw(key, "step size") < held_out_share
     for _ in range(max_steps):
         scored = score_counts(model, examples)
-        direction = _descent_direction(model, scored.where(~held_out))
-        step = _best_step(direction, scored.where(held_out))
-        if not step:
+        totals = _totals(model, scored.withColumn("side", held_out.cast("int")))
+        sizes, entries = totals[0, :, -1], totals[0].sum()
+        if not entries:
             break
+        if sizes.min() >= MIN_EXAMPLES_PER_SIDE:
+            step = _best_step(_descent_direction(model, totals[:, 0]), scored.where(held_out))
+        else:
+            step = sizes.sum() / entries
+        direction = _descent_direction(model, totals.sum(axis=1))
         intercepts = model.intercepts + step * direction.intercepts
         model = replace(model, intercepts=intercepts, weights=model.weights + step * direction.weights)
+        if step == STEP_SIZES[0]:
+            break
     return model
 
 
-def _descent_direction(model: SentimentModel, scored: DataFrame) -> SentimentModel:
-    """Each weight's slope over a bound on its curvature, from one aggregation with a row per bucket."""
-    curvature = f"{MAX_CURVATURE} * sum(value * value) + {DAMPING}"
+def _totals(model: SentimentModel, scored: DataFrame) -> np.ndarray:
+    """Sum texts, squared counts and each class's slope, by side and bucket. The last bucket is the intercept's."""
     slopes = (f"sum(value * (double(label = {code}) - probabilities[{code}]))" for code in range(len(LABELS)))
     per_bucket = (
         scored.withColumn("probabilities", softmax("margins"))
-        .select("label", "probabilities", F.inline(entries_of("counts", marker_bucket=model.num_features)))
-        .groupBy("bucket")
-        .agg(*(F.expr(f"{slope} / ({curvature})") for slope in slopes))
+        .select("side", "label", "probabilities", F.inline(entries_of("counts", marker_bucket=model.num_features)))
+        .groupBy("side", "bucket")
+        .agg(*map(F.expr, ("count(*)", "sum(value * value)", *slopes)))
         .toArrow()
     )
-    bucket, *per_class = (values.to_numpy() for values in per_bucket.columns)
-    change = np.zeros((len(LABELS), model.num_features + 1))
-    change[:, bucket] = per_class
+    side, bucket, *measures = (values.to_numpy() for values in per_bucket.columns)
+    totals = np.zeros((len(measures), 2, model.num_features + 1))
+    totals[:, side, bucket] = measures
+    return totals
+
+
+def _descent_direction(model: SentimentModel, totals: np.ndarray) -> SentimentModel:
+    """Each weight's slope over a bound on its curvature."""
+    change = totals[2:] / (MAX_CURVATURE * totals[1] + DAMPING)
     weights = np.divide(change[:, :-1], model.idf, out=np.zeros_like(model.weights), where=model.idf != 0)
     return replace(model, intercepts=change[:, -1], weights=weights)
 
@@ -71,4 +88,4 @@ def _best_step(direction: SentimentModel, scored: DataFrame) -> float:
         .orderBy("loss", "step")
         .first()
     )
-    return best.step if best else 0.0
+    return best.step
