@@ -44,9 +44,9 @@ def mark_days(log: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def unswap_codes(marked: DataFrame) -> DataFrame:
-    """Exchange neutral and positive in the records that ``mark_days`` marked, and drop the mark."""
+    """Exchange neutral and positive in the records that ``mark_days`` marked."""
     repaired = F.when(F.col("day_swapped"), swap_neutral_positive(CODE)).otherwise(F.col(CODE))
-    return marked.withColumn(CODE, repaired).drop("day_swapped")
+    return marked.withColumn(CODE, repaired)
 
 
 def rescore(model: SentimentModel, log: DataFrame) -> DataFrame:

@@ -34,24 +34,29 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def repair_swapped_class_codes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Find the days on which a scorer swapped neutral and positive, and write the repaired log to ``store``."""
+    """Find the days on which a scorer swapped neutral and positive, and write the repaired log to ``store``.
+
+    Each record there also says whether its ``day_swapped`` and what its ``old_code`` was, which reports ignore.
+    """
     out = output_folder(spark, "repair_swapped_class_codes", out)
     log = read_table(spark, data_dir, "prediction_log")
     marked = maintenance.mark_days(log, maintenance.swapped_days(log))
-    repaired = write_table(maintenance.unswap_codes(marked), f"{out}/store")
-    return _old_and_new_codes(marked.select("prediction_id", "day_swapped", CODE), repaired)
+    repaired = write_table(maintenance.unswap_codes(marked.withColumn("old_code", F.col(CODE))), f"{out}/store")
+    return repaired.select("prediction_id", "day_swapped", "old_code", F.col(CODE).alias("new_code"))
 
 
 @model_job("prediction_id bigint, old_code double, new_code double, changed boolean")
 def rescore_prediction_log(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Score the stored reviews again, write the updated log to ``store``, and show which codes changed."""
+    """Score the stored reviews again, write the updated log to ``store``, and show which codes changed.
+
+    Each record there also keeps its ``old_code``, which reports ignore.
+    """
     model = saved_model(spark, data_dir, model_name)
     out = output_folder(spark, "rescore_prediction_log", out)
-    rescored = maintenance.rescore(model, read_for_text_work(spark, data_dir, "prediction_log"))
-    before = read_table(spark, data_dir, "prediction_log").select("prediction_id", CODE)
-    codes = _old_and_new_codes(before, write_table(rescored, f"{out}/store"))
+    log = read_for_text_work(spark, data_dir, "prediction_log").withColumn("old_code", F.col(CODE))
+    codes = write_table(maintenance.rescore(model, log), f"{out}/store").withColumnRenamed(CODE, "new_code")
     return codes.withColumn("changed", ~F.equal_null("old_code", "new_code"))
 
 
@@ -113,8 +118,3 @@ def refresh_report(log: DataFrame, path: str) -> DataFrame:
     new_records = log if counted is None else log.where(F.col("prediction_id") > counted)
     table.write(maintenance.changed_days(report, new_records), table.changes.next_batch_id())
     return table.read()
-
-
-def _old_and_new_codes(before: DataFrame, after: DataFrame) -> DataFrame:
-    new_codes = after.selectExpr("prediction_id", f"{CODE} AS new_code")
-    return before.withColumnRenamed(CODE, "old_code").join(new_codes, "prediction_id")
