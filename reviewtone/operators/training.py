@@ -5,7 +5,6 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -96,7 +95,7 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, its number of examples, and the lowest objective known after 0, 1, 2, ... solver steps."""
+    """A fitted model, its number of examples, and the solver's objective after 0, 1, 2, ... steps."""
 
     model: SentimentModel
     examples: int
@@ -131,8 +130,7 @@ def fit_classifier(data: TrainingSet, settings: Settings, name: str = "model") -
     objectives = [float(shares @ np.log(1 / shares))] if data.size else []
     l1_penalty = settings.reg_param * settings.elastic_net
     if len(classes) > 1 and (settings.balanced or l1_penalty < data.strongest_signal()):
-        weights[classes], intercepts[classes], after_each_step = _solve(data, settings)
-        objectives = list(accumulate(objectives + after_each_step, min))
+        weights[classes], intercepts[classes], objectives = _solve(data, settings)
     model = SentimentModel(name, intercepts, data.idf.weights, weights, settings.reg_param, settings.elastic_net)
     return Fit(model, data.size, objectives)
 
@@ -194,5 +192,5 @@ def _solve(data: TrainingSet, settings: Settings) -> tuple[np.ndarray, np.ndarra
         solver.setWeightCol("weight")
 
     fitted = solver.fit(rows.select(*columns).coalesce(data.tasks))
-    objectives = list(fitted.summary.objectiveHistory)[1:]
+    objectives = list(fitted.summary.objectiveHistory)
     return fitted.coefficientMatrix.toArray() / divisor, fitted.interceptVector.toArray(), objectives
