@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from reviewtone.functions.labels import CODINGS
 from reviewtone.model import PRESETS
 from reviewtone.operators.examples import TRAIN, in_split, prepare_examples
 from reviewtone.operators.reports import FEEDS, dashboard_feeds
@@ -17,12 +18,15 @@ from reviewtone.plans.training import tune_on_splits
 from reviewtone.schemas import REJECT
 from reviewtone.session import build_session
 from reviewtone.sources import importing
+from reviewtone.sources.batches import BatchTable
 from reviewtone.sources.json_lines import read_lines, read_reviews, read_splits
 from reviewtone.sources.models import load_model, save_model
-from reviewtone.sources.stores import BatchTable, open_store, read_predictions
+from reviewtone.sources.stores import open_records, open_store, read_predictions
 from reviewtone.sources.topics import Topic, open_topic, publish_lines, read_review_stream
 from reviewtone.streaming.archive import archive_folder, archive_stream
-from reviewtone.streaming.runner import DEFAULT_INTERVAL, StreamJob
+from reviewtone.streaming.feeds import FeedKeeper
+from reviewtone.streaming.monitor import Monitor
+from reviewtone.streaming.runner import DEFAULT_INTERVAL, StreamJob, stop_signal
 from reviewtone.streaming.scoring import score_topic
 
 
@@ -54,16 +58,16 @@ def run(options: argparse.Namespace) -> None:
 
 
 def import_data(options: argparse.Namespace) -> None:
-    """Fill a folder of tables, for the run command, from exports, a topic, a store or a model."""
+    """Fill a folder of tables, for the run command, from exports, a topic, stores or a model."""
     spark = build_session()
     if options.exports:
         importing.import_exports(spark, options.exports, options.data)
     if options.topic:
         importing.import_topic(_topic(spark, options), options.data)
-    if options.store:
-        importing.import_store(spark, options.store, options.data)
+    for store in options.store:
+        importing.import_store(spark, store, options.data)
     if options.model:
-        importing.import_model(spark, load_model(spark, options.model), options.data)
+        importing.import_model(spark, load_model(spark, options.model, options.coding), options.data)
 
 
 def split(options: argparse.Namespace) -> None:
@@ -103,10 +107,30 @@ def archive(options: argparse.Namespace) -> None:
 def score(options: argparse.Namespace) -> None:
     """Score a topic's reviews and store the predictions."""
     spark = build_session()
-    model = load_model(spark, options.model) if options.model else train_from_seed(read_reviews(spark, options.seed))
+    if options.model:
+        model = load_model(spark, options.model, options.coding)
+    else:
+        model = train_from_seed(read_reviews(spark, options.seed))
     checkpoint, rejects = _state(spark, options)
-    store = open_store(spark, options.store)
-    _serve(score_topic(model, _topic(spark, options), store, rejects.write, checkpoint, options.start), options)
+    topic, store, monitor = _topic(spark, options), open_store(spark, options.store), _monitor(spark, options)
+    _serve(score_topic(model, topic, store, rejects.write, checkpoint, options.start, monitor), options)
+
+
+def watch(options: argparse.Namespace) -> None:
+    """Show a scorer's latest batch reports, and the preview of its newest records."""
+    monitor = _monitor(build_session(), options)
+    monitor.batches.read(max(monitor.batches.next_batch_id() - 20, 0)).orderBy("batch_id").show()
+    monitor.preview.read(monitor.preview.next_batch_id() - 1).orderBy("position").show(truncate=40)
+
+
+def feeds(options: argparse.Namespace) -> None:
+    """Keep the dashboards' JSON files in a folder current from a scorer's store."""
+    spark = build_session()
+    keeper = FeedKeeper(spark, open_records(spark, options.store), options.out, options.state)
+    with stop_signal() as told_to_stop:
+        keeper.refresh()
+        while not (options.drain or told_to_stop.wait(options.seconds)):
+            keeper.refresh()
 
 
 def report(options: argparse.Namespace) -> None:
@@ -123,6 +147,10 @@ def _state(spark: SparkSession, options: argparse.Namespace) -> tuple[str, Batch
     return f"{options.state}/checkpoint", BatchTable(spark, f"{options.state}/rejects", REJECT)
 
 
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> Monitor:
+    return Monitor(spark, f"{options.state}/monitor")
+
+
 def _serve(job: StreamJob, options: argparse.Namespace) -> None:
     if options.drain:
         job.drain()
@@ -146,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "out": "output folder",
         "rejects": "folder for the lines that are not JSON",
         "splits": "the splits folder that the split command wrote",
+        "state": "the state folder of a scorer",
         "store": "folder, or mongodb:// URI",
         "topic": "folder, or kafka://<servers>/<name>",
     }
@@ -160,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(list_jobs, name="list")
-    add(import_data, "data", "--exports", "--topic", "--store", "--model", name="import")
+    importer = add(import_data, "data", "--exports", "--topic", "--model", name="import")
+    importer.add_argument("--store", action="append", default=[], help=f"{meanings['store']}; may be repeated")
     runner = add(run)
     runner.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
     runner.add_argument("data", help=meanings["data"])
@@ -182,6 +212,13 @@ def _parser() -> argparse.ArgumentParser:
     source = scorer.add_mutually_exclusive_group(required=True)
     source.add_argument("--model", help="a saved model or MLlib pipeline")
     source.add_argument("--seed", help="a few JSON Lines reviews to fit a stopgap model on")
-
+    for loader in (importer, scorer):
+        loader.add_argument("--coding", choices=CODINGS, default="standard", help="class codes of an MLlib pipeline")
+
+    add(watch, "state")
+    keeper = add(feeds, "store", "out")
+    keeper.add_argument("--state", required=True, help="folder for the counts so far")
+    keeper.add_argument("--seconds", type=float, default=2, help="time between looks at the store")
+    keeper.add_argument("--drain", action="store_true", help="stop once the feeds are current")
     add(report, "store").add_argument("feed", choices=FEEDS)
     return parser

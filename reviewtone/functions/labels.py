@@ -9,6 +9,9 @@ NEGATIVE, NEUTRAL, POSITIVE = LABELS = (0.0, 1.0, 2.0)
 CLASS_NAMES = ("negative", "neutral", "positive")
 NEUTRAL_STARS = 3.0
 
+# The codes of negative, neutral and positive: here, and in the models and stores of older stream scorers.
+CODINGS = {"standard": (0, 1, 2), "legacy": (0, 2, 1)}
+
 
 def rating_label(rating: ColumnOrName, missing: float | None = None) -> Column:
     """The class of a rating: negative below three stars, neutral at three, positive above.

@@ -31,7 +31,8 @@ class SentimentModel:
 
     A class's margin is its intercept plus the sum of count x ``idf`` x weight over all buckets.
     ``weights`` has one row per class. A class that can never be predicted has intercept -inf.
-    The size of a model depends on its width alone, never on the amount of data.
+    ``stop_words`` are dropped before hashing, by default the English ones.
+    The size of a model depends on its width and stop list alone, never on the amount of data.
     """
 
     name: str
@@ -40,6 +41,7 @@ class SentimentModel:
     weights: np.ndarray
     reg_param: float = 0.0
     elastic_net: float = 0.0
+    stop_words: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         check_width(self.num_features)

@@ -42,9 +42,9 @@ def remove_stop_words(df: DataFrame, words: Iterable[str] | None = None, col: st
     return df.withColumn("terms", without_words(col, listed))
 
 
-def extract_terms(df: DataFrame, col: str = "review_text") -> DataFrame:
-    """Add ``terms``, the tokens that models see: lower-cased and without English stop words."""
-    return df.withColumn("terms", tokens(col)).transform(remove_stop_words, col="terms")
+def extract_terms(df: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
+    """Add ``terms``, the tokens that models see: lower-cased and without stop words, by default the English ones."""
+    return remove_stop_words(df.withColumn("terms", tokens("review_text")), stop_words, col="terms")
 
 
 def remove_listed_words(
@@ -89,9 +89,11 @@ def hashed_tf(
     return HashingTF(inputCol=col, outputCol=out, numFeatures=num_features).transform(df)
 
 
-def count_terms(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+def count_terms(
+    df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, stop_words: Iterable[str] | None = None
+) -> DataFrame:
     """Add ``counts`` straight from ``review_text``, which must not be null."""
-    return hashed_tf(extract_terms(df), num_features).drop("terms")
+    return hashed_tf(extract_terms(df, stop_words), num_features).drop("terms")
 
 
 def with_bucket(df: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, out: str = "bucket") -> DataFrame:

@@ -73,19 +73,9 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).withColumnRenamed("status", "reason").select(*REJECT_COLUMNS)
 
 
-def first_deliveries(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Keep one row per ``message_id``.
-
-    A stream remembers every id. With ``max_lateness``, such as ``"30 days"``, it forgets the ids sent
-    that long before the newest, and drops messages that arrive later than that.
-    """
-    key = ["message_id"]
-    if max_lateness is not None:
-        messages, key = messages.withWatermark("sent_at", max_lateness), [*key, "sent_at"]
-    if messages.isStreaming:
-        # A stream does not combine copies before it shuffles, so they are first thinned out under a salt.
-        messages = messages.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"]).drop("_salt")
-    return messages.dropDuplicates(key)
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Keep one row per ``message_id`` of a table or micro-batch. Copies are combined before the shuffle."""
+    return messages.dropDuplicates(["message_id"])
 
 
 def encode_messages(reviews: DataFrame, extra: Sequence[ReviewField] = ()) -> DataFrame:

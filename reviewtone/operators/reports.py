@@ -75,11 +75,12 @@ def sentiment_timeline(predictions: DataFrame, time_col: str = TIME) -> DataFram
 
 
 def dashboard_feeds(predictions: DataFrame) -> DataFrame:
-    """The JSON ``body`` of each dashboard ``feed``, an array with one entry per class code or per day.
+    """The JSON ``body`` of each dashboard ``feed``, an array with one entry per class code or per day."""
+    return feeds_of_counts(daily_class_counts(predictions))
 
-    All feeds derive from one aggregation, so they agree with each other and the records are read once.
-    """
-    counts = daily_class_counts(predictions)
+
+def feeds_of_counts(counts: DataFrame) -> DataFrame:
+    """All ``dashboard_feeds`` from one table of ``daily_class_counts``, so that they agree with each other."""
     per_class = counts.groupBy(F.col(CODE).alias("_id")).agg(F.sum("count").alias("count"))
     per_day = daily_class_lists(counts).drop("sentiments")
 

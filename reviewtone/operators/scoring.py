@@ -51,7 +51,7 @@ def score_reviews(model: SentimentModel, reviews: DataFrame) -> DataFrame:
 
     All three depend on ``review_text`` alone and are null where it is null.
     """
-    scored = score_terms(model, _with_terms(reviews)).drop("terms")
+    scored = score_terms(model, _with_terms(reviews, model.stop_words)).drop("terms")
     has_text = F.isnotnull("review_text")
     scores = {"margins": F.col("margins"), "probabilities": softmax("margins"), "prediction": F.col("prediction")}
     return scored.withColumns({name: F.when(has_text, score) for name, score in scores.items()})
@@ -117,20 +117,22 @@ def as_mllib_classifier(models: Sequence[SentimentModel]) -> LogisticRegressionM
     )
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
+def _with_terms(reviews: DataFrame, stop_words: Sequence[str] | None) -> DataFrame:
     """Add ``terms``, which is empty for a null text because MLlib's stages fail on null."""
-    return extract_terms(reviews).withColumn("terms", F.coalesce("terms", F.array()))
+    return extract_terms(reviews, stop_words).withColumn("terms", F.coalesce("terms", F.array()))
 
 
 def _score_with_all(models: Sequence[SentimentModel], reviews: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Score with every model, giving each one's margins by name. Models share hashed counts where they can."""
-    sharing = defaultdict(list)
+    """Score with every model, giving each one's margins by name. Models share terms and counts where they can."""
+    sharing = defaultdict(lambda: defaultdict(list))
     for model in models:
-        widest = max(other.num_features for other in models if other.num_features % model.num_features == 0)
-        sharing[widest].append(model)
-    scored, margins = _with_terms(reviews), {}
-    for width, group in sharing.items():
-        counts, stacked = f"_counts_{width}", f"_margins_{width}"
-        scored = score_stacked(group, hashed_tf(scored, width, out=counts), counts, stacked)
-        margins |= {model.name: own_margins(stacked, position) for position, model in enumerate(group)}
+        widths = (other.num_features for other in models if other.stop_words == model.stop_words)
+        sharing[model.stop_words][max(width for width in widths if width % model.num_features == 0)].append(model)
+    scored, margins = reviews, {}
+    for stop_words, by_width in sharing.items():
+        scored = _with_terms(scored, stop_words)
+        for width, group in by_width.items():
+            counts, stacked = f"_counts_{len(margins)}", f"_margins_{len(margins)}"
+            scored = score_stacked(group, hashed_tf(scored, width, out=counts), counts, stacked)
+            margins |= {model.name: own_margins(stacked, position) for position, model in enumerate(group)}
     return scored, margins

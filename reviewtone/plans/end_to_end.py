@@ -1,5 +1,7 @@
 """Jobs that run the whole system, from raw reviews to reports."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from reviewtone.plans.inputs import reviews_with_text, split_examples, split_fil
 from reviewtone.plans.replay import Replay
 from reviewtone.schemas import MESSAGE, REVIEW_ID
 from reviewtone.sources.models import load_model, save_model
+from reviewtone.sources.tables import read_table
 from reviewtone.sources.topics import FolderTopic, publish_reviews
-from reviewtone.storage import exists, output_folder, write_table
+from reviewtone.storage import exists, output_folder, rows_per_file, write_table
 from reviewtone.streaming.scoring import score_stream
 
 
@@ -32,17 +35,20 @@ def replay_test_split_end_to_end(spark: SparkSession, data_dir: str, out: str |
     """Split, train, save, publish the test split, score it as a stream, store it and write the reports.
 
     Returns each stored class beside the class that the freshly fitted model gives in batch. They are
-    equal if nothing was lost in saving the model or in transit.
+    equal if nothing was lost in saving the model or in transit, and a lost review would show with nulls.
+    Topic, checkpoint and store belong to one state of the corpus, so a changed corpus is replayed afresh.
     """
     out = output_folder(spark, "replay_test_split_end_to_end", out)
     reviews = split_files(spark, data_dir, f"{out}/splits")
     model = train_pipeline(prepare_examples(in_split(reviews, TRAIN)), TUNED, "tuned")
     save_model(spark, model, f"{out}/model")
 
-    test, topic = in_split(reviews, TEST), FolderTopic(spark, f"{out}/topic")
+    corpus_files = sorted(rows_per_file(read_table(spark, data_dir, "reviews")))
+    generation = f"{out}/replay-{hashlib.sha256(repr(corpus_files).encode()).hexdigest()[:16]}"
+    test, topic = in_split(reviews, TEST), FolderTopic(spark, f"{generation}/topic")
     if not exists(spark, topic.path) or topic.read().isEmpty():
         publish_reviews(test, topic, extra=[REVIEW_ID])
-    replay = Replay.of(spark, topic.path, MESSAGE, out)
+    replay = Replay.of(spark, topic.path, MESSAGE, generation)
     stored = replay.store(score_stream(load_model(spark, f"{out}/model"), replay.stream, extra=[REVIEW_ID]))
 
     reports = {"overall": overall_sentiment(stored), "daily": sentiment_timeline(stored)}
@@ -51,5 +57,5 @@ def replay_test_split_end_to_end(spark: SparkSession, data_dir: str, out: str |
     in_batch = score_reviews(model, drop_incomplete(test)).select(
         "review_id", rating_label("overall").alias("label"), F.col("prediction").alias("batch_prediction")
     )
-    compared = stored.join(in_batch, "review_id")
+    compared = in_batch.join(stored, "review_id", "left")
     return compared.select("review_id", "review_text", "label", "predicted_sentiment", "batch_prediction")

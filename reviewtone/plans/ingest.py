@@ -1,13 +1,11 @@
 """Getting reviews in and out: raw exports, typed tables and topic messages."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.operators.examples import split_dataset
+from reviewtone.frames import local_frame
+from reviewtone.operators.examples import SPLITS, in_split, split_dataset
 from reviewtone.operators.messages import (
-    check_json,
     decode_messages,
     encode_messages,
     holds_object,
@@ -17,34 +15,40 @@ from reviewtone.operators.messages import (
 )
 from reviewtone.operators.quality import find_problems, offset_gaps, profile_fields
 from reviewtone.schemas import REVIEW_COLUMNS
-from reviewtone.sources.json_lines import read_lines, read_splits, write_lines, write_splits
+from reviewtone.sources.batches import BatchTable
+from reviewtone.sources.json_lines import read_lines, read_splits, write_splits
 from reviewtone.sources.tables import read_for_text_work, read_table
 from reviewtone.sources.topics import FolderTopic, publish_lines
 from reviewtone.storage import output_folder, write_table
 
-log = logging.getLogger(__name__)
+SET_ASIDE = "set_aside"
+SENT = "topic string, messages bigint"
 
 
 def split_review_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Split raw JSON Lines exports 80/10/10 into train, validation and test folders.
 
-    The stored lines are put back into files at ``exports`` and split from there by ``split_exports``.
+    Each line is drawn by its id, so nothing is shuffled and no line moves when more are added.
     """
     out = output_folder(spark, "split_review_files", out)
-    write_lines(read_for_text_work(spark, data_dir, "review_lines"), f"{out}/exports")
-    return split_exports(spark, f"{out}/exports", out)
+    return split_lines(read_for_text_work(spark, data_dir, "review_lines"), out)
 
 
 def split_exports(spark: SparkSession, exports: str, out: str) -> DataFrame:
-    """Deal the reviews in the JSON Lines files at ``exports`` at random into ``<out>/splits``.
+    """Like ``split_review_files``, for files. Their lines have no id and are drawn by file name and content."""
+    return split_lines(read_lines(spark, exports).withColumn("line_id", F.xxhash64("file_name", "line_text")), out)
+
 
-    Lines that are not one strict JSON object go to ``<out>/set_aside``, with the reason.
+def split_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Deal the reviews among ``lines`` at random into ``<out>/splits``, in one pass, and read the splits back.
+
+    Lines that are not one strict JSON object go to ``split=set_aside``, with their file, text and reason.
     """
-    lines = read_lines(spark, exports)
-    write_table(check_json(lines, "line_text", need_object=True).dropna(subset="reason"), f"{out}/set_aside")
-    reviews = parse_reviews(split_dataset(lines.select("line_text")), "line_text").where(holds_object())
-    write_splits(reviews.select("split", *REVIEW_COLUMNS), f"{out}/splits")
-    return read_splits(spark, f"{out}/splits").select("split", *REVIEW_COLUMNS)
+    parsed = parse_reviews(split_dataset(lines, key="line_id"), "line_text").withColumn("reason", F.col("status"))
+    evidence = (F.when(~holds_object(), F.col(name)).alias(name) for name in ("file_name", "line_text", "reason"))
+    split = F.when(holds_object(), F.col("split")).otherwise(SET_ASIDE).alias("split")
+    write_splits(parsed.select(split, *REVIEW_COLUMNS, *evidence), f"{out}/splits")
+    return in_split(read_splits(lines.sparkSession, f"{out}/splits"), *SPLITS).select("split", *REVIEW_COLUMNS)
 
 
 def load_review_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -65,11 +69,14 @@ def infer_review_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_review_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish each export line that is strict JSON to ``topic``, and keep the others in ``rejects``."""
+    """Publish each export line that is strict JSON to ``topic``, and keep the others in ``rejects``.
+
+    Every run adds the number of messages that it sent to the table ``sent``.
+    """
     out = output_folder(spark, "publish_review_lines", out)
     topic = FolderTopic(spark, f"{out}/topic")
     sent, refused = publish_lines(read_for_text_work(spark, data_dir, "review_lines"), topic)
-    log.info("Published %d messages to %s.", sent, topic.path)
+    _report_sent(topic, sent, out)
     rejected = write_table(refused, f"{out}/rejects").selectExpr("'rejected' AS status", "line_id AS rejected_line_id")
     published = peek_review(decode_messages(topic.read()).selectExpr("'published' AS status", "message"), "message")
     return rejected.unionByName(published, allowMissingColumns=True)
@@ -83,8 +90,8 @@ def encode_review_messages(spark: SparkSession, data_dir: str, out: str | None =
     out = output_folder(spark, "encode_review_messages", out)
     encoded = encode_messages(read_for_text_work(spark, data_dir, "reviews"))
     outbox = write_table(encoded.select("review_id", "payload"), f"{out}/outbox")
-    sent = FolderTopic(spark, f"{out}/topic").publish(outbox.select("payload"))
-    log.info("Published %d messages to %s/topic.", sent, out)
+    topic = FolderTopic(spark, f"{out}/topic")
+    _report_sent(topic, topic.publish(outbox.select("payload")), out)
     return parse_messages(outbox).select("review_id", "payload", *REVIEW_COLUMNS)
 
 
@@ -103,3 +110,8 @@ def validate_review_fields(spark: SparkSession, data_dir: str, out: str | None =
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offset ranges that the topic has lost, which a tolerant consumer skips without a word."""
     return offset_gaps(read_table(spark, data_dir, "review_messages"))
+
+
+def _report_sent(topic: FolderTopic, messages: int, out: str) -> None:
+    reports = BatchTable(topic.spark, f"{out}/sent", SENT)
+    reports.write(local_frame(topic.spark, [(topic.path, messages)], SENT), reports.next_batch_id())

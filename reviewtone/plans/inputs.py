@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.operators.examples import drop_incomplete, prepare_examples, split_dataset
+from reviewtone.operators.examples import drop_incomplete, in_split, prepare_examples, split_dataset
 from reviewtone.operators.messages import first_deliveries, usable_reviews
 from reviewtone.schemas import REVIEW_ID
 from reviewtone.sources.json_lines import read_splits, write_splits
@@ -31,6 +31,13 @@ def split_files(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     return read_splits(spark, path, extra=[REVIEW_ID])
 
 
+def training_files(spark: SparkSession, data_dir: str, path: str, *splits: str) -> DataFrame:
+    """Like ``split_files``, but compressed and with only the ``splits`` and fields that a training job reads."""
+    reviews = read_for_text_work(spark, data_dir, "reviews").select("review_id", "review_text", "overall")
+    write_splits(in_split(split_dataset(reviews, key="review_id"), *splits).drop("split_bucket"), path, "lz4")
+    return read_splits(spark, path, extra=[REVIEW_ID])
+
+
 def streamed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable reviews of the topic, each message once."""
     return usable_reviews(first_deliveries(read_table(spark, data_dir, "review_messages")))

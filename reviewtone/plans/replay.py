@@ -1,19 +1,20 @@
 """Running a stream job over a stored table, with its checkpoint and outputs in one folder."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewtone.schemas import MESSAGE, REJECT
-from reviewtone.sources.stores import BatchTable
+from reviewtone.sources.batches import BatchTable
 from reviewtone.sources.tables import table_path
 from reviewtone.storage import output_folder
 from reviewtone.streaming.backlog import Backlog
 from reviewtone.streaming.live import LiveView
+from reviewtone.streaming.monitor import Monitor
 from reviewtone.streaming.runner import Sink, StreamJob
-from reviewtone.streaming.scoring import accepted, write_predictions
+from reviewtone.streaming.scoring import accepted, monitored_scorer, write_predictions
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,6 @@ class Replay:
         """An output of the job."""
         return BatchTable(self.stream.sparkSession, f"{self.out}/{name}", schema, format)
 
-    def within(self, name: str) -> "Replay":
-        """The same backlog for another job, which has the subfolder ``name`` to itself."""
-        return replace(self, out=f"{self.out}/{name}")
-
     def run(self, job: StreamJob) -> None:
         """Run a job until the backlog is drained."""
         self.backlog.run(job)
@@ -72,6 +69,13 @@ class Replay:
         self.run(write_predictions(scored, [store.write, *also], self.rejects.write, self.checkpoint))
         return store.read()
 
+    def store_monitored(self, scored: DataFrame) -> tuple[DataFrame, Monitor]:
+        """Like ``store``, with a preview and a report of every micro-batch in the job's ``monitor``."""
+        store = self.table("store", accepted(scored).schema)
+        monitor = Monitor(scored.sparkSession, f"{self.out}/monitor")
+        self.run(monitored_scorer(scored, store.write, self.rejects.write, self.checkpoint, monitor))
+        return store.read(), monitor
+
     def view(self, define: Callable[..., LiveView], *inputs) -> DataFrame:
         """Maintain the live view ``define(*inputs, path, checkpoint)`` in the job's ``view``, and read it."""
         view = define(*inputs, f"{self.out}/view", self.checkpoint)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtone.operators import evaluation, reports
 from reviewtone.sources.stores import read_predictions
 from reviewtone.sources.tables import read_table, table_path
-from reviewtone.storage import output_folder, write_table
+from reviewtone.storage import output_folder
+from reviewtone.streaming.feeds import publish_feeds, read_feeds
 
 
 def overall_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +20,11 @@ def daily_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dashboard_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the JSON documents that the dashboards poll to ``feeds``, for any web server to hand out."""
+    """Write the JSON documents that the dashboards poll to ``feeds/<name>.json``, for any web server to hand out."""
     out = output_folder(spark, "publish_dashboard_feeds", out)
-    feeds = reports.dashboard_feeds(read_predictions(spark, table_path(data_dir, "prediction_log")))
-    return write_table(feeds, f"{out}/feeds", partition_by="feed", format="text").select(*feeds.columns)
+    records = read_predictions(spark, table_path(data_dir, "prediction_log"))
+    publish_feeds(reports.daily_class_counts(records), f"{out}/feeds")
+    return read_feeds(spark, f"{out}/feeds")
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:

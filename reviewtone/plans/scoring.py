@@ -16,8 +16,8 @@ from reviewtone.operators.scoring import prediction_records, score_reviews, scor
 from reviewtone.plans.inputs import all_examples, reviews_with_text, split_examples
 from reviewtone.plans.models import CHOSEN_MODEL, model_job, saved_model
 from reviewtone.schemas import RECORD
+from reviewtone.sources.batches import BatchTable
 from reviewtone.sources.models import ModelRegistry, save_model, to_mllib_pipeline
-from reviewtone.sources.stores import BatchTable
 from reviewtone.sources.tables import read_table
 from reviewtone.storage import output_folder, write_table
 
@@ -108,7 +108,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str, model_name: str =
 def negation_accuracy(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Measure a model on reviews with and without negations, which the English stop list throws away."""
     model = saved_model(spark, data_dir, model_name)
-    examples = remove_stop_words(tokenize(all_examples(spark, data_dir)))
+    examples = remove_stop_words(tokenize(all_examples(spark, data_dir)), model.stop_words)
     scored = score_terms(model, examples.select("label", has_negation("words").alias("has_negation"), "terms"))
     return evaluation.accuracy(scored, by=["label", "has_negation"])
 
@@ -117,14 +117,15 @@ def negation_accuracy(spark: SparkSession, data_dir: str, model_name: str = CHOS
 def model_top_terms(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Make a hashed model readable: each class's 20 strongest buckets and the words behind them."""
     model = saved_model(spark, data_dir, model_name)
-    return explain.strongest_buckets(model, extract_terms(reviews_with_text(spark, data_dir)))
+    return explain.strongest_buckets(model, extract_terms(reviews_with_text(spark, data_dir), model.stop_words))
 
 
 @model_job("review_id bigint, rank int, prediction double, term string, contribution double")
 def explain_predictions(spark: SparkSession, data_dir: str, model_name: str = CHOSEN_MODEL) -> DataFrame:
     """Give each review the three terms that pushed it most towards its predicted class."""
     model = saved_model(spark, data_dir, model_name)
-    return explain.decisive_terms(model, extract_terms(reviews_with_text(spark, data_dir)), key="review_id")
+    reviews = extract_terms(reviews_with_text(spark, data_dir), model.stop_words)
+    return explain.decisive_terms(model, reviews, key="review_id")
 
 
 def _records_at_review_time(model: SentimentModel, reviews: DataFrame) -> DataFrame:

@@ -7,30 +7,34 @@ there. Scorers append to ``store`` and keep unusable messages in ``rejects``. Li
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.frames import union_all
-from reviewtone.operators.messages import parse_messages, peek_review
+from reviewtone.frames import cached, union_all
+from reviewtone.model import SentimentModel
+from reviewtone.operators.messages import OK, parse_messages, peek_review, rejected_messages
+from reviewtone.operators.repairs import Repairs, parse_repaired
+from reviewtone.operators.scoring import score_reviews
 from reviewtone.operators.skew import lookup_join
 from reviewtone.operators.training import train_from_seed
 from reviewtone.plans.models import CHOSEN_MODEL, model_job, saved_model
 from reviewtone.plans.replay import Replay
-from reviewtone.schemas import MODEL, RECORD_NAMES, REJECT, REVIEW_COLUMNS, UNSTAMPED_RECORD
+from reviewtone.schemas import ENVELOPE, MODEL, RECORD, RECORD_NAMES, REJECT, REVIEW_COLUMNS, UNSTAMPED_RECORD
+from reviewtone.sources.batches import Snapshots
+from reviewtone.sources.deliveries import MessageTable
 from reviewtone.sources.models import ModelRegistry
-from reviewtone.sources.stores import BatchTable, MessageTable
-from reviewtone.sources.tables import read_for_text_work, read_table
-from reviewtone.sources.topics import FolderTopic
-from reviewtone.storage import output_folder
+from reviewtone.sources.tables import read_table
+from reviewtone.storage import write_table
 from reviewtone.streaming import learning, live
 from reviewtone.streaming.archive import archive_folder, archive_stream
-from reviewtone.streaming.runner import StreamJob, stopping, wait_for_rows, wait_until_idle
+from reviewtone.streaming.feeds import FeedKeeper, feed_entries, read_feeds
+from reviewtone.streaming.monitor import Monitor
+from reviewtone.streaming.runner import StreamJob
 from reviewtone.streaming.scoring import (
     accepted,
-    assign_models,
-    score_assigned,
+    as_records,
     score_stream,
-    score_topic,
+    score_with_model_in_service,
     write_predictions,
 )
-from reviewtone.streaming.sinks import LEDGER, log_preview, with_ledger
+from reviewtone.streaming.sinks import LEDGER, with_ledger
 
 
 def parse_review_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -83,34 +87,41 @@ def score_stream_saved_model(
 
 
 def score_stream_seed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Start scoring without a saved model: fit one on ``starter_examples``, then store and preview records."""
-    model = train_from_seed(read_table(spark, data_dir, "starter_examples"))
-    replay = Replay.of_topic(spark, data_dir, "score_stream_seed_model", out)
-    stored = replay.store(score_stream(model, replay.stream), also=[log_preview()])
+    """Start scoring without a saved model: fit one on ``starter_examples``, then store and preview records.
+
+    Each micro-batch's preview goes to ``monitor/preview``, and its count and sample to ``monitor/batches``.
+    """
+    stored, _ = _run_seed_scorer(spark, data_dir, out)
     return stored.select("message_id", *RECORD_NAMES.values(), "predicted_sentiment")
 
 
-@model_job(f"message_id bigint, {UNSTAMPED_RECORD}")
-def score_live_topic_from_latest(
+def monitor_seed_scorer(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the seed scorer and show what an operator sees: each micro-batch's preview, record count and sample."""
+    _, monitor = _run_seed_scorer(spark, data_dir, out)
+    details = ("message_id", "reviewer_id", "product_id", "review_text", "rating", "predicted_sentiment")
+    return monitor.read().select("batch_id", "position", "batch_records", "is_sample", *details)
+
+
+@model_job(
+    "feed string, predicted_sentiment double, date string, position int, "
+    "count bigint, negative bigint, neutral bigint, positive bigint"
+)
+def stream_to_dashboard_feeds(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = CHOSEN_MODEL
 ) -> DataFrame:
-    """Run the always-on scorer, from the newest offsets and every five seconds, while the messages are sent.
+    """Score the topic, keep the dashboards' JSON files in ``feeds`` current from the store, and list their entries.
 
-    Folders stand in for the broker and the document store; ``score_topic`` takes either kind. The
-    scorer is subscribed before anything is published, and is stopped once it has read everything.
+    Records are dated by when they were sent, so that a replay gives the same timeline.
     """
     model = saved_model(spark, data_dir, model_name)
-    out = output_folder(spark, "score_live_topic_from_latest", out)
-    topic = FolderTopic(spark, f"{out}/topic")
-    store = BatchTable(spark, f"{out}/store", f"message_id bigint, {UNSTAMPED_RECORD}")
-    rejects = BatchTable(spark, f"{out}/rejects", REJECT)
-    scorer = score_topic(model, topic, store, rejects.write, f"{out}/checkpoint")
-    with stopping(scorer.start()) as query:
-        wait_until_idle(query)
-        wait_for_rows(query, topic.publish(read_for_text_work(spark, data_dir, "review_messages")))
-    # Progress counts the rows of recomputed tasks twice, so only a drain proves that nothing is left.
-    scorer.drain()
-    return store.read()
+    replay = Replay.of_topic(spark, data_dir, "stream_to_dashboard_feeds", out)
+    scored = score_stream(model, replay.stream, at="sent_at")
+    store, rejects = replay.table("store", accepted(scored).schema), replay.rejects
+    feeds = FeedKeeper(spark, store, f"{replay.out}/feeds", f"{replay.out}/counts")
+    feeds.refresh()
+    scorer = write_predictions(scored, [store.write], rejects.write, replay.checkpoint, lambda _: feeds.refresh())
+    replay.run(scorer)
+    return feed_entries(read_feeds(spark, feeds.folder))
 
 
 @model_job("sink string, predicted_sentiment double, records bigint, messages bigint")
@@ -140,29 +151,48 @@ def stream_store_each_message_once(
 ) -> DataFrame:
     """Store exactly one record per message, despite redeliveries, retries or a lost checkpoint."""
     model = saved_model(spark, data_dir, model_name)
-    replay = Replay.of_topic(spark, data_dir, "stream_store_each_message_once", out)
-    scored = score_stream(model, replay.stream)
-    store = MessageTable(spark, f"{replay.out}/store", accepted(scored).schema)
-    rejects = MessageTable(spark, replay.rejects.path, replay.rejects.schema)
-    replay.run(write_predictions(scored, [store.write], rejects.write, replay.checkpoint))
+    store, _ = _store_each_once(model, Replay.of_topic(spark, data_dir, "stream_store_each_message_once", out))
     return store.read()
 
 
-def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score each message with the model in service when it was sent, so that a replay gives the same store.
+@model_job(
+    "message_id bigint, reason string, new_status string, reviewer_id string, product_id string, "
+    "review_text string, predicted_sentiment double"
+)
+def redrive_rejected_messages(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    model_name: str = CHOSEN_MODEL,
+    repairs: Repairs = Repairs(),
+) -> DataFrame:
+    """Work off the quarantine: repair rejected messages, store those that become usable, and show each outcome.
 
-    Models too many to load together are served by one pass per group, each in a folder ``group-<n>``.
+    The scorer of ``stream_store_each_message_once`` is first brought up to date in the same folder. Its ``rejects``
+    stay as they are, so that better repairs can be tried later, and ``unrepaired`` holds those still unusable.
     """
+    model = saved_model(spark, data_dir, model_name)
+    replay = Replay.of_topic(spark, data_dir, "redrive_rejected_messages", out)
+    store, rejects = _store_each_once(model, replay)
+    quarantine = rejects.read()
+    with cached(as_records(score_reviews(model, parse_repaired(quarantine, repairs)))) as retried:
+        store.write(accepted(retried))
+        unusable = rejected_messages(retried).join(store.read(), "message_id", "left_anti")
+        unrepaired = write_table(unusable, f"{replay.out}/unrepaired")
+    recovered = store.read().withColumn("new_status", F.lit(OK))
+    refused = unrepaired.selectExpr("message_id", "reason AS new_status")
+    outcomes = recovered.unionByName(refused, allowMissingColumns=True)
+    return quarantine.select("message_id", "reason").join(outcomes, "message_id")
+
+
+def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score each message with the model in service when it was sent, so that a replay gives the same store."""
     registry = ModelRegistry.in_folder(spark, data_dir)
     replay = Replay.of_topic(spark, data_dir, "stream_model_rollover", out)
-    assigned = assign_models(replay.stream, registry.schedule())
-    stores = []
-    for group, names in enumerate(registry.groups()):
-        # Messages older than every model have a null name, and go with the first group.
-        is_own = F.coalesce(F.array_contains(F.lit(names), F.col("model_name")), F.lit(group == 0))
-        scored = score_assigned(registry.load(names), assigned.where(is_own))
-        stores.append(replay.within(f"group-{group}").store(scored))
-    return union_all(stores).select("message_id", "sent_at", "model_name", "predicted_sentiment")
+    store = replay.table("store", f"{ENVELOPE}, model_name string, {RECORD}")
+    scorer = score_with_model_in_service(registry, replay.stream, store.write, replay.rejects.write, replay.checkpoint)
+    replay.run(scorer)
+    return store.read().select("message_id", "sent_at", "model_name", "predicted_sentiment")
 
 
 @model_job(
@@ -207,17 +237,11 @@ def stream_product_windows(
     "model_name string, day date, messages bigint, rated bigint, correct bigint, accuracy double, same_as_tuned bigint"
 )
 def stream_shadow_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run all saved models side by side, tracking their daily accuracy and agreement with ``tuned``.
-
-    Models too many to load together are served by one pass per group, each in a folder ``group-<n>``.
-    """
+    """Run all saved models side by side, tracking their daily accuracy and agreement with ``tuned``."""
     registry = ModelRegistry.in_folder(spark, data_dir)
     chosen = registry.get(CHOSEN_MODEL)
     replay = Replay.of_topic(spark, data_dir, "stream_shadow_models", out)
-    figures = union_all(
-        replay.within(f"group-{group}").view(live.live_shadow_scores, registry.load(names), chosen, replay.stream)
-        for group, names in enumerate(registry.groups())
-    )
+    figures = replay.view(live.live_shadow_scores, registry, chosen, replay.stream)
     return figures.withColumnRenamed("same_as_chosen", "same_as_tuned")
 
 
@@ -231,7 +255,7 @@ def update_model_from_stream(
     """
     model = saved_model(spark, data_dir, model_name)
     replay = Replay.of_topic(spark, data_dir, "update_model_from_stream", out)
-    verdicts, versions = replay.table("verdicts", learning.VERDICT), replay.table("model", MODEL)
+    verdicts, versions = replay.table("verdicts", learning.VERDICT), Snapshots(spark, f"{replay.out}/model", MODEL)
     replay.run(learning.learn_from_stream(model, replay.stream, verdicts.write, versions, replay.checkpoint))
     return learning.learning_progress(verdicts.read())
 
@@ -246,3 +270,18 @@ def live_daily_sentiment(spark: SparkSession, data_dir: str, out: str | None = N
     """Keep the daily timeline current as predictions arrive, however late."""
     replay = Replay.of_log(spark, data_dir, "live_daily_sentiment", out)
     return replay.view(live.live_daily_sentiment, replay.stream)
+
+
+def _run_seed_scorer(spark: SparkSession, data_dir: str, out: str | None) -> tuple[DataFrame, Monitor]:
+    model = train_from_seed(read_table(spark, data_dir, "starter_examples"))
+    replay = Replay.of_topic(spark, data_dir, "score_stream_seed_model", out)
+    return replay.store_monitored(score_stream(model, replay.stream))
+
+
+def _store_each_once(model: SentimentModel, replay: Replay) -> tuple[MessageTable, MessageTable]:
+    """Drain the topic into a store and a quarantine that each hold a message at most once."""
+    spark, scored = replay.stream.sparkSession, score_stream(model, replay.stream)
+    store = MessageTable(spark, f"{replay.out}/store", accepted(scored).schema)
+    rejects = MessageTable(spark, replay.rejects.path, REJECT)
+    replay.run(write_predictions(scored, [store.write], rejects.write, replay.checkpoint))
+    return store, rejects

@@ -74,3 +74,20 @@ SELECT model_name, sent_at::DATE AS day, count(*) AS messages, count(overall) AS
        count(*) FILTER (prediction = chosen) AS same_as_tuned
 FROM scores JOIN (SELECT id, prediction AS chosen FROM tuned) USING (id) GROUP BY 1, 2
 """
+
+STREAM_TO_DASHBOARD_FEEDS = f"""
+WITH {SCORED_MESSAGES},
+records AS (SELECT sent_at, prediction FROM usable JOIN (SELECT message_id, prediction FROM tuned) USING (message_id)),
+per_class AS (
+  SELECT unnest(['sentiment-data', 'overall-sentiment']) AS feed, prediction, count(*) AS count,
+         row_number() OVER (ORDER BY prediction) AS place
+  FROM records GROUP BY prediction),
+per_day AS (SELECT strftime(sent_at, '%Y-%m-%d') AS date, {class_counts("prediction")} FROM records GROUP BY 1)
+SELECT feed, prediction AS predicted_sentiment, NULL::VARCHAR AS date,
+       IF(feed = 'sentiment-data', NULL, place)::INTEGER AS position, count,
+       NULL::BIGINT AS negative, NULL::BIGINT AS neutral, NULL::BIGINT AS positive
+FROM per_class
+UNION ALL
+SELECT 'sentiment-by-date', NULL, date, row_number() OVER (ORDER BY date)::INTEGER, NULL, negative, neutral, positive
+FROM per_day
+"""

@@ -25,7 +25,7 @@ from reviewtone.operators.training import (
 )
 from reviewtone.operators.tuning import cross_validate, predict_out_of_fold, select_best
 from reviewtone.operators.vocabulary import term_occurrences
-from reviewtone.plans.inputs import all_examples, split_examples, split_files, streamed_reviews
+from reviewtone.plans.inputs import all_examples, split_examples, streamed_reviews, training_files
 from reviewtone.sources.models import load_model, save_model
 from reviewtone.sources.tables import read_table
 from reviewtone.storage import output_folder, write_table
@@ -39,7 +39,7 @@ CONVERGED_ELASTIC_NET = Settings(reg_param=0.01, elastic_net=0.5, max_iter=UNTIL
 def train_baseline_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train the unpenalised classifier on the train split's files, save it, and score with the reloaded model."""
     out = output_folder(spark, "train_baseline_model", out)
-    train = prepare_examples(in_split(split_files(spark, data_dir, f"{out}/splits"), TRAIN))
+    train = prepare_examples(training_files(spark, data_dir, f"{out}/splits", TRAIN))
     save_model(spark, train_pipeline(train, BASELINE, "baseline"), f"{out}/model")
     return _class_probabilities(load_model(spark, f"{out}/model"), split_examples(spark, data_dir))
 
@@ -56,7 +56,8 @@ def train_class_weighted_model(spark: SparkSession, data_dir: str, out: str | No
 def tune_and_save_best_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cross-validate 27 settings on the train split's files, then refit, validate and save the best."""
     out = output_folder(spark, "tune_and_save_best_model", out)
-    return tune_on_splits(split_files(spark, data_dir, f"{out}/splits"), f"{out}/model", fold_key="review_id")
+    reviews = training_files(spark, data_dir, f"{out}/splits", TRAIN, VALIDATION)
+    return tune_on_splits(reviews, f"{out}/model", fold_key="review_id")
 
 
 def tune_on_splits(reviews: DataFrame, model_path: str, fold_key: str = "review_text") -> DataFrame:

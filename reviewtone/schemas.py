@@ -30,7 +30,8 @@ REVIEW_JSON = ", ".join(f"{field.key} {field.type}" for field in REVIEW_FIELDS)
 
 # Where and when a message entered the topic. Deliveries with one message_id are copies.
 ENVELOPE_COLUMNS = ("message_id", "topic_partition", "topic_offset", "sent_at")
-MESSAGE = "message_id bigint, topic_partition int, topic_offset bigint, sent_at timestamp, payload binary"
+ENVELOPE = "message_id bigint, topic_partition int, topic_offset bigint, sent_at timestamp"
+MESSAGE = f"{ENVELOPE}, payload binary"
 REJECT_COLUMNS = (*ENVELOPE_COLUMNS, "payload", "reason")
 REJECT = f"{MESSAGE}, reason string"
 
@@ -51,10 +52,11 @@ UNSTAMPED_RECORD = (
 )
 RECORD = f"{UNSTAMPED_RECORD}, prediction_timestamp timestamp"
 
+# A model without ``stop_words``, or a table without that column, uses the English ones.
 MODEL = (
     "model_name string, saved_at timestamp, num_features int, reg_param double, elastic_net double, "
     "intercepts array<double>, idf array<double>, weights_negative array<double>, "
-    "weights_neutral array<double>, weights_positive array<double>"
+    "weights_neutral array<double>, weights_positive array<double>, stop_words array<string>"
 )
 
 # The tables that the jobs in ``plans`` expect in their data folder, each as ``<name>.parquet``.

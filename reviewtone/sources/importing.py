@@ -1,18 +1,21 @@
 """Filling a data folder, which the jobs in ``plans`` read, from exports, a topic, a store and models."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone import storage
 from reviewtone.functions.numbers import ids_after
 from reviewtone.model import SentimentModel
 from reviewtone.operators.messages import holds_object, parse_reviews
-from reviewtone.schemas import RECORD_COLUMNS, REVIEW_COLUMNS
+from reviewtone.schemas import RECORD_COLUMNS, REVIEW_COLUMNS, TABLES
 from reviewtone.sources.json_lines import read_lines
 from reviewtone.sources.models import model_row
-from reviewtone.sources.stores import read_predictions
+from reviewtone.sources.stores import MongoCollection, open_records, open_store
 from reviewtone.sources.tables import read_table, table_path
 from reviewtone.sources.topics import Topic
-from reviewtone.storage import exists, replace_output, write_table
+from reviewtone.storage import replace_output, write_table
 
 
 def import_exports(spark: SparkSession, exports: str, data_dir: str) -> None:
@@ -31,22 +34,53 @@ def import_topic(topic: Topic, data_dir: str) -> None:
     replace_output(topic.read(), table_path(data_dir, "review_messages"))
 
 
-def import_store(spark: SparkSession, store: str, data_dir: str) -> None:
-    """Append the batches of one scorer's store that ``prediction_log`` lacks.
+def import_store(spark: SparkSession, store: str, data_dir: str, name: str | None = None) -> None:
+    """Append to ``prediction_log`` the batches of a scorer's store that have not been imported under its ``name``.
+
+    Records get ids above all earlier ones, which is what lets reports be refreshed incrementally. They also carry
+    that name, by default the store's address, as their ``origin``, and their ``message_id``.
 
-    Their records get ids above all earlier ones, which is what lets reports be refreshed incrementally.
+    New files are first written where readers do not look. One small note then commits them together with the
+    store's new position, and they are moved into the log, by the next import if this one is interrupted.
     """
-    path, records = table_path(data_dir, "prediction_log"), read_predictions(spark, store)
-    last_id = None
-    if exists(spark, path):
-        log = read_table(spark, data_dir, "prediction_log")
-        last_id, last_batch = log.selectExpr("max(prediction_id)", "coalesce(max(batch_id), -1)").first()
-        if last_id is not None:
-            records = records.where(F.col("batch_id") > last_batch)
-    records.select(ids_after(last_id).alias("prediction_id"), "batch_id", *RECORD_COLUMNS).write.parquet(path, "append")
+    name = name or _address(spark, store)
+    log, records = table_path(data_dir, "prediction_log"), open_records(spark, store)
+    progress = storage.read_json(spark, f"{log}/_imports.json") or {"imports": 0, "positions": {}}
+    _release(spark, log, progress["imports"])
+    first, end = progress["positions"].get(name, 0), records.next_batch_id()
+    if end < first:
+        raise ValueError(f"{store} holds fewer batches than were imported from {name!r}. Give it another name.")
+    if end == first:
+        return
+    storage.make_folder(spark, log)
+    last_id = read_table(spark, data_dir, "prediction_log").agg(F.max("prediction_id")).first()[0]
+    identity = ids_after(last_id).alias("prediction_id"), F.lit(name).alias("origin"), "message_id", "batch_id"
+    number, positions = progress["imports"] + 1, progress["positions"] | {name: end}
+    replace_output(records.read(first, end).select(*identity, *RECORD_COLUMNS), f"{log}/_imports/{number}")
+    storage.publish_json(spark, f"{log}/_imports.json", {"imports": number, "positions": positions})
+    _release(spark, log, number)
+
+
+def read_with_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``prediction_log`` with ``origin`` and ``message_id``, which are null for records that were not imported."""
+    schema = f"{TABLES['prediction_log']}, origin string, message_id bigint"
+    return spark.read.schema(schema).parquet(table_path(data_dir, "prediction_log"))
 
 
 def import_model(spark: SparkSession, model: SentimentModel, data_dir: str) -> None:
     """Put a model into ``saved_models``, in service from now, replacing only one of the same name."""
     writer = model_row(spark, model).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(table_path(data_dir, "saved_models"), partitionBy="model_name")
+
+
+def _release(spark: SparkSession, log: str, number: int) -> None:
+    """Move the files of a committed import into the log, as far as that has not happened yet."""
+    for path in storage.find(spark, f"{log}/_imports/{number}", "part-*"):
+        storage.move(spark, path, f"{log}/{path.rsplit('/', 1)[1]}")
+
+
+def _address(spark: SparkSession, store: str) -> str:
+    """One spelling for all ways to name a store, without any user name, password or options."""
+    if isinstance(open_store(spark, store), MongoCollection):
+        return re.sub(r"(?<=//).*@|\?.*", "", store)
+    return storage.absolute(spark, store)

@@ -13,11 +13,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS line_text")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line_text`` column as text files, replacing earlier output."""
-    replace_output(lines.select("line_text"), path, format="text")
-
-
 def read_reviews(spark: SparkSession, path: str, schema: str | None = REVIEW_JSON) -> DataFrame:
     """Scan trusted JSON Lines files and give the review fields their column names.
 
@@ -27,13 +22,13 @@ def read_reviews(spark: SparkSession, path: str, schema: str | None = REVIEW_JSO
     return spark.read.json(path, schema=schema).withColumnsRenamed({field.key: field.column for field in REVIEW_FIELDS})
 
 
-def write_splits(reviews: DataFrame, path: str) -> None:
+def write_splits(reviews: DataFrame, path: str, compression: str = "none") -> None:
     """Write each ``split`` as the JSON Lines folder ``<path>/split=<name>``, replacing earlier output.
 
     All splits are written in one pass. Columns beyond the review fields are written too.
     """
     documents = reviews.withColumnsRenamed({field.column: field.key for field in REVIEW_FIELDS})
-    replace_output(documents, path, partition_by="split", format="json")
+    replace_output(documents, path, partition_by="split", format="json", compression=compression)
 
 
 def read_splits(spark: SparkSession, path: str, extra: Sequence[ReviewField] = ()) -> DataFrame:

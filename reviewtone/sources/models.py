@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from reviewtone import storage
 from reviewtone.frames import local_frame, union_all
-from reviewtone.functions.labels import CLASS_NAMES
+from reviewtone.functions.labels import CLASS_NAMES, CODINGS
 from reviewtone.functions.text import ENGLISH_STOP_WORDS
 from reviewtone.model import MAX_BUCKETS, SentimentModel, check_width
 from reviewtone.operators.scoring import as_mllib_classifier
 from reviewtone.schemas import MODEL
-from reviewtone.sources.stores import BatchTable
+from reviewtone.sources.batches import Snapshots
 from reviewtone.sources.tables import read_table
 
 MAX_MODELS_AT_ONCE = 16
@@ -73,21 +73,25 @@ class ModelRegistry:
             groups[-1].append(entry["model_name"])
         return groups
 
-    def for_all(self, measure: Callable[[list[SentimentModel]], DataFrame]) -> DataFrame:
-        """Apply ``measure`` to all models: at once if they fit one group, else in one pass per group."""
+    def for_all(self, measure: Callable[[list[SentimentModel]], DataFrame], folder: str | None = None) -> DataFrame:
+        """Apply ``measure`` to all models: at once if they fit one group, else group by group through ``folder``."""
         groups = self.groups()
         if len(groups) == 1:
-            return measure(self.load(groups[0]))
-        folder = storage.output_folder(self.table.sparkSession, "model-groups")
+            return measure(self._only_group)
+        folder = storage.output_folder(self.table.sparkSession, "model-groups", folder)
         return union_all(
             storage.write_table(measure(self.load(names)), f"{folder}/{number}") for number, names in enumerate(groups)
         )
 
+    @cached_property
+    def _only_group(self) -> list[SentimentModel]:
+        return self.load(self.groups()[0])
+
 
 def model_row(spark: SparkSession, model: SentimentModel) -> DataFrame:
     """A model as one registry row that goes into service now."""
     settings = (model.num_features, float(model.reg_param), float(model.elastic_net))
-    row = (model.name, datetime.now(UTC), *settings, model.intercepts, model.idf, *model.weights)
+    row = (model.name, datetime.now(UTC), *settings, model.intercepts, model.idf, *model.weights, model.stop_words)
     return local_frame(spark, [row], MODEL)
 
 
@@ -106,7 +110,9 @@ def models_from(rows: DataFrame) -> list[SentimentModel]:
         check_width(width)
         intercepts, idf = numbers(row["intercepts"], len(CLASS_NAMES)), numbers(row["idf"], width)
         weights = np.stack([numbers(row[name], width) for name in _WEIGHTS])
-        models.append(SentimentModel(row["model_name"], intercepts, idf, weights, row["reg_param"], row["elastic_net"]))
+        stop_words = None if row["stop_words"] is None else tuple(row["stop_words"])
+        settings = (row["reg_param"], row["elastic_net"], stop_words)
+        models.append(SentimentModel(row["model_name"], intercepts, idf, weights, *settings))
     return models
 
 
@@ -116,44 +122,54 @@ def save_model(spark: SparkSession, model: SentimentModel, path: str) -> None:
     The model is written as the folder's next version and takes over once it is complete. So a scorer
     that starts meanwhile, or after a failed save, still finds the earlier one.
     """
-    versions = BatchTable(spark, path, MODEL)
+    versions = Snapshots(spark, path, MODEL)
     version = versions.next_batch_id()
     if version and model.is_blank:
         raise ValueError(f"Model {model.name} was fitted on no examples, so it does not replace the one at {path}.")
     versions.write(model_row(spark, model), version)
 
 
-def load_model(spark: SparkSession, path: str) -> SentimentModel:
-    """Load the model last saved at ``path``, or a saved MLlib pipeline with the same stages."""
-    saved = models_from(BatchTable(spark, path, MODEL).latest())
+def load_model(spark: SparkSession, path: str, coding: str = "standard") -> SentimentModel:
+    """Load the model last saved at ``path``, or a saved MLlib pipeline whose classes are in the given ``coding``."""
+    saved = models_from(Snapshots(spark, path, MODEL).latest())
     if saved:
         return saved[0]
-    if not storage.exists(spark, f"{path}/stages"):
+    if not storage.exists(spark, f"{path}/metadata"):
         raise ModelNotFoundError(f"There is no saved model at {path}.")
-    return from_mllib_pipeline(PipelineModel.load(path), path.rstrip("/").rsplit("/", 1)[-1])
+    _check_stages_are_whole(spark, path)
+    return from_mllib_pipeline(PipelineModel.load(path), path.rstrip("/").rsplit("/", 1)[-1], coding)
 
 
 def to_mllib_pipeline(model: SentimentModel, text_col: str = "review_text") -> PipelineModel:
     """The model as stock MLlib stages, which any Spark application can save, load and apply."""
+    stop_words = ENGLISH_STOP_WORDS if model.stop_words is None else model.stop_words
     return PipelineModel(
         [
             Tokenizer(inputCol=text_col, outputCol="words"),
-            StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(ENGLISH_STOP_WORDS), locale="en_US"),
+            StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(stop_words), locale="en_US"),
             HashingTF(inputCol="terms", outputCol="features", numFeatures=model.num_features),
             as_mllib_classifier([model]),
         ]
     )
 
 
-def from_mllib_pipeline(fitted: PipelineModel, name: str) -> SentimentModel:
-    """Take over a fitted pipeline of tokenizer, default stop words, hashing, optional IDF and regression."""
+def from_mllib_pipeline(fitted: PipelineModel, name: str, coding: str = "standard") -> SentimentModel:
+    """Take over a fitted pipeline of tokenizer, stop words, hashing, optional IDF and regression, without refitting.
+
+    Its width and stop list are kept. Its classes are put from their ``coding`` into the standard order.
+    """
     stages = {type(stage): stage for stage in fitted.stages}
     expected = [Tokenizer, StopWordsRemover, HashingTF, *stages.keys() & {IDFModel}, LogisticRegressionModel]
     if [type(stage) for stage in fitted.stages] != expected:
         raise ValueError(f"Expected the stages {[kind.__name__ for kind in expected]}, not {fitted.stages}.")
-    hashing, classifier = stages[HashingTF], stages[LogisticRegressionModel]
-    if set(stages[StopWordsRemover].getStopWords()) != set(ENGLISH_STOP_WORDS) or hashing.getBinary():
-        raise ValueError("Only pipelines with the default stop words and plain term counts can be taken over.")
+    *preparing, classifier = fitted.stages
+    inputs = [*(stage.getInputCol() for stage in preparing[1:]), classifier.getFeaturesCol()]
+    for stage, needed in zip(preparing, inputs):
+        if stage.getOutputCol() != needed:
+            raise ValueError(f"A stage is missing after {stage.uid}: nothing makes the column {needed!r}.")
+    hashing = stages[HashingTF]
+    if hashing.getBinary():
+        raise ValueError("Only pipelines with plain term counts can be taken over.")
     if classifier.numClasses > len(CLASS_NAMES):
         raise ValueError(f"Expected at most {len(CLASS_NAMES)} classes, not {classifier.numClasses}.")
 
@@ -165,4 +181,23 @@ def from_mllib_pipeline(fitted: PipelineModel, name: str) -> SentimentModel:
     weights, intercepts = np.zeros((len(CLASS_NAMES), width)), np.zeros(len(CLASS_NAMES))
     weights[stored], intercepts[stored] = coefficients, classifier.interceptVector.toArray()
     intercepts[classifier.numClasses :] = -np.inf
-    return SentimentModel(name, intercepts, idf, weights, classifier.getRegParam(), classifier.getElasticNetParam())
+    codes = list(CODINGS[coding])
+    settings = (classifier.getRegParam(), classifier.getElasticNetParam(), _own_stop_words(stages[StopWordsRemover]))
+    return SentimentModel(name, intercepts[codes], idf, weights[codes], *settings)
+
+
+def _own_stop_words(remover: StopWordsRemover) -> tuple[str, ...] | None:
+    """The lower-case tokens that a stage removes, or ``None`` if those are the English stop words."""
+    words = {word.lower() for word in remover.getStopWords() if word == word.lower() or not remover.getCaseSensitive()}
+    return None if words == set(ENGLISH_STOP_WORDS) else tuple(sorted(words))
+
+
+def _check_stages_are_whole(spark: SparkSession, path: str) -> None:
+    """Refuse a pipeline folder of which only a part was copied, and say which part is missing."""
+    listed = spark.read.json(f"{path}/metadata", "paramMap struct<stageUids: array<string>>").first()
+    for uid in listed.paramMap.stageUids or ():
+        if not storage.find(spark, path, f"stages/*_{uid}/metadata/part-*"):
+            raise ValueError(f"The model at {path} lacks its stage {uid}.")
+        is_fitted = uid.startswith(("IDF", "LogisticRegression"))
+        if is_fitted and not storage.find(spark, path, f"stages/*_{uid}/data/part-*"):
+            raise ValueError(f"The model at {path} lacks the weights of its stage {uid}.")

@@ -1,167 +1,78 @@
-"""Places that take one numbered batch at a time, such that writing a batch again adds nothing."""
+"""Where prediction records and the tables derived from them are kept."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reviewtone import storage
-from reviewtone.frames import collect_if_small, no_rows
-from reviewtone.functions.times import utc_day
-from reviewtone.operators.messages import first_deliveries
 from reviewtone.operators.ranking import latest_per_key
 from reviewtone.schemas import RECORD
+from reviewtone.sources.batches import BatchTable, Snapshots
 
-_STORED_RECORD = f"{RECORD}, batch_id bigint"
+# After this many batches a keyed table looks whether it should compact itself.
+COMPACT_EVERY = 8
 
+_MESSAGE_RECORD = f"{RECORD}, message_id bigint"
+_STORED_RECORD = f"{_MESSAGE_RECORD}, batch_id bigint"
 
-class Store(Protocol):
-    """Where prediction records go."""
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch. Writing it again, after a failure at any point, has the same effect as once."""
-
-    def read(self) -> DataFrame:
-        """All records, each with the ``batch_id`` that wrote it."""
+class Records(Protocol):
+    """Prediction records that can be read in full, or followed batch by batch."""
 
-
-class BatchTable:
-    """A table with one ``batch_id=<n>`` folder per batch, of which readers see only finished ones.
-
-    Read as a whole it is an append-only log, while ``latest`` treats each batch as a full snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType = RECORD, format: str = "parquet"):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.format = format
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch, replacing whatever an earlier attempt at it left."""
-        self._claim(batch_id)
-        batch.write.save(self._folder(batch_id), self.format, "overwrite", **self._options(), **storage.MARK_SUCCESS)
-
-    def batch_ids(self) -> list[int]:
-        """The ids of the finished batches, ascending."""
-        markers = storage.find(self.spark, self.path, "batch_id=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def read(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """The records of the batches from ``first`` up to but without ``end``, each with its ``batch_id``."""
 
     def next_batch_id(self) -> int:
-        """The id that follows the newest finished batch."""
-        return max(self.batch_ids(), default=-1) + 1
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all finished ones, with their ``batch_id``."""
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.load(folders, self.format, schema, basePath=self.path, **self._options())
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest finished batch, or of the newest one older than ``before``."""
-        if before and storage.exists(self.spark, f"{self._folder(before - 1)}/_SUCCESS"):
-            newest = [before - 1]
-        else:
-            newest = [batch_id for batch_id in self.batch_ids() if before is None or batch_id < before][-1:]
-        return self.read(newest).drop("batch_id")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+        """An id below which every batch is complete."""
 
-    def _options(self) -> dict[str, str]:
-        # JSON would otherwise cut timestamps to milliseconds.
-        return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} if self.format == "json" else {}
 
-    def _claim(self, batch_id: int) -> None:
-        """Let only a writer that the table already knows, by its checkpoint, repeat a batch.
+class Store(Records, Protocol):
+    """Where a scorer puts prediction records."""
 
-        A stream with a new checkpoint counts its batches from 0 again and would replace others' rows.
-        """
-        writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch-jobs"
-        mark = f"{self.path}/_writer-{writer}"
-        if not storage.exists(self.spark, mark):
-            if batch_id < self.next_batch_id():
-                raise FileExistsError(f"{self.path} holds batches of another checkpoint or job. Use a new path.")
-            storage.make_folder(self.spark, mark)
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch. Writing it again, after a failure at any point, has the same effect as once."""
 
 
 class KeyedTable:
-    """A table with one row per key, in which an upsert costs no more than its own rows.
+    """A table with one row per key, in which an upsert costs little more than its own rows.
 
     Upserts are kept as batches of changes, and reading settles between them: the row that is greatest
-    in the ``order`` columns wins, and then the one written last. ``compact`` does that work ahead.
+    in the ``order`` columns wins, and then the one written last. The table does that work ahead whenever the
+    changes have grown to half of what is settled, so reading costs about as much as the current rows.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str] = ()
     ):
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self.settled = BatchTable(spark, f"{path}/settled", schema)
+        self.settled = Snapshots(spark, f"{path}/settled", schema)
         self.keys = keys
         self.order = order
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert a batch. Without ``order`` columns it must hold each key at most once."""
         self.changes.write(latest_per_key(batch, self.keys, self.order) if self.order else batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._as_of(self.changes.batch_ids())
-
-    def compact(self) -> None:
-        """Settle all changes so far, so that readers can skip them. The writer may keep running meanwhile."""
-        batch_ids = self.changes.batch_ids()
-        if batch_ids and batch_ids[-1] >= self.settled.next_batch_id():
-            self.settled.write(self._as_of(batch_ids), batch_ids[-1])
-
-    def _as_of(self, batch_ids: list[int]) -> DataFrame:
-        settled = self.settled.batch_ids()[-1:]
-        unsettled = [batch_id for batch_id in batch_ids if not settled or batch_id > settled[0]]
-        candidates = self.settled.read(settled).unionByName(self.changes.read(unsettled))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            unsettled = self.changes.read(self.settled.next_batch_id())
+            if 2 * storage.size_in_bytes(unsettled) >= storage.size_in_bytes(self.settled.latest()):
+                self.compact()
+
+    def read(self, end: int | None = None) -> DataFrame:
+        """The row of every key, now or before batch ``end``. A filter on keys reaches the files."""
+        settled_until = self.settled.next_batch_id(end)
+        settled = self.settled.latest(settled_until).withColumn("batch_id", F.lit(-1))
+        candidates = settled.unionByName(self.changes.read(settled_until, end))
         return latest_per_key(candidates, self.keys, [*self.order, "batch_id"]).drop("batch_id")
 
-
-class MessageTable:
-    """A Parquet table with one record per ``message_id``, which needs no checkpoint to stay that way.
-
-    Redeliveries are copies, so an upsert is an insert of the ids not yet stored. They also share their
-    ``sent_at``, so with one folder per day a batch is compared only with the ids of its own days.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType([*schema, *StructType.fromDDL("batch_id bigint, sent_day date")])
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the records whose message is not in the table yet. The batch is read twice, so cache it."""
-        dated = batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "sent_day": utc_day("sent_at")})
-        unseen = first_deliveries(dated).join(self._scan(self._folders_for(dated)), "message_id", "left_anti")
-        unseen.hint("rebalance", "sent_day").write.mode("append").parquet(self.path, partitionBy="sent_day")
-
-    def read(self) -> DataFrame:
-        """All records."""
-        return self._scan(self._folders()).drop("sent_day")
-
-    def _folders(self) -> list[str]:
-        return storage.find(self.spark, self.path, "sent_day=*")
-
-    def _folders_for(self, batch: DataFrame) -> list[str]:
-        """The folders that can hold copies of a batch's messages. No other folder is even listed."""
-        folders = self._folders()
-        days = collect_if_small(batch.selectExpr("string(sent_day)").distinct()) if folders else None
-        return folders if days is None else [folder for folder in folders if (folder.rsplit("=", 1)[1],) in days]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+    def compact(self) -> None:
+        """Settle all changes so far, so that readers can skip them."""
+        end = self.changes.next_batch_id()
+        if end > self.settled.next_batch_id():
+            self.settled.write(self.read(end), end - 1)
 
 
 @dataclass(frozen=True)
@@ -180,28 +91,57 @@ class MongoCollection:
         upsert = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
         documents.write.format(self.format).options(**self._options(), **upsert).mode("append").save()
 
-    def read(self) -> DataFrame:
-        """All records. The schema is declared, so the connector does not sample for one."""
+    def read(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """The records of some or all batches. The schema is declared, so the connector does not sample for one."""
         reader = self.spark.read.format(self.format).options(**self._options())
-        return reader.schema(_STORED_RECORD).load()
+        return _batches(reader.schema(_STORED_RECORD).load(), first, end)
+
+    def next_batch_id(self) -> int:
+        """The newest batch, since documents become visible one by one and it may be unfinished."""
+        return self.read().agg(F.max("batch_id")).first()[0] or 0
 
     def _options(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
 
 
+@dataclass(frozen=True)
+class ParquetRecords:
+    """Prediction records in a plain Parquet table, to which whole batches are added in the order of their ids."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """The records of some or all batches."""
+        return _batches(self.spark.read.schema(_STORED_RECORD).parquet(self.path), first, end)
+
+    def next_batch_id(self) -> int:
+        """The id that follows the newest batch."""
+        return self.read().agg(F.max("batch_id") + 1).first()[0] or 0
+
+
 def open_store(spark: SparkSession, target: str) -> Store:
     """The store behind a ``mongodb://`` URI or a folder path."""
     if target.startswith(("mongodb://", "mongodb+srv://")):
         return MongoCollection(spark, target)
-    return BatchTable(spark, target)
+    return BatchTable(spark, target, _MESSAGE_RECORD)
+
+
+def open_records(spark: SparkSession, target: str) -> Records:
+    """The records at ``target``: a scorer's store, even one that is still to come, or a plain Parquet table."""
+    store = open_store(spark, target)
+    if isinstance(store, BatchTable) and not storage.exists(spark, f"{target}/_manifest.json"):
+        if not storage.is_empty(spark, target) and not storage.find(spark, target, "_writer-*"):
+            return ParquetRecords(spark, target)
+    return store
 
 
 def read_predictions(spark: SparkSession, target: str) -> DataFrame:
     """Scan all prediction records at ``target``: a scorer's store, or a plain Parquet table."""
-    store = open_store(spark, target)
-    if isinstance(store, BatchTable) and not storage.find(spark, target, "_writer-*"):
-        return spark.read.schema(_STORED_RECORD).parquet(target)
-    return store.read()
+    records = open_records(spark, target)
+    if isinstance(records, BatchTable) and not storage.exists(spark, target):
+        raise FileNotFoundError(f"There is no store at {target}.")
+    return records.read()
 
 
 def write_by_day(report: DataFrame, path: str) -> DataFrame:
@@ -212,3 +152,8 @@ def write_by_day(report: DataFrame, path: str) -> DataFrame:
     writer = report.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy="date")
     return report.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
+def _batches(records: DataFrame, first: int, end: int | None) -> DataFrame:
+    records = records.where(F.col("batch_id") >= first) if first else records
+    return records if end is None else records.where(F.col("batch_id") < end)

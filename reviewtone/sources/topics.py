@@ -17,6 +17,10 @@ from reviewtone.schemas import ENVELOPE_COLUMNS, MESSAGE, ReviewField
 
 Start = Literal["earliest", "latest"]
 
+# What one micro-batch takes at most, so that it can be cached. A longer backlog is only deferred to later batches.
+MAX_BATCH_BYTES_PER_CORE = 256 * 2**20
+MAX_BATCH_MESSAGES_PER_CORE = 250_000
+
 
 class Topic(Protocol):
     """A log of unkeyed binary messages."""
@@ -35,8 +39,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector.
 
-    ``options`` go to the connector, for security settings, ``maxOffsetsPerTrigger`` to bound a
-    micro-batch, or ``minPartitions`` to read one hot partition with many tasks.
+    ``options`` go to the connector, for security settings, for another ``maxOffsetsPerTrigger``,
+    or for the ``minPartitions`` that let many tasks read one hot partition.
     """
 
     spark: SparkSession
@@ -53,8 +57,9 @@ class KafkaTopic:
             return values.count()
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
-        """Stream the topic, skipping offsets that the broker has already dropped."""
-        return self._messages(self.spark.readStream, start)
+        """Stream the topic in bounded micro-batches, skipping offsets that the broker has already dropped."""
+        bound = MAX_BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._messages(self.spark.readStream.option("maxOffsetsPerTrigger", bound), start)
 
     def read(self) -> DataFrame:
         """All messages that the broker still has."""
@@ -97,15 +102,21 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGE).parquet(segment).count()
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
-        """Stream the segments. The first one to read is noted in ``checkpoint``, for restarts."""
+        """Stream the segments in bounded micro-batches, skipping files that have been dropped meanwhile.
+
+        The first segment to read is noted in ``checkpoint``, for restarts. Earlier ones are not even listed.
+        """
         noted = _segments(self.spark, f"{checkpoint}/start")
         first = min(noted) if noted else self._next_segment() if start == "latest" else 0
         storage.make_folder(self.spark, f"{checkpoint}/start/segment={first}")
         storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(f"{MESSAGE}, segment int")
+        reader = self.spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path).where(F.col("segment") >= first).drop("segment")
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES_PER_CORE * cores)
+        return reader.parquet(f"{self.path}/segment={_numbers_from(first)}", recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All messages published so far, as a table."""
@@ -154,3 +165,14 @@ def publish_lines(lines: DataFrame, topic: Topic) -> tuple[int, DataFrame]:
 
 def _segments(spark: SparkSession, folder: str) -> list[int]:
     return [int(path.rsplit("=", 1)[1]) for path in storage.find(spark, folder, "segment=*")]
+
+
+def _numbers_from(first: int) -> str:
+    """A glob for the numbers from ``first`` on: itself, those with a greater digit in some place, and longer ones."""
+    digits = str(first)
+    greater = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join([digits, *greater, "?" * len(digits) + "?*"]) + "}"

@@ -1,12 +1,14 @@
 """Paths on whatever file system the cluster uses, and the folder that a job writes to."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Write options that leave a _SUCCESS file in a finished folder, even if the cluster has that switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -33,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
-    """Make a new folder inside the shared one, and remove it again at the end of the ``with`` block."""
-    folder = output_folder(spark, job)
+def scratch_folder(spark: SparkSession, job: str, inside: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default inside the shared one, and remove it again at the end of the ``with`` block."""
+    folder = f"{inside or shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     try:
@@ -65,6 +67,30 @@ def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
         hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, location, options)
 
 
+def publish_json(spark: SparkSession, path: str, value: dict | list) -> None:
+    """Like ``publish_file``, for a note of progress."""
+    publish_file(spark, path, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list | None:
+    """Return what ``publish_json`` put at ``path``, or ``None`` if there is nothing."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    files, location = _locate(spark, source)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet") -> DataFrame:
     """Write ``df`` as the table ``path``, replacing an earlier one, and read it back.
 
@@ -74,7 +100,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, forma
     return df.sparkSession.read.load(path, format, df.schema)
 
 
-def replace_output(df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet") -> None:
+def replace_output(
+    df: DataFrame, path: str, partition_by: str | None = None, format: str = "parquet", **options: str
+) -> None:
     """Write ``df`` to ``path`` in place of a job's earlier output. A path that holds anything else is refused."""
     spark = df.sparkSession
     if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
@@ -82,7 +110,7 @@ def replace_output(df: DataFrame, path: str, partition_by: str | None = None, fo
         leftovers = ("_temporary", "part-", ".part-", f"{partition_by}=")
         if not all(entry.getPath().getName().startswith(leftovers) for entry in files.listStatus(location)):
             raise FileExistsError(f"{path} holds files that no Spark job wrote, so it is not replaced.")
-    df.write.save(path, format, "overwrite", partition_by, partitionOverwriteMode="static", **MARK_SUCCESS)
+    df.write.save(path, format, "overwrite", partition_by, partitionOverwriteMode="static", **MARK_SUCCESS, **options)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -91,11 +119,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is nothing at ``path``, or a folder with nothing in it."""
+    files, location = _locate(spark, path)
+    return not (files.exists(location) and files.listStatusIterator(location).hasNext())
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """Spell the path of an existing file or folder in full."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    return files.makeQualified(location).toString()
+
+
 def size_in_bytes(scan: DataFrame) -> int:
     """Return the size of the files behind a plain scan, from the listing that Spark has already made."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of all files in a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def file_version() -> Column:
+    """Name the file that a scanned row lies in, such that the name changes when the file is rewritten."""
+    written = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written)
+
+
+def rows_per_file(scan: DataFrame) -> dict[str, int]:
+    """Count the rows of each ``file_version`` that has any, without reading a column."""
+    return dict(scan.select(file_version().alias("file")).groupBy("file").count().collect())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     files, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtone.functions.strict_json import on_one_line
 from reviewtone.operators.messages import check_json, decode_messages
 from reviewtone.schemas import REJECT_COLUMNS
-from reviewtone.sources.stores import BatchTable
+from reviewtone.sources.batches import BatchTable
 from reviewtone.streaming.runner import Sink, StreamJob
 from reviewtone.streaming.sinks import fan_out, shaped
 

@@ -4,12 +4,13 @@ import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtone import storage
+from reviewtone.sources.topics import MAX_BATCH_BYTES_PER_CORE
 from reviewtone.streaming.runner import StreamJob
 
 MIN_BATCHES = 3
-MAX_BATCH_BYTES_PER_CORE = 256 * 2**20
 MIN_ROWS_PER_TASK = 1_000
 MIN_ROWS_PER_PARTITION = 5_000
 MAX_ROWS_PER_PARTITION = 20_000_000
@@ -26,23 +27,21 @@ class Backlog:
     def of(cls, spark: SparkSession, path: str, schema: str, staging: str) -> "Backlog":
         """Stream the Parquet table at ``path`` in at least three micro-batches, given as many rows.
 
-        Micro-batches consist of whole files. A table with enough files is streamed where it lies.
-        Any other is first cut into more files in ``staging``, once, so that a later run resumes.
+        Micro-batches consist of whole files. A table with enough files at the first run is streamed where it
+        lies, and any other is cut into more files in ``staging``. Either way, a later run with the same
+        ``staging`` also delivers the rows that were added meanwhile.
         """
         cores = spark.sparkContext.defaultParallelism
-        is_staged = storage.exists(spark, f"{staging}/_SUCCESS")
-        source = staging if is_staged else path
-        table = spark.read.schema(schema).parquet(source)
-        files, rows = _count_files_and_rows(table)
+        table = spark.read.schema(schema).parquet(path)
+        files = storage.rows_per_file(table)
+        rows = sum(files.values())
         tasks = max(1, min(cores, rows // (MIN_BATCHES * MIN_ROWS_PER_TASK)))
-        if files < MIN_BATCHES and not is_staged:
-            writer = table.write.mode("overwrite").options(**storage.MARK_SUCCESS)
-            writer.option("maxRecordsPerFile", _piece_size(rows, MIN_BATCHES * tasks)).parquet(staging)
-            return cls.of(spark, path, schema, staging)
-
         batches = max(MIN_BATCHES, math.ceil(storage.size_in_bytes(table) / (cores * MAX_BATCH_BYTES_PER_CORE)))
-        files_per_batch = _piece_size(files, batches)
-        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+        staged_files = _stage(table, files, staging, batches * tasks)
+        files_per_batch = _piece_size(len(files) if staged_files is None else staged_files, batches)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(path) if staged_files is None else reader.parquet(staging, recursiveFileLookup=True)
         # A small batch of a few files would leave most cores idle. Large files are split by the scan.
         if batches == MIN_BATCHES and files_per_batch < tasks / 2:
             stream = stream.repartition(tasks)
@@ -59,9 +58,32 @@ class Backlog:
         sized.drain()
 
 
-def _count_files_and_rows(table: DataFrame) -> tuple[int, int]:
-    """Count a table's non-empty files and its rows, without reading any column."""
-    return tuple(table.selectExpr("count_if(_metadata.row_index = 0)", "count(*)").first())
+def _stage(table: DataFrame, files: dict[str, int], staging: str, pieces: int) -> int | None:
+    """Copy the rows that ``staging`` lacks into a new folder there, and return how many files the last copy made.
+
+    Returns ``None`` for a table that is streamed where it lies. The note beside ``staging`` is written last, so an
+    interrupted copy is simply made again. If a copied file has changed or gone, the rows themselves are compared.
+    """
+    spark, note_path = table.sparkSession, f"{staging}.json"
+    note = storage.read_json(spark, note_path)
+    if note is None:
+        note = {"in_place": len(files) >= MIN_BATCHES, "copies": 0, "sources": [], "pieces": 0}
+        storage.publish_json(spark, note_path, note)
+    if note["in_place"]:
+        return None
+    storage.make_folder(spark, staging)
+    if added := sorted(files.keys() - set(note["sources"])):
+        if files.keys() >= set(note["sources"]):
+            new_rows = table.where(F.array_contains(F.lit(added), storage.file_version())) if note["copies"] else table
+        else:
+            copies = (f"{staging}/{number}" for number in range(note["copies"]))
+            new_rows = table.exceptAll(spark.read.schema(table.schema).parquet(*copies))
+        rows = sum(map(files.get, added))
+        size = _piece_size(rows, pieces)
+        new_rows.write.option("maxRecordsPerFile", size).parquet(f"{staging}/{note['copies']}", "overwrite")
+        note |= {"copies": note["copies"] + 1, "sources": sorted(files), "pieces": math.ceil(rows / size)}
+        storage.publish_json(spark, note_path, note)
+    return note["pieces"]
 
 
 def _piece_size(items: int, pieces: int) -> int:

@@ -7,11 +7,13 @@ from reviewtone.frames import cached
 from reviewtone.functions.labels import best_class, rating_label
 from reviewtone.model import SentimentModel
 from reviewtone.operators.features import count_terms
-from reviewtone.operators.messages import first_deliveries, usable_reviews
+from reviewtone.operators.messages import usable_reviews
 from reviewtone.operators.online import refine_model
 from reviewtone.operators.scoring import score_counts
+from reviewtone.schemas import ENVELOPE_COLUMNS
+from reviewtone.sources.batches import Snapshots
+from reviewtone.sources.deliveries import SeenMessages, admitted_rows
 from reviewtone.sources.models import model_row, models_from
-from reviewtone.sources.stores import BatchTable
 from reviewtone.streaming.runner import Sink, StreamJob
 
 VERDICT = "message_id bigint, sent_at timestamp, label double, prediction double, initial_prediction double"
@@ -21,7 +23,7 @@ def learn_from_stream(
     initial: SentimentModel,
     messages: DataFrame,
     verdicts: Sink,
-    versions: BatchTable,
+    versions: Snapshots,
     checkpoint: str,
     max_lateness: str | None = None,
 ) -> StreamJob:
@@ -29,27 +31,21 @@ def learn_from_stream(
 
     Every message is scored before it is learnt from, and only once, so ``verdicts`` is an honest
     record of accuracy, beside that of the ``initial`` model. A batch always starts from the version
-    of the batch before it, so repeating one does not learn twice. Every message id is remembered,
-    unless ``max_lateness`` lets older ones be forgotten.
+    of the batch before it, so repeating one does not learn twice. ``SeenMessages`` of the checkpoint
+    keeps the messages that ``max_lateness`` turns away.
     """
-    hashed = count_terms(usable_reviews(messages), initial.num_features)
-    examples = score_counts(initial, hashed).select(
-        "message_id",
-        "sent_at",
-        rating_label("overall").alias("label"),
-        "counts",
-        best_class("margins").alias("initial_prediction"),
-    )
+    seen = SeenMessages(messages.sparkSession, checkpoint, max_lateness)
 
     def score_then_learn(batch: DataFrame, batch_id: int) -> None:
         model = next(iter(models_from(versions.latest(before=batch_id))), initial)
-        with cached(batch):
-            scored = score_counts(model, batch).withColumn("prediction", best_class("margins"))
+        with cached(batch), cached(_examples(initial, admitted_rows(batch, seen.admit(batch, batch_id)))) as examples:
+            scored = score_counts(model, examples).withColumn("prediction", best_class("margins"))
             verdicts(scored.drop("counts", "margins"), batch_id)
-            refined = refine_model(model, batch.where("label IS NOT NULL"), key="message_id")
+            refined = refine_model(model, examples.where("label IS NOT NULL"), key="message_id")
         versions.write(model_row(batch.sparkSession, refined), batch_id)
 
-    return StreamJob(first_deliveries(examples, max_lateness), score_then_learn, checkpoint, large_state=True)
+    reviews = usable_reviews(messages).select(*ENVELOPE_COLUMNS, "review_text", rating_label("overall").alias("label"))
+    return StreamJob(reviews, score_then_learn, checkpoint)
 
 
 def learning_progress(verdicts: DataFrame) -> DataFrame:
@@ -60,3 +56,8 @@ def learning_progress(verdicts: DataFrame) -> DataFrame:
         F.expr("avg(double(prediction = label)) AS accuracy"),
         F.expr("avg(double(initial_prediction = label)) AS initial_accuracy"),
     )
+
+
+def _examples(initial: SentimentModel, reviews: DataFrame) -> DataFrame:
+    scored = score_counts(initial, count_terms(reviews, initial.num_features, initial.stop_words))
+    return scored.select("message_id", "sent_at", "label", "counts", best_class("margins").alias("initial_prediction"))

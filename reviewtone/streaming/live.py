@@ -1,7 +1,7 @@
 """Views that are kept current as rows arrive, instead of being recounted from the whole log.
 
 Each function returns the job that maintains a view, and a way to read the view at any moment.
-By default none uses a watermark, so no row is ever too late and each equals its batch counterpart.
+None uses a watermark, so by default no row is too late and each equals its batch counterpart.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.functions.labels import class_counts, rating_label
+from reviewtone.frames import cached
+from reviewtone.functions.labels import CLASS_NAMES, class_counts, rating_label
 from reviewtone.functions.numbers import ratio
 from reviewtone.functions.times import utc_day
 from reviewtone.model import SentimentModel
@@ -20,17 +21,25 @@ from reviewtone.operators.ranking import top_per_group
 from reviewtone.operators.reports import CODE, daily_sentiment, sentiment_counts
 from reviewtone.operators.scoring import score_side_by_side
 from reviewtone.schemas import ENVELOPE_COLUMNS
-from reviewtone.sources.stores import BatchTable, KeyedTable
+from reviewtone.sources.batches import Snapshots
+from reviewtone.sources.deliveries import SeenMessages, admitted_rows
+from reviewtone.sources.models import ModelRegistry
+from reviewtone.sources.stores import KeyedTable
+from reviewtone.storage import scratch_folder
 from reviewtone.streaming.runner import Sink, StreamJob
 from reviewtone.streaming.sinks import carry_forward, fan_out, shaped
 
 # State with one row per class or day is fed only the map tasks' partial counts, so it needs few partitions.
 SMALL_STATE_PARTITIONS = 2
 
+_SHADOW_FIGURES = (
+    "model_name string, day date, messages bigint, rated bigint, correct bigint, same_as_chosen bigint, accuracy double"
+)
+
 
 @dataclass(frozen=True)
 class LiveView:
-    """A job, a function that reads what it has published, and one to call now and then to keep reading cheap."""
+    """A job, a function that reads what it has published, and one that compacts that ahead of time."""
 
     job: StreamJob
     read: Callable[[], DataFrame]
@@ -39,22 +48,27 @@ class LiveView:
 
 def live_sentiment_counts(predictions: DataFrame, path: str, checkpoint: str) -> LiveView:
     """Publish the count of each class code after every micro-batch."""
-    return _snapshots(sentiment_counts(predictions), path, checkpoint, partitions=SMALL_STATE_PARTITIONS)
+    return _snapshots(sentiment_counts(predictions), path, checkpoint)
 
 
 def live_daily_sentiment(predictions: DataFrame, path: str, checkpoint: str) -> LiveView:
     """Publish the class counts of every scoring day after every micro-batch."""
-    return _snapshots(daily_sentiment(predictions), path, checkpoint, partitions=SMALL_STATE_PARTITIONS)
+    return _snapshots(daily_sentiment(predictions), path, checkpoint)
 
 
 def live_feed(records: DataFrame, path: str, checkpoint: str, n: int = 20) -> LiveView:
     """Publish the ``n`` most recently sent messages of each class. The last feed is the only state."""
-    snapshots = BatchTable(records.sparkSession, path, records.schema)
+    snapshots = Snapshots(records.sparkSession, path, records.schema)
 
     def ranked(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, CODE, [F.desc("sent_at"), F.desc("message_id")], n)
 
-    publish = carry_forward(snapshots, lambda rows: ranked(first_deliveries(rows)).drop("rank"))
+    def newest(rows: DataFrame) -> DataFrame:
+        """Rank the ids alone, and then fetch the few winners, so that no other text is shuffled."""
+        winners = ranked(rows.select(CODE, "sent_at", "message_id").distinct()).select("message_id").collect()
+        return first_deliveries(rows.where(F.col("message_id").isin([row.message_id for row in winners])))
+
+    publish = fan_out([carry_forward(snapshots, newest)])
     return LiveView(StreamJob(records, publish, checkpoint), lambda: ranked(snapshots.latest()))
 
 
@@ -76,18 +90,31 @@ def live_product_windows(
 ) -> LiveView:
     """Count each product's classes in sliding windows of sending time, publishing only changed windows.
 
-    State is kept for every message and window, unless ``max_lateness`` lets older ones be forgotten.
+    Each message counts once. ``SeenMessages`` of the checkpoint keeps those that ``max_lateness`` turns away.
     """
-    needed = drop_incomplete(records, ["product_id"]).select("message_id", "sent_at", "product_id", CODE)
-    windows = (
-        first_deliveries(needed, max_lateness)
-        .groupBy("product_id", F.window("sent_at", length, slide))
-        .agg(*class_counts(CODE))
-        .selectExpr("product_id", "window.start AS window_start", "negative", "neutral", "positive")
-        .withColumn("negative_share", ratio("negative", F.expr("negative + neutral + positive")))
-    )
-    table = KeyedTable(records.sparkSession, path, windows.schema, keys=("product_id", "window_start"))
-    return LiveView(StreamJob(windows, table.write, checkpoint, "update", large_state=True), table.read, table.compact)
+    spark, keys = records.sparkSession, ["product_id", "window_start"]
+    needed = drop_incomplete(records, ["product_id"]).select(*ENVELOPE_COLUMNS, "product_id", CODE)
+
+    def windows(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("product_id", F.window("sent_at", length, slide)).agg(*class_counts(CODE))
+        return counts.select("product_id", F.col("window.start").alias("window_start"), *CLASS_NAMES)
+
+    def with_share(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("negative_share", ratio("negative", F.expr("negative + neutral + positive")))
+
+    seen = SeenMessages(spark, checkpoint, max_lateness)
+    table = KeyedTable(spark, path, with_share(windows(needed)).schema, keys)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(windows(admitted_rows(batch, seen.admit(batch, batch_id)))) as added:
+            start = F.unix_micros("window_start")
+            edges = added.agg(F.min(start), F.max(start)).first()
+            first, last = (F.timestamp_micros(F.lit(edge or 0)) for edge in edges)
+            earlier = table.read(end=batch_id).where(F.col("window_start").between(first, last))
+            both = added.unionByName(earlier.join(added, keys, "left_semi").select(*added.columns))
+            table.write(with_share(_sums(both, keys, CLASS_NAMES)), batch_id)
+
+    return LiveView(StreamJob(needed, update, checkpoint), table.read, table.compact)
 
 
 def live_topic_health(messages: DataFrame, rejects: Sink, path: str, checkpoint: str) -> LiveView:
@@ -103,46 +130,64 @@ def live_topic_health(messages: DataFrame, rejects: Sink, path: str, checkpoint:
         )
 
     def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "status").agg(*(F.sum(name).alias(name) for name in ("deliveries", "payload_bytes")))
+        return _sums(rows, ["day", "status"], ["deliveries", "payload_bytes"])
 
-    snapshots = BatchTable(messages.sparkSession, path, deliveries(checked).schema)
+    snapshots = Snapshots(messages.sparkSession, path, deliveries(checked).schema)
     sink = fan_out([shaped(rejected_messages, rejects), shaped(deliveries, carry_forward(snapshots, totals))])
     return LiveView(StreamJob(checked, sink, checkpoint), snapshots.latest)
 
 
 def live_shadow_scores(
-    models: Sequence[SentimentModel],
+    registry: ModelRegistry,
     chosen: SentimentModel,
     messages: DataFrame,
     path: str,
     checkpoint: str,
     max_lateness: str | None = None,
 ) -> LiveView:
-    """Track, per model and sending day, accuracy against the stars and agreement with the ``chosen`` model.
+    """Track, per saved model and sending day, accuracy against the stars and agreement with the ``chosen`` model.
 
-    Messages are scored before redeliveries are dropped, so that no text is shuffled. Every id is
-    remembered, unless ``max_lateness`` lets older ones be forgotten.
+    Models too many to load together take turns within each micro-batch. One that is saved between two runs is
+    measured from then on. Messages are scored before redeliveries are dropped, so that no text is shuffled.
     """
-    everyone = {chosen.name: chosen} | {model.name: model for model in models}
-    scored = score_side_by_side(list(everyone.values()), usable_reviews(messages))
-    verdicts = scored.select("message_id", "sent_at", rating_label("overall").alias("label"), "predictions")
-    figures = (
-        first_deliveries(verdicts, max_lateness)
-        .select("*", F.explode_outer("predictions").alias("model_name", "prediction"))
-        .where(F.col("model_name").isin([model.name for model in models]))
-        .groupBy("model_name", utc_day("sent_at").alias("day"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count("label").alias("rated"),
-            F.expr("count_if(prediction = label) AS correct"),
-            F.count_if(F.col("prediction") == F.col("predictions")[chosen.name]).alias("same_as_chosen"),
-        )
-        .withColumn("accuracy", ratio("correct", "rated"))
-    )
-    return _snapshots(figures, path, checkpoint, large_state=True)
+    spark = messages.sparkSession
+    seen, snapshots = SeenMessages(spark, checkpoint, max_lateness), Snapshots(spark, path, _SHADOW_FIGURES)
 
-
-def _snapshots(aggregate: DataFrame, path: str, checkpoint: str, **state) -> LiveView:
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = _sums(rows, ["model_name", "day"], ["messages", "rated", "correct", "same_as_chosen"])
+        return sums.withColumn("accuracy", ratio("correct", "rated"))
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        def by_group(models: list[SentimentModel]) -> DataFrame:
+            everyone = {chosen.name: chosen} | {model.name: model for model in models}
+            verdicts = score_side_by_side(list(everyone.values()), batch).drop("review_text")
+            return (
+                admitted_rows(verdicts, admitted)
+                .select("*", F.explode_outer("predictions").alias("model_name", "prediction"))
+                .where(F.col("model_name").isin([model.name for model in models]))
+                .groupBy("model_name", utc_day("sent_at").alias("day"))
+                .agg(
+                    F.count("*").alias("messages"),
+                    F.count("label").alias("rated"),
+                    F.expr("count_if(prediction = label) AS correct"),
+                    F.count_if(F.col("prediction") == F.col("predictions")[chosen.name]).alias("same_as_chosen"),
+                )
+            )
+
+        with cached(batch), scratch_folder(spark, "model-groups", checkpoint) as folder:
+            admitted = seen.admit(batch, batch_id)
+            added = registry.for_all(by_group, folder).withColumn("accuracy", F.lit(None))
+            carry_forward(snapshots, totals)(added, batch_id)
+
+    reviews = usable_reviews(messages).select(*ENVELOPE_COLUMNS, "review_text", rating_label("overall").alias("label"))
+    return LiveView(StreamJob(reviews, measure, checkpoint), snapshots.latest)
+
+
+def _sums(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _snapshots(aggregate: DataFrame, path: str, checkpoint: str) -> LiveView:
     """Publish a whole streaming aggregate after every micro-batch."""
-    table = BatchTable(aggregate.sparkSession, path, aggregate.schema)
-    return LiveView(StreamJob(aggregate, table.write, checkpoint, "complete", **state), table.latest)
+    table = Snapshots(aggregate.sparkSession, path, aggregate.schema)
+    return LiveView(StreamJob(aggregate, table.write, checkpoint, "complete", SMALL_STATE_PARTITIONS), table.latest)

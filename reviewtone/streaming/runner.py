@@ -3,7 +3,7 @@
 import signal
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,6 @@ Sink = Callable[[DataFrame, int], None]
 
 DEFAULT_INTERVAL = "5 seconds"
 
-# State with a row per message or product can outgrow the heap, so it is kept on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _POLL_SECONDS = 0.05
 _STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 _starting = threading.Lock()
@@ -37,7 +30,6 @@ class StreamJob:
     sink: Sink
     checkpoint: str
     output_mode: str = "append"
-    large_state: bool = False
     partitions: int | None = None
 
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -46,14 +38,8 @@ class StreamJob:
 
     def serve(self, interval: str = DEFAULT_INTERVAL) -> None:
         """Run in the main thread until the process is interrupted or terminated, and then stop cleanly."""
-        told_to_stop = threading.Event()
-        previous = {number: signal.signal(number, lambda *_: told_to_stop.set()) for number in _STOP_SIGNALS}
-        try:
-            with stopping(self.start(interval)) as query:
-                wait_until(query, told_to_stop.is_set)
-        finally:
-            for number, handler in previous.items():
-                signal.signal(number, handler)
+        with stop_signal() as told_to_stop, run_micro_batches(self, interval) as query:
+            wait_until(query, told_to_stop.is_set)
 
     def drain(self) -> None:
         """Process everything that is waiting, in as many micro-batches as it takes, and return."""
@@ -63,31 +49,32 @@ class StreamJob:
     def step(self) -> None:
         """Process the next micro-batch, if there is one, and stop cleanly after committing it."""
         # The first trigger fires at once and the second, at this interval, never.
-        with stopping(self.start("36500 days")) as query:
+        with run_micro_batches(self, "36500 days") as query:
             wait_until_idle(query)
 
     def _start(self, **trigger) -> StreamingQuery:
-        settings = dict(_STATE_ON_DISK) if self.large_state else {}
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         writer = self.stream.writeStream.foreachBatch(self.sink).outputMode(self.output_mode).trigger(**trigger)
         # A query copies its session's settings as it starts, so they are changed for that moment only.
         with _starting, _session_settings(self.stream.sparkSession, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def run_micro_batches(
-    stream: DataFrame, handler: Sink, checkpoint: str, interval: str = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Hand new rows to ``handler(batch, batch_id)`` at every ``interval``."""
-    return StreamJob(stream, handler, checkpoint).start(interval)
+def run_micro_batches(job: StreamJob, interval: str = DEFAULT_INTERVAL) -> AbstractContextManager[StreamingQuery]:
+    """Hand new rows to the job's sink at every ``interval``, for the length of a ``with`` block."""
+    return stopping(job.start(interval))
 
 
-def preview_stream(
-    stream: DataFrame, checkpoint: str, format: str = "console", name: str = "preview"
-) -> StreamingQuery:
-    """Show rows as they arrive, in a query of its own. ``log_preview`` spares reading the source twice."""
-    return stream.writeStream.format(format).queryName(name).option("checkpointLocation", checkpoint).start()
+@contextmanager
+def stop_signal() -> Iterator[threading.Event]:
+    """An event that is set when the process is interrupted or terminated. Only the main thread can ask for it."""
+    told_to_stop = threading.Event()
+    previous = {number: signal.signal(number, lambda *_: told_to_stop.set()) for number in _STOP_SIGNALS}
+    try:
+        yield told_to_stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 @contextmanager

@@ -2,53 +2,41 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import cached, in_parallel
+from reviewtone.functions.numbers import ColumnOrName
 from reviewtone.model import SentimentModel
 from reviewtone.operators.messages import OK, parse_messages, rejected_messages
 from reviewtone.operators.scoring import model_in_service, prediction_records, score_by_choice, score_reviews
 from reviewtone.schemas import ENVELOPE_COLUMNS, ReviewField
+from reviewtone.sources.models import ModelRegistry
 from reviewtone.sources.stores import Store
 from reviewtone.sources.topics import Start, Topic, read_review_stream
+from reviewtone.storage import scratch_folder
+from reviewtone.streaming.monitor import BatchReport, Monitor, preview_stream
 from reviewtone.streaming.runner import Sink, StreamJob
-from reviewtone.streaming.sinks import log_preview
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class BatchReport:
-    """What one micro-batch held. ``sample`` is the writer and class of one record, if there is any."""
-
-    batch_id: int
-    records: int
-    rejects: int
-    sample: Row | None
-
-
-def score_stream(model: SentimentModel, messages: DataFrame, extra: Sequence[ReviewField] = ()) -> DataFrame:
+def score_stream(
+    model: SentimentModel, messages: DataFrame, extra: Sequence[ReviewField] = (), at: ColumnOrName | None = None
+) -> DataFrame:
     """Turn every message into one row: its envelope, its ``status`` and its prediction record.
 
-    Where the status is not ``ok`` there is no class, and the row keeps its ``payload`` instead.
-    Nothing is shuffled and no state is kept.
+    Where the status is not ``ok`` there is no class, and the row keeps its ``payload`` instead. Records are
+    stamped with ``at``, or else with the scoring time. Nothing is shuffled and no state is kept.
     """
-    scored = score_reviews(model, parse_messages(messages, extra))
-    return _as_records(scored, [field.column for field in extra])
-
+    return as_records(score_reviews(model, parse_messages(messages, extra)), [field.column for field in extra], at)
 
-def assign_models(messages: DataFrame, schedule: Sequence[tuple[datetime, str]]) -> DataFrame:
-    """Add ``model_name``: the model that was in service when the message was sent, if any was."""
-    return messages.withColumn("model_name", model_in_service(schedule, "sent_at"))
 
-
-def score_assigned(models: Sequence[SentimentModel], messages: DataFrame) -> DataFrame:
-    """Like ``score_stream``, with each message scored by the model that ``assign_models`` gave it."""
-    return _as_records(score_by_choice(models, parse_messages(messages), "model_name"), ["model_name"])
+def as_records(scored: DataFrame, keep: Sequence[str] = (), at: ColumnOrName | None = None) -> DataFrame:
+    """Give parsed and scored messages the shape that ``score_stream`` describes."""
+    lean = scored.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
+    return prediction_records(lean, [*ENVELOPE_COLUMNS, "status", "payload", *keep], at)
 
 
 def accepted(scored: DataFrame) -> DataFrame:
@@ -68,7 +56,57 @@ def write_predictions(
     The batch is parsed and scored once, and its writes run side by side. A sink is not called with
     no rows. If any write fails, so does the job. ``on_batch`` hears of each batch once it is stored.
     """
+    return StreamJob(scored, _delivery(sinks, rejects, on_batch), checkpoint)
+
+
+def monitored_scorer(scored: DataFrame, store: Sink, rejects: Sink, checkpoint: str, monitor: Monitor) -> StreamJob:
+    """``write_predictions`` with a preview and a report of every micro-batch in ``monitor``."""
+    sinks = [store, preview_stream(monitor.preview.write)]
+    return write_predictions(scored, sinks, rejects, checkpoint, monitor.report)
+
+
+def score_topic(
+    model: SentimentModel,
+    topic: Topic,
+    store: Store,
+    rejects: Sink,
+    checkpoint: str,
+    start: Start = "latest",
+    monitor: Monitor | None = None,
+) -> StreamJob:
+    """The always-on scorer: from a topic to a store, in bounded micro-batches and past any lost messages."""
+    scored = score_stream(model, read_review_stream(topic, checkpoint, start))
+    if monitor:
+        return monitored_scorer(scored, store.write, rejects, checkpoint, monitor)
+    return write_predictions(scored, [store.write], rejects, checkpoint)
+
+
+def score_with_model_in_service(
+    registry: ModelRegistry, messages: DataFrame, store: Sink, rejects: Sink, checkpoint: str
+) -> StreamJob:
+    """A scorer that uses, and notes in ``model_name``, the model that was in service when a message was sent.
+
+    Models too many to load together take turns within each micro-batch, so models can be added between runs.
+    """
+    deliver = _delivery([store], rejects, log.info)
+    oldest = next((name for _, name in registry.schedule()), None)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        def by_group(models: list[SentimentModel]) -> DataFrame:
+            names = [model.name for model in models]
+            # Messages older than every model have a null name, and go with the first group.
+            is_own = F.coalesce(F.array_contains(F.lit(names), F.col("model_name")), F.lit(oldest in (None, *names)))
+            scored = score_by_choice(models, parse_messages(batch.where(is_own)), "model_name")
+            return as_records(scored, ["model_name"], at="scored_at")
+
+        with cached(batch), scratch_folder(batch.sparkSession, "model-groups", checkpoint) as folder:
+            deliver(registry.for_all(by_group, folder), batch_id)
+
+    assigned = {"model_name": model_in_service(registry.schedule(), "sent_at"), "scored_at": F.current_timestamp()}
+    return StreamJob(messages.withColumns(assigned), score, checkpoint)
+
 
+def _delivery(sinks: Sequence[Sink], rejects: Sink, on_batch: Callable[[BatchReport], None]) -> Sink:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             report = _report(batch, batch_id)
@@ -78,26 +116,13 @@ def write_predictions(
             in_parallel(batch.sparkSession, lambda write: write[0](write[1], batch_id), writes)
         on_batch(report)
 
-    return StreamJob(scored, deliver, checkpoint)
-
-
-def score_topic(
-    model: SentimentModel, topic: Topic, store: Store, rejects: Sink, checkpoint: str, start: Start = "latest"
-) -> StreamJob:
-    """The always-on scorer: from a topic to a store, with a preview of each micro-batch in the log."""
-    scored = score_stream(model, read_review_stream(topic, checkpoint, start))
-    return write_predictions(scored, [store.write, log_preview()], rejects, checkpoint)
-
-
-def _as_records(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    lean = scored.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
-    return prediction_records(lean, [*ENVELOPE_COLUMNS, "status", "payload", *keep])
+    return deliver
 
 
 def _report(batch: DataFrame, batch_id: int) -> BatchReport:
     counts = batch.selectExpr(
         f"count_if(status = '{OK}')",
         f"count_if(status != '{OK}')",
-        f"any_value(struct(reviewer_id, predicted_sentiment)) FILTER (WHERE status = '{OK}')",
+        f"min_by(struct(reviewer_id, predicted_sentiment), message_id) FILTER (WHERE status = '{OK}')",
     )
     return BatchReport(batch_id, *counts.first())

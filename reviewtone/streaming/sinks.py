@@ -1,18 +1,14 @@
 """Building blocks for what happens to a micro-batch. Each may be repeated without harm."""
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import cached
-from reviewtone.operators.reports import sample_prediction
-from reviewtone.sources.stores import BatchTable
+from reviewtone.sources.batches import BatchTable, Snapshots
 from reviewtone.streaming.runner import Sink
 
-log = logging.getLogger(__name__)
-
 LEDGER = "batch_records bigint"
 
 
@@ -37,7 +33,7 @@ def with_ledger(handler: Sink, ledger: BatchTable) -> Sink:
     return fan_out([handler, shaped(lambda batch: batch.agg(F.count("*").alias("batch_records")), ledger.write)])
 
 
-def carry_forward(snapshots: BatchTable, merge: Callable[[DataFrame], DataFrame]) -> Sink:
+def carry_forward(snapshots: Snapshots, merge: Callable[[DataFrame], DataFrame]) -> Sink:
     """Publish, for each micro-batch, ``merge`` of its rows and the snapshot that preceded it.
 
     A repeated batch starts from the same snapshot again, so nothing is merged twice.
@@ -47,14 +43,3 @@ def carry_forward(snapshots: BatchTable, merge: Callable[[DataFrame], DataFrame]
         snapshots.write(merge(batch.unionByName(snapshots.latest(before=batch_id))), batch_id)
 
     return publish
-
-
-def log_preview(rows: int = 20) -> Sink:
-    """Show the first ``rows`` records of each micro-batch in the log."""
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        if log.isEnabledFor(logging.INFO):
-            for record in sample_prediction(batch, rows).collect():
-                log.info("Batch %d: %s", batch_id, record.asDict())
-
-    return show
