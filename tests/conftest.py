@@ -11,6 +11,7 @@ from reviewtone.model import SentimentModel
 from reviewtone.session import build_session
 from reviewtone.sources.models import ModelRegistry
 from tests.awkward import awkward_tables
+from tests.scenes import Scene
 from tests.support import write_tables
 
 
@@ -64,3 +65,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def model(spark: SparkSession, sample: str) -> SentimentModel:
     """The sample's chosen model."""
     return ModelRegistry.in_folder(spark, sample).get("tuned")
+
+
+@pytest.fixture
+def scene(spark: SparkSession, tmp_path: Path) -> Scene:
+    """An empty topic, and a folder for the job that reads it."""
+    return Scene(spark, tmp_path)

@@ -2,7 +2,10 @@
 
 import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -77,6 +80,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``records`` and ``bytes`` that the jobs of a ``with`` block write to shuffles."""
+    context, group, volume = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield volume
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        written = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        volume.update(records=written.shuffleWriteRecords(), bytes=written.shuffleWriteBytes())
+
+
 def within_binomial_noise(count: int, trials: int, chance: float) -> bool:
     """Whether ``count`` is a plausible number of successes: five standard deviations, plus one."""
     return abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 1

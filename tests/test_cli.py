@@ -8,7 +8,8 @@ import pytest
 from reviewtone.cli import main
 from reviewtone.plans.catalog import JOBS
 from reviewtone.schemas import RECORD_COLUMNS
-from reviewtone.sources.stores import BatchTable, read_predictions
+from reviewtone.sources.batches import BatchTable
+from reviewtone.sources.stores import read_predictions
 from tests.support import frame, table_rows
 
 
@@ -46,6 +47,13 @@ def test_the_test_split_reaches_the_archive_and_the_report(work, capsys):
     assert sum(entry["count"] for entry in report) == sum("reviewText" in review for review in test_split) > 0
 
 
+def test_a_scorer_can_be_watched_and_its_store_feeds_the_dashboards(work, capsys):
+    run(work, "feeds {0}/store {0}/feeds --state {0}/counts --drain", "report {0}/store sentiment-by-date")
+    assert (work / "feeds/sentiment-by-date.json").read_text() == capsys.readouterr().out.strip()
+    run(work, "watch {0}/scorer")
+    assert {"sample_reviewer_id", "review_text"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
 def test_imported_tables_feed_the_jobs_and_importing_again_doubles_nothing(spark, work):
     command = "import {0}/data --exports {0}/export.json --topic {0}/topic --store {0}/store --model {0}/model"
     run(work, command, command)

@@ -17,7 +17,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from reviewtone.sources.stores import BatchTable, MongoCollection, open_store
+from reviewtone.sources.batches import BatchTable
+from reviewtone.sources.stores import MongoCollection, open_store
 from reviewtone.sources.topics import FolderTopic, KafkaTopic, open_topic, publish_reviews
 from reviewtone.streaming.scoring import score_topic
 from tests.support import frame
@@ -108,6 +109,12 @@ def test_scoring_from_kafka_upserts_documents_by_topic_position(spark, model, wr
     assert json.loads(store.read().first().review_text) == connection
 
 
+def test_micro_batches_from_kafka_are_bounded_by_default(spark, model, written, tmp_path):
+    topic, store = KafkaTopic(spark, "broker.invalid:9092", format="stand_in"), BatchTable(spark, f"{tmp_path}/store")
+    score_topic(model, topic, store, store.write, f"{tmp_path}/checkpoint").step()
+    assert int(json.loads(store.read().first().review_text)["maxoffsetspertrigger"]) > 0
+
+
 def test_publishing_to_kafka_sends_values_without_keys(spark, written):
     topic = KafkaTopic(spark, "broker.invalid:9092", format="stand_in")
     assert publish_reviews(frame(spark, "reviews", [{"review_text": "été"}]), topic) == 1

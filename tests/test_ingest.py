@@ -14,11 +14,12 @@ from reviewtone.operators.messages import parse_messages
 from reviewtone.plans import datasets, ingest, streams
 from reviewtone.plans.ingest_sql import LOAD_REVIEW_FILES
 from reviewtone.schemas import REVIEW_COLUMNS, REVIEW_FIELDS, REVIEW_ID
+from reviewtone.sources.batches import BatchTable
 from reviewtone.sources.json_lines import read_reviews, read_splits, write_splits
 from reviewtone.sources.tables import read_table
 from reviewtone.sources.topics import FolderTopic
 from tests import exact
-from tests.support import assert_same_rows, rows, run_sql, table_rows, within_binomial_noise
+from tests.support import assert_same_rows, rows, run_sql, table_rows, within_binomial_noise, write_tables
 
 
 def assert_delivered(result: list[dict], inputs: list[tuple[int, str | bytes]], status: str) -> None:
@@ -68,10 +69,15 @@ def test_split_files_hold_every_review_once_and_a_rerun_repeats_them(spark, data
     assert_same_rows([[row[name] for name in REVIEW_COLUMNS] for row in first], reviews)
     sizes = Counter(row["split"] for row in first)
     assert all(within_binomial_noise(sizes[name], len(first), chance) for name, chance in zip(SPLITS, (0.8, 0.1, 0.1)))
-    assert spark.read.parquet(f"{tmp_path}/set_aside").count() == len(lines) - len(reviews)
+    assert spark.read.json(f"{tmp_path}/splits/split=set_aside").dropna().count() == len(lines) - len(reviews)
     assert_same_rows(rows(ingest.split_review_files(spark, data_dir, str(tmp_path))), first)
 
 
+def test_a_line_with_a_byte_order_mark_is_set_aside_wherever_it_stands(spark, tmp_path):
+    lines = [{"line_id": number, "file_name": "a", "line_text": '\ufeff{"reviewText": "x"}'} for number in range(40)]
+    assert ingest.split_review_files(spark, write_tables(tmp_path, review_lines=lines)).isEmpty()
+
+
 def test_unkeyed_split_draws_copies_separately_whatever_the_partitioning(spark):
     table = spark.range(6000).select(F.least("id", F.lit(3000)).alias("value"))
     once, again = (rows(split_dataset(table.repartition(parts), (2, 1, 1))) for parts in (1, 7))
@@ -137,6 +143,11 @@ def test_valid_lines_are_published_unchanged(spark, data_dir):
     assert_delivered(rows(ingest.publish_review_lines(spark, data_dir)), lines, "published")
 
 
+def test_publishing_reports_how_many_messages_it_sent(spark, awkward, tmp_path):
+    published = ingest.publish_review_lines(spark, awkward, str(tmp_path)).where("status = 'published'").count()
+    assert BatchTable(spark, f"{tmp_path}/sent", ingest.SENT).read().collect() == [(f"{tmp_path}/topic", published, 0)]
+
+
 def test_valid_messages_are_archived_unchanged(spark, data_dir):
     payloads = [(row["message_id"], row["payload"]) for row in table_rows(data_dir, "review_messages")]
     assert_delivered(rows(streams.archive_review_stream(spark, data_dir)), payloads, "archived")

@@ -1,6 +1,7 @@
 """Fitting, scoring, saving and loading, on small made-up corpora and against stock MLlib."""
 
 import random
+import shutil
 from dataclasses import astuple, replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from reviewtone.operators.evaluation import accuracy, precision_recall, tally_mo
 from reviewtone.operators.examples import assign_folds
 from reviewtone.operators.features import count_terms, fit_idf
 from reviewtone.operators.online import refine_model
-from reviewtone.operators.scoring import score_reviews
+from reviewtone.operators.scoring import score_reviews, score_side_by_side
 from reviewtone.operators.training import fit_classifier, fit_naive_bayes, train_pipeline, training_set
 from reviewtone.operators.tuning import cross_validate, select_best
 from reviewtone.sources.models import ModelRegistry, from_mllib_pipeline, load_model, save_model, to_mllib_pipeline
@@ -82,6 +83,31 @@ def test_a_two_class_pipeline_is_taken_over_and_a_foreign_one_refused(spark):
         from_mllib_pipeline(PipelineModel(stock.stages[1:]), "headless")
 
 
+def test_a_pipeline_keeps_its_own_stop_list_and_has_its_classes_recoded(spark, model, tmp_path):
+    examples, pipeline = corpus(spark), stock_pipeline(regParam=0.1)
+    pipeline.getStages()[1].setStopWords(["KETTLE", "love"])
+    stock = pipeline.fit(examples.withColumn("label", F.expr("(3 - label) % 3")))
+    stock.save(f"{tmp_path}/legacy")
+    save_model(spark, load_model(spark, f"{tmp_path}/legacy", "legacy"), f"{tmp_path}/saved")
+    imported, expected = load_model(spark, f"{tmp_path}/saved"), probabilities(stock, examples)[:, [0, 2, 1]]
+    for scorer in (imported, to_mllib_pipeline(imported)):
+        np.testing.assert_allclose(probabilities(scorer, examples), expected, atol=1e-12)
+    together = [row.predictions for row in score_side_by_side([imported, model], examples).collect()]
+    assert [classes["legacy"] for classes in together] == list(expected.argmax(axis=1))
+    assert [classes["tuned"] for classes in together] == list(probabilities(model, examples).argmax(axis=1))
+
+
+def test_a_pipeline_folder_without_weights_or_a_stage_is_refused_with_the_reason(spark, tmp_path):
+    stock = stock_pipeline(regParam=0.1).fit(corpus(spark))
+    stock.save(f"{tmp_path}/whole")
+    for left_out, reason in (("data", "lacks the weights of its stage IDF"), ("2_*", "lacks its stage HashingTF")):
+        shutil.copytree(tmp_path / "whole", tmp_path / left_out[0], ignore=shutil.ignore_patterns(left_out))
+        with pytest.raises(ValueError, match=reason):
+            load_model(spark, f"{tmp_path}/{left_out[0]}")
+    with pytest.raises(ValueError, match="A stage is missing after HashingTF"):
+        from_mllib_pipeline(PipelineModel(stock.stages[:3] + stock.stages[4:]), "unweighted")
+
+
 def test_saving_replaces_the_earlier_model(spark, model, tmp_path):
     save_model(spark, replace(model, name="earlier", weights=-model.weights), f"{tmp_path}/model")
     ruled_out = replace(model, intercepts=np.array([-np.inf, 0.5, 0.25]))

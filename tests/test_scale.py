@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewtone import storage
 from reviewtone.frames import collect_if_small, local_frame
 from reviewtone.operators import features
-from reviewtone.operators.messages import first_deliveries, usable_reviews
+from reviewtone.operators.messages import usable_reviews
 from reviewtone.operators.quality import offset_gaps
 from reviewtone.operators.scoring import score_reviews
 from reviewtone.operators.skew import lookup_join, number_copies, salted_join
@@ -17,8 +17,10 @@ from reviewtone.operators.vocabulary import frequent_terms
 from reviewtone.plans import text
 from reviewtone.plans.catalog import JOBS
 from reviewtone.sources import tables
+from reviewtone.sources.deliveries import SeenMessages
 from reviewtone.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, rows
+from reviewtone.streaming.live import live_feed
+from tests.support import assert_same_rows, physical_plan, rows, shuffle_volume
 
 # The most shuffles that each job's result may take on a large table.
 SHUFFLES = {
@@ -131,13 +133,34 @@ def test_copies_of_a_hot_row_are_numbered_by_many_tasks(spark, as_if_large):
     assert largest_partition(numbered) < 4_000
 
 
-def test_copies_of_a_hot_message_are_thinned_out_before_they_meet_in_one_task(spark, tmp_path):
-    spark.range(4_000, numPartitions=4).selectExpr("7L AS message_id").write.parquet(f"{tmp_path}/topic")
-    stream = first_deliveries(spark.readStream.schema("message_id bigint").parquet(f"{tmp_path}/topic"))
-    query = stream.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/state")
-    query.awaitTermination()
-    final, salted = (operator.numRowsUpdated for operator in query.lastProgress.stateOperators)
-    assert final == 1 <= salted <= 4
+def test_copies_of_a_hot_message_are_thinned_out_before_they_meet_and_stored_once(spark, tmp_path):
+    envelope = ("7L AS message_id", "0 AS topic_partition", "7L AS topic_offset", "timestamp_seconds(0) AS sent_at")
+    copies, seen = spark.range(4_000, numPartitions=4).selectExpr(*envelope), SeenMessages(spark, str(tmp_path))
+    with shuffle_volume(spark) as shuffled:
+        admitted = [seen.admit(copies, batch_id).collect() for batch_id in (0, 1)]
+    assert admitted == [[(7,)], []]
+    assert seen.entries.read().count() == 1
+    assert 0 < shuffled["records"] <= 16
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("split_review_files", 0), ("rescore_prediction_log", 0), ("repair_swapped_class_codes", 100)]
+)
+def test_jobs_that_rewrite_a_table_shuffle_none_of_its_rows(spark, sample, as_if_large, name, most):
+    with shuffle_volume(spark) as shuffled:
+        assert len(JOBS[name](spark, sample).collect()) > 1_000
+    assert shuffled["records"] <= most
+
+
+def test_a_live_feed_shuffles_only_the_texts_that_it_keeps(spark, tmp_path):
+    columns = ("id AS message_id", "timestamp_seconds(id) AS sent_at", "double(id % 3) AS predicted_sentiment")
+    noise = "array_join(transform(sequence(1, 30), n -> md5(string(id * 100 + n))), '') AS review_text"
+    records = spark.range(3_000).selectExpr(*columns, noise)
+    view = live_feed(records, str(tmp_path), f"{tmp_path}/checkpoint")
+    with shuffle_volume(spark) as shuffled:
+        view.job.sink(records, 0)
+    assert view.read().count() == 60
+    assert shuffled["bytes"] < 3_000 * 960 / 10
 
 
 def test_gaps_are_found_across_block_borders(spark):

@@ -8,66 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewtone.plans import streams
-from reviewtone.plans.streams_sql import SCORE_STREAM_SAVED_MODEL, STREAM_MODEL_ROLLOVER, STREAM_SHADOW_MODELS
+from reviewtone.plans.streams_sql import STREAM_MODEL_ROLLOVER, STREAM_SHADOW_MODELS
 from reviewtone.schemas import MESSAGE, MODEL, REJECT
-from reviewtone.sources import models
-from reviewtone.sources.stores import BatchTable, MessageTable
-from reviewtone.sources.topics import FolderTopic, read_review_stream
+from reviewtone.sources import models, topics
+from reviewtone.sources.deliveries import MessageTable, SeenMessages
 from reviewtone.streaming import live
 from reviewtone.streaming.backlog import Backlog
 from reviewtone.streaming.learning import VERDICT, learn_from_stream
-from reviewtone.streaming.runner import StreamJob, preview_stream, run_micro_batches, stopping
+from reviewtone.streaming.monitor import preview_stream
+from reviewtone.streaming.runner import StreamJob, run_micro_batches
 from reviewtone.streaming.scoring import accepted, score_stream, score_topic, write_predictions
 from reviewtone.streaming.sinks import LEDGER, fan_out, with_ledger
-from tests.support import assert_same_rows, frame, message, rows, run_sql, table_rows, write_tables
-
-PRAISE = {"reviewerID": "U1", "asin": "P1", "reviewText": "great great excellent love", "overall": 5}
-COMPLAINT = {"reviewerID": "U1", "asin": "P1", "reviewText": "awful broke flimsy useless refund " * 5, "overall": 1}
-
-
-class Scene:
-    """A topic that is read one publication per micro-batch, and folders for a job's outputs."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
-        self.topic = FolderTopic(spark, f"{folder}/topic", max_files_per_batch=1)
-
-    def send(self, *messages: dict) -> None:
-        self.topic.publish(frame(self.spark, "review_messages", messages).coalesce(1))
-
-    def stream(self):
-        return read_review_stream(self.topic, self.checkpoint, "earliest")
-
-    def table(self, name: str, schema) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
-
-
-@pytest.fixture
-def scene(spark, tmp_path) -> Scene:
-    return Scene(spark, tmp_path)
-
-
-def failing_once(sink, at: int):
-    """A sink that crashes the first time it has written batch ``at``."""
-    pending = {at}
-
-    def write(batch, batch_id: int) -> None:
-        sink(batch, batch_id)
-        if batch_id in pending:
-            pending.clear()
-            raise OSError("the store went away")
-
-    return write
-
-
-def crash_and_resume(job: StreamJob) -> None:
-    with pytest.raises(StreamingQueryException, match="the store went away"):
-        job.drain()
-    job.drain()
-
-
-def ids(df) -> list[int]:
-    return sorted(row.message_id for row in df.select("message_id").collect())
+from tests.scenes import COMPLAINT, PRAISE, Scene, crash_and_resume, failing_once, ids
+from tests.support import assert_same_rows, message, rows, run_sql, table_rows, write_tables
 
 
 def test_a_failed_sink_stops_the_scorer_and_a_restart_completes_every_output(scene, model):
@@ -157,12 +110,15 @@ def test_a_lateness_bound_drops_only_messages_beyond_it(scene, model):
     scene.send(message(1, PRAISE, hours=2400), message(2, PRAISE, hours=2370), message(3, COMPLAINT))
     view.job.drain()
     assert Counter((row.negative, row.positive) for row in view.read().collect()) == {(0, 1): 8}
+    seen = SeenMessages(scene.spark, scene.checkpoint)
+    assert (ids(seen.entries.read()), ids(seen.too_late())) == ([1, 2, 3], [3])
 
 
 def test_shadow_scoring_and_learning_respect_a_lateness_bound(scene, model):
-    verdicts, versions = scene.table("verdicts", VERDICT), scene.table("models", MODEL)
+    verdicts, versions = scene.table("verdicts", VERDICT), scene.snapshots("models", MODEL)
     learner = learn_from_stream(model, scene.stream(), verdicts.write, versions, f"{scene.folder}/learner", "2 days")
-    view = live.live_shadow_scores([model], model, scene.stream(), f"{scene.folder}/view", scene.checkpoint, "2 days")
+    registry = models.ModelRegistry(models.model_row(scene.spark, model))
+    view = live.live_shadow_scores(registry, model, scene.stream(), f"{scene.folder}/view", scene.checkpoint, "2 days")
     newest = message(1, PRAISE, hours=2400)
     for arrivals in ([newest], [newest, message(2, PRAISE, hours=2370), message(3, PRAISE)]):
         scene.send(*arrivals)
@@ -199,7 +155,7 @@ def test_a_retried_batch_is_not_learnt_twice(spark, model, tmp_path):
         scene = Scene(spark, tmp_path / name)
         for first in (0, 40):
             scene.send(*(message(number, {"reviewText": "zonk", "overall": 1}) for number in range(first, first + 60)))
-        verdicts, versions = scene.table("verdicts", VERDICT), scene.table("models", MODEL)
+        verdicts, versions = scene.table("verdicts", VERDICT), scene.snapshots("models", MODEL)
         run(learn_from_stream(model, scene.stream(), verdicts.write, versions, scene.checkpoint))
         classes = Counter((row.batch_id, row.prediction) for row in verdicts.read().collect())
         assert classes == {(0, 2.0): 60, (1, 0.0): 40}
@@ -211,20 +167,42 @@ def test_a_retried_batch_is_not_learnt_twice(spark, model, tmp_path):
     assert_same_rows(learn("crashed", with_crash), learn("smooth", StreamJob.drain))
 
 
+def test_batches_of_one_message_teach_a_new_word(scene, model):
+    for number in range(4):
+        scene.send(message(number, {"reviewText": "zonk", "overall": 1}))
+    verdicts, versions = scene.table("verdicts", VERDICT), scene.snapshots("models", MODEL)
+    learner = learn_from_stream(model, scene.stream(), verdicts.write, versions, scene.checkpoint)
+    replace(learner, partitions=1).drain()
+    first, *_, last = sorted(verdicts.read().collect())
+    assert (first.prediction, last.prediction, last.initial_prediction) == (2, 0, 2)
+    (learnt,) = models.models_from(versions.latest())
+    assert (learnt.weights != model.weights).any(axis=0).sum() == 1
+
+
 def test_a_handler_and_a_preview_see_rows_as_they_arrive(scene):
-    seen = []
+    seen, shown = [], scene.table("shown", "position int, message_id bigint")
 
     def note(batch, batch_id: int) -> None:
         seen.extend(ids(batch))
 
-    with (
-        stopping(run_micro_batches(scene.stream(), note, scene.checkpoint, "0 seconds")) as handled,
-        stopping(preview_stream(scene.stream(), f"{scene.folder}/shown", "memory", "arrivals")) as shown,
-    ):
-        scene.send(message(1, PRAISE))
-        handled.processAllAvailable()
-        shown.processAllAvailable()
-    assert seen == ids(scene.spark.table("arrivals")) == [1]
+    job = StreamJob(scene.stream(), fan_out([note, preview_stream(shown.write, rows=2)]), scene.checkpoint)
+    with run_micro_batches(job, "0 seconds") as query:
+        scene.send(*(message(number, PRAISE) for number in (9, 4, 6)))
+        query.processAllAvailable()
+    assert seen == [4, 6, 9]
+    assert shown.read().collect() == [(1, 4, 0), (2, 6, 0)]
+
+
+def test_a_folder_topic_is_read_in_bounded_batches_from_any_segment_on(scene, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_BATCH_BYTES_PER_CORE", 1)
+    topic, taken = topics.open_topic(scene.spark, scene.topic.path), []
+    scene.send(message(0, PRAISE))
+    (scene.folder / "topic/segment=7").mkdir()
+    stream = topics.read_review_stream(topic, scene.checkpoint)
+    for number in (8, 9, 10):
+        scene.send(message(number, PRAISE))
+    StreamJob(stream, lambda batch, _: taken.append(ids(batch)), scene.checkpoint).drain()
+    assert taken == [[8], [9], [10]]
 
 
 def test_a_served_job_stops_on_a_signal_and_resumes_later(scene):
@@ -272,11 +250,6 @@ def test_running_a_finished_job_again_adds_nothing(spark, awkward, tmp_path):
     assert sum(row["count"] for row in second) == len(table_rows(awkward, "prediction_log"))
 
 
-def test_the_always_on_scorer_stores_everything_sent_while_it_runs(spark, awkward):
-    stored = rows(streams.score_live_topic_from_latest(spark, awkward))
-    assert_same_rows(stored, run_sql(awkward, SCORE_STREAM_SAVED_MODEL).to_pylist())
-
-
 def test_learning_from_the_topic_beats_the_unchanged_model(spark, sample):
     first, *later = sorted(rows(streams.update_model_from_stream(spark, sample)), key=lambda row: row["batch_id"])
     assert first["accuracy"] == first["initial_accuracy"]
