@@ -47,7 +47,7 @@ def written(spark, tmp_path):
             self.options = options
 
         def read(self, partition):
-            yield (None, None, None, None, json.dumps(self.options), None, None, 2.0, None, 0)
+            yield (None, None, None, None, json.dumps(self.options), None, None, 2.0, None, 7, 0)
 
     class Records(SimpleDataSourceStreamReader):
         """One message at offset 7 of partition 2, whose review text is the reader's options."""
