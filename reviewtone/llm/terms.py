@@ -15,18 +15,20 @@ from reviewtone.llm.words import WHITE_SPACE, Words, split_words
 
 # A stem is the beginning of a word and is written with a star, as in "idio*". It needs no knowledge of the language.
 STEM_LENGTHS = (4, 6)
+# Rates are per this many words. Every text counts as that much longer, so that a tiny one has no huge rates.
+RATE_WORDS = 100
 
 _SEPARATORS = WHITE_SPACE + string.punctuation
 # Punctuation outside ASCII that clings to words.
 _MARKS = "¡«»¿–—‘’‚“”„…‹› "
 
 
-class TermCounts(NamedTuple):
-    """A sparse matrix: text ``texts[i]`` holds term ``terms[i]`` ``counts[i]`` times."""
+class TermRates(NamedTuple):
+    """A sparse matrix: text ``texts[i]`` holds term ``terms[i]`` at the rate ``rates[i]``."""
 
     texts: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    rates: np.ndarray
 
 
 class TermList:
@@ -48,14 +50,18 @@ class TermList:
             matches |= numbers >= 0
         return np.diff(np.searchsorted(np.flatnonzero(matches.take(words.index)), words.first))
 
-    def counts(self, words: Words) -> TermCounts:
-        """Count each term in each text."""
+    def rates(self, words: Words) -> TermRates:
+        """Give each term of each text the square root of its count per ``RATE_WORDS`` words.
+
+        Several different terms thus weigh more than one that is repeated, and a stray one in a long text little.
+        """
         keys = [np.empty(0, np.int64)]
         for numbers in self._numbers(words):
             places = np.flatnonzero((numbers >= 0).take(words.index))
             keys.append(words.owner[places] << 32 | numbers[words.index[places]])
         cells, counts = np.unique(np.concatenate(keys), return_counts=True)
-        return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts)
+        texts = cells >> 32
+        return TermRates(texts, cells & 0xFFFFFFFF, np.sqrt(counts / (1 + words.counts[texts] / RATE_WORDS)))
 
     def _numbers(self, words: Words) -> list[np.ndarray]:
         """For each kind of term, give the one that each different word matches, or -1."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewtone.llm.label_model import LabelModel, sigmoid
 from reviewtone.llm.tables import draw, id_and_text
 from reviewtone.llm.tasks import chunks, list_column, map_chunks, ship_library
-from reviewtone.llm.terms import TermCounts, TermList, plain_words, typical_terms
+from reviewtone.llm.terms import TermList, TermRates, plain_words, typical_terms
 from reviewtone.llm.voters import LEXICONS, PATTERNS, Voters
 from reviewtone.llm.workspace import Workspace, workspace
 
@@ -30,12 +30,12 @@ MINED_PRECISION = 0.9
 MAX_VOTE_PATTERNS = 200_000
 
 _SWEEPS = 40
-_L1_PENALTY, _L2_PENALTY = 0.3, 0.02
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier on the log counts of ``terms``, with the voters and label model that taught it."""
+    """A linear classifier on the rates of ``terms``, with the voters and label model that taught it."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Give every row of ``docs(doc_id, text)`` a ``score`` from 0 to 1 and ``predicted``, without a shuffle.
 
     ``predicted`` is 1 from ``threshold`` on, a tie included. A null or empty text scores like any text without a
-    known term. Long texts are read whole. Null ids and repeated rows pass through, and no rows give no rows.
+    known term. Long texts are judged whole. Null ids and repeated rows pass through, and no rows give no rows.
     """
     scored = id_and_text(docs).select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -103,8 +103,8 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         margins = np.full(len(texts), intercept)
         for rows in chunks(texts):
-            found = terms.counts(plain_words(texts[rows]))
-            np.add.at(margins[rows], found.texts, weights[found.terms] * _damped(found.counts))
+            found = terms.rates(plain_words(texts[rows]))
+            np.add.at(margins[rows], found.texts, weights[found.terms] * found.rates)
         return pa.array(sigmoid(margins))
 
     return score(F.col("text").cast("string"))
@@ -147,27 +147,27 @@ def _fit_label_model(marked: DataFrame, voters: Voters) -> LabelModel:
     return LabelModel.fit(voters.unpack(packed), counts, known, voters.first_guess(packed))
 
 
-def _design(examples: DataFrame, terms: TermList) -> tuple[TermCounts, np.ndarray]:
-    """Fetch the term counts and labels of a bounded sample."""
+def _design(examples: DataFrame, terms: TermList) -> tuple[TermRates, np.ndarray]:
+    """Fetch the term rates and labels of a bounded sample."""
 
     def count(chunk: pa.RecordBatch) -> list:
-        found = terms.counts(plain_words(chunk["text"]))
+        found = terms.rates(plain_words(chunk["text"]))
         offsets = np.searchsorted(found.texts, np.arange(len(chunk) + 1))
-        return [list_column(offsets, found.terms), list_column(offsets, found.counts), chunk["label"]]
+        return [list_column(offsets, found.terms), list_column(offsets, found.rates), chunk["label"]]
 
-    table = map_chunks(examples, count, "terms array<int>, counts array<int>, label double").toArrow()
+    table = map_chunks(examples, count, "terms array<int>, rates array<double>, label double").toArrow()
     texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
-    cells = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    return TermCounts(texts, *cells), table["label"].to_numpy()
+    cells = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "rates"))
+    return TermRates(texts, *cells), table["label"].to_numpy()
 
 
-def _fit_logistic(found: TermCounts, labels: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_logistic(found: TermRates, labels: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the cross-entropy against soft labels by coordinate descent, under an elastic-net penalty.
 
     Weights are not negative, so harmless text cannot excuse abuse, however much of it there is. The terms that
     are listed in a lexicon also share one weight, which covers those that the sample lacks.
     """
-    values, by_term = _damped(found.counts), np.argsort(found.terms, kind="stable")
+    values, by_term = found.rates, np.argsort(found.terms, kind="stable")
     cells = np.split(by_term, np.searchsorted(found.terms[by_term], np.arange(1, len(is_listed) + 1)))[:-1]
     pooled = np.bincount(found.texts, values * is_listed[found.terms])
     columns = [(np.flatnonzero(pooled), pooled[pooled > 0]), *((found.texts[some], values[some]) for some in cells)]
@@ -185,7 +185,3 @@ def _fit_logistic(found: TermCounts, labels: np.ndarray, is_listed: np.ndarray)
         p = sigmoid(margins)
         margins -= np.clip((p - labels).sum() / (p @ (1 - p)), -1, 1)
     return weights[1:] + weights[0] * is_listed, float(margins[-1])
-
-
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return np.log2(1.0 + counts)

@@ -48,7 +48,7 @@ def test_hand_labels_teach_another_language_and_odd_rows_get_a_score(spark):
     model = fit_toxicity_model(documents(spark, rows + rows[:50]), table(spark, labels, LABELS), sample_rows=300)
 
     held_out = comments(3, 100, [*insults, "grüxxlich"])
-    odd = [(None, text) for text in ODD_TEXTS * 2] + [(0, "fine " * 400_000 + " ".join(insults))]
+    odd = [(None, text) for text in ODD_TEXTS * 2] + [(0, "fine " * 400_000 + " ".join(insults * 3_000))]
     asked = documents(spark, held_out + odd)
     found = score_toxicity(asked, model).collect()
     assert [row.predicted for row in found] == [int(n is not None and n % 5 == 0) for n, _ in held_out + odd]
