@@ -13,7 +13,7 @@ from reviewtone.llm.piece_model import Kind, Piece, PieceModel
 from reviewtone.llm.tables import id_and_text
 from reviewtone.llm.tasks import ModelFile, list_column, map_chunks, offsets_of
 from reviewtone.llm.transducer import SPACE, Lexicon, Normaliser
-from reviewtone.llm.words import WordIds, cut_strings, value_bytes
+from reviewtone.llm.words import WordIds, cut_strings, ids_of_texts, value_bytes
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -75,7 +75,8 @@ class PieceCodec:
         is_edge[_word_starts(data)] |= not self._pieces_span_words
         edges = np.flatnonzero(is_edge)
         words = cut_strings(data, edges).dictionary_encode()
-        offsets, ids = self._word_ids.of_texts(words.dictionary, words.indices, np.searchsorted(edges, text_starts))
+        first = np.searchsorted(edges, text_starts)
+        offsets, ids = ids_of_texts(self._word_ids.of(words.dictionary), words.indices, first)
         # Neighbouring characters that the model does not know share one id.
         unknown = np.flatnonzero(ids == self._lexicon.unknown_id)
         merged = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)

@@ -4,20 +4,23 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reviewtone.llm.tasks import offsets_of
-from reviewtone.llm.words import WHITE_SPACE, WordIds, split_words
+from reviewtone.llm.words import WHITE_SPACE, WordIds, ids_of_texts, split_words
 
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = "".join(f"{space}New York,{space * 2}it's 12 of the{space}" for space in WHITE_SPACE)
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, truncation or padding.
 
     If the tokenizer cuts at white space and drops it, a text's ids are those of its words in a row. Each
-    different word is then encoded only once, which is several times faster.
+    different word is then encoded only once, which is several times faster. If it also ignores case and cuts
+    before punctuation, "Word", "word," and "word." share that one encoding. Both are found out by trying.
     """
 
     def __init__(self, definition: bytes):
@@ -26,18 +29,28 @@ class TextEncoder:
         self._tokenizer.no_padding()
         by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
         self._word_ids = WordIds(self._encode_words) if by_word == self._ids(_SPACING_PROBE) else None
+        self._folds_words = self._ids("New YORK, etc. Café, A.") == self._ids("new york , etc . café , a .")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the offsets of the texts and all their ids. Null counts as empty."""
         if self._word_ids:
             words = split_words(texts)
-            return self._word_ids.of_texts(words.vocabulary, words.index, words.first)
+            return ids_of_texts(self._vocabulary_ids(words.vocabulary), words.index, words.first)
         ids = [np.array(self._ids(text or ""), "<i4") for text in texts.to_pylist()]
         return offsets_of([len(some) for some in ids]), np.concatenate(ids)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _vocabulary_ids(self, words: pa.Array) -> pa.Array:
+        if not self._folds_words:
+            return self._word_ids.of(words)
+        is_plain, letters = pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_rtrim(words, ".,")
+        heads = pc.if_else(is_plain, pc.ascii_lower(letters), words)
+        marks = pc.if_else(pc.and_(is_plain, pc.not_equal(letters, words)), pc.utf8_slice_codeunits(words, -1), "")
+        parts = (part.dictionary_encode() for part in (heads, marks))
+        return pc.binary_join_element_wise(*(self._word_ids.of(p.dictionary).take(p.indices) for p in parts), b"")
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         codes = []
         for start in range(0, len(words), _WORDS_PER_CALL):

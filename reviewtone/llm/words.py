@@ -88,7 +88,7 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordIds:
     """Token ids of words, from an encoder that is asked only about words that a bounded cache lacks."""
 
-    CAPACITY = 400_000
+    CAPACITY = 600_000
     LONGEST_CACHED = 32
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
@@ -96,8 +96,8 @@ class WordIds:
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
-    def of_texts(self, vocabulary: pa.Array, index: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the offsets and ids of texts that are laid out as in ``Words``."""
+    def of(self, vocabulary: pa.Array) -> pa.Array:
+        """Return the ids of each of some different words."""
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         codes = list(map(self._known.get, words))
         missing = [place for place, code in enumerate(codes) if code is None]
@@ -108,5 +108,10 @@ class WordIds:
         if len(self._known) > self.CAPACITY:
             # Frequent words are met early, so the oldest entries are the ones worth keeping.
             self._known = dict(islice(self._known.items(), self.CAPACITY * 2 // 3))
-        data, offsets = value_bytes(pa.array(codes, pa.large_binary()).take(index))
-        return offsets[first] // 4, data.view("<i4")
+        return pa.array(codes, pa.binary())
+
+
+def ids_of_texts(word_ids: pa.Array, index: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the offsets and ids of texts that are laid out as in ``Words``, given the ids of their vocabulary."""
+    data, offsets = value_bytes(word_ids.cast(pa.large_binary()).take(index))
+    return offsets[first] // 4, data.view("<i4")
