@@ -44,7 +44,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     their digest, and a repeated row counts once. A null role is ``unknown``, a null text is empty, and texts are
     never cut or escaped. Rows without ``conv_id`` belong to no conversation. No rows give no rows.
     """
-    kept = _clean(turns, part_turns).join(maximal_conversations(turns, part_turns), "conv_id")
+    kept = _clean(turns, part_turns).join(maximal_conversations(turns, part_turns), ["conv_id", "part"])
     parts = kept.groupBy("conv_id", "part", "copies").agg(
         F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns")
     )
@@ -59,7 +59,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Return ``conv_id`` and ``copies`` of the conversations that ``format_chats`` keeps."""
+    """Return ``conv_id``, ``copies`` and each ``part`` of the conversations that ``format_chats`` keeps."""
     digests = _clean(turns, part_turns).select("conv_id", "part", "turn", "digest").distinct()
     with workspace(turns.sparkSession, "chat-prefixes") as work:
         placed = _before_each_turn(work.table(digests).withColumn("place", F.lit(1)), ["place"], F.sum, operator.add)
@@ -70,7 +70,8 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
         name = ["place", *_HALVES]
         different = wholes.groupBy(*name).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
         maximal = different.join(prefixes.select(*name).distinct(), name, "left_anti")
-        return lasting_table(maximal.select("conv_id", "copies"), "maximal-chats")
+        parts = terms.select("conv_id", "part").distinct()
+        return lasting_table(maximal.select("conv_id", "copies").join(parts, "conv_id"), "maximal-chats")
 
 
 def _clean(turns: DataFrame, part_turns: int) -> DataFrame:
