@@ -209,13 +209,15 @@ def _candidates(groups: DataFrame, similarity: Similarity, work: Workspace) -> D
 
     meeting = by_label.alias("a").join(by_label.alias("b"), "token")
     fitting = meeting.where((F.col("a.label") < F.col("b.label")) & can_cover("a", "b") & can_cover("b", "a"))
-    probing = probes.select("label", "group_id").distinct()
+    probing = probes.select("label", F.struct("cost", "group_id")).distinct()
+    # The smaller group of a pair is the query, which travels to the larger.
+    query, target = (pick("one", "other")["group_id"] for pick in (F.least, F.greatest))
     pairs = (
-        fitting.select(F.col("a.label").alias("query_label"), F.col("b.label").alias("target_label"))
+        fitting.select(F.col("a.label").alias("one_label"), F.col("b.label").alias("other_label"))
         .distinct()
-        .join(probing.toDF("query_label", "query_id"), "query_label")
-        .join(probing.toDF("target_label", "target_id"), "target_label")
-        .select("query_id", "target_id")
+        .join(probing.toDF("one_label", "one"), "one_label")
+        .join(probing.toDF("other_label", "other"), "other_label")
+        .select(query.alias("query_id"), target.alias("target_id"))
         .union(groups.where("mixed").select("group_id", "group_id"))
     )
     contents = groups.select("group_id", "content")
@@ -234,12 +236,14 @@ def _probes(groups: DataFrame, similarity: Similarity, work: Workspace) -> DataF
 
     def choose(batch: pa.RecordBatch) -> Iterator[tuple]:
         for group_id, label, content, tokens in zip(*batch.columns):
-            chosen = Group.read(content).probes(tokens.values.to_numpy(), similarity)
+            group = Group.read(content)
+            chosen = group.probes(tokens.values.to_numpy(), similarity)
             if count := len(chosen[0]):
-                yield pa.repeat(group_id, count), pa.repeat(label, count), *chosen
+                yield *(pa.repeat(value, count) for value in (group_id, label, len(group.places))), *chosen
 
     ranked = groups.join(shared, "group_id").select("group_id", "label", "content", "shared")
-    return map_batches(ranked, choose, "group_id bigint, label bigint, token bigint, least bigint, greatest bigint")
+    schema = "group_id bigint, label bigint, cost bigint, token bigint, least bigint, greatest bigint"
+    return map_batches(ranked, choose, schema)
 
 
 def _opened(pairs: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
