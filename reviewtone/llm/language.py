@@ -99,9 +99,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages of ``labelled(doc_id, text, lang)`` from a sample of about ``sample_rows`` rows.
 
-    The sample and the ``landmarks`` are shared evenly between the languages, and ``doc_id`` only draws them. Rows
-    without a language or without a letter are skipped, and repeated texts count once. Without any usable row the
-    model knows no language. More languages than landmarks are refused.
+    The sample and the ``landmarks`` are shared evenly between the languages, and ``doc_id`` only helps to draw
+    them. Rows without a language or without a letter are skipped, and repeated texts count once. Without any
+    usable row the model knows no language. More languages than landmarks are refused.
     """
     spark = labelled.sparkSession
     rows = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna(subset="lang")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.functions.draws import uniform_draw
 from reviewtone.sources.tables import table_path
 from reviewtone.storage import size_in_bytes
 
@@ -28,5 +29,5 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def draw(purpose: str) -> Column:
-    """A number in [0, 1) that depends only on ``doc_id`` and ``purpose``, so that a retried task draws alike."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "doc_id"), 11) / 2**53
+    """A number in [0, 1) for each different ``doc_id`` and ``text``, which a retried task draws again."""
+    return uniform_draw(F.struct("doc_id", "text"), purpose)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.functions.draws import uniform_draw
 from reviewtone.llm.label_model import LabelModel, sigmoid
 from reviewtone.llm.tables import draw, id_and_text
 from reviewtone.llm.tasks import chunks, list_column, map_chunks, ship_library
@@ -114,7 +115,8 @@ def _hand_labels(labels: DataFrame, most: int) -> DataFrame:
     """Draw at most ``most`` labelled ids, each with the share of its labels that say toxic."""
     is_toxic = (F.col("toxic").cast("int") != 0).cast("double")
     marks = labels.select(F.col("doc_id").cast("bigint"), is_toxic.alias("label")).dropna()
-    return marks.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(draw("hand label")).limit(most)
+    shares = marks.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return shares.orderBy(uniform_draw("doc_id", "hand label")).limit(most)
 
 
 def _different(examples: DataFrame, work: Workspace) -> DataFrame:
