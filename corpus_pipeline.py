@@ -5,6 +5,8 @@ they keep. Null and empty texts count as clean and as copies of each other, so o
 a lone end-of-document token. Long texts are read whole, a repeated row stays once, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from reviewtone.llm.tables import read_corpus, spread
 from reviewtone.llm.token_groups import Similarity
 from reviewtone.llm.toxicity import drop_toxic
 from reviewtone.llm.workspace import lasting_table, workspace
+from reviewtone.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.table(stage(spark, docs, sf_dir))
         return lasting_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.result)
