@@ -58,7 +58,8 @@ def jaccard_components(
     with workspace(docs.sparkSession, "jaccard") as work:
         described = _describe(id_and_text(docs), similarity, work)
         sets, anchors = _different_sets(described, work)
-        families = connected_components(_links_to_leaders(sets, anchors, similarity), work)
+        crowded = anchors.where(F.col("load") > group_tokens)
+        families = connected_components(_links_to_leaders(sets, crowded, similarity), work)
         groups = _partition(sets, anchors, families, group_tokens, work)
 
         def connect(pairs: pa.RecordBatch) -> Iterator[tuple]:
@@ -145,17 +146,17 @@ def _own_tokens(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _different_sets(described: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Return one row per different set, and one per set and min-hash with that anchor's ``leader`` and ``holders``."""
+    """Return one row per different set, and one per set and min-hash with that anchor's ``leader`` and ``load``."""
     alike = [F.any_value(column).alias(column) for column in ("n_shingles", "anchors", "tokens")]
     sets = work.table(described.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("set_id"), *alike))
-    anchored = sets.select("set_id", "n_shingles", F.explode("anchors").alias("anchor"))
+    anchored = sets.selectExpr("set_id", f"n_shingles + {MEMBER_TOKENS} AS cost", "explode(anchors) AS anchor")
     leader = F.min_by("set_id", F.xxhash64("set_id", "anchor"))
-    buckets = work.table(anchored.groupBy("anchor").agg(leader.alias("leader"), F.count("*").alias("holders")))
+    buckets = work.table(anchored.groupBy("anchor").agg(leader.alias("leader"), F.sum("cost").alias("load")))
     return sets, work.table(anchored.join(buckets, "anchor"))
 
 
 def _links_to_leaders(sets: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each set with the leaders of its anchors. The links found make the families that groups are cut from."""
+    """Compare each set with the leaders of its anchors, to find the families that are too large for one group."""
     leaders = sets.select(F.col("set_id").alias("leader"), F.col("tokens").alias("leader_tokens"))
     pairs = anchors.where("set_id != leader").groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
     both = sets.join(pairs, "set_id").withColumn("leader", F.explode("leaders")).join(leaders, "leader")
@@ -172,10 +173,10 @@ def _partition(
     Groups with one ``label`` need not be compared: it names a family, or else the group itself.
     """
     membership = families.selectExpr("explode(array(node, component)) AS set_id", "component AS family").distinct()
-    popular = F.max(F.struct("holders", "anchor"))["anchor"]
+    popular = F.max(F.struct("load", "anchor"))["anchor"]
     keyed = (
         anchors.groupBy("set_id")
-        .agg(popular.alias("anchor"), (F.max("n_shingles") + MEMBER_TOKENS).alias("cost"))
+        .agg(popular.alias("anchor"), F.max("cost").alias("cost"))
         .join(membership, "set_id", "left")
         .withColumn("cluster", F.coalesce("family", "anchor"))
     )
