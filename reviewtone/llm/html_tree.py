@@ -62,11 +62,15 @@ class Role(Enum):
 
 @dataclass(slots=True)
 class Element:
-    """A subtree. It holds the page's blocks from ``first`` to ``stop``, and ``path`` hashes the tags above it."""
+    """A subtree, which holds the page's blocks from ``first`` to ``stop``.
+
+    ``path`` hashes the tags that lead to it. ``slot`` also hashes their classes, and so names a place in the layout.
+    """
 
     tag: str
     role: Role
     path: int
+    slot: int
     first: int
     stop: int = 0
     digest: int = 0
@@ -84,7 +88,7 @@ class Page:
         self.blocks: list[str] = []
         self.linked: list[int] = []
         self.elements: list[Element] = []
-        self._stack = [Element("", Role.PLAIN, 0, 0)]
+        self._stack = [Element("", Role.PLAIN, 0, 0, 0)]
         self._open: Counter[str] = Counter()
         self._pending: list[str] = []
         self._pending_linked = self._unshown = 0
@@ -114,7 +118,7 @@ class Page:
             self._pending_linked += len(text) if self._open["a"] else 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        role = _role(tag, attributes)
+        role, classes = _read_attributes(tag, attributes)
         if tag in BLOCK_TAGS:
             self._end("p")
             if tag in IMPLIED_ENDS:
@@ -124,9 +128,10 @@ class Page:
         elif role is Role.FURNITURE:
             role = Role.UNSHOWN
         if tag not in VOID_TAGS and not (attributes.endswith("/") and (self._unshown or tag == "svg")):
-            above = self._stack[-1].path
-            path = xxhash.xxh3_64_intdigest(tag.encode(), above) if tag in BLOCK_TAGS else above
-            self._stack.append(Element(tag, role, path, len(self.blocks)))
+            path, slot = self._stack[-1].path, self._stack[-1].slot
+            if tag in BLOCK_TAGS:
+                path, slot = _digest(tag, path), _digest(tag + classes, slot)
+            self._stack.append(Element(tag, role, path, slot, len(self.blocks)))
             self._open[tag] += 1
             self._unshown += role is Role.UNSHOWN
 
@@ -161,7 +166,7 @@ class Page:
     def _end_block(self) -> None:
         if self._pending and not self._unshown:
             if text := " ".join("".join(self._pending).split()):
-                leaf = Element("", Role.PLAIN, self._stack[-1].path, len(self.blocks))
+                leaf = Element("", Role.PLAIN, self._stack[-1].path, self._stack[-1].slot, len(self.blocks))
                 self.blocks.append(text)
                 self.linked.append(self._pending_linked)
                 self._finish(leaf, _digest(text, leaf.path))
@@ -173,8 +178,8 @@ class Page:
         self._stack[-1].children.append(digest)
 
 
-def _digest(content: str, path: int) -> int:
-    return xxhash.xxh3_64_intdigest(content.encode(), path) >> 1
+def _digest(content: str, seed: int) -> int:
+    return xxhash.xxh3_64_intdigest(content.encode(), seed) >> 1
 
 
 def _decode(raw: str) -> str:
@@ -183,8 +188,14 @@ def _decode(raw: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str) -> Role:
+def _read_attributes(tag: str, attributes: str) -> tuple[Role, str]:
+    """Return an element's role and its classes, except those of a whole page or article, which describe the content."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = "" if tag in ("html", "body", "main", "article") else values.get("class", "")
+    return _role(tag, values), classes
+
+
+def _role(tag: str, values: dict[str, str]) -> Role:
     declared = values.get("role", "").lower()
     words = {word.lower() for word in _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")}
     if tag in ("html", "body"):

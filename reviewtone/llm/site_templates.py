@@ -1,8 +1,8 @@
 """Main text of web pages by site template removal.
 
 Every subtree of every page is hashed, Spark counts the hashes per host, and the subtrees that recur on many pages
-of their host are deleted. That needs no knowledge of a site's markup. Counting cannot see what changes from page
-to page, such as adverts and comments, nor help a host with one page, so the markup's own hints remove those.
+of their host are deleted. That needs no knowledge of a site's markup. Counting cannot see what is new on every
+page, such as reader comments, nor help a host with one page, so the markup's own hints remove those.
 
 Pages are parsed twice, to count and to cut, which is cheaper than storing or shuffling their trees.
 """
@@ -14,7 +14,7 @@ from itertools import accumulate, compress
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.llm.html_tree import Element, Page, Role
@@ -34,10 +34,16 @@ class TemplateRule:
 
     Inside an element that is marked as the article, chance must be ruled out as well: the count has to exceed
     that share by the square root of the host's pages, which is at least two standard deviations.
+
+    Sites also rotate teasers or adverts through one slot of their layout. If subtrees with ``min_pages`` and
+    ``rotating_share`` fill ``slot_share`` of a slot, they are template too. An article's slot is mostly filled by
+    text that occurs once, so the lines that articles often quote stay.
     """
 
     min_pages: int = 3
     min_share: float = 0.5
+    rotating_share: float = 0.002
+    slot_share: float = 0.7
 
 
 def extract_main_text(
@@ -82,19 +88,26 @@ def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         articles, subtrees = [], []
         for page in map(Page, chunk["html"].to_pylist()):
             articles.append(xxhash.xxh3_128_digest(main_text(page, {})[0].encode()))
-            subtrees.append(sorted({element.digest for element in page.elements}))
+            subtrees.append(list({element.digest: element.slot for element in reversed(page.elements)}.items()))
         return [chunk["host"], articles, subtrees]
 
     hosted = _with_host(pages).select("host", "html").dropna()
-    hashed = map_chunks(hosted, hash_subtrees, "host string, article binary, subtrees array<bigint>", sized_by="html")
+    schema = "host string, article binary, subtrees array<struct<digest: bigint, slot: bigint>>"
+    hashed = map_chunks(hosted, hash_subtrees, schema, sized_by="html")
     with workspace(pages.sparkSession, "page-subtrees") as work:
         different = work.table(hashed.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees")))
-        sizes = work.table(different.groupBy("host").agg(F.count("*").alias("pages")))
-        counts = different.select("host", F.explode("subtrees").alias("digest")).groupBy("host", "digest").count()
-        excess = F.col("count") - rule.min_share * F.col("pages")
+        sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+        subtrees = different.select("host", F.inline("subtrees"))
+        fillings = work.table(subtrees.groupBy("host", "slot").agg(F.count("*").alias("fillings")).join(sizes, "host"))
+        counts = subtrees.groupBy("host", "digest").agg(F.count("*").alias("count"), F.min("slot").alias("slot"))
+        count, total = F.col("count"), F.col("pages")
         # A host keeps at most its average page's subtrees divided by the share, however many pages it has.
-        recurring = counts.where(F.col("count") >= rule.min_pages).join(sizes, "host").where(excess >= 0)
-        template = F.map_from_entries(F.collect_list(F.struct("digest", excess >= F.sqrt("pages"))))
+        frequent = work.table(counts.where(count >= rule.min_pages)).join(fillings, ["host", "slot"])
+        frequent = work.table(frequent.where(count >= min(rule.min_share, rule.rotating_share) * total))
+        rotates = F.sum(count).over(Window.partitionBy("host", "slot")) >= rule.slot_share * F.col("fillings")
+        recurring = frequent.withColumn("rotates", rotates).where(F.col("rotates") | (count >= rule.min_share * total))
+        beyond_chance = count >= rule.min_share * total + F.sqrt(total)
+        template = F.map_from_entries(F.collect_list(F.struct("digest", beyond_chance)))
         return lasting_table(recurring.groupBy("host").agg(template.alias("template")), "site-templates")
 
 

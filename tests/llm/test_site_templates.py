@@ -22,6 +22,10 @@ def test_subtrees_that_recur_on_a_host_go_although_no_markup_gives_them_away(spa
         "//inside.example/{}": [(f"<article><p>{words(n)}{chrome}</article>", [words(n)]) for n in range(6)],
         "//quoting.example/{}": [(f"<article><p>{n}<p>{quote}</article>", [str(n), quote]) for n in range(3)],
         "//copies.example/{}": [(f"<p class=ad>{n}</p><article>{quote}</article>", [quote]) for n in range(30)],
+        "//rotating.example/{}": [
+            (f"<div class=a><p>{words(f'ad {n % 5}')}</div><div class=b><p>{n}<p>{line}", [str(n), line])
+            for n, line in enumerate([quote] * 5 + [words(f"own {n}") for n in range(15)])
+        ],
     }
     made = [(url.format(n), *page) for url, pages in sites.items() for n, page in enumerate(pages)]
     made += [(None, "<p>no url", ["no url"]), ("//plain.example", None, []), ("nonsense", "", [])]
