@@ -89,7 +89,7 @@ def _cut_rows(docs: DataFrame, rule: RepeatRule, rank: str | None) -> DataFrame:
 
     # A hash join spares sorting the texts. A function marked as non-deterministic is not copied into later filters.
     joined = rows.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left")
-    return joined.withColumn("cut", cut.asNondeterministic()("text", "spans"))
+    return joined.withColumn("cut", cut.asNondeterministic()(F.make_valid_utf8("text"), "spans"))
 
 
 def _repeated_spans(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFrame:

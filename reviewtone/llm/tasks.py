@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,12 +35,16 @@ def map_chunks(
     max_bytes: int = CHUNK_BYTES,
     max_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Apply ``work`` to chunks of whole rows. It returns one array or list per column of ``schema``."""
+    """Apply ``work`` to chunks of whole rows. It returns one array or list per column of ``schema``.
+
+    Spark lets a string hold any bytes. Those that are not UTF-8 reach ``work`` as U+FFFD.
+    """
 
     def chunked(batch: pa.RecordBatch) -> Iterator[Sequence]:
         return (work(batch[rows]) for rows in chunks(batch[sized_by], max_bytes, max_rows))
 
-    return map_batches(df, chunked, schema)
+    readable = df.withColumns({name: F.make_valid_utf8(name) for name, kind in df.dtypes if kind == "string"})
+    return map_batches(readable, chunked, schema)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Sequence]], schema: str) -> DataFrame:

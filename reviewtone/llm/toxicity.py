@@ -108,7 +108,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
             np.add.at(margins[rows], found.texts, weights[found.terms] * found.rates)
         return pa.array(sigmoid(margins))
 
-    return score(F.col("text").cast("string"))
+    return score(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _hand_labels(labels: DataFrame, most: int) -> DataFrame:

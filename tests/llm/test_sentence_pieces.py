@@ -64,8 +64,10 @@ def test_a_table_of_odd_texts_makes_the_round_trip(spark):
     assert decode_ids(encoded, path).collect() == [*rows, (99, "marker  ")]
 
 
-def test_unknown_ids_and_empty_tables(spark):
+def test_unknown_ids_stray_bytes_and_empty_tables(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     strange = local_frame(spark, [(1, [None, -1, 10**6])], "doc_id bigint, ids array<int>")
     assert decode_ids(strange, path).first().text == " ⁇ " * 3
+    stray = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert decode_ids(encode_texts(stray, path), path).first().text == "a\ufffd"
     assert encode_texts(documents(spark, []), path).isEmpty()
