@@ -128,4 +128,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

@@ -20,7 +20,7 @@ RATE_WORDS = 100
 
 _SEPARATORS = WHITE_SPACE + string.punctuation
 # Punctuation outside ASCII that clings to words.
-_MARKS = "¡«»¿–—‘’‚“”„…‹› "
+_MARKS = "¡«»¿–—‘’‚“”„…‹›\u00a0"
 
 
 class TermRates(NamedTuple):

@@ -12,7 +12,7 @@ from reviewtone.frames import local_frame
 # Names that the operators use for results and for working columns.
 CLASHING = "count digest ids key length offset page part rank row score spans start tokens version".split()
 
-ODD_TEXTS = [None, "", " \t\n", "x", "12 34 !?", "ÉTÉ Straße a b 👍 漢字", "nul \x00 and\r\nbreaks\x0b\x0c "]
+ODD_TEXTS = [None, "", " \t\n", "x", "12 34 !?", "ÉTÉ Straße a\u00a0b 👍 漢字", "nul \x00 and\r\nbreaks\x0b\x0c "]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
 def test_ids_equal_those_of_the_tokenizer_also_when_the_cache_overflows(name, monkeypatch):
     monkeypatch.setattr(WordIds, "CAPACITY", 50)
     draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    bits = [*"aZΣİß1'.,- \t\n\x1c\x85 ́漢👍", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [*"aZΣİß1'.,- \t\n\x1c\x85\u00a0\u0301漢👍", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ODD_TEXTS + ["".join(draw.choices(bits, k=draw.randint(1, 25))) for _ in range(1500)]
     encoder = TextEncoder(tokenizer.to_str().encode())
     for some in (texts[:3], texts[3:800], texts[500:]):

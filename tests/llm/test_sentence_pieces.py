@@ -13,7 +13,7 @@ from reviewtone.llm.piece_model import Kind
 from reviewtone.llm.sentence_pieces import PieceCodec, decode_ids, encode_texts
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
 
-BITS = [*"aabbcte  .1\n\t▁é漢👍\x00ﬁ①Ａ́ ", "the", "ing", "<s>", "<tag>", " " * 9, "=" * 7]
+BITS = [*"aabbcte  .1\n\t▁é漢👍\x00ﬁ①Ａ\u0301\u00a0", "the", "ing", "<s>", "<tag>", " " * 9, "=" * 7]
 
 
 def field(number: int, value: int | bytes) -> bytes:

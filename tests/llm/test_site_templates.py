@@ -44,7 +44,7 @@ def test_subtrees_that_recur_on_a_host_go_although_no_markup_gives_them_away(spa
         ("<title>t</title><script>var a='</p><p>x'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<P>a &amp;lt;\n\t b&nbsp;c&#233;<br>d<p><b>un<i>closed<p>1 < 2", ["a &lt; b cé d", "unclosed", "1 < 2"]),
         ("<p title='a>b'>x</p><p>cut <a href='", ["x", "cut"]),
-        (f"<p>&#{'9' * 5000};", ["�"]),
+        (f"<p>&#{'9' * 5000};", ["\ufffd"]),
         ("<ul><li>one<li class=ad>buy<li>two</ul><table><tr><td>a<td>b<tr><td>c", ["one", "two", "a", "b", "c"]),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body</article>", ["Title", "Body"]),
         ("<h1>Title</h1><article>Body of it</article><p>elsewhere", ["Title", "Body of it"]),
