@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on chunks of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -10,7 +11,6 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -93,7 +93,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 class ModelFile(Generic[Built]):
-    """A file of checked size that the application reads and each worker compiles once.
+    """A file of checked size that the application reads and each worker compiles once per job.
 
     Executors need no access to the path. A worker keeps only its latest model, with whatever that has cached.
     """
@@ -101,9 +101,8 @@ class ModelFile(Generic[Built]):
     def __init__(self, spark: SparkSession, path: str, build: Callable[[bytes], Built]):
         if Path(path).stat().st_size > MAX_MODEL_FILE_BYTES:
             raise ValueError(f"{path} is larger than {MAX_MODEL_FILE_BYTES} bytes, so it is not sent to the executors.")
-        content = Path(path).read_bytes()
-        self._key = f"{build.__qualname__}:{xxhash.xxh3_128_hexdigest(content)}"
-        self._content = spark.sparkContext.broadcast(content)
+        self._key = uuid.uuid4().hex
+        self._content = spark.sparkContext.broadcast(Path(path).read_bytes())
         self._build = build
 
     def get(self) -> Built:
