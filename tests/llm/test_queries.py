@@ -29,11 +29,13 @@ def test_held_out_languages_are_recognised(spark, sample):
     assert len(found) == len(truth) and sum(right) >= 0.97 * len(right) > 100
 
 
-def test_held_out_toxic_documents_are_recognised(spark, sample):
-    truth = {row["doc_id"]: row["toxic"] for row in table_rows(sample, "labels")}
-    found = [row for row in queries.document_toxicity(spark, sample).collect() if row.held_out and row.doc_id in truth]
+def test_held_out_toxic_documents_are_recognised(spark, data_root):
+    # The smaller samples have as few as two labelled toxic texts in a language, which teach none of its words.
+    data_dir = str(data_root / "sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in table_rows(data_dir, "labels")}
+    found = [row for row in queries.document_toxicity(spark, data_dir).where("held_out").collect() if row[0] in truth]
     toxic, flagged = {row.doc_id for row in found if truth[row.doc_id]}, {row.doc_id for row in found if row.predicted}
-    assert len(toxic & flagged) >= 0.8 * max(len(toxic), len(flagged)) > 0
+    assert len(toxic & flagged) >= 0.85 * max(len(toxic), len(flagged)) > 0
 
 
 def test_articles_are_extracted_whole(spark, sample):
