@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on chunks of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
@@ -57,6 +58,7 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Sequenc
         for batch in batches:
             for columns in work(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 
@@ -109,6 +111,7 @@ class ModelFile(Generic[Built]):
         """Return the compiled model."""
         if self._key not in _last_built:
             _last_built.clear()
+            gc.collect()
             _last_built[self._key] = self._build(self._content.value)
         return _last_built[self._key]
 

@@ -100,7 +100,7 @@ def typical_terms(examples: DataFrame, limit: int, min_texts: int = 3) -> dict[s
             positives.append(np.bincount(cells & 0xFFFFFFFF, labels[cells >> 32])[whole])
         return [pa.concat_arrays(terms), np.concatenate(texts), np.concatenate(positives)]
 
-    counted = map_chunks(examples, count, "term string, texts bigint, positive double", max_bytes=4 * 2**20)
+    counted = map_chunks(examples, count, "term string, texts bigint, positive double", max_bytes=2 * 2**20)
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
     precision = F.col("positive") / F.col("texts")
     miss = F.greatest(1 - precision, F.lit(1e-12))

@@ -88,7 +88,7 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordIds:
     """Token ids of words, from an encoder that is asked only about words that a bounded cache lacks."""
 
-    CAPACITY = 600_000
+    CAPACITY = 400_000
     LONGEST_CACHED = 32
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
