@@ -33,17 +33,25 @@ def lookup_join(
 def number_copies(df: DataFrame, name: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Number equal rows 0, 1, 2, ... in column ``name``.
 
-    A window would sort all copies of a row in one task. Instead they are counted and regenerated,
-    and a row with more than ``block`` copies is regenerated by many tasks, a block each.
+    A window would sort all copies of a row in one task. Instead they are counted and regenerated.
     """
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
+    return repeat_rows(counted, "_copies", block).withColumnRenamed("_copies", name)
+
+
+def repeat_rows(counted: DataFrame, count: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Repeat each row as often as its positive ``count`` says, and number the copies from 0 in that column.
+
+    A row with more than ``block`` copies is repeated by many tasks, a block each.
+    """
+    columns = counted.drop(count).columns
+    copies, first = F.col(count), F.col("_first")
     few = counted.where(copies <= block).withColumn("_first", F.lit(0).cast("bigint"))
     many = (
         counted.where(copies > block)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
         # A fixed count, since adaptive execution would merge these tiny partitions before they grow.
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *df.columns)
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_first", *columns)
     )
     numbers = F.sequence(first, F.least(first + block, copies) - 1)
-    return few.unionByName(many).select(*df.columns, F.explode(numbers).alias(name))
+    return few.unionByName(many).select(*columns, F.explode(numbers).alias(count))
