@@ -2,10 +2,11 @@
 
 A text's key is a 64-bit hash. The directory maps the key's leading bits to a bucket, which is a range of keys.
 Every page of a bucket has one owner task, which compares the bytes of its texts and chains those that differ
-under one key. The result therefore never rests on a hash being unique. Texts are shuffled once.
+under one key. The result therefore never rests on a hash being unique.
 
 No split can relieve a bucket that is full of copies of one text. Such a bucket gets overflow pages, over which
-its rows are dealt by id, and only one entry per page and text meets the others afterwards.
+its rows are dealt by id, and only one entry per page and text meets the others afterwards. Rows that share their
+id too, or have none, cannot be dealt that way, so in these buckets they are counted before they move.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.llm.tables import id_and_text
 from reviewtone.llm.workspace import lasting_table, save, workspace
+from reviewtone.operators.skew import repeat_rows
 
 # The directory never has more than 2 ** MAX_DEPTH slots, which bounds its broadcast.
 MAX_DEPTH = 20
@@ -32,7 +34,7 @@ class HashIndex:
 
     ``buckets`` has a row per bucket: its local ``depth``, key ``prefix``, ``bytes``, ``first_page`` and ``pages``.
     ``entries`` has a row per page and different text, with its ``key``, its ``link`` in that key's chain and
-    the ``members`` that hold it.
+    the ``members`` that hold it, each a ``doc_id`` that stands for some ``rows``.
     """
 
     buckets: DataFrame
@@ -49,7 +51,9 @@ class HashIndex:
             F.sum("group_size").over(across_pages).alias("group_size"),
         )
         merged = overflowing.drop("keep_id", "group_size").join(totals, place)
-        rows = self.entries.where("NOT overflows").unionByName(merged).select("*", F.inline("members"))
+        members = ["keep_id", "group_size", "text_sha256", F.inline("members")]
+        single = self.entries.where("NOT overflows").select(*members)
+        rows = single.unionByName(repeat_rows(merged.select(*members), "rows"))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
@@ -91,13 +95,17 @@ def build_index(docs: DataFrame, folder: str, page_bytes: int | None = None, key
     routed = rows.withColumn("slot", _leading_bits(depth or 0)).join(directory, "slot")
     page = (F.col("first_page") + F.pmod(F.xxhash64("doc_id"), "pages")).cast("int")
     owned = routed.select(page.alias("page"), (F.col("pages") > 1).alias("overflows"), "key", "text", "doc_id")
+    counted = owned.where("overflows").groupBy(*owned.columns).agg(F.count("*").alias("rows"))
     entries = (
-        owned.repartitionById(pages or 1, "page")
+        owned.where("NOT overflows")
+        .withColumn("rows", F.lit(1))
+        .unionByName(counted)
+        .repartitionById(pages or 1, "page")
         .groupBy("page", "key", "text", "overflows")
         .agg(
             F.max("doc_id").alias("keep_id"),
-            F.count("*").alias("group_size"),
-            F.collect_list(F.struct("doc_id")).alias("members"),
+            F.sum("rows").alias("group_size"),
+            F.collect_list(F.struct("doc_id", "rows")).alias("members"),
         )
         .withColumn("link", F.row_number().over(Window.partitionBy("page", "key").orderBy("text")))
         .withColumn("text_sha256", F.sha2("text", 256))

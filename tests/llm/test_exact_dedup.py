@@ -49,6 +49,15 @@ def test_overfull_buckets_split_and_a_hot_text_overflows_into_many_pages(spark,
     assert not any(word in physical_plan(index.copies()) for word in ("Python", "Arrow", "Cartesian"))
 
 
+def test_a_flood_of_rows_with_one_id_or_none_is_counted_and_not_gathered(spark, tmp_path):
+    flood = spark.range(250_000, numPartitions=4).selectExpr("IF(id % 5 = 0, 7, NULL) AS doc_id", "'flood' AS text")
+    index = build_index(flood, str(tmp_path), page_bytes=1_000_000)
+    members = [tuple(member) for entry in index.entries.collect() for member in entry.members]
+    assert Counter(members) == {(7, 50_000): 1, (None, 200_000): 1}
+    found = index.copies().groupBy("doc_id", "keep_id", "group_size", "kept").count().collect()
+    assert set(map(tuple, found)) == {(7, 7, 250_000, True, 50_000), (None, 7, 250_000, False, 200_000)}
+
+
 def test_dropping_copies_keeps_one_whole_row_per_text(spark):
     docs = documents(spark, ROWS)
     kept = drop_copies(docs)
