@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from reviewtone.llm.terms import TermList, plain_words
 
-# English words of abuse, by kind.
+# Words of abuse: English ones by kind, then one list for each other language.
 LEXICONS = {
     "insult": "buffoon clown clowns cretin dimwit dumbass fool fools halfwit idiot idiots imbecile jerk loser losers "
     "moron morons nitwit scumbag".split(),
@@ -16,6 +16,13 @@ LEXICONS = {
     "worthless".split(),
     "dehumanising": "filth garbage parasite parasites scum subhuman trash vermin".split(),
     "profanity": "asshole bastard bitch bullshit crap fuck fucker fucking motherfucker prick shit wanker".split(),
+    "german": "abschaum arschloch blöd blöde blöder blödmann depp dreckskerl dumm dumme dummer dummkopf dämlich "
+    "ekelhaft erbärmlich hohlkopf hurensohn idioten mistkerl schlampe schwachkopf trottel versager vollidiot wichser "
+    "widerlich".split(),
+    "french": "abruti abrutie abrutis bouffon connard connasse crétin crétine crétins débile enculé enfoiré idiote "
+    "imbécile imbéciles minable ordure salaud salope stupide vaurien vermine".split(),
+    "spanish": "asquerosa asqueroso cabrón cretino escoria estúpida estúpido estúpidos gilipollas idiota idiotas "
+    "imbécil imbéciles malnacido payaso pendejo tarado tonta tonto".split(),
 }
 # RE2 patterns of hostile style.
 PATTERNS = {

@@ -41,6 +41,15 @@ def test_without_hand_labels_the_classifier_learns_words_that_no_voter_knows(spa
     assert [row.predicted for row in score_toxicity(asked, model).collect()] == [1, 1, 0]
 
 
+def test_listed_words_count_in_languages_that_the_training_texts_lack(spark):
+    docs = documents(spark, comments(1, 400, ["idiot", "moron", "stupid", "jerk", "vile"]))
+    abusive = ["Du Trottel, du Dummkopf!", "Quel abruti, quel crétin !", "¡Imbécil, eres un estúpido!"]
+    harmless = ["Die Lieferung kam pünktlich.", "Le colis est bien arrivé.", "Un café con leche, por favor."]
+    model = fit_toxicity_model(docs, table(spark, [], LABELS))
+    found = score_toxicity(documents(spark, enumerate(abusive + harmless)), model).collect()
+    assert [row.predicted for row in found] == [1, 1, 1, 0, 0, 0]
+
+
 def test_hand_labels_teach_another_language_and_odd_rows_get_a_score(spark):
     insults = [f"grüxx{ending}" for ending in ("a", "en", "ig", "ung", "ei", "or")]
     labels = [(number, int(number % 5 == 0)) for number in range(150)] + [(1, None), (None, 1), (9999, 1), (5, 1)]
