@@ -74,7 +74,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     kept = find_copies(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("identity"))
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.sha2(_text(), 256).alias("text_sha256"))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    # Both sides combine repeated rows before the shuffle, so that no identity is a hot key of the join.
+    return rows.dropDuplicates(["identity"]).join(kept.distinct(), "identity", "left_semi").select("row.*")
 
 
 def build_index(docs: DataFrame, folder: str, page_bytes: int | None = None, key_bits: int = 64) -> HashIndex:
