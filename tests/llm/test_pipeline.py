@@ -1,14 +1,19 @@
 """Every stage of the pipeline takes effect on a corpus with planted cases. The insults are made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import prose, tokenizer_file
+from tests.llm.corpora import prose, table, tokenizer_file
+
+STORY, LONG = " ".join(prose("story", 60)), " ".join(prose("long", 30_000))
+ODD_ROWS = [(1, None), (2, ""), (3, STORY), (3, STORY), (4, STORY), (None, STORY), (5, LONG)]
 
 
 def write_corpus(folder, rows: list[tuple], toxic: range) -> str:
@@ -21,6 +26,39 @@ def write_corpus(folder, rows: list[tuple], toxic: range) -> str:
     return str(folder)
 
 
+def odd_documents(spark):
+    """``ODD_ROWS`` with nulls in all other columns, and extra ones that clash, need quoting or cannot be hashed."""
+    rows = [(*row, None, None, None) for row in ODD_ROWS]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    return docs.withColumns(dict.fromkeys(("identity", "label", "cut.text"), F.create_map(F.lit("a"), F.lit(1))))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("toxicity", []),
+        ("exact_dedup", [(1, None), (3, STORY), (3, STORY), (None, STORY)]),
+        ("jaccard_dedup", [(4, STORY)]),
+        ("substring_dedup", [(4, STORY)]),
+    ],
+)
+def test_each_cleaning_stage_takes_odd_rows_by_itself(spark, tmp_path, name, dropped):
+    docs = odd_documents(spark)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, ODD_ROWS, range(0)))
+    found = kept.collect()
+    assert kept.dtypes == docs.dtypes and all(row["cut.text"] == {"a": 1} and row.row == "clash" for row in found)
+    assert Counter(row[:2] for row in found) == Counter(ODD_ROWS) - Counter(dropped)
+
+
+def test_the_packing_stage_takes_odd_rows_by_itself(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = Counter()
+    for doc_id, text in ODD_ROWS:
+        expected[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    packed = corpus_pipeline.pack(spark, odd_documents(spark), str(tmp_path))
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
+
+
 def test_planted_cases_go_and_everything_else_is_packed_whole(spark, tmp_path):
     clean = {number: " ".join(prose(number, 120)) for number in range(30)} | {30: " ".join(prose("long", 30_000))}
     passage = " ".join(prose("passage", 60))
