@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate at three levels, and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input, for the rows that
-they keep. Null and empty texts count as clean and as copies of each other, so one of them reaches the packer, as
-a lone end-of-document token. Long texts are read whole, a repeated row stays once, and no rows give no rows.
+they keep. Only ``doc_id`` and ``text`` decide anything, so other columns may be null and have any name. Every stage
+reads long texts whole and gives no rows for no rows.
 """
 
 import argparse
@@ -23,28 +23,45 @@ from reviewtone.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity classifier on these documents and the folder's ``labels``, and drop what it rejects."""
+    """Train the toxicity classifier on these documents and the folder's ``labels``, and drop what it rejects.
+
+    A score that ties with the threshold is rejected. Null and empty texts score like any text without abuse, and
+    repeated rows and those without an id are each judged by their text.
+    """
     docs = spread(docs)
     return drop_toxic(docs, toxicity_model(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals the empty text, a null id ranks below all others, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents connected by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    Exactly 80% connects. Rows without a word or an id stay, and rows with one id stay or go together.
+    """
     return drop_near_copies(spread(docs), Similarity(width=5, percent=80))
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occur earlier, drop documents of which nothing remains, and recount ``n_chars``."""
+    """Cut the passages that occur earlier, drop documents of which nothing remains, and recount ``n_chars``.
+
+    The smaller id is the earlier. Null and empty texts and rows without an id stay as they are, and rows with one
+    id do not cut each other.
+    """
     return without_repeats(spread(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ``ids`` and its place in a sequence of 2,048 tokens."""
+    """Return each piece of each document with its token ``ids`` and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is a lone end-of-document token. Repeated rows and those without an id are each packed.
+    """
     return pack_pieces(training_pieces(spread(docs)))
 
 
