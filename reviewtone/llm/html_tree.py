@@ -15,6 +15,7 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
 UNSHOWN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -45,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "has-sidebar" or "tag-social" tell what an element holds or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 
@@ -126,7 +129,8 @@ class Page:
         elif tag == "br":
             self._text(" ")
         elif role is Role.FURNITURE:
-            role = Role.UNSHOWN
+            # In source code, such names come from syntax highlighting.
+            role = Role.PLAIN if self._open["pre"] or self._open["code"] else Role.UNSHOWN
         if tag not in VOID_TAGS and not (attributes.endswith("/") and (self._unshown or tag == "svg")):
             path, slot = self._stack[-1].path, self._stack[-1].slot
             if tag in BLOCK_TAGS:
@@ -197,7 +201,9 @@ def _read_attributes(tag: str, attributes: str) -> tuple[Role, str]:
 
 def _role(tag: str, values: dict[str, str]) -> Role:
     declared = values.get("role", "").lower()
-    words = {word.lower() for word in _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")}
+    # A heading's id is usually a link anchor made of its own words.
+    names = f"{values.get('class', '')} {'' if tag in HEADING_TAGS else values.get('id', '')}"
+    words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names))}
     if tag in ("html", "body"):
         return Role.PLAIN
     if tag in UNSHOWN_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):

@@ -61,5 +61,19 @@ def test_markup_is_read_like_a_browser_would(html, blocks):
     assert main_text(Page(html), {}) == ("\n\n".join(blocks), 0)
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<article class='post tag-social'><h1>T</h1>Body</article><div id=comments>A long thread", ["T", "Body"]),
+        ("<div class='page has-sidebar'><p>Body</p><div class='sidebar no-print'>Links</div></div>", ["Body"]),
+        ("<article><h1>T</h1><h2 id=related-work>Related work</h2><h2 class=promo>Buy</h2>", ["T", "Related work"]),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre><span class=comment>Hi</span>", ["x = 1 # one"]),
+    ],
+    ids=["topic", "layout", "anchor", "code"],
+)
+def test_names_that_only_mention_furniture_cost_no_article_text(html, blocks):
+    assert main_text(Page(html), {}) == ("\n\n".join(blocks), 0)
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).isEmpty()
