@@ -49,7 +49,7 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occur earlier, drop documents of which nothing remains, and recount ``n_chars``.
+    """Cut lines and passages that occur earlier, drop documents of which nothing remains, and recount ``n_chars``.
 
     The smaller id is the earlier. Null and empty texts and rows without an id stay as they are, and rows with one
     id do not cut each other.

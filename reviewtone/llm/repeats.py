@@ -25,7 +25,6 @@ from reviewtone.llm.words import WHITE_SPACE, Words, hash_runs, hash_strings, sp
 from reviewtone.llm.workspace import lasting_table, workspace
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
-_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _GAP = re.compile(f"[{WHITE_SPACE}]*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -34,8 +33,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 class RepeatRule:
     """What counts as a repeat.
 
-    Repeated units go where they add up to a stretch of ``min_words``, so a short heading or greeting alone
-    stays. Of every ``passage_stride`` consecutive runs of ``min_words`` words, one is a unit as well. That finds
+    Every later occurrence of a whole line or paragraph goes, however short it is.
+    Of every ``passage_stride`` consecutive runs of ``min_words`` words, one is a unit as well. That finds
     every repeat of ``min_words + passage_stride - 1`` words wherever it lies, and leaves fewer than
     ``passage_stride`` words at either end of it. ``None`` hashes only lines or paragraphs.
     """
@@ -81,7 +80,7 @@ def _cut_rows(docs: DataFrame, rule: RepeatRule, rank: str | None) -> DataFrame:
         remaining, removed = [], [[]] * len(texts)
         for row in np.flatnonzero(affected):
             whole = texts[row].as_py()
-            removed[row] = list(_cuts(whole, repeated[row].values.to_numpy().reshape(-1, 2).tolist(), rule.min_words))
+            removed[row] = list(_cuts(whole, repeated[row].values.to_numpy().reshape(-1, 2).tolist()))
             edges = [0, *(edge for span in removed[row] for edge in span), len(whole)]
             remaining.append("".join(whole[start:end] for start, end in zip(edges[::2], edges[1::2])))
         shortened = pc.replace_with_mask(texts, affected, pa.array(remaining, texts.type))
@@ -155,8 +154,8 @@ def _passage_starts(words: Words, hashes: np.ndarray, rule: RepeatRule) -> np.nd
     return distinct(lowest[words.owner[:stretches] == words.owner[reach:]].astype(np.uint32)).astype(np.int64)
 
 
-def _cuts(text: str, repeated: Iterable[list[int]], min_words: int) -> Iterator[tuple[int, int]]:
-    """Merge sorted units into stretches, and give the long ones with the weaker of the two gaps around them."""
+def _cuts(text: str, repeated: Iterable[list[int]]) -> Iterator[tuple[int, int]]:
+    """Merge sorted units into stretches, and give each with the weaker of the two gaps around it."""
     stretches: list[list[int]] = []
     for start, end in repeated:
         if stretches and start <= _GAP.match(text, stretches[-1][1]).end():
@@ -164,13 +163,12 @@ def _cuts(text: str, repeated: Iterable[list[int]], min_words: int) -> Iterator[
         else:
             stretches.append([start, end])
     for start, end in stretches:
-        if len(_WORD.findall(text, start, end)) >= min_words:
-            before, after = start, _GAP.match(text, end).end()
-            while before and text[before - 1] in WHITE_SPACE:
-                before -= 1
-            if before == 0 or after == len(text):
-                yield before, after
-            elif text.count("\n", before, start) < text.count("\n", end, after):
-                yield before, end
-            else:
-                yield start, after
+        before, after = start, _GAP.match(text, end).end()
+        while before and text[before - 1] in WHITE_SPACE:
+            before -= 1
+        if before == 0 or after == len(text):
+            yield before, after
+        elif text.count("\n", before, start) < text.count("\n", end, after):
+            yield before, end
+        else:
+            yield start, after

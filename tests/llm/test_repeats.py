@@ -26,10 +26,20 @@ def test_line_hashing_equals_remembering_every_line(spark):
     assert [row.text for row in sorted(remove_repeats(documents(spark, enumerate(texts)), rule).collect())] == expected
 
 
+def test_a_repeated_line_goes_however_short_and_other_texts_stay_unchanged(spark):
+    footer, bodies = line("footer", 9), [line(f"body {n}", 80) for n in range(25)]
+    cases = [(f"{body}\n{footer}", body if n else f"{body}\n{footer}") for n, body in enumerate(bodies)]
+    cases += [("Hi\nnew\nhi\nnewer", "Hi\nnew\nnewer"), (f"HI\n{footer}", "")]
+    cases += [(text, text) for text in (f" Hi there\n\n{footer} too \n", *ODD_TEXTS)]
+    cases += [(text, "" if text and text.strip() else text) for text in ODD_TEXTS]
+    texts, expected = zip(*cases)
+    assert tuple(row.text for row in sorted(remove_repeats(documents(spark, enumerate(texts))).collect())) == expected
+
+
 def test_a_passage_is_found_wherever_it_lies_and_clean_texts_are_left_alone(spark):
     passage, footer = [f"pasted{number}" for number in range(51)], line("footer", 9)
     pasted = [f"👍 {line(n, n)} {' '.join(passage)} {line(f'after {n}', n % 7)}\n{footer}" for n in range(40)]
-    clean = [f"{line(f'clean {n}', 80)}\n{footer}" for n in range(10)] + ODD_TEXTS * 2
+    clean = [f"{line(f'clean {n}', 80)} {footer}\n{line(f'own {n}', 9)}" for n in range(10)] + ODD_TEXTS
     own_lines = [f"{line(f'top {n}', 9)}\n{line('a', 30)}\nOk.\n{line('b', 30)}\n{line(f'end {n}', 9)}" for n in (0, 1)]
     texts = [*pasted, *clean, *own_lines, " ".join(prose("long", 150_000) * 2)]
     found = sorted(remove_repeats(documents(spark, enumerate(texts))).collect())
