@@ -1,10 +1,12 @@
 """Substring deduplication by line or paragraph hashing.
 
 Every unit of every text is normalised and hashed, the digests are grouped over the whole corpus, and each unit
-stays only at its earliest occurrence. Only digests and offsets are grouped; the texts move once, to be cut.
+stays only at its earliest occurrence. Only digests and offsets are grouped, never the texts.
 
-A passage that was pasted into the middle of a line changes that line's digest. Runs of words are therefore hashed
-as units too. Winnowing (Schleimer et al., 2003) chooses them by their content, so all copies choose the same ones.
+A passage that was pasted into the middle of a line changes that line's digest, so all runs of words are compared too.
+Winnowing (Schleimer et al., 2003) gives each run a shorter seed, which is the same in all its copies, and neighbouring
+runs with one seed form one unit. Where all units of a seed read alike, the later ones go whole. Where they differ, as
+at the ends of a passage, their runs are hashed and compared one by one.
 """
 
 import re
@@ -20,23 +22,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.llm.tasks import distinct, map_chunks, ship_library
+from reviewtone.llm.tasks import distinct, map_chunks, offsets_of, ship_library
 from reviewtone.llm.words import WHITE_SPACE, Words, hash_runs, hash_strings, split_words
-from reviewtone.llm.workspace import lasting_table, workspace
+from reviewtone.llm.workspace import Workspace, lasting_table, workspace
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _GAP = re.compile(f"[{WHITE_SPACE}]*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_UNIT = "doc_id bigint, version int, rank double, digest bigint, check int, start int, length int, again boolean"
 
 
 @dataclass(frozen=True)
 class RepeatRule:
     """What counts as a repeat.
 
-    Every later occurrence of a whole line or paragraph goes, however short it is.
-    Of every ``passage_stride`` consecutive runs of ``min_words`` words, one is a unit as well. That finds
-    every repeat of ``min_words + passage_stride - 1`` words wherever it lies, and leaves fewer than
-    ``passage_stride`` words at either end of it. ``None`` hashes only lines or paragraphs.
+    Every later occurrence of a whole line or paragraph goes, however short it is. So does every run of
+    ``min_words`` words that occurs earlier, wherever it lies. Up to ``passage_stride`` neighbouring runs are
+    compared as one, which changes the cost but not the result. ``None`` hashes only lines or paragraphs.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -92,66 +94,127 @@ def _cut_rows(docs: DataFrame, rule: RepeatRule, rank: str | None) -> DataFrame:
 
 
 def _repeated_spans(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFrame:
-    """Per document, list start, end, start, end, ... of the units that have an earlier ``place``."""
+    """Per document, list start, end, start, end, ... of the units and runs that have an earlier ``place``."""
+    with workspace(rows.sparkSession, "shared-units") as work:
+        shared = _shared_units(rows.dropna(subset="doc_id"), rule, place, work)
+        is_later = (place != F.col("earliest")) | F.col("again")
+        later = shared.where(F.col("alike") & is_later).drop("alike")
+        if rule.passage_stride:
+            runs = _shared_runs(rows, work.table(_span_lists(shared.where("NOT alike"))), rule.min_words, place, work)
+            later = later.unionByName(runs.where(is_later))
+        return lasting_table(_span_lists(later), "repeated-spans")
+
+
+def _shared_units(rows: DataFrame, rule: RepeatRule, place: Column, work: Workspace) -> DataFrame:
+    """Store the units whose digest recurs, each with its ``earliest`` place and whether they all read ``alike``."""
 
     def hash_units(chunk: pa.RecordBatch) -> list:
         owners, *units = _units(chunk["text"], rule)
         return [*chunk.drop_columns("text").take(owners).columns, *units]
 
-    schema = "doc_id bigint, version int, rank double, digest bigint, check int, start int, length int, again boolean"
-    with workspace(rows.sparkSession, "text-units") as work:
-        units = work.table(map_chunks(rows.dropna(subset="doc_id"), hash_units, schema))
-        groups = units.groupBy("digest", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        repeated = work.table(groups.where("occurrences > 1").drop("occurrences"))
-        is_later = (place != F.col("earliest")) | F.col("again")
-        later = units.join(repeated.hint("shuffle_hash"), ["digest", "check"]).where(is_later)
-        spans = F.flatten(F.sort_array(F.collect_set(F.array("start", F.col("start") + F.col("length")))))
-        return lasting_table(later.groupBy("doc_id", "version").agg(spans.alias("spans")), "repeated-spans")
+    with workspace(rows.sparkSession, "text-units") as brief:
+        units = brief.table(map_chunks(rows, hash_units, f"{_UNIT}, wording bigint"))
+        alike = (F.min("wording") == F.max("wording")).alias("alike")
+        return work.table(_recurring(units, place, brief, alike).drop("wording"))
+
+
+def _shared_runs(rows: DataFrame, spans: DataFrame, width: int, place: Column, work: Workspace) -> DataFrame:
+    """Give the runs of ``width`` words that recur within ``spans``, each with its ``earliest`` place."""
+
+    def hash_each_run(chunk: pa.RecordBatch) -> list:
+        owners, *runs = _runs_within(chunk["text"], chunk["spans"], width)
+        return [*chunk.drop_columns(["text", "spans"]).take(owners).columns, *runs]
+
+    marked = rows.join(spans.hint("shuffle_hash"), ["doc_id", "version"])
+    return _recurring(work.table(map_chunks(marked, hash_each_run, _UNIT)), place, work)
+
+
+def _recurring(units: DataFrame, place: Column, work: Workspace, *figures: Column) -> DataFrame:
+    """Keep the units that share their digest, with the ``earliest`` place and further ``figures`` of their group."""
+    key = ["digest", "check"]
+    groups = units.groupBy(key).agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"), *figures)
+    repeated = work.table(groups.where("occurrences > 1").drop("occurrences"))
+    return units.join(repeated.hint("shuffle_hash"), key).drop(*key)
+
+
+def _span_lists(units: DataFrame) -> DataFrame:
+    spans = F.flatten(F.sort_array(F.collect_set(F.array("start", F.col("start") + F.col("length")))))
+    return units.groupBy("doc_id", "version").agg(spans.alias("spans"))
 
 
 def _units(texts: pa.Array, rule: RepeatRule) -> tuple[np.ndarray, ...]:
-    """Return each unit's text, 96-bit digest in two parts, start, length, and whether its text had it before."""
-    words = split_words(texts)
-    hashes = hash_strings(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC")))[words.index]
+    """Describe lines or paragraphs, and stretches of runs under the digest of their seed. Add each one's wording."""
+    words, hashes = _hashed_words(texts)
     line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
     edges = distinct(np.concatenate((words.first, np.flatnonzero(np.diff(line) >= _LINE_FEEDS_BETWEEN[rule.unit]) + 1)))
-    passages = _passage_starts(words, hashes, rule) if rule.passage_stride else edges[:0]
-    first, stop = np.concatenate((edges[:-1], passages)), np.concatenate((edges[1:], passages + rule.min_words))
-
     view = memoryview(hashes)
-    of_lines = b"".join([xxhash.xxh3_128_digest(view[low:high]) for low, high in pairwise(edges.tolist())])
-    packed = of_lines + _run_digests(hashes, passages, rule.min_words).tobytes()
+    packed = b"".join([xxhash.xxh3_128_digest(view[low:high]) for low, high in pairwise(edges.tolist())])
     digests, checks = np.frombuffer(packed, "<i8")[::2], np.frombuffer(packed, "<i4")[3::4]
-    owners = words.owner[first]
-    again = np.ones(len(first), bool)
-    again[np.unique(digests + owners, return_index=True)[1]] = False
+    kinds = [(edges[:-1], edges[1:], digests, checks, np.zeros_like(digests))]
+    if rule.passage_stride:
+        seed_words = max(rule.min_words - rule.passage_stride + 1, 1)
+        seeds, first, stop = _seeded_stretches(words, hashes, rule.min_words, seed_words)
+        # 48 bits do for a seed, since a collision only has more runs compared one by one.
+        digests = _run_digests(hashes, seeds, seeds + seed_words) >> 16
+        kinds.append((first, stop, digests, np.zeros(len(seeds), np.int32), _run_digests(hashes, first, stop, salt=1)))
+    *units, wordings = map(np.concatenate, zip(*kinds))
+    return *_described(words, *units), wordings
+
+
+def _runs_within(texts: pa.Array, spans: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """Describe every run of ``width`` words that lies within one of the ``spans`` of its text."""
+    words, hashes = _hashed_words(texts)
+    origins, starts = _code_points(words, words.text_starts, words.starts)
+    offsets = pc.list_flatten(spans).to_numpy() + np.repeat(origins[:-1], pc.list_value_length(spans).to_numpy())
+    low, high = np.searchsorted(starts, offsets).reshape(-1, 2).T
+    counts = high - low - width + 1
+    first = np.repeat(low - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+    digests, checks = (_run_digests(hashes, first, first + width, salt) for salt in (0, 1))
+    return _described(words, first, first + width, digests, (checks >> 32).astype(np.int32))
+
+
+def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    words = split_words(texts)
+    return words, hash_strings(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC")))[words.index]
 
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
-    origin, start, end = (
-        offsets - np.searchsorted(continuations, offsets)
-        for offsets in (words.text_starts[owners], words.starts[first], words.ends[stop - 1])
-    )
+
+def _described(
+    words: Words, first: np.ndarray, stop: np.ndarray, digests: np.ndarray, checks: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Return each unit's text, digest in two parts, start, length, and whether its text had the digest before."""
+    owners = words.owner[first]
+    order = np.argsort(digests, kind="stable")
+    again = np.zeros(len(first), bool)
+    again[order[1:]] = (np.diff(digests[order]) == 0) & (np.diff(owners[order]) == 0)
+    origin, start, end = _code_points(words, words.text_starts[owners], words.starts[first], words.ends[stop - 1])
     return owners, digests, checks, start - origin, end - start, again
 
 
-def _run_digests(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """Hash runs of equal width to 128 bits, as two sums of their word hashes under unrelated odd factors."""
-    digests = np.zeros((2, len(starts)), np.uint64)
-    for place in range(width):
-        factors = np.frombuffer(xxhash.xxh3_128_digest(b"", seed=place), np.uint64) | 1
-        digests += factors[:, None] * hashes[place:].take(starts)
-    return digests.T
-
-
-def _passage_starts(words: Words, hashes: np.ndarray, rule: RepeatRule) -> np.ndarray:
-    """Of every ``passage_stride`` consecutive runs within a text, choose the one whose first words hash lowest."""
-    reach = rule.min_words + rule.passage_stride - 2
-    stretches = max(len(hashes) - reach, 0)
-    keys = hash_runs(hashes, min(4, rule.min_words)) >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-    lowest = keys[:stretches].copy()
-    for step in range(1, rule.passage_stride):
-        np.minimum(lowest, keys[step : step + stretches], out=lowest)
-    return distinct(lowest[words.owner[:stretches] == words.owner[reach:]].astype(np.uint32)).astype(np.int64)
+def _code_points(words: Words, *byte_offsets: np.ndarray) -> list[np.ndarray]:
+    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
+    return [offsets - np.searchsorted(continuations, offsets) for offsets in byte_offsets]
+
+
+def _run_digests(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray, salt: int = 0) -> np.ndarray:
+    """Hash short runs to 64 bits, as the sum of their word hashes under unrelated odd factors."""
+    digests, widths = np.zeros(len(first), np.uint64), stop - first
+    for place in range(widths.max(initial=0)):
+        factor = np.uint64(xxhash.xxh3_64_intdigest(bytes([salt]), seed=place) | 1)
+        digests += factor * hashes[place:].take(first, mode="clip") * (place < widths)
+    return digests.view(np.int64)
+
+
+def _seeded_stretches(words: Words, hashes: np.ndarray, width: int, seed_words: int) -> tuple[np.ndarray, ...]:
+    """Seed each run where its words hash lowest. Return the seeds, and the first word and stop of each one's runs."""
+    count = max(len(hashes) - width + 1, 0)
+    keys = hash_runs(hashes, min(4, seed_words)) >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    lowest = keys[:count].copy()
+    for step in range(1, width - seed_words + 1):
+        np.minimum(lowest, keys[step : step + count], out=lowest)
+    runs = np.flatnonzero(words.owner[:count] == words.owner[width - 1 :])
+    seeds = lowest[runs].astype(np.uint32).astype(np.int64)
+    edges = np.flatnonzero(np.diff(seeds, prepend=-1, append=-1))
+    return seeds[edges[:-1]], runs[edges[:-1]], runs[edges[1:] - 1] + width
 
 
 def _cuts(text: str, repeated: Iterable[list[int]]) -> Iterator[tuple[int, int]]:

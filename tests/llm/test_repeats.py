@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from reviewtone.llm.repeats import RepeatRule, remove_repeats, without_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -51,9 +53,37 @@ def test_a_passage_is_found_wherever_it_lies_and_clean_texts_are_left_alone(spar
     assert [row.text for row in (found[0], *found[40:-2])] == [pasted[0], *clean, own_lines[0]]
     for row, text in zip(found[1:40], pasted[1:]):
         lost = set(text.split()) - set(row.text.split())
-        assert set(passage[7:-7]) <= lost <= set(passage) | set(footer.split())
+        assert lost == set(passage) | set(footer.split())
     assert found[-2].text == f"{line('top 1', 9)}\n{line('end 1', 9)}"
-    assert 150_000 <= len(found[-1].text.split()) <= 150_014
+    assert found[-1].text.split() == prose("long", 150_000)
+
+
+def test_a_passage_goes_to_its_last_word_from_the_stated_length_on(spark):
+    passages = {size: line(f"passage {size}", size) for size in range(28, 48)}
+    first = [f"a{size} {passage} b{size}" for size, passage in passages.items()]
+    later = [f"c{size} {passage} d{size}" for size, passage in passages.items()]
+    expected = first + [text if size < 32 else f"c{size} d{size}" for size, text in zip(passages, later)]
+    found = remove_repeats(documents(spark, enumerate(first + later)))
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
+@pytest.mark.parametrize("stride", [1, 8, 40])
+def test_any_stride_equals_remembering_every_run(spark, stride):
+    draw, sources = random.Random(5), [prose("source", 600), ["la"] * 90, ["é", "👍", "so"] * 30]
+    texts = [[f"own{number}"] for number in range(60)]
+    for words in texts:
+        for source in draw.choices(sources, [8, 1, 1], k=3):
+            words += source[draw.randrange(len(source)) :][: draw.randint(20, 60)]
+    seen, expected = set(), []
+    for words in texts:
+        cut = set()
+        for start in range(len(words) - 31):
+            run = tuple(words[start : start + 32])
+            cut.update(range(start, start + 32) if run in seen else ())
+            seen.add(run)
+        expected.append(" ".join(word for place, word in enumerate(words) if place not in cut))
+    found = remove_repeats(documents(spark, enumerate(map(" ".join, texts))), RepeatRule(passage_stride=stride))
+    assert [row.text for row in sorted(found.collect())] == expected
 
 
 def test_paragraphs_ranks_null_ids_and_repeated_rows(spark):
