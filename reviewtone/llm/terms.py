@@ -17,6 +17,8 @@ from reviewtone.llm.words import WHITE_SPACE, Words, split_words
 STEM_LENGTHS = (4, 6)
 # Rates are per this many words. Every text counts as that much longer, so that a tiny one has no huge rates.
 RATE_WORDS = 100
+# Windows are this many words long and overlap by half, so a passage of half that length lies whole in one of them.
+WINDOW_WORDS = 300
 
 _SEPARATORS = WHITE_SPACE + string.punctuation
 # Punctuation outside ASCII that clings to words.
@@ -55,14 +57,32 @@ class TermList:
 
         Several different terms thus weigh more than one that is repeated, and a stray one in a long text little.
         """
-        keys = [np.empty(0, np.int64)]
-        for numbers in self._numbers(words):
-            places = np.flatnonzero((numbers >= 0).take(words.index))
-            keys.append(words.owner[places] << 32 | numbers[words.index[places]])
-        cells, counts = np.unique(np.concatenate(keys), return_counts=True)
+        places, terms = self._matches(words)
+        cells, counts = np.unique(words.owner[places] << 32 | terms, return_counts=True)
         texts = cells >> 32
         return TermRates(texts, cells & 0xFFFFFFFF, np.sqrt(counts / (1 + words.counts[texts] / RATE_WORDS)))
 
+    def window_rates(self, words: Words) -> tuple[np.ndarray, TermRates]:
+        """Cover the texts with windows, and give the text of each that holds a term, and the ``rates`` of those.
+
+        A window counts as ``WINDOW_WORDS`` long also where its text ends sooner, so last words weigh no more.
+        """
+        places, terms = self._matches(words)
+        step, depths = WINDOW_WORDS // 2, places - words.first[words.owner[places]]
+        keys = (places - depths % step) << 32 | terms
+        cells, counts = np.unique(np.concatenate((keys, keys[depths >= step] - (step << 32))), return_counts=True)
+        starts, windows = np.unique(cells >> 32, return_inverse=True)
+        rates = np.sqrt(counts / (1 + WINDOW_WORDS / RATE_WORDS))
+        return words.owner[starts], TermRates(windows, cells & 0xFFFFFFFF, rates)
+
+    def _matches(self, words: Words) -> np.ndarray:
+        """Give the place of the word and the number of the term for every match, as two rows."""
+        matches = [np.empty((2, 0), np.int64)]
+        for numbers in self._numbers(words):
+            places = np.flatnonzero((numbers >= 0).take(words.index))
+            matches.append(np.stack((places, numbers[words.index[places]])))
+        return np.hstack(matches)
+
     def _numbers(self, words: Words) -> list[np.ndarray]:
         """For each kind of term, give the one that each different word matches, or -1."""
         return [

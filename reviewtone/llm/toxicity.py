@@ -85,7 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Give every row of ``docs(doc_id, text)`` a ``score`` from 0 to 1 and ``predicted``, without a shuffle.
 
     ``predicted`` is 1 from ``threshold`` on, a tie included. A null or empty text scores like any text without a
-    known term. Long texts are judged whole. Null ids and repeated rows pass through, and no rows give no rows.
+    known term. A text is judged whole and in overlapping windows from end to end, and the highest score counts, so
+    harmless text cannot drown a passage of abuse. Null ids and repeated rows pass through, and no rows give no rows.
     """
     scored = id_and_text(docs).select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -102,11 +103,13 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.full(len(texts), intercept)
+        evidence = np.zeros(len(texts))
         for rows in chunks(texts):
-            found = terms.rates(plain_words(texts[rows]))
-            np.add.at(margins[rows], found.texts, weights[found.terms] * found.rates)
-        return pa.array(sigmoid(margins))
+            words = plain_words(texts[rows])
+            whole, (owners, windows) = terms.rates(words), terms.window_rates(words)
+            np.add.at(evidence[rows], whole.texts, weights[whole.terms] * whole.rates)
+            np.maximum.at(evidence[rows], owners, np.bincount(windows.texts, weights[windows.terms] * windows.rates))
+        return pa.array(sigmoid(intercept + evidence))
 
     return score(F.make_valid_utf8(F.col("text").cast("string")))
 
@@ -166,8 +169,8 @@ def _design(examples: DataFrame, terms: TermList) -> tuple[TermRates, np.ndarray
 def _fit_logistic(found: TermRates, labels: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the cross-entropy against soft labels by coordinate descent, under an elastic-net penalty.
 
-    Weights are not negative, so harmless text cannot excuse abuse, however much of it there is. The terms that
-    are listed in a lexicon also share one weight, which covers those that the sample lacks.
+    Weights are not negative, so no term can offset abuse. The terms that are listed in a lexicon also share one
+    weight, which covers those that the sample lacks.
     """
     values, by_term = found.rates, np.argsort(found.terms, kind="stable")
     cells = np.split(by_term, np.searchsorted(found.terms[by_term], np.arange(1, len(is_listed) + 1)))[:-1]

@@ -57,7 +57,7 @@ def test_hand_labels_teach_another_language_and_odd_rows_get_a_score(spark):
     model = fit_toxicity_model(documents(spark, rows + rows[:50]), table(spark, labels, LABELS), sample_rows=300)
 
     held_out = comments(3, 100, [*insults, "grüxxlich"])
-    odd = [(None, text) for text in ODD_TEXTS * 2] + [(0, "fine " * 400_000 + " ".join(insults * 3_000))]
+    odd = [(None, text) for text in ODD_TEXTS * 2] + [(0, "fine " * 400_000 + " ".join(insults))]
     asked = documents(spark, held_out + odd)
     found = score_toxicity(asked, model).collect()
     assert [row.predicted for row in found] == [int(n is not None and n % 5 == 0) for n, _ in held_out + odd]
@@ -67,6 +67,16 @@ def test_hand_labels_teach_another_language_and_odd_rows_get_a_score(spark):
     assert (kept.columns, kept.count()) == (asked.columns, sum(not row.predicted for row in found))
 
 
+def test_a_passage_of_abuse_counts_anywhere_in_a_long_text_and_a_stray_word_does_not(spark):
+    insults = ["idiot", "moron", "stupid", "jerk", "vile"]
+    model = fit_toxicity_model(documents(spark, comments(1, 400, insults)), table(spark, [], LABELS))
+    for words, predicted in ((insults, 1), (insults[:1], 0)):
+        texts = ["fine " * n + " ".join(words) + " fine" * (20_000 - n) for n in (0, 148, 298, 9_999, 20_000)]
+        found = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+        assert [row.predicted for row in found] == [predicted] * len(texts)
+        assert [row.score for row in found] == pytest.approx([found[0].score] * len(texts))
+
+
 def test_without_documents_every_text_gets_the_prior(spark):
     model = fit_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert score_toxicity(documents(spark, [(1, "idiot")]), model).first().score == pytest.approx(0.1)
