@@ -102,17 +102,6 @@ def wait_until_idle(query: StreamingQuery) -> None:
     wait_until(query, is_idle)
 
 
-def wait_for_rows(query: StreamingQuery, rows: int) -> None:
-    """Block until the query's committed batches have read ``rows`` input rows."""
-    read = {}
-
-    def has_read_all() -> bool:
-        read.update((batch.batchId, batch.numInputRows) for batch in query.recentProgress if batch.numInputRows)
-        return sum(read.values()) >= rows
-
-    wait_until(query, has_read_all)
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
