@@ -1,11 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on chunks of bounded size."""
 
 import gc
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reviewtone.storage import output_folder, publish_file
+from reviewtone.shipping import ship_library
 
 Built = TypeVar("Built")
 
@@ -114,18 +111,3 @@ class ModelFile(Generic[Built]):
             gc.collect()
             _last_built[self._key] = self._build(self._content.value)
         return _last_built[self._key]
-
-
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Put this library on the executors' Python path, by way of the shared folder."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which ``--py-files`` has sent already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{output_folder(spark, package.name)}.zip"
-    publish_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)

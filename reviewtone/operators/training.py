@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Each solver step is one Spark job. A task with fewer vector entries costs more to start than to run.
 MIN_ENTRIES_PER_TASK = 500_000
 
+# The weights and intercepts of the classes that occur, and each solver step's objective.
+Solution = tuple[np.ndarray, np.ndarray, list[float]]
+
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
@@ -109,11 +112,18 @@ def training_set(examples: DataFrame, num_features: int = DEFAULT_NUM_FEATURES)
         yield TrainingSet.of(rows, num_features)
 
 
-def fit_classifier(data: TrainingSet, settings: Settings, name: str = "model") -> Fit:
+def needs_solver(data: TrainingSet, settings: Settings) -> bool:
+    """Whether a fit can have any weight other than 0."""
+    l1_penalty = settings.reg_param * settings.elastic_net
+    return len(data.classes) > 1 and (settings.balanced or l1_penalty < data.strongest_signal())
+
+
+def fit_classifier(data: TrainingSet, settings: Settings, name: str = "model", solution: Solution | None = None) -> Fit:
     """Fit IDF weights and a multinomial logistic regression on standardised TF-IDF features.
 
     A class without examples gets probability 0. The solver is skipped where the result is known
     beforehand: with fewer than two classes, or an L1 penalty that no feature overcomes.
+    A fit that was solved together with others brings its ``solution``.
     """
     if settings.num_features != data.num_features:
         raise ValueError(f"The examples are hashed to {data.num_features} buckets, not {settings.num_features}.")
@@ -128,9 +138,8 @@ def fit_classifier(data: TrainingSet, settings: Settings, name: str = "model") -
     # With all weights 0, the best intercepts give the class shares, and the objective is their entropy.
     intercepts[classes] = np.log(shares)
     objectives = [float(shares @ np.log(1 / shares))] if data.size else []
-    l1_penalty = settings.reg_param * settings.elastic_net
-    if len(classes) > 1 and (settings.balanced or l1_penalty < data.strongest_signal()):
-        weights[classes], intercepts[classes], objectives = _solve(data, settings)
+    if needs_solver(data, settings):
+        weights[classes], intercepts[classes], objectives = solution or solve_alone(data, settings)
     model = SentimentModel(name, intercepts, data.idf.weights, weights, settings.reg_param, settings.elastic_net)
     return Fit(model, data.size, objectives)
 
@@ -165,7 +174,7 @@ def _ruled_out(data: TrainingSet) -> np.ndarray:
     return np.full(len(LABELS), -np.inf if data.size else 0.0)
 
 
-def _solve(data: TrainingSet, settings: Settings) -> tuple[np.ndarray, np.ndarray, list[float]]:
+def solve_alone(data: TrainingSet, settings: Settings) -> Solution:
     """Run MLlib's solver on the classes that occur. Returns their weights and intercepts, and each step's objective."""
     idf = data.idf.weights
     # Standardising cancels any positive factor on a feature, so unless some factor is 0 the solver

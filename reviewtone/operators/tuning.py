@@ -1,25 +1,27 @@
 """Cross-validation. Inputs are examples with a ``fold`` column.
 
-MLlib's ``CrossValidator`` would tokenize, hash and weigh the texts again for every single fit. Here
-they are tokenized once, hashed once per width and summarised once per fold and width, and all models
-that share those are measured in one pass.
+MLlib's ``CrossValidator`` would tokenize, hash and weigh the texts again for every single fit, and read
+them again for each of its steps. Here they are hashed and cached once for all widths that divide the
+widest, and every pass over them serves many fits.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.frames import cached, in_parallel
-from reviewtone.functions.labels import best_class
 from reviewtone.model import TUNED, SentimentModel, Settings
+from reviewtone.operators.blocks import Blocks, cached_blocks
 from reviewtone.operators.examples import DEFAULT_FOLDS
-from reviewtone.operators.features import count_terms, extract_terms, hashed_tf
-from reviewtone.operators.scoring import own_margins, score_by_choice, score_stacked
-from reviewtone.operators.training import Fit, TrainingSet, fit_classifier, fit_on_texts
+from reviewtone.operators.features import count_terms
+from reviewtone.operators.scoring import score_by_choice
+from reviewtone.operators.training import Fit, TrainingSet, fit_classifier, fit_on_texts, needs_solver
+from reviewtone.operators.trials import Trial, fold_totals, held_out_accuracies, solve_together
 
 # The default search: every combination of these widths, penalties and L1 shares.
 GRID_WIDTHS = (1_000, 5_000, 10_000)
@@ -27,9 +29,8 @@ GRID_PENALTIES = (0.01, 0.1, 1.0)
 GRID_L1_SHARES = (0.0, 0.5, 1.0)
 DEFAULT_GRID = tuple(Settings(*point) for point in product(GRID_WIDTHS, GRID_PENALTIES, GRID_L1_SHARES))
 
-MAX_FITS_AT_ONCE = 16
-# About 100 MB of sparse vectors.
-CACHED_ENTRIES_PER_CORE = 8_000_000
+# A fit's solver keeps about 700 bytes per bucket, so only so many share their passes: the default grid of one fold.
+MAX_BUCKETS_AT_ONCE = len(DEFAULT_GRID) * max(GRID_WIDTHS)
 
 
 def cross_validate(
@@ -40,31 +41,26 @@ def cross_validate(
 ) -> dict[Settings, float | None]:
     """Give each setting's mean accuracy over the held-out folds, or ``None`` without examples.
 
-    IDF is refitted without the held-out fold. ``parallelism`` fits run at once, by default as many as
-    the cluster has room for.
+    IDF is refitted without the held-out fold. ``parallelism`` fits share their passes over the examples,
+    by default as many as their widths leave room for.
     """
-    spark = examples.sparkSession
-    widths = sorted({settings.num_features for settings in grid})
-    hashed = extract_terms(examples)
-    for width in widths:
-        hashed = hashed_tf(hashed, width, out=f"counts_{width}")
-
-    with cached(hashed.select("label", "fold", *(f"counts_{width}" for width in widths))) as rows:
-        filled = rows.where(F.col("fold").between(0, folds - 1)).agg(F.collect_set("fold")).first()[0]
-        cuts = in_parallel(spark, lambda cell: _Cut.of(rows, *cell), product(sorted(filled), widths))
-
-        def fit(trial: tuple[_Cut, Settings]) -> SentimentModel:
-            cut, settings = trial
-            return fit_classifier(cut.train, settings).model
-
-        def measure(cut: _Cut) -> dict[Settings, float]:
-            return cut.accuracies({settings: model for (own, settings), model in models.items() if own is cut})
-
-        trials = [(cut, settings) for cut in cuts for settings in grid if settings.num_features == cut.width]
-        models = dict(zip(trials, in_parallel(spark, fit, trials, parallelism or _fits_at_once(spark, cuts))))
-        measured = in_parallel(spark, measure, cuts)
-
-    by_setting = {settings: [scores[settings] for scores in measured if settings in scores] for settings in grid}
+    sharing, by_setting = defaultdict(list), {settings: [] for settings in grid}
+    for settings in by_setting:
+        if not (min(settings.reg_param, settings.max_iter, settings.tolerance) >= 0 and 0 <= settings.elastic_net <= 1):
+            raise ValueError(f"Expected no negative setting and an elastic_net of at most 1, not {settings}.")
+        widest = max(other.num_features for other in grid if other.num_features % settings.num_features == 0)
+        sharing[widest].append(settings)
+
+    # Examples of any other fold are never held out, so they can be kept as one.
+    fold = F.when(F.col("fold").between(0, folds - 1), F.col("fold")).otherwise(folds)
+    assigned = examples.where("fold IS NOT NULL").withColumn("fold", fold)
+    for width, group in sharing.items():
+        with cached_blocks(count_terms(assigned, width), width) as blocks:
+            trials = _trials(assigned, blocks, group, folds)
+            at_once = max(1, parallelism or MAX_BUCKETS_AT_ONCE // width)
+            for start in range(0, len(trials), at_once):
+                for (_, settings), score in _accuracies(blocks, dict(trials[start : start + at_once])).items():
+                    by_setting[settings].append(score)
     return {settings: fmean(scores) if scores else None for settings, scores in by_setting.items()}
 
 
@@ -91,29 +87,21 @@ def predict_out_of_fold(examples: DataFrame, settings: Settings = TUNED, folds:
     return score_by_choice(models, assigned, "_model").drop("_model")
 
 
-@dataclass(frozen=True, eq=False)
-class _Cut:
-    """The examples at one width, with one fold held out."""
-
-    width: int
-    train: TrainingSet
-    held_out: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, fold: int, width: int) -> "_Cut":
-        counts = rows.selectExpr("label", "fold", f"counts_{width} AS counts")
-        is_held_out = F.col("fold") == fold
-        return cls(width, TrainingSet.of(counts.where(~is_held_out), width), counts.where(is_held_out))
-
-    def accuracies(self, models: Mapping[Settings, SentimentModel]) -> dict[Settings, float]:
-        """Measure several models in a single pass over the held-out fold."""
-        scored = score_stacked(list(models.values()), self.held_out, "counts", "margins")
-        hits = (best_class(own_margins("margins", position)) == F.col("label") for position in range(len(models)))
-        return dict(zip(models, scored.agg(*(F.avg(hit.cast("double")) for hit in hits)).first()))
-
-
-def _fits_at_once(spark: SparkSession, cuts: Sequence[_Cut]) -> int:
-    """Concurrent fits fill each other's pauses, but the solver caches a copy of the data for each."""
-    cores = spark.sparkContext.defaultParallelism
-    entries = max((cut.train.entries for cut in cuts), default=0)
-    return max(2, min(MAX_FITS_AT_ONCE, cores, cores * CACHED_ENTRIES_PER_CORE // max(entries, 1)))
+def _trials(examples: DataFrame, blocks: Blocks, grid: list[Settings], folds: int) -> list[tuple[Trial, TrainingSet]]:
+    """Pair every setting and fold that has examples with the training set of all other folds."""
+    totals = fold_totals(blocks, sorted({settings.num_features for settings in grid}), folds)
+    cells, trials = sorted(totals), []
+    for fold, width in (cell for cell in cells if cell[0] < folds):
+        others = (totals[other, own] for other, own in cells if other != fold and own == width)
+        summed = sum(others, np.zeros_like(totals[fold, width]))
+        rows = count_terms(examples.where(F.col("fold") != fold), width).select("label", "counts")
+        data = TrainingSet(rows, summed[0, :, -1], *summed[:, :, :-1])
+        trials += [((fold, settings), data) for settings in grid if settings.num_features == width]
+    return trials
+
+
+def _accuracies(blocks: Blocks, trials: Mapping[Trial, TrainingSet]) -> dict[Trial, float]:
+    """Fit the trials together, and measure each on its held-out fold."""
+    solved = solve_together(blocks, {trial: data for trial, data in trials.items() if needs_solver(data, trial[1])})
+    models = {trial: fit_classifier(data, trial[1], solution=solved.get(trial)).model for trial, data in trials.items()}
+    return held_out_accuracies(blocks, models)
