@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Past this limit Spark forgets skipped stages first, even those of a job whose shuffles are being counted.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
