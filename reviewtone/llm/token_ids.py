@@ -1,5 +1,8 @@
 """Token ids of texts, by a vocabulary file of the ``tokenizers`` library."""
 
+import json
+import string
+import struct
 from itertools import chain, pairwise
 
 import numpy as np
@@ -12,7 +15,29 @@ from reviewtone.llm.words import WHITE_SPACE, WordIds, ids_of_texts, split_words
 
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = "".join(f"{space}New York,{space * 2}it's 12 of the{space}" for space in WHITE_SPACE)
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("_", "")
+_FOLDING_PROBE = [
+    *((letter, "") for letter in _LETTERS),
+    *((word, marks) for word in ("New", "YORK", "etc", "Café", "A") for marks in ("", *_MARKS, "...", _MARKS)),
+]
+# The normalizer and pre-tokenizer of CLIP vocabularies, which neither cut nor rewrite a run of small letters.
+_CLIP_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
 
 
 class TextEncoder:
@@ -20,7 +45,9 @@ class TextEncoder:
 
     If the tokenizer cuts at white space and drops it, a text's ids are those of its words in a row. Each
     different word is then encoded only once, which is several times faster. If it also ignores case and cuts
-    before punctuation, "Word", "word," and "word." share that one encoding. Both are found out by trying.
+    before punctuation, "Word", "word," and "word?!" share that one encoding. Both are found out by trying.
+    Where its rules are known to leave a run of small letters whole, the run goes straight to the tokenizer's
+    model, which takes a third of the time of a full call.
     """
 
     def __init__(self, definition: bytes):
@@ -29,7 +56,10 @@ class TextEncoder:
         self._tokenizer.no_padding()
         by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
         self._word_ids = WordIds(self._encode_words) if by_word == self._ids(_SPACING_PROBE) else None
-        self._folds_words = self._ids("New YORK, etc. Café, A.") == self._ids("new york , etc . café , a .")
+        self._letter_ids = None
+        if self._folds_words():
+            self._spelling = self._letter_spelling(json.loads(definition))
+            self._letter_ids = WordIds(self._encode_letters if self._spelling else self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the offsets of the texts and all their ids. Null counts as empty."""
@@ -42,14 +72,39 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _folds_words(self) -> bool:
+        """Whether letters followed by marks have the ids of the small letters, and then those of the marks."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(not token.content.lstrip(_LETTERS).rstrip(_MARKS) for token in added):
+            return False
+        written = " ".join(letters + marks for letters, marks in _FOLDING_PROBE)
+        folded = " ".join(f"{letters.lower()} {marks}" for letters, marks in _FOLDING_PROBE)
+        return self._ids(written) == self._ids(folded)
+
+    def _letter_spelling(self, rules: dict) -> dict[int, str] | None:
+        """Return how each small letter reaches the model, or None unless a run is known to reach it whole."""
+        steps = (rules.get("normalizer"), rules.get("pre_tokenizer"), rules["model"].get("type"))
+        if steps != (_CLIP_NORMALIZER, _CLIP_PRE_TOKENIZER, "BPE"):
+            return None
+        pieces_of = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): pieces_of(letter)[0][0] for letter in _LETTERS.lower()}
+
     def _vocabulary_ids(self, words: pa.Array) -> pa.Array:
-        if not self._folds_words:
+        if not self._letter_ids:
             return self._word_ids.of(words)
-        is_plain, letters = pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_rtrim(words, ".,")
-        heads = pc.if_else(is_plain, pc.ascii_lower(letters), words)
-        marks = pc.if_else(pc.and_(is_plain, pc.not_equal(letters, words)), pc.utf8_slice_codeunits(words, -1), "")
-        parts = (part.dictionary_encode() for part in (heads, marks))
-        return pc.binary_join_element_wise(*(self._word_ids.of(p.dictionary).take(p.indices) for p in parts), b"")
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        # The two overlap unless the word is nothing but letters followed by marks.
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        heads = pc.utf8_lower(pc.if_else(is_plain, letters, "")).dictionary_encode()
+        rests = pc.if_else(is_plain, marks, words).dictionary_encode()
+        head_ids = self._letter_ids.of(heads.dictionary).take(heads.indices)
+        rest_ids = self._word_ids.of(rests.dictionary).take(rests.indices)
+        return pc.binary_join_element_wise(head_ids, rest_ids, pa.scalar(b"", pa.large_binary()))
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        spelled = (word if word.isascii() else word.translate(self._spelling) for word in words)
+        found = map(self._tokenizer.model.tokenize, spelled)
+        return [struct.pack(f"<{len(tokens)}i", *[token.id for token in tokens]) for tokens in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         codes = []

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +85,11 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordIds:
-    """Token ids of words, from an encoder that is asked only about words that a bounded cache lacks."""
+    """Token ids of words, from an encoder that is asked only about words that a bounded cache lacks.
+
+    The cache is held in columns, which take less memory and time than a Python object per word. A sorted list of
+    hashes leads to a word's entry, and the word is then compared with it, so equal hashes do no harm.
+    """
 
     CAPACITY = 400_000
     LONGEST_CACHED = 32
@@ -94,21 +97,38 @@ class WordIds:
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         """``encode`` gives each word's ids as little-endian 32-bit integers."""
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        # Entry 0 equals no word and has the highest hash, so that every search ends at an entry.
+        self._words, self._ids = pa.nulls(1, pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def of(self, vocabulary: pa.Array) -> pa.Array:
         """Return the ids of each of some different words."""
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        codes = list(map(self._known.get, words))
-        missing = [place for place, code in enumerate(codes) if code is None]
-        for place, code in zip(missing, self._encode([words[place] for place in missing]), strict=True):
-            codes[place] = code
-            if len(words[place]) <= self.LONGEST_CACHED:
-                self._known[words[place]] = code
-        if len(self._known) > self.CAPACITY:
+        words, hashes = vocabulary.cast(pa.large_string()), hash_strings(vocabulary)
+        by_hash, entries = np.argsort(hashes), np.empty(len(words), np.int32)
+        entries[by_hash] = self._entries[np.searchsorted(self._hashes, hashes[by_hash])]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words).fill_null(True))
+        new_words = words.take(missing)
+        new_ids = pa.array(self._encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        places = np.arange(len(words))
+        places[missing] = len(words) + np.arange(len(missing))
+        ids = pa.concat_arrays([self._ids.take(entries), new_ids]).take(places)
+        short = np.flatnonzero(pc.utf8_length(new_words).to_numpy() <= self.LONGEST_CACHED)
+        if len(short):
+            self._remember(new_words.take(short), new_ids.take(short), hashes[missing[short]])
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, places, hashes[by_hash])
+        self._entries = np.insert(self._entries, places, len(self._words) + by_hash)
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+        if len(self._words) > self.CAPACITY:
             # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), self.CAPACITY * 2 // 3))
-        return pa.array(codes, pa.binary())
+            size = 1 + self.CAPACITY * 2 // 3
+            kept = self._entries < size
+            self._hashes, self._entries = self._hashes[kept], self._entries[kept]
+            self._words, self._ids = self._words[:size], self._ids[:size]
 
 
 def ids_of_texts(word_ids: pa.Array, index: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,8 @@
 """Packing loses no token, fills sequences without gaps, and plans like placing one piece at a time."""
 
 import random
+import string
+import sys
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from reviewtone.frames import local_frame
 from reviewtone.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_patterns
@@ -30,6 +32,60 @@ def test_ids_equal_those_of_the_tokenizer_also_when_the_cache_overflows(name, mo
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def assert_ids_of(tokenizer: Tokenizer, texts: list[str]) -> None:
+    offsets, ids = TextEncoder(tokenizer.to_str().encode()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_plain_words_need_no_full_call_of_the_tokenizer(monkeypatch):
+    asked, encode = [], TextEncoder._encode_words
+    monkeypatch.setattr(TextEncoder, "_encode_words", lambda self, words: asked.extend(words) or encode(self, words))
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert_ids_of(tokenizer, ["Kettle kettle?! KETTLE: Été été?! Straße:", "it's 4x4"])
+    assert sorted(filter(None, asked)) == ["4x4", ":", "?!", "it's"]
+
+
+def test_ids_equal_those_of_the_tokenizer_for_any_letters_and_marks():
+    draw, letters = random.Random(2), [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+    marks = [*string.punctuation, "'s", "×", "\u0338", "<|endoftext|>"]
+    drawn = (draw.choices(letters, k=n % 5) + draw.choices(marks, k=n % 4) for n in range(5_000))
+    texts = [*(letter + mark for letter in letters for mark in marks), *map("".join, drawn), "Long" * 500]
+    assert_ids_of(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), texts)
+
+
+@pytest.mark.parametrize("changed", ["normalizer", "pre_tokenizer", "added_tokens"])
+def test_a_tokenizer_with_its_own_rules_for_plain_words_is_followed(changed):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    if changed == "normalizer":
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("colour", "color")])
+    elif changed == "pre_tokenizer":
+        steps = [pre_tokenizers.Whitespace(), pre_tokenizers.Split("our", "isolated")]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    else:
+        tokenizer.add_tokens(["c++", "lour"])
+    assert_ids_of(tokenizer, ["Colourful colours, in C++!", "c++ été"])
+
+
+def test_cached_words_are_encoded_once_and_hold_no_python_objects():
+    calls, words = [], pa.array([f"w{n}" for n in range(50_000)])
+    cache = WordIds(lambda some: calls.append(len(some)) or [word.encode() for word in some])
+    cache.of(words[:10])
+    blocks = sys.getallocatedblocks()
+    for some in (words, words[::-1], words[:0]):
+        assert cache.of(some).cast(pa.string()).equals(some)
+    assert sum(calls) == len(words)
+    assert sys.getallocatedblocks() - blocks < len(words) / 10
+
+
+@pytest.mark.parametrize("shared", [0, 2**64 - 1])
+def test_cached_words_with_one_hash_keep_their_own_ids(shared, monkeypatch):
+    monkeypatch.setattr("reviewtone.llm.words.hash_strings", lambda words: np.full(len(words), shared, np.uint64))
+    cache = WordIds(lambda some: [word.encode() for word in some])
+    for words in (["a", "b"], ["b", "", "c", "a"], ["c", "long" * 20, "a", ""]):
+        assert cache.of(pa.array(words)).to_pylist() == [word.encode() for word in words]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_the_histogram_plan_equals_shortest_pack_first_piece_by_piece(lengths):
