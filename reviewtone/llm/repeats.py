op3_substring_dedup: compare hashed units in one shuffle

Symptom: Removing repeated passages shuffled 6.6 times its input.
Evidence: On 0.51 GB, 34 million hashed units were stored, shuffled to be grouped (752 MB) and shuffled again to be joined to their groups (838 MB); single runs of words went the same way (286 MB).
Fix: Two windows over one shuffle and one sort replace the grouping and the join. Each chunk settles its own copies first, so a hot passage does not meet in one task, and a stretch that reads like an earlier one is cut whole instead of run by run.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 732 -> 502 s, shuffle 4.02 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4374 -> 2762 s, shuffle 39.44 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 32.17 -> 19.33 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 0.6 GB of input CPU 509 -> 287 s, shuffle 2.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,8 +5,8 @@ stays only at its earliest occurrence. Only digests and offsets are grouped, nev
 
 A passage that was pasted into the middle of a line changes that line's digest, so all runs of words are compared too.
 Winnowing (Schleimer et al., 2003) gives each run a shorter seed, which is the same in all its copies, and neighbouring
-runs with one seed form one unit. Where all units of a seed read alike, the later ones go whole. Where they differ, as
-at the ends of a passage, their runs are hashed and compared one by one.
+runs with one seed form one unit. A unit that reads like an earlier one goes whole. Where the other units of a seed
+differ, as at the ends of a passage, their runs are hashed and compared one by one.
 """
 
 import re
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.llm.tasks import distinct, map_chunks, offsets_of, ship_library
@@ -29,7 +29,9 @@ from reviewtone.llm.workspace import Workspace, lasting_table, workspace
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _GAP = re.compile(f"[{WHITE_SPACE}]*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_UNIT = "doc_id bigint, version int, rank double, digest bigint, check int, start int, length int, again boolean"
+_UNIT = "doc_id bigint, version int, rank double, digest bigint, check bigint, start int, length int, verdict tinyint"
+# The verdicts on a unit: no repeat is known, it goes whole, or its runs have to be compared one by one.
+_OPEN, _CUT, _SPLIT = range(3)
 
 
 @dataclass(frozen=True)
@@ -96,45 +98,51 @@ def _cut_rows(docs: DataFrame, rule: RepeatRule, rank: str | None) -> DataFrame:
 def _repeated_spans(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFrame:
     """Per document, list start, end, start, end, ... of the units and runs that have an earlier ``place``."""
     with workspace(rows.sparkSession, "shared-units") as work:
-        shared = _shared_units(rows.dropna(subset="doc_id"), rule, place, work)
-        is_later = (place != F.col("earliest")) | F.col("again")
-        later = shared.where(F.col("alike") & is_later).drop("alike")
+        shared = work.table(_shared_units(rows.dropna(subset="doc_id"), rule, place))
         if rule.passage_stride:
-            runs = _shared_runs(rows, work.table(_span_lists(shared.where("NOT alike"))), rule.min_words, place, work)
-            later = later.unionByName(runs.where(is_later))
-        return lasting_table(_span_lists(later), "repeated-spans")
+            spans = work.table(_span_lists(shared.where(F.col("verdict") == _SPLIT)))
+            shared = shared.unionByName(_shared_runs(rows, spans, rule.min_words, place))
+        return lasting_table(_span_lists(shared.where(F.col("verdict") == _CUT)), "repeated-spans")
 
 
-def _shared_units(rows: DataFrame, rule: RepeatRule, place: Column, work: Workspace) -> DataFrame:
-    """Store the units whose digest recurs, each with its ``earliest`` place and whether they all read ``alike``."""
+def _shared_units(rows: DataFrame, rule: RepeatRule, place: Column) -> DataFrame:
+    """Give the lines or paragraphs and the stretches that may repeat something, each with its ``verdict``."""
 
     def hash_units(chunk: pa.RecordBatch) -> list:
-        owners, *units = _units(chunk["text"], rule)
-        return [*chunk.drop_columns("text").take(owners).columns, *units]
+        return _unit_columns(chunk, *_units(chunk["text"], rule))
 
-    with workspace(rows.sparkSession, "text-units") as brief:
-        units = brief.table(map_chunks(rows, hash_units, f"{_UNIT}, wording bigint"))
-        alike = (F.min("wording") == F.max("wording")).alias("alike")
-        return work.table(_recurring(units, place, brief, alike).drop("wording"))
+    return _recurring(map_chunks(rows, hash_units, _UNIT), place)
 
 
-def _shared_runs(rows: DataFrame, spans: DataFrame, width: int, place: Column, work: Workspace) -> DataFrame:
-    """Give the runs of ``width`` words that recur within ``spans``, each with its ``earliest`` place."""
+def _shared_runs(rows: DataFrame, spans: DataFrame, width: int, place: Column) -> DataFrame:
+    """Give the runs of ``width`` words that recur within ``spans``, each with its ``verdict``."""
 
     def hash_each_run(chunk: pa.RecordBatch) -> list:
-        owners, *runs = _runs_within(chunk["text"], chunk["spans"], width)
-        return [*chunk.drop_columns(["text", "spans"]).take(owners).columns, *runs]
+        return _unit_columns(chunk, *_runs_within(chunk["text"], chunk["spans"], width))
 
     marked = rows.join(spans.hint("shuffle_hash"), ["doc_id", "version"])
-    return _recurring(work.table(map_chunks(marked, hash_each_run, _UNIT)), place, work)
+    return _recurring(map_chunks(marked, hash_each_run, _UNIT), place)
 
 
-def _recurring(units: DataFrame, place: Column, work: Workspace, *figures: Column) -> DataFrame:
-    """Keep the units that share their digest, with the ``earliest`` place and further ``figures`` of their group."""
-    key = ["digest", "check"]
-    groups = units.groupBy(key).agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"), *figures)
-    repeated = work.table(groups.where("occurrences > 1").drop("occurrences"))
-    return units.join(repeated.hint("shuffle_hash"), key).drop(*key)
+def _recurring(units: DataFrame, place: Column) -> DataFrame:
+    """Compare the open units in one shuffle, and keep all units that then have a verdict.
+
+    A unit is cut if its digest and check have an earlier ``place``, and else split if its digest has other checks.
+    Units that their chunk has settled are dealt by document, so the copies of a hot passage do not meet in one task.
+    """
+    is_open = F.col("verdict") == _OPEN
+    key = {"digest": F.when(is_open, units.digest).otherwise(units.doc_id), "check": F.when(is_open, units.check)}
+    # Ordered by check, so that one sort serves both windows.
+    ordered = Window.partitionBy("digest").orderBy("check")
+    variants = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    verdict = F.when(~is_open, F.col("verdict")).when(place != F.col("earliest"), _CUT).when(~F.col("alike"), _SPLIT)
+    return (
+        units.withColumns(key)
+        .withColumn("alike", F.min("check").over(variants) == F.max("check").over(variants))
+        .withColumn("earliest", F.min(place).over(Window.partitionBy("digest", "check")))
+        .select("doc_id", "version", "start", "length", verdict.alias("verdict"))
+        .dropna(subset="verdict")
+    )
 
 
 def _span_lists(units: DataFrame) -> DataFrame:
@@ -142,23 +150,50 @@ def _span_lists(units: DataFrame) -> DataFrame:
     return units.groupBy("doc_id", "version").agg(spans.alias("spans"))
 
 
+def _unit_columns(
+    chunk: pa.RecordBatch, owners: np.ndarray, digests: np.ndarray, checks: np.ndarray, *extents: np.ndarray
+) -> list:
+    """Lay units out as ``_UNIT``, with the verdicts that their chunk alone allows.
+
+    Of each digest, only the earliest units of two wordings stay open. Two show the other chunks that it has several.
+    """
+    rows = chunk.select(["doc_id", "version", "rank"]).take(owners)
+    order = np.lexsort((rows["doc_id"], rows["rank"], checks, digests))
+    ids = rows["doc_id"].to_numpy()[order]
+    new_digest = _changes(digests[order])
+    new_wording = new_digest | _changes(checks[order])
+    digest, wording = np.cumsum(new_digest) - 1, np.cumsum(new_wording) - 1
+    in_earlier_document = ids != ids[new_wording][wording]
+    earlier_in_text = ~new_wording & ~_changes(owners[order])
+    further_wording = wording - wording[new_digest][digest] >= 2
+    verdicts = np.empty(len(order), np.int8)
+    verdicts[order] = np.select([in_earlier_document | earlier_in_text, further_wording], [_CUT, _SPLIT], _OPEN)
+    return [*rows.columns, digests, checks, *extents, verdicts]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Mark the first value and each that differs from the one before it."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
+
+
 def _units(texts: pa.Array, rule: RepeatRule) -> tuple[np.ndarray, ...]:
-    """Describe lines or paragraphs, and stretches of runs under the digest of their seed. Add each one's wording."""
+    """Describe lines or paragraphs, and stretches of runs. A stretch's digest is its seed's, and its check its own."""
     words, hashes = _hashed_words(texts)
     line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
     edges = distinct(np.concatenate((words.first, np.flatnonzero(np.diff(line) >= _LINE_FEEDS_BETWEEN[rule.unit]) + 1)))
     view = memoryview(hashes)
     packed = b"".join([xxhash.xxh3_128_digest(view[low:high]) for low, high in pairwise(edges.tolist())])
     digests, checks = np.frombuffer(packed, "<i8")[::2], np.frombuffer(packed, "<i4")[3::4]
-    kinds = [(edges[:-1], edges[1:], digests, checks, np.zeros_like(digests))]
+    kinds = [(edges[:-1], edges[1:], digests, checks)]
     if rule.passage_stride:
         seed_words = max(rule.min_words - rule.passage_stride + 1, 1)
         seeds, first, stop = _seeded_stretches(words, hashes, rule.min_words, seed_words)
         # 48 bits do for a seed, since a collision only has more runs compared one by one.
         digests = _run_digests(hashes, seeds, seeds + seed_words) >> 16
-        kinds.append((first, stop, digests, np.zeros(len(seeds), np.int32), _run_digests(hashes, first, stop, salt=1)))
-    *units, wordings = map(np.concatenate, zip(*kinds))
-    return *_described(words, *units), wordings
+        kinds.append((first, stop, digests, _run_digests(hashes, first, stop, salt=1)))
+    return _described(words, *map(np.concatenate, zip(*kinds)))
 
 
 def _runs_within(texts: pa.Array, spans: pa.Array, width: int) -> tuple[np.ndarray, ...]:
@@ -167,8 +202,9 @@ def _runs_within(texts: pa.Array, spans: pa.Array, width: int) -> tuple[np.ndarr
     origins, starts = _code_points(words, words.text_starts, words.starts)
     offsets = pc.list_flatten(spans).to_numpy() + np.repeat(origins[:-1], pc.list_value_length(spans).to_numpy())
     low, high = np.searchsorted(starts, offsets).reshape(-1, 2).T
-    counts = high - low - width + 1
-    first = np.repeat(low - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+    # Two lines whose digests collide are split too. They can be shorter than a run, or overlap a stretch.
+    counts = np.maximum(high - low - width + 1, 0)
+    first = distinct(np.repeat(low - offsets_of(counts)[:-1], counts) + np.arange(counts.sum()))
     digests, checks = (_run_digests(hashes, first, first + width, salt) for salt in (0, 1))
     return _described(words, first, first + width, digests, (checks >> 32).astype(np.int32))
 
@@ -181,13 +217,10 @@ def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 def _described(
     words: Words, first: np.ndarray, stop: np.ndarray, digests: np.ndarray, checks: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Return each unit's text, digest in two parts, start, length, and whether its text had the digest before."""
+    """Return each unit's text, digest, check, start and length."""
     owners = words.owner[first]
-    order = np.argsort(digests, kind="stable")
-    again = np.zeros(len(first), bool)
-    again[order[1:]] = (np.diff(digests[order]) == 0) & (np.diff(owners[order]) == 0)
     origin, start, end = _code_points(words, words.text_starts[owners], words.starts[first], words.ends[stop - 1])
-    return owners, digests, checks, start - origin, end - start, again
+    return owners, digests, checks, start - origin, end - start
 
 
 def _code_points(words: Words, *byte_offsets: np.ndarray) -> list[np.ndarray]:

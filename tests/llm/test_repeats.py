@@ -1,11 +1,15 @@
 """Repeated lines and passages go, their first occurrence stays, and the offsets say what was cut."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from reviewtone.llm import repeats
 from reviewtone.llm.repeats import RepeatRule, remove_repeats, without_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
+from tests.support import shuffle_volume
 
 
 def line(seed, size: int) -> str:
@@ -104,5 +108,53 @@ def test_paragraphs_ranks_null_ids_and_repeated_rows(spark):
     assert sorted((row[:3] for row in kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("partitions", [1, 12])
+@pytest.mark.parametrize("rank", [None, "crawled"])
+def test_odd_rows_in_any_order_and_chunks_are_cut_only_by_earlier_places(spark, rank, partitions):
+    draw, sources, rows = random.Random(3), [prose("source", 400), ["la"] * 90], []
+    for number in range(60):
+        parts = (source[draw.randrange(0, len(source), 20) :][:45] for source in draw.choices(sources, [9, 1], k=3))
+        text = " ".join([f"own{number}", *(word for part in parts for word in part)])
+        rows.append((draw.choice([None, *range(-5, 15)]), text, draw.choice([None, 1, 2])))
+    rows += [*rows[:10], (-5, None, 1), (-5, "", 1), (None, None, None)]
+
+    def place(row: tuple) -> tuple:
+        return (row[2] or 3) if rank else 0, row[0]
+
+    def runs(text: str | None) -> list[tuple]:
+        words = (text or "").split()
+        return [tuple(words[start : start + 32]) for start in range(len(words) - 31)]
+
+    def remaining(row: tuple) -> str | None:
+        if row[0] is None or not row[1]:
+            return row[1]
+        seen = {run for other in rows if other[0] is not None and place(other) < place(row) for run in runs(other[1])}
+        cut = set()
+        for start, run in enumerate(runs(row[1])):
+            cut.update(range(start, start + 32) if run in seen else ())
+            seen.add(run)
+        return " ".join(word for number, word in enumerate(row[1].split()) if number not in cut)
+
+    docs = table(spark, rows, "doc_id bigint, text string, crawled int").repartition(partitions)
+    found = remove_repeats(docs, rank=rank).collect()
+    assert Counter(row[:2] for row in found) == Counter((row[0], remaining(row)) for row in rows)
+
+
+def test_each_line_is_shuffled_once(spark):
+    texts = ["\n".join(f"line {number} of {doc_id}" for number in range(500)) + "\nfooter" for doc_id in range(20)]
+    with shuffle_volume(spark) as volume:
+        found = remove_repeats(documents(spark, enumerate(texts)), RepeatRule(passage_stride=None)).collect()
+    assert sum(row.removed_chars for row in found) == 19 * len("\nfooter")
+    assert volume["records"] < 1.1 * 20 * 500
+
+
+def test_a_hot_passage_leaves_a_chunk_with_at_most_two_open_units_per_digest():
+    texts = [f"before{number} {line('hot', 60)} after{number}\nfooter" for number in range(200)]
+    chunk = pa.record_batch({"doc_id": range(200), "version": [0] * 200, "rank": [0.0] * 200, "text": texts})
+    *_, digests, _, _, _, verdicts = repeats._unit_columns(chunk, *repeats._units(chunk["text"], RepeatRule()))
+    assert max(Counter(digests).values()) == 200
+    assert max(Counter(digests[verdicts == repeats._OPEN]).values()) == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
