op3_substring_dedup: cover the same runs with fewer seeds

Symptom: The hashed units were still the largest shuffle, at twice the size of the input.
Evidence: On 0.51 GB, 34.1 million units took 998 MB. A seed may serve eight neighbouring runs, but plain winnowing changes it after four or five.
Fix: Take the lowest hash of the whole run modulo the stride (mod-sampling), so most seeds serve a full stride. Stride, seed length and hash widths are unchanged, and every run is still compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 732 -> 502 s, shuffle 4.02 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4374 -> 2762 s, shuffle 39.44 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 32.17 -> 19.33 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 0.6 GB of input CPU 509 -> 287 s, shuffle 2.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -238,14 +238,20 @@ def _run_digests(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray, salt:
 
 
 def _seeded_stretches(words: Words, hashes: np.ndarray, width: int, seed_words: int) -> tuple[np.ndarray, ...]:
-    """Seed each run where its words hash lowest. Return the seeds, and the first word and stop of each one's runs."""
-    count = max(len(hashes) - width + 1, 0)
-    keys = hash_runs(hashes, min(4, seed_words)) >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    """Seed each run by where its words hash lowest. Return the seeds, and the first word and stop of each one's runs.
+
+    That place is sought in the whole run and taken modulo the stride (mod-sampling, Groot Koerkamp and Pibiri, 2024).
+    It seldom changes from run to run, so most seeds serve a full stride of runs.
+    """
+    count, stride = max(len(hashes) - width + 1, 0), width - seed_words + 1
+    # Keys of four words or more seldom tie. Seeds are fewest if they are a whole number of strides longer than a key.
+    key_words = min(4 + (seed_words - 4) % stride, seed_words)
+    keys = hash_runs(hashes, key_words) >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     lowest = keys[:count].copy()
-    for step in range(1, width - seed_words + 1):
+    for step in range(1, width - key_words + 1):
         np.minimum(lowest, keys[step : step + count], out=lowest)
     runs = np.flatnonzero(words.owner[:count] == words.owner[width - 1 :])
-    seeds = lowest[runs].astype(np.uint32).astype(np.int64)
+    seeds = runs + (lowest[runs].astype(np.uint32) - runs) % stride
     edges = np.flatnonzero(np.diff(seeds, prepend=-1, append=-1))
     return seeds[edges[:-1]], runs[edges[:-1]], runs[edges[1:] - 1] + width
 

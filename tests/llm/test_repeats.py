@@ -71,7 +71,7 @@ def test_a_passage_goes_to_its_last_word_from_the_stated_length_on(spark):
     assert [row.text for row in sorted(found.collect())] == expected
 
 
-@pytest.mark.parametrize("stride", [1, 8, 40])
+@pytest.mark.parametrize("stride", [1, 5, 8, 30, 40])
 def test_any_stride_equals_remembering_every_run(spark, stride):
     draw, sources = random.Random(5), [prose("source", 600), ["la"] * 90, ["é", "👍", "so"] * 30]
     texts = [[f"own{number}"] for number in range(60)]
@@ -148,6 +148,13 @@ def test_each_line_is_shuffled_once(spark):
     assert volume["records"] < 1.1 * 20 * 500
 
 
+def test_a_shuffled_stretch_stands_for_about_six_runs(spark):
+    docs = documents(spark, ((number, line(number, 3000)) for number in range(20)))
+    with shuffle_volume(spark) as volume:
+        assert not any(row.removed for row in remove_repeats(docs).collect())
+    assert volume["records"] < 20 * 3000 / 5.8
+
+
 def test_a_hot_passage_leaves_a_chunk_with_at_most_two_open_units_per_digest():
     texts = [f"before{number} {line('hot', 60)} after{number}\nfooter" for number in range(200)]
     chunk = pa.record_batch({"doc_id": range(200), "version": [0] * 200, "rank": [0.0] * 200, "text": texts})
