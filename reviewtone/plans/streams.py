@@ -176,12 +176,14 @@ def redrive_rejected_messages(
     store, rejects = _store_each_once(model, replay)
     quarantine = rejects.read()
     with cached(as_records(score_reviews(model, parse_repaired(quarantine, repairs)))) as retried:
-        store.write(accepted(retried))
-        unusable = rejected_messages(retried).join(store.read(), "message_id", "left_anti")
+        # Recovered messages lie in one batch per redrive, so the rest of the store is searched only this once.
+        earlier, own = store.batches_holding(retried), store.next_batch_id()
+        store.write(accepted(retried), own, among=earlier)
+        recovered = store.read_batches([*earlier, own])
+        unusable = rejected_messages(retried).join(recovered, "message_id", "left_anti")
         unrepaired = write_table(unusable, f"{replay.out}/unrepaired")
-    recovered = store.read().withColumn("new_status", F.lit(OK))
     refused = unrepaired.selectExpr("message_id", "reason AS new_status")
-    outcomes = recovered.unionByName(refused, allowMissingColumns=True)
+    outcomes = recovered.withColumn("new_status", F.lit(OK)).unionByName(refused, allowMissingColumns=True)
     return quarantine.select("message_id", "reason").join(outcomes, "message_id")
 
 

@@ -4,6 +4,8 @@ Copies within a batch are combined in the map tasks, so a hot message loads no t
 the topic, so a batch is then compared only with the entries in the offset ranges that it touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +29,23 @@ class MessageTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         super().__init__(spark, path, schema, timed_by="sent_at")
 
-    def write(self, batch: DataFrame, batch_id: int = 0) -> None:
-        """Append the records of new messages, as batch ``batch_id`` or the next free one. Cache the batch first."""
+    def write(self, batch: DataFrame, batch_id: int = 0, among: Sequence[int] | None = None) -> None:
+        """Append the records of new messages, as batch ``batch_id`` or the next free one. Cache the batch first.
+
+        ``among`` limits the search for stored copies to the batches that ``batches_holding`` has found.
+        """
         end = self.next_batch_id()
-        super().write(unseen(batch, self, end), max(batch_id, end))
+        super().write(unseen(batch, self, end, among), max(batch_id, end))
+
+    def batches_holding(self, messages: DataFrame) -> list[int]:
+        """The ids of the batches that hold any of ``messages``. Only the stored message ids are read."""
+        found = self.read().join(messages, "message_id", "left_semi")
+        return sorted(found.agg(F.collect_set("batch_id")).first()[0])
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The records of some batches, without opening the folders of the others."""
+        parts = [part for part in self._parts() if any(part.first <= number <= part.last for number in batch_ids)]
+        return self._scan(parts, self.schema).where(F.col("batch_id").isin(*batch_ids))
 
 
 class SeenMessages:
@@ -67,11 +82,17 @@ def admitted_rows(rows: DataFrame, admitted: DataFrame) -> DataFrame:
     return first_deliveries(rows).join(admitted, "message_id", "left_semi")
 
 
-def unseen(messages: DataFrame, table: BatchTable, end: int) -> DataFrame:
-    """One row per message that the batches of ``table`` before ``end`` lack, in topic order within each file."""
+def unseen(messages: DataFrame, table: BatchTable, end: int, among: Sequence[int] | None = None) -> DataFrame:
+    """One row per message that the batches of ``table`` before ``end`` lack, in topic order within each file.
+
+    If ``among`` is given, only those batches are searched.
+    """
     new = first_deliveries(messages)
-    if end:
-        new = new.join(possible_copies(messages, table, end), "message_id", "left_anti")
+    if end and (among is None or among):
+        stored = possible_copies(messages, table, end)
+        if among:
+            stored = stored.where(F.col("batch_id").isin(*among))
+        new = new.join(stored, "message_id", "left_anti")
     return new.sortWithinPartitions("topic_partition", "topic_offset")
 
 

@@ -82,7 +82,7 @@ def physical_plan(df: DataFrame) -> str:
 
 @contextmanager
 def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``records`` and ``bytes`` that the jobs of a ``with`` block write to shuffles."""
+    """Count the ``records`` and ``bytes`` that the jobs of a ``with`` block shuffle, and their ``rows_read``."""
     context, group, volume = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,6 +94,7 @@ def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         written = context._jsc.sc().statusStore().lastStageAttempt(stage)
         volume.update(records=written.shuffleWriteRecords(), bytes=written.shuffleWriteBytes())
+        volume.update(rows_read=written.inputRecords())
 
 
 def within_binomial_noise(count: int, trials: int, chance: float) -> bool:

@@ -9,13 +9,13 @@ import pytest
 from reviewtone.operators.repairs import Repairs
 from reviewtone.plans import end_to_end, streams
 from reviewtone.plans.catalog import JOBS
-from reviewtone.sources import models
+from reviewtone.sources import batches, models
 from reviewtone.sources.stores import read_predictions
 from reviewtone.streaming.monitor import Monitor
 from tests import exact
 from tests.awkward import awkward_tables
 from tests.scenes import PRAISE, ids
-from tests.support import assert_same_rows, message, rows, run_sql, sql_of, write_tables
+from tests.support import assert_same_rows, message, rows, run_sql, shuffle_volume, sql_of, write_tables
 
 
 @pytest.mark.parametrize("files", [1, 2, 3])
@@ -106,3 +106,35 @@ def test_repaired_messages_are_stored_once_and_the_others_keep_their_bytes(spark
         assert ids(read_predictions(spark, f"{tmp_path}/out/store")) == [0, 1, 2, 3, len(cases)]
     kept = sorted(spark.read.parquet(f"{tmp_path}/out/unrepaired").collect())
     assert [row.payload for row in kept] == list(cases)[4:]
+
+
+def test_a_redrive_scans_the_store_once(spark, tmp_path):
+    payloads = [{"review_body": "moved"}, None, *[PRAISE] * 98]
+    sent = [message(number, payloads[number % 100]) for number in range(1000)]
+    data_dir = write_tables(tmp_path, review_messages=sent, saved_models=awkward_tables()["saved_models"])
+    streams.stream_store_each_message_once(spark, data_dir, f"{tmp_path}/out")
+    for _ in range(2):
+        with shuffle_volume(spark) as volume:
+            assert len(streams.redrive_rejected_messages(spark, data_dir, f"{tmp_path}/out").collect()) == 20
+        # The other pass counts the topic's messages.
+        assert volume["rows_read"] < 2.2 * len(sent)
+
+
+def test_redrives_of_a_growing_topic_find_earlier_records_in_rolled_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "ROLL_AFTER", 2)
+    no_id = message(5, None) | {"message_id": None}
+    steps = [
+        ([], []),
+        ([message(0, {"reviewText": "fine"})], []),
+        ([message(1, {"review_body": "moved"}), no_id], [(1, "no_text", "ok", "moved")]),
+        ([message(0, None), message(2, None)], [(0, "empty", "ok", "fine"), (2, "empty", "empty", None)]),
+        ([message(1, {"review_body": "moved"}), message(3, {"review_body": ""})], [(3, "no_text", "ok", "")]),
+    ]
+    sent, expected = [], []
+    for messages, outcomes in steps:
+        sent, expected = sent + messages, sorted(expected + outcomes)
+        data_dir = write_tables(tmp_path, review_messages=sent, saved_models=awkward_tables()["saved_models"])
+        found = streams.redrive_rejected_messages(spark, data_dir, f"{tmp_path}/out")
+        assert sorted(found.select("message_id", "reason", "new_status", "review_text").collect()) == expected
+    assert ids(read_predictions(spark, f"{tmp_path}/out/store")) == [0, 1, 3]
+    assert {row.message_id for row in spark.read.parquet(f"{tmp_path}/out/unrepaired").collect()} == {None, 2}
